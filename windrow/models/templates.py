@@ -1,11 +1,18 @@
 """Learning the templates that log messages were printed from, without any masking rules.
 
-Messages are split at white space. A token is taken to be a variable if it is rare, or if it stands
-between two neighbours that many different tokens stand between. Both tests are counts over the
-distinct messages, so no message is ever compared with another.
+Messages are split at white space and generalised in three steps, each of which works on the
+distinct results of the step before:
+
+1. Rare tokens, such as ids, become slots.
+2. Tokens that are often found where many others can stand, such as small numbers, become slots.
+3. A short phrase becomes a slot if many templates differ in nothing but that phrase.
+
+Every test is a count per token or context, so no message is ever compared with another.
 """
 
 import re
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,59 +23,32 @@ from windrow.storage import checkpoint
 
 SLOT = "<*>"
 
+_CONTEXT = (-2, -1, 1, 2)
+_MIN_SHARE_IN_SLOTS = 0.1
+_PHRASE_LENGTHS = [1, 2, 3]
 
-def learn_templates(messages: DataFrame, min_records: int = 3, min_fillers: int = 6) -> DataFrame:
-    """Add ``template`` to distinct messages that come with their number of ``records``.
 
-    A token is rare below ``min_records``; a place is a slot from ``min_fillers`` different tokens.
+def learn_templates(messages: DataFrame, min_records: int = 3, min_fillers: int = 5) -> DataFrame:
+    """The ``template`` of each distinct ``message``, given with its number of ``records``.
+
+    A token is rare below ``min_records``; a place is a slot from ``min_fillers`` different values.
     """
-    messages = checkpoint(messages.withColumn("message_no", F.monotonically_increasing_id()))
-    split = F.regexp_extract_all("message", F.lit(r"(?U)\S+"), 0)
-    tokens = messages.select("message_no", "records", F.posexplode(split).alias("place", "token"))
-    common = tokens.groupBy("token").agg(F.sum("records").alias("support"))
-    common = common.where(F.col("support") >= min_records)
-
-    shape = F.when(F.col("support").isNotNull(), F.col("token")).otherwise(SLOT)
-    shaped = (
-        tokens.join(common, "token", "left")
-        .groupBy("message_no")
-        .agg(_in_order(F.col("token")).alias("tokens"), _in_order(shape).alias("shapes"))
-    )
-    # The empty string, which is no token, stands for the start and the end of a message.
-    before, after = (
-        F.coalesce(F.get("shapes", F.col("place") + step), F.lit("")) for step in (-1, 1)
-    )
-    placed = checkpoint(
-        shaped.select("*", F.posexplode("tokens").alias("place", "token")).select(
-            "message_no",
-            "place",
-            "token",
-            F.get("shapes", "place").alias("shape"),
-            before.alias("before"),
-            after.alias("after"),
-        )
-    )
-    slots = placed.groupBy("before", "after").agg(F.count_distinct("token").alias("fillers"))
-    slots = slots.where(F.col("fillers") >= min_fillers)
-
-    part = F.when(F.col("fillers").isNull(), F.col("shape")).otherwise(SLOT)
-    templates = (
-        placed.join(slots, ["before", "after"], "left")
-        .groupBy("message_no")
-        .agg(F.array_join(_in_order(part), " ").alias("template"))
-    )
-    return messages.join(templates, "message_no", "left").fillna("", ["template"]).drop("message_no")
+    steps = [
+        partial(_mask_rare, min_records=min_records),
+        partial(_mask_exchangeable, min_fillers=min_fillers),
+        partial(_mask_phrase, min_fillers=min_fillers),
+    ]
+    texts = messages.select(F.col("message").alias("text"), "records")
+    return _generalise(texts, steps).toDF("message", "template")
 
 
 def count_templates(events: DataFrame, windows: Windows) -> DataFrame:
     """Learn the templates of the events' ``message`` and count their ``records`` per window."""
     counts = checkpoint(count_per_window(events, windows, "message"))
-    records = F.sum("records").alias("records")
-    templates = learn_templates(counts.groupBy("message").agg(records)).drop("records")
     per_window = (
-        counts.join(templates, "message")
+        counts.join(learn_templates(counts), "message")
         .groupBy("template", "window_start")
-        .agg(records, F.min("message").alias("example"))
+        .agg(F.sum("records").alias("records"), F.min("message").alias("example"))
     )
     slots = F.regexp_count("template", F.lit(re.escape(SLOT))).alias("slots")
     return with_end(per_window, windows).select(
@@ -76,5 +56,74 @@ def count_templates(events: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
-def _in_order(text: Column) -> Column:
-    return F.sort_array(F.collect_list(F.struct("place", text.alias("text")))).getField("text")
+def _generalise(texts: DataFrame, steps: list[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Map each distinct ``text`` to the ``template`` that the steps turn it into."""
+    distinct = checkpoint(
+        texts.groupBy("text")
+        .agg(F.sum("records").alias("records"))
+        .withColumn("text_no", F.monotonically_increasing_id())
+    ).withColumn("tokens", F.regexp_extract_all("text", F.lit(r"(?U)\S+"), 0))
+    step, *later_steps = steps
+    masked = distinct.join(step(distinct), "text_no", "left").select(
+        "text", "records", F.array_join(F.coalesce("masked", "tokens"), " ").alias("template")
+    )
+    if not later_steps:
+        return masked.drop("records")
+    masked = checkpoint(masked).toDF("source", "records", "text")
+    onward = masked.join(_generalise(masked, later_steps), "text")
+    return onward.select(F.col("source").alias("text"), "template")
+
+
+def _each_token() -> Column:
+    return F.posexplode("tokens").alias("place", "token")
+
+
+def _reassemble(tokens: DataFrame, is_slot: Column) -> DataFrame:
+    part = F.when(is_slot, SLOT).otherwise(F.col("token")).alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("place", part))).getField("part")
+    return tokens.groupBy("text_no").agg(in_order.alias("masked"))
+
+
+def _mask_rare(texts: DataFrame, min_records: int) -> DataFrame:
+    tokens = texts.select("text_no", "records", _each_token())
+    support = tokens.groupBy("token").agg(F.sum("records").alias("support"))
+    common = support.where(F.col("support") >= min_records)
+    return _reassemble(tokens.join(common, "token", "left"), F.col("support").isNull())
+
+
+def _mask_exchangeable(texts: DataFrame, min_fillers: int) -> DataFrame:
+    # The empty string, which is no token, stands for the start and the end of a message.
+    around = [F.coalesce(F.get("tokens", F.col("place") + step), F.lit("")) for step in _CONTEXT]
+    tokens = texts.select("*", _each_token()).select(
+        "text_no", "place", "token", F.xxhash64(*around).alias("context")
+    )
+    fillers = tokens.groupBy("context", "token").agg(F.count("*").alias("uses"))
+    slots = fillers.groupBy("context").count().where(F.col("count") >= min_fillers)
+    in_slots = F.sum(F.when(F.col("count").isNotNull(), F.col("uses"))) / F.sum("uses")
+    exchangeable = (
+        fillers.join(slots, "context", "left")
+        .groupBy("token")
+        .agg(in_slots.alias("share"))
+        .where(F.col("share") >= _MIN_SHARE_IN_SLOTS)
+    )
+    return _reassemble(tokens.join(exchangeable, "token", "left"), F.col("share").isNotNull())
+
+
+def _mask_phrase(texts: DataFrame, min_fillers: int) -> DataFrame:
+    place, length, size = F.col("place"), F.col("length"), F.size("tokens")
+    without_phrase = F.concat(
+        F.slice("tokens", 1, place), F.lit([SLOT]), F.slice("tokens", place + length + 1, size)
+    )
+    candidates = (
+        texts.select("*", _each_token())
+        .withColumn("length", F.explode(F.lit(_PHRASE_LENGTHS)))
+        .where((place + length <= size) & (2 * length <= size))
+        .where(~F.array_contains(F.slice("tokens", place + 1, length), SLOT))
+        .select("text_no", "place", "length", F.xxhash64(without_phrase).alias("context"))
+    )
+    slots = candidates.groupBy("context").count().where(F.col("count") >= min_fillers)
+    best = F.min(F.struct(-F.col("count"), "length", "place")).alias("best")
+    chosen = candidates.join(slots, "context").groupBy("text_no").agg(best)
+    return texts.join(chosen.select("text_no", "best.place", "best.length"), "text_no").select(
+        "text_no", without_phrase.alias("masked")
+    )
