@@ -1,31 +1,65 @@
-"""Strict, typed access to JSON payloads through Spark's ``VARIANT`` type.
+"""Strict, typed access to JSON payloads, with Spark's two JSON readers.
 
-``from_json`` and ``get_json_object`` turn ``50`` and ``"50"`` into the same string. A variant
-keeps each value's JSON type, so a field of the wrong type can be told apart and ignored.
+``from_json`` is quick, but turns ``50`` and ``"50"`` into the same string. A ``VARIANT`` keeps each
+value's JSON type, at about twice the cost. So payloads are skimmed with the first, and only those
+that leave a doubt are parsed into the second.
+
+Both readers stop after one value and ignore any text that follows. To notice such text, a seal is
+put at the payload's end, where the reader finds it only if it got that far.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
+# Random, so that no payload can bring its own. Results do not depend on it.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_CORRUPT = f"{_SEAL}_broken"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _CORRUPT,
+}
+# What ``from_json`` makes of values of other types when it is asked for a string.
+_OTHER_VALUE = r'(?s)\A(-?(0|[1-9]\d*)([.eE][\d.eE+-]+)?|true|false|\[.*]|\{.*}|".*")\z'
+
 _MEMBERS = "map<string, variant>"
 _SHORT_ESCAPES = frozenset('"\\/\b\f\n\r\t')
 _LARGEST_AMOUNT = 10**12 - 1
 
 
-def parse_sealed(text: Column) -> Column:
-    """Parse ``text`` as the first element of an array whose second element is the text's hash.
+def skim(text: Column, schema: StructType) -> Column:
+    """The fields of ``schema`` as a struct, which may be relied on only if it ``is_certain``."""
+    unclosed = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    sealed = F.when(text.endswith("}"), F.concat(unclosed, F.lit(f',"{_SEAL}":true}}')))
+    with_seal = StructType(list(schema)).add(_SEAL, BooleanType()).add(_CORRUPT, StringType())
+    return F.from_json(sealed, with_seal, _STRICT)
 
-    Spark's parser stops after one value and ignores the rest. The hash is found in second place
-    only if the text was exactly one value, which ``unseal_object`` checks.
-    """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+def is_certain(skimmed: Column, schema: StructType) -> Column:
+    """Whether the skimmed text was one JSON object whose fields all had their declared types."""
+    certain = skimmed[_SEAL].isNotNull() & skimmed[_CORRUPT].isNull()
+    for string in _strings_in(skimmed, schema):
+        certain &= string.isNull() | ~string.rlike(_OTHER_VALUE)
+    return certain
+
+
+def _strings_in(value: Column, data_type: DataType) -> list[Column]:
+    if isinstance(data_type, StructType):
+        return [string for f in data_type for string in _strings_in(value[f.name], f.dataType)]
+    return [value] if isinstance(data_type, StringType) else []
+
+
+def parse_sealed(text: Column) -> Column:
+    """Parse ``text`` as the first element of a variant array whose second element is the seal."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
 
 
-def unseal_object(sealed: Column, text: Column) -> Column:
-    """The members of ``text`` by name if it is one JSON object, else null."""
-    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
+def unseal_object(sealed: Column) -> Column:
+    """The members by name if the parsed text was exactly one JSON object, else null."""
+    intact = F.try_variant_get(sealed, "$[1]", "string") == _SEAL
     return F.when(intact, F.try_variant_get(sealed, "$[0]", _MEMBERS))
 
 

@@ -28,9 +28,8 @@ def cluster_mixes(mixes: DataFrame, clusters: int = 4, attempts: int = 2) -> Dat
     points = checkpoint(mixes).withColumn("features", array_to_vector("shares"))
     if points.isEmpty():
         return mixes.withColumn("cluster_no", F.lit(0))
-    models = [
-        KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_no").fit(points)
-        for seed in range(attempts)
-    ]
+    # The other solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, solver="row", maxIter=50, predictionCol="cluster_no")
+    models = [k_means.setSeed(seed).fit(points) for seed in range(attempts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from windrow.functions.text import words
 from windrow.functions.times import DAY_MS, floor_div, floor_to, record_ms
-from windrow.operators.ordered import Sum, running, with_blocks
+from windrow.operators.ordered import Sum, running
+from windrow.operators.records import without_nulls
 from windrow.storage import checkpoint
 
 _PASSAGE_LENGTH = 20_000
@@ -22,10 +23,10 @@ def passages(lines: DataFrame, period_ms: int) -> DataFrame:
     A single line is too short to show a theme, and a busy key's period too long for one row.
     """
     period = ["msg_key", "period_start"]
-    usable = lines.dropna(subset=["msg_key", "msg_value"]).select(
+    usable = without_nulls(lines, "msg_key", "msg_value").select(
         "msg_key", floor_to(record_ms(), period_ms).alias("period_start"), "arrival_id", "msg_value"
     )
-    placed = running(with_blocks(usable), period, end=Sum(F.length("msg_value") + 1))
+    placed = running(usable, period, end=Sum(F.length("msg_value") + 1))
     gathered = placed.groupBy(*period, floor_div(F.col("end"), _PASSAGE_LENGTH)).agg(
         F.flatten(F.collect_list(words(F.col("msg_value")))).alias("words")
     )

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from windrow.functions.codecs import byte_length
 from windrow.functions.formats import WHOLE_STREAM_KEY
 from windrow.functions.times import MINUTE_MS, floor_to, record_ms
-from windrow.operators.records import keyed, rekey
+from windrow.operators.records import keyed, rekey, without_nulls
 
 
 def count_by(rows: DataFrame, *keys: str) -> DataFrame:
     """The number of ``records`` per key, on a table or a stream. Null keys are skipped."""
-    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("records"))
+    return without_nulls(rows, *keys).groupBy(*keys).agg(F.count("*").alias("records"))
 
 
 def count_by_record_key(records: DataFrame) -> DataFrame:
     """The number of records with a value per ``msg_key``."""
-    return count_by(records.where(F.col("msg_value").isNotNull()), "msg_key")
+    return count_by(without_nulls(records, "msg_value"), "msg_key")
 
 
 def count_all(records: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.windows import Windows
-from windrow.operators.ordered import BLOCK, EARLIER, Max, Previous, Sum, running, with_blocks
+from windrow.operators.ordered import EARLIER, Max, Previous, Sum, running
 from windrow.operators.sessions import with_pane
+from windrow.storage import checkpoint
 
 
 def alert_episodes(counts: DataFrame, windows: Windows, threshold: int = 3) -> DataFrame:
@@ -70,11 +71,9 @@ def throttle(events: DataFrame, pause_ms: int, pauses: DataFrame | None = None)
     candidate per millisecond, and at most one alert falls into each period of ``pause_ms``. The
     candidates are found and sorted in parallel; what stays sequential is one search per period.
     """
-    rows = with_blocks(events).select(
-        "msg_key", BLOCK, "arrival_id", "ts_ms", F.lit(0).cast("long").alias("muted")
-    )
+    rows = events.select("msg_key", "arrival_id", "ts_ms", F.lit(0).cast("long").alias("muted"))
     if pauses is not None:
-        earlier = {BLOCK: F.lit(0), "arrival_id": F.lit(EARLIER), "ts_ms": F.col("alert_ms")}
+        earlier = {"arrival_id": F.lit(EARLIER), "ts_ms": F.col("alert_ms")}
         rows = rows.unionByName(pauses.withColumns(earlier).select(*rows.columns))
     scanned = running(rows, ["msg_key"], seen=Sum(F.lit(1)), newest_ms=Max(F.col("ts_ms")))
     candidates = (
@@ -132,9 +131,8 @@ def status_periods(events: DataFrame, current: DataFrame | None = None) -> DataF
     ``to_arrival_id`` is the start of the next period and null for the key's current one. Given the
     ``current`` periods of an earlier call, the events extend or close those.
     """
-    rows = with_blocks(events).select(
+    rows = events.select(
         "msg_key",
-        BLOCK,
         "arrival_id",
         "status",
         F.col("arrival_id").alias("from_arrival_id"),
@@ -142,7 +140,7 @@ def status_periods(events: DataFrame, current: DataFrame | None = None) -> DataF
         F.lit(1).alias("records"),
     )
     if current is not None:
-        earlier = current.withColumns({BLOCK: F.lit(0), "arrival_id": F.lit(EARLIER)})
+        earlier = current.withColumn("arrival_id", F.lit(EARLIER))
         rows = rows.unionByName(earlier.select(*rows.columns))
     starts = running(
         rows,
@@ -151,7 +149,7 @@ def status_periods(events: DataFrame, current: DataFrame | None = None) -> DataF
         remaining=Sum(F.col("records"), backward=True),
     ).where(~F.col("status").eqNullSafe(F.col("status_before")))
     following = Previous(F.struct("from_arrival_id", "remaining"), backward=True)
-    return running(starts, ["msg_key"], following=following).select(
+    return running(checkpoint(starts), ["msg_key"], following=following).select(
         "msg_key",
         "from_arrival_id",
         "status",

@@ -7,7 +7,7 @@ from windrow.functions.codecs import COUNT_BYTES, decode_count
 from windrow.functions.formats import quote_bare_instants
 from windrow.functions.times import record_ms, utc_date
 from windrow.operators.logs import with_fields
-from windrow.operators.ordered import Previous, running, with_blocks
+from windrow.operators.ordered import Previous, running
 
 WINDOW_KEY = ["window_start", "window_end", "out_key"]
 
@@ -41,7 +41,7 @@ def daily_increments(changelog: DataFrame) -> DataFrame:
         .where(F.col("msg_key").isNotNull() & (count >= 0))
         .select("msg_key", F.unix_micros("ts").alias("ts_us"), "arrival_id", record_ms(), count)
     )
-    steps = running(with_blocks(counts, order), ["msg_key"], order, count_before=Previous(count))
+    steps = running(counts, ["msg_key"], order, count_before=Previous(count))
     restarted = count < before
     increment = F.when(restarted, count).otherwise(count - F.coalesce(before, count))
     return steps.groupBy("msg_key", utc_date(F.col("ts_ms")).alias("ts_date")).agg(
@@ -59,7 +59,7 @@ def with_window_key(records: DataFrame) -> DataFrame:
     schema = "window_start BIGINT, window_end BIGINT, key STRING"
     parsed = with_fields(records, schema, quote_bare_instants(F.col("msg_key")))
     start, end, key = (F.col(name).isNotNull() for name in WINDOW_KEY)
-    renamed = parsed.withColumnRenamed("key", "out_key").drop("is_object")
+    renamed = parsed.withColumnRenamed("key", "out_key")
     return renamed.withColumn("has_window_key", start & end & key)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.times import floor_div
-from windrow.operators.ordered import BLOCK, EARLIER, Sum, running, with_blocks
+from windrow.operators.ordered import EARLIER, Sum, running
+from windrow.operators.records import without_nulls
 
 PIECE_LENGTH = 16_384
 
@@ -33,10 +34,8 @@ def concat_in_pieces(
     it. Null keys and values are skipped; an empty text has one empty piece. Given each key's
     ``last_pieces`` from an earlier call, the texts continue from there.
     """
-    usable = records.dropna(subset=[*keys, "msg_value"])
-    parts = with_blocks(usable).select(
+    parts = without_nulls(records, *keys, "msg_value").select(
         *keys,
-        BLOCK,
         "arrival_id",
         F.col("msg_value").alias("text"),
         F.length("msg_value").alias("advance"),
@@ -46,7 +45,6 @@ def concat_in_pieces(
         parts = parts.unionByName(
             last_pieces.select(
                 *keys,
-                F.lit(0).alias(BLOCK),
                 F.lit(EARLIER).alias("arrival_id"),
                 F.col("piece").alias("text"),
                 (F.col("piece_no") * piece_length + F.length("piece")).alias("advance"),
@@ -58,7 +56,7 @@ def concat_in_pieces(
     last_piece = floor_div(F.greatest(end - 1, F.lit(0)), piece_length)
     first_piece = F.least(floor_div(start, piece_length), last_piece)
     spread = (
-        running(parts, keys, end=Sum(F.col("advance")))
+        running(parts, keys, guide=records, end=Sum(F.col("advance")))
         .withColumn("start", end - F.length("text"))
         .withColumn("piece_no", F.explode(F.sequence(first_piece, last_piece)))
     )
@@ -77,18 +75,14 @@ def concat_index(records: DataFrame) -> DataFrame:
     The text after any update is the first ``total_length`` code points of the final text, so this
     index holds the whole update history in linear space.
     """
-    sizes = (
-        with_blocks(records)
-        .where(F.col("msg_value").isNotNull())
-        .select(
-            BLOCK,
-            "arrival_id",
-            F.length("msg_value").alias("length"),
-            F.octet_length("msg_value").alias("bytes"),
-        )
+    sizes = without_nulls(records, "msg_value").select(
+        "arrival_id",
+        F.length("msg_value").alias("length"),
+        F.octet_length("msg_value").alias("bytes"),
     )
     totals = running(
         sizes,
+        guide=records,
         update_no=Sum(F.lit(1)),
         total_length=Sum(F.col("length")),
         total_bytes=Sum(F.col("bytes")),

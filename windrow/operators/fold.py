@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.operators.ordered import Sum, running, with_blocks
 from windrow.functions.times import floor_div
-from windrow.storage import checkpoint
+from windrow.operators.ordered import Sum, running
+from windrow.operators.records import union_all
+from windrow.storage import checkpoint, working_tables
 
 Rule = Callable[[Column, Column], Column]
 
@@ -20,6 +21,7 @@ def fold_in_order(
     rule: Rule,
     initial: Column,
     earlier: DataFrame | None = None,
+    additive: bool = False,
     run_length: int = RUN_LENGTH,
 ) -> DataFrame:
     """Fold the column ``value`` per non-null key, replacing the state by ``rule(state, value)``.
@@ -30,8 +32,9 @@ def fold_in_order(
 
     A key's values are cut into runs of ``run_length``, and all runs are folded in parallel from
     a guessed state. A run whose guess differs from the state its predecessor ended in is folded
-    again, until all agree, so the result is exact for any rule. Rules that forget old values,
-    such as smoothing, agree after two passes. One that never forgets takes a pass per run.
+    again, until all agree, so the result is exact for any rule. Rules that forget old values, such
+    as smoothing, agree after two passes. So do rules that only add to an integer state, if they
+    are declared ``additive``. Any other rule may take a pass per run.
     """
     run = [*keys, "run_no"]
     runs = _cut_into_runs(rows, keys, run_length).withColumn("entry", initial)
@@ -39,25 +42,26 @@ def fold_in_order(
         resumed = earlier.select(*keys, F.struct("state").alias("resumed"))
         entry = F.when(F.col("resumed").isNull(), initial).otherwise(F.col("resumed.state"))
         runs = runs.join(resumed, list(keys), "left").withColumn("entry", entry).drop("resumed")
+        earlier = earlier.withColumn("run_no", F.lit(-1))
     runs = checkpoint(runs)
     guessed = runs.where("run_no > 0").drop("entry")
 
     outcomes = _fold_runs(runs, run, rule)
     if not guessed.isEmpty():
-        outcomes = _settle(outcomes, guessed, run, rule)
-
-    outcomes = outcomes.drop("entry")
-    if earlier is not None:
-        outcomes = outcomes.unionByName(earlier.withColumn("run_no", F.lit(-1)))
-    return outcomes.groupBy(*keys).agg(
-        F.sum("folded").alias("folded"),
-        F.max_by("state", "run_no").alias("state"),
-        F.max("peak").alias("peak"),
+        outcomes = _settle(outcomes, guessed, keys, rule, additive)
+    return (
+        union_all(outcomes.drop("entry"), earlier)
+        .groupBy(*keys)
+        .agg(
+            F.sum("folded").alias("folded"),
+            F.max_by("state", "run_no").alias("state"),
+            F.max("peak").alias("peak"),
+        )
     )
 
 
 def _cut_into_runs(rows: DataFrame, keys: Sequence[str], run_length: int) -> DataFrame:
-    numbered = running(with_blocks(rows), keys, place=Sum(F.lit(1)))
+    numbered = running(rows, keys, place=Sum(F.lit(1)))
     in_order = F.sort_array(F.collect_list(F.struct("place", "value"))).getField("value")
     run_no = floor_div(F.col("place") - 1, run_length).alias("run_no")
     return numbered.groupBy(*keys, run_no).agg(in_order.alias("values"))
@@ -76,19 +80,25 @@ def _fold_runs(runs: DataFrame, run: Sequence[str], rule: Rule) -> DataFrame:
     return runs.select(*run, "entry", F.size("values").alias("folded"), F.inline(F.array(outcome)))
 
 
-def _settle(outcomes: DataFrame, guessed: DataFrame, run: list[str], rule: Rule) -> DataFrame:
+def _settle(
+    outcomes: DataFrame, guessed: DataFrame, keys: Sequence[str], rule: Rule, additive: bool
+) -> DataFrame:
     """Fold runs again until each starts from the state that the run before it ended in."""
-    while True:
-        outcomes = checkpoint(outcomes)
-        handed_on = outcomes.withColumn("run_no", F.col("run_no") + 1).select(
-            *run, F.col("state").alias("handed_on")
-        )
-        stale = checkpoint(
-            outcomes.join(handed_on, run)
-            .where(~F.col("entry").eqNullSafe(F.col("handed_on")))
-            .select(*run, F.col("handed_on").alias("entry"))
-        )
-        if stale.isEmpty():
-            return outcomes
-        refolded = _fold_runs(guessed.join(stale, run), run, rule)
-        outcomes = outcomes.join(stale, run, "left_anti").unionByName(refolded)
+    run = [*keys, "run_no"]
+    # This window holds one row per run, not the values.
+    in_order = Window.partitionBy(*keys).orderBy("run_no")
+    handed_on = F.lag("state").over(in_order)
+    if additive:
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        added = F.sum(F.col("state") - F.col("entry")).over(before)
+        handed_on = F.first("entry").over(before) + added
+
+    with working_tables(outcomes.sparkSession) as store:
+        while True:
+            outcomes = store(outcomes.withColumn("handed_on", handed_on))
+            is_stale = (F.col("run_no") > 0) & ~F.col("entry").eqNullSafe(F.col("handed_on"))
+            stale = outcomes.where(is_stale).select(*run, F.col("handed_on").alias("entry"))
+            settled = outcomes.where(~is_stale).drop("handed_on")
+            if stale.isEmpty():
+                return checkpoint(settled)
+            outcomes = settled.unionByName(_fold_runs(guessed.join(stale, run), run, rule))

@@ -1,12 +1,13 @@
 """Iterative graph algorithms as joins and aggregations. Edges have ``src`` and ``dst``.
 
-Iterations end in reliable checkpoints, so plans stay short and a lost executor costs little.
+Iterations end in the cluster's shared folder, so plans stay short and a lost executor costs little.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.storage import checkpoint
+from windrow.operators.records import union_all
+from windrow.storage import checkpoint, working_tables
 
 _NEIGHBOURS_PER_ROW = 4_096
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -22,78 +23,82 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has a neighbour with ``component``, one of its component's nodes.
 
-    Every node moves to the neighbour, or itself, that comes first in a random order. This shrinks
-    the graph by a constant factor whatever its shape, so the work is linear in the edges
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Nodes merge into nearby ones that come early in a random order. This shrinks the graph by a
+    constant factor whatever its shape, so the number of passes is logarithmic (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020).
     """
-    moves = []
-    edges = checkpoint(_both_ways(edges))
-    while not edges.isEmpty():
-        src_rank, dst_rank = (F.xxhash64(F.lit(len(moves)), end) for end in ("src", "dst"))
-        target = F.when(F.min(dst_rank) < src_rank, F.min_by("dst", dst_rank))
-        move = checkpoint(edges.groupBy("src").agg(target.otherwise(F.col("src")).alias("to")))
-        moves.append(move)
-        for _ in range(2):
-            edges = edges.join(move, "src").select(F.col("dst").alias("src"), F.col("to").alias("dst"))
-        edges = checkpoint(edges.where("src != dst").distinct())
-
-    labels = edges.toDF("node", "component")
-    for move in reversed(moves):
-        followed = move.join(labels.withColumnRenamed("node", "to"), "to", "left")
-        labels = followed.select("src", F.coalesce("component", "to")).toDF("node", "component")
-    return labels
+    with working_tables(edges.sparkSession) as store:
+        moves = []
+        edges = store(_both_ways(edges))
+        while not edges.isEmpty():
+            moves.append(store(_random_moves(edges, seed=len(moves))))
+            for _ in ("src", "dst"):
+                edges = edges.join(moves[-1], "src").select("dst", "to").toDF("src", "dst")
+            edges = store(edges.where("src != dst").distinct())
+
+        labels = edges.toDF("node", "component")
+        for move in reversed(moves):
+            followed = move.join(labels.withColumnRenamed("node", "to"), "to", "left")
+            labels = followed.select("src", F.coalesce("component", "to")).toDF("node", "component")
+        return checkpoint(labels)
+
+
+def _random_moves(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``src`` goes by way of its earliest neighbour ``to`` the earliest node around that.
+
+    The second step lets all neighbours of a hub merge in one pass.
+    """
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    earliest = edges.groupBy("src").agg(F.min_by("dst", rank("dst")).alias("via"))
+    target = F.when(rank("via") < rank("src"), F.col("via")).otherwise(F.col("src"))
+    return earliest.join(earliest.select("src", target).toDF("via", "to"), "via").drop("via")
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow ``parent`` from every ``node`` marked ``wanted`` to the last node that exists.
 
-    Returns ``node``, that ``origin`` and the ``hops`` to it; both are null if the chain runs into
-    a cycle. Each pass doubles the length of every link and drops the nodes that no remaining link
-    points to, so a chain of length n takes about log2(n) passes over a shrinking table.
+    Returns ``node``, the ``label`` of that last node and the ``hops`` to it; both are null if the
+    chain runs into a cycle. Each pass doubles the length of every link and drops the nodes that no
+    open link points to, so a chain of length n takes about log2(n) passes over a shrinking table.
     """
-    known = links.select(F.col("node").alias("parent"), F.lit(True).alias("linked"))
-    resolved = links.where(F.col("parent").isNotNull()).join(known, "parent", "left")
-    linked = F.col("linked").isNotNull()
-    chains = checkpoint(
-        resolved.unionByName(links.where(F.col("parent").isNull()), True).select(
+    chains = links.withColumns({"hops": F.lit(0).cast("long"), "ended": F.isnull("parent")})
+    finished = [chains.where("wanted AND ended")]
+    with working_tables(links.sparkSession) as store:
+        while True:
+            jumped = store(_jump(chains))
+            # If any open chain has an end, then one of its links has just reached that end.
+            if jumped.where("ended").isEmpty():
+                break
+            finished.append(jumped.where("wanted AND ended"))
+            pointed_to = jumped.where("NOT ended").select(F.col("parent").alias("node")).distinct()
+            helpers = union_all(chains.where("ended"), jumped.where("ended OR NOT wanted"))
+            needed = helpers.join(pointed_to, "node", "left_semi")
+            chains = store(union_all(needed, jumped.where("wanted AND NOT ended")))
+
+        circular = jumped.where("wanted").select("node")
+        results = union_all(circular, *finished, fill_missing=True)
+        return checkpoint(results.select("node", "label", "hops"))
+
+
+def _jump(chains: DataFrame) -> DataFrame:
+    """Extend each open link by the link of its parent. A parent that does not exist ends it."""
+    ahead = chains.select("node", F.struct("parent", "label", "hops", "ended"))
+    broken = F.isnull("ahead")
+    return (
+        chains.where("NOT ended")
+        .join(ahead.toDF("parent", "ahead"), "parent", "left")
+        .select(
             "node",
             "wanted",
-            F.when(linked, F.col("parent")).otherwise(F.col("node")).alias("origin"),
-            linked.cast("long").alias("hops"),
-            (~linked).alias("ended"),
+            "ahead.parent",
+            F.when(broken, F.col("label")).otherwise(F.col("ahead.label")).alias("label"),
+            F.coalesce(F.col("hops") + F.col("ahead.hops") + 1, "hops").alias("hops"),
+            (broken | F.col("ahead.ended")).alias("ended"),
         )
     )
-    finished = [chains.where("wanted AND ended")]
-    while True:
-        going = chains.where("NOT ended")
-        ahead = chains.select(
-            F.col("node").alias("origin"), F.struct("origin", "hops", "ended").alias("ahead")
-        )
-        jumped = checkpoint(
-            going.join(ahead, "origin").select(
-                "node",
-                "wanted",
-                "ahead.origin",
-                (F.col("hops") + F.col("ahead.hops")).alias("hops"),
-                "ahead.ended",
-            )
-        )
-        # If any open chain has an end, then one of its links has just reached that end.
-        if jumped.where("ended").isEmpty():
-            break
-        finished.append(jumped.where("wanted AND ended"))
-        pointed_to = jumped.where("NOT ended").select(F.col("origin").alias("node")).distinct()
-        helpers = chains.where("ended").unionByName(jumped.where("ended OR NOT wanted"))
-        chains = checkpoint(
-            helpers.join(pointed_to, "node", "left_semi").unionByName(
-                jumped.where("wanted AND NOT ended")
-            )
-        )
-
-    results = jumped.where("wanted").select("node")
-    for part in finished:
-        results = results.unionByName(part.select("node", "origin", "hops"), True)
-    return results
 
 
 def rank_nodes(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

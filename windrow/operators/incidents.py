@@ -11,7 +11,7 @@ from windrow.functions.times import MINUTE_MS
 from windrow.operators.graphs import connected_components, follow_chains
 from windrow.operators.logs import FATAL, LEVEL_FIELD, with_strings
 from windrow.operators.sessions import pane_spans, with_pane, with_session_no
-from windrow.storage import checkpoint
+from windrow.storage import checkpoint, write_table
 
 
 def root_causes(records: DataFrame) -> DataFrame:
@@ -21,28 +21,24 @@ def root_causes(records: DataFrame) -> DataFrame:
     that share an ``event_id``, the first to arrive is the event.
     """
     parsed = with_strings(records, "event_id", "caused_by", "service", LEVEL_FIELD)
-    details = F.struct(
-        F.col("caused_by").alias("parent"),
-        F.col(LEVEL_FIELD).eqNullSafe(FATAL).alias("wanted"),
-        "service",
+    label = F.struct(
+        F.when(F.isnull("caused_by"), "root").otherwise("broken").alias("ending"),
+        F.col("event_id").alias("origin_id"),
+        F.col("service").alias("origin_service"),
     )
-    events = checkpoint(
+    details = F.struct("caused_by", "service", F.col(LEVEL_FIELD).eqNullSafe(FATAL).alias("fatal"))
+    events = write_table(
         parsed.where(F.col("event_id").isNotNull())
-        .groupBy(F.col("event_id").alias("node"))
+        .groupBy("event_id")
         .agg(F.min_by(details, "arrival_id").alias("first"))
-        .select("node", "first.*")
+        .select("event_id", "first.*")
     )
-    origins = events.select(
-        F.col("node").alias("origin"),
-        F.when(F.col("parent").isNull(), "root").otherwise("broken").alias("ending"),
-        "service",
-    )
-    chains = follow_chains(events.drop("service"))
-    return chains.join(origins, "origin", "left").select(
+    links = events.select("event_id", "caused_by", "fatal", label)
+    return follow_chains(links.toDF("node", "parent", "wanted", "label")).select(
         F.col("node").alias("event_id"),
-        F.coalesce("ending", F.lit("cycle")).alias("ending"),
-        F.col("origin").alias("origin_id"),
-        F.col("service").alias("origin_service"),
+        F.coalesce("label.ending", F.lit("cycle")).alias("ending"),
+        "label.origin_id",
+        "label.origin_service",
         "hops",
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.times import SECOND_MS
 from windrow.functions.windows import Windows
-from windrow.operators.ordered import EARLIER, Max, Sum, running, with_blocks
+from windrow.operators.ordered import EARLIER, Max, Sum, running
 from windrow.operators.windows import assign_windows
 from windrow.sizing import broadcast_if_small
 
@@ -113,18 +113,29 @@ def advance_counts(
     )
 
 
+def _with_closing(events: DataFrame, windows: Windows) -> DataFrame:
+    """One row per event and window that holds it, with the window's ``closing_arrival_id``."""
+    windowed = assign_windows(events, windows)
+    closings = window_closings(windowed, windows).select("window_start", "closing_arrival_id")
+    return windowed.join(broadcast_if_small(closings), "window_start")
+
+
 def published_and_full_counts(events: DataFrame, windows: Windows) -> DataFrame:
     """Per closed window, the events that were ``in_time`` for it and all its ``records``."""
-    windowed = assign_windows(events, windows)
-    closings = window_closings(windowed, windows).where(_closed())
-    closings = broadcast_if_small(closings.select("window_start", "closing_arrival_id"))
     return (
-        windowed.join(closings, "window_start")
+        _with_closing(events, windows)
+        .where(_closed())
         .groupBy("window_start")
         .agg(F.count_if(_in_time()).alias("in_time"), F.count("*").alias("records"))
     )
 
 
+def count_updates(events: DataFrame, windows: Windows) -> DataFrame:
+    """One row per event and window it counts in, with the window's count just after it."""
+    counted = _with_closing(events, windows).where(_in_time()).select("arrival_id", "window_start")
+    return running(counted, ["window_start"], running_count=Sum(F.lit(1)))
+
+
 def close_delays(events: DataFrame, windows: Windows) -> DataFrame:
     """Per window with a counted event, its closing record and how long after its end that lies."""
     closings = window_closings(assign_windows(events, windows), windows)
@@ -137,7 +148,7 @@ def close_delays(events: DataFrame, windows: Windows) -> DataFrame:
 
 def with_stream_time(events: DataFrame) -> DataFrame:
     """Add ``stream_time_ms``, the greatest time up to and including each event."""
-    return running(with_blocks(events), stream_time_ms=Max(F.col("ts_ms")))
+    return running(events, stream_time_ms=Max(F.col("ts_ms")))
 
 
 def _missed(window_start: Column, lifetime_ms: Column | int) -> Column:
@@ -156,14 +167,6 @@ def lateness(events: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
-def count_updates(events: DataFrame, windows: Windows) -> DataFrame:
-    """One row per event and window it counts in, with the window's count just after it."""
-    windowed = assign_windows(with_stream_time(events), windows)
-    counted = windowed.where(~_missed(F.col("window_start"), windows.lifetime_ms))
-    updates = running(counted, ["window_start"], running_count=Sum(F.lit(1)))
-    return updates.select("arrival_id", "window_start", "running_count")
-
-
 def sweep_grace(events: DataFrame, windows: Windows, graces_s: Sequence[int]) -> DataFrame:
     """What each candidate grace would lose, in pairs of event and window, events and windows."""
     grace_s = F.explode(F.lit(list(graces_s))).alias("grace_s")

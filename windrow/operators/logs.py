@@ -4,13 +4,20 @@ A payload counts only if it is exactly one strict JSON object. Names and strings
 unescaping, and of duplicate names the last wins. No payload can make a job fail.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
-
-from windrow.functions.payloads import may_hold_string, parse_sealed, typed, unseal_object
+from pyspark.sql.types import StringType, StructField, StructType
+
+from windrow.functions.payloads import (
+    is_certain,
+    may_hold_string,
+    parse_sealed,
+    skim,
+    typed,
+    unseal_object,
+)
 from windrow.operators.records import with_ms
 
 # The payload field that holds a record's level, and its standard values.
@@ -25,45 +32,55 @@ def with_members(records: DataFrame, text: Column | None = None) -> DataFrame:
     """Add ``members``: the top-level fields of the payload or of ``text`` as a map, or null."""
     # Spark offers this only as a session setting. Without it, duplicate names are an error.
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    json_text = F.col("json_text")
-    return (
-        records.withColumn("json_text", F.col("msg_value") if text is None else text)
-        .withColumn("sealed", parse_sealed(json_text))
-        .select(*records.columns, unseal_object(F.col("sealed"), json_text).alias("members"))
-    )
+    sealed = parse_sealed(F.col("msg_value") if text is None else text)
+    members = unseal_object(F.col("sealed")).alias("members")
+    return records.withColumn("sealed", sealed).select(*records.columns, members)
 
 
-def with_derived(
-    records: DataFrame,
-    derive: Callable[[Column], Mapping[str, Column]],
-    text: Column | None = None,
-) -> DataFrame:
-    """Add the columns that ``derive`` computes from the members of the payload or of ``text``."""
-    derived = [value.alias(name) for name, value in derive(F.col("members")).items()]
-    # Behind a plain projection, every later filter would get its own copy of the parse.
-    return with_members(records, text).select(
-        *records.columns, F.inline(F.array(F.struct(*derived)))
-    )
+def _read(records: DataFrame, schema: StructType, text: Column) -> DataFrame:
+    """Add the ``skimmed`` fields, whether they are ``certain``, and ``members`` where not."""
+    skimmed = records.withColumn("skimmed", skim(text, schema))
+    judged = skimmed.withColumn("certain", is_certain(F.col("skimmed"), schema))
+    return with_members(judged, F.when(~F.col("certain"), text))
 
 
-def with_fields(records: DataFrame, schema: str, text: Column | None = None) -> DataFrame:
-    """Add one column per field of the DDL ``schema``, and ``is_object``.
+def _computed_once(columns: Mapping[str, Column]) -> Column:
+    """The named columns. Behind a plain projection, each later filter would parse again."""
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
 
-    A column is null if its field is missing or of another type, or the payload is no object.
-    """
 
-    def derive(members: Column) -> dict[str, Column]:
-        fields = {f.name: typed(members[f.name], f.dataType) for f in StructType.fromDDL(schema)}
-        return {"is_object": members.isNotNull(), **fields}
+def _value(field: StructField) -> Column:
+    parsed = typed(F.col("members")[field.name], field.dataType)
+    return F.when(F.col("certain"), F.col("skimmed")[field.name]).otherwise(parsed)
+
 
-    return with_derived(records.drop("is_object"), derive, text)
+def _is_object() -> Column:
+    return F.col("certain") | F.col("members").isNotNull()
+
+
+def with_fields(
+    records: DataFrame,
+    schema: StructType | str,
+    text: Column | None = None,
+    objects_only: bool = False,
+) -> DataFrame:
+    """Add one column per field of ``schema``, read from the payload or from ``text``.
+
+    A column is null if its field is missing or of another type. Records whose payload is no object
+    get nulls throughout, or are left out with ``objects_only``.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    read = _read(records, schema, F.col("msg_value") if text is None else text)
+    columns = {field.name: _value(field) for field in schema}
+    if not objects_only:
+        return read.select(*records.columns, _computed_once(columns))
+    flagged = read.select(*records.columns, _computed_once(columns | {"is_object": _is_object()}))
+    return flagged.where("is_object").drop("is_object")
 
 
 def with_strings(records: DataFrame, *names: str) -> DataFrame:
     """Add one column per named field, null unless the field is a string."""
-    return with_derived(
-        records, lambda members: {name: typed(members[name], StringType()) for name in names}
-    )
+    return with_fields(records, StructType([StructField(name, StringType()) for name in names]))
 
 
 def parse_events(records: DataFrame, schema: str) -> DataFrame:
@@ -82,7 +99,7 @@ def parse_events(records: DataFrame, schema: str) -> DataFrame:
                 columns.append(F.col(".".join(f"`{n}`" for n in names)).alias("_".join(names)))
         return columns
 
-    events = with_ms(with_fields(records, schema).where("is_object"))
+    events = with_ms(with_fields(records, schema, objects_only=True))
     return events.select("arrival_id", "msg_key", "ts_ms", *flatten(StructType.fromDDL(schema), ()))
 
 
@@ -94,18 +111,16 @@ def filter_field(records: DataFrame, field: str = LEVEL_FIELD, wanted: str = FAT
 
 def with_verdict(records: DataFrame, field: str = LEVEL_FIELD, wanted: str = FATAL) -> DataFrame:
     """Add ``verdict``: ``malformed``, ``missing_field``, ``match`` or ``no_match``."""
-
-    def derive(members: Column) -> dict[str, Column]:
-        value = members[field]
-        verdict = (
-            F.when(members.isNull(), "malformed")
-            .when(value.isNull() | F.is_variant_null(value), "missing_field")
-            .when(typed(value, StringType()) == wanted, "match")
-            .otherwise("no_match")
-        )
-        return {"verdict": verdict}
-
-    return with_derived(records, derive)
+    declared = StructField(field, StringType())
+    string, member = _value(declared), F.col("members")[field]
+    verdict = (
+        F.when(~_is_object(), "malformed")
+        .when(string == wanted, "match")
+        .when(string.isNotNull() | (member.isNotNull() & ~F.is_variant_null(member)), "no_match")
+        .otherwise("missing_field")
+    )
+    read = _read(records, StructType([declared]), F.col("msg_value"))
+    return read.select(*records.columns, _computed_once({"verdict": verdict}))
 
 
 def at_levels(records: DataFrame, *levels: str, fields: str | None = None) -> DataFrame:
@@ -114,7 +129,7 @@ def at_levels(records: DataFrame, *levels: str, fields: str | None = None) -> Da
     for level in levels:
         possible |= may_hold_string(F.col("msg_value"), level)
     schema = ", ".join(filter(None, [f"{LEVEL_FIELD} STRING", fields]))
-    parsed = with_fields(records.where(possible), schema).drop("is_object")
+    parsed = with_fields(records.where(possible), schema)
     return with_ms(parsed.where(F.col(LEVEL_FIELD).isin(*levels)))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.operators.ordered import Max, Previous, Sum, running, with_blocks
+from windrow.operators.ordered import Max, Previous, Sum, running
 from windrow.operators.records import is_untimed
 from windrow.storage import checkpoint
 
@@ -21,7 +21,7 @@ def assign_offsets(
     """
     keyless = F.col("msg_key").isNull()
     spread = F.when(keyless, F.xxhash64("arrival_id")).otherwise(F.xxhash64("msg_key"))
-    placed = with_blocks(records).withColumn("partition_id", F.pmod(spread, partitions))
+    placed = records.withColumn("partition_id", F.pmod(spread, partitions))
     numbered = running(placed, ["partition_id"], place=Sum(F.lit(1)))
     first_offset = F.lit(0)
     if next_offsets is not None:
@@ -41,11 +41,7 @@ def audit_offsets(raw: DataFrame) -> DataFrame:
         )
     )
     scanned = running(
-        with_blocks(records, ["msg_offset"]),
-        PARTITION,
-        ["msg_offset"],
-        offset_before=Previous(offset),
-        latest_us=Max(time),
+        records, PARTITION, ["msg_offset"], offset_before=Previous(offset), latest_us=Max(time)
     )
     skipped = F.coalesce(offset - F.col("offset_before") - 1, F.lit(0))
     return scanned.groupBy(*PARTITION).agg(

@@ -1,54 +1,27 @@
-"""Running sums, maxima and neighbours per key, without sorting any key in a single task.
+"""Running sums, maxima and neighbours per key, without sorting a hot key in a single task.
 
-A window over a key needs all its rows in one task, and one key may hold most of a topic. So the
-order is cut into blocks of about equal size. Windows run inside each key and block, and a summary
-with one row per key and block carries the result over from the blocks before.
+A window over a key needs all its rows in one task, and one key may hold most of a topic. So a
+sample picks out the hot keys and cuts each into blocks of about equal size. Windows run inside each
+block, and a summary with one row per block carries the result over from the blocks before. The
+sample decides only how evenly the work is spread, never the result.
 """
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-BLOCK = "order_block"
 # The position of saved state that is put in front of a batch's records.
 EARLIER = -(2**63)
 
-_ROWS_PER_BLOCK = 1_000_000
-_BLOCKS_PER_CORE = 8
+_BLOCKS_PER_TASK = 8
 _MAX_BLOCKS = 32_768
 _SAMPLES_PER_BLOCK = 16
 
 
-def with_blocks(rows: DataFrame, order: Sequence[str] = ("arrival_id",)) -> DataFrame:
-    """Add ``BLOCK``, a number that never falls along the integer columns ``order``.
-
-    The borders come from a sample, which decides only how evenly the work is spread. ``rows`` is
-    read twice for it, so checkpoint rows that are costly to compute.
-    """
-    total = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = min(max(total // _ROWS_PER_BLOCK, cores * _BLOCKS_PER_CORE), _MAX_BLOCKS)
-    fraction = min(1.0, blocks * _SAMPLES_PER_BLOCK / max(total, 1))
-    sample = sorted(map(tuple, rows.select(*order).sample(fraction, seed=0).collect()))
-    borders = sample[:: max(1, round(len(sample) / blocks))]
-    return rows.withColumn(BLOCK, _borders_reached(F.array(*order), borders))
-
-
-def _borders_reached(position: Column, borders: list[tuple[int, ...]]) -> Column:
-    """How many of the sorted ``borders`` are at or before ``position``, by binary search."""
-    table = F.from_json(F.lit(json.dumps(borders)), "array<array<bigint>>")
-    steps = F.lit([2**bit for bit in reversed(range(max(1, len(borders).bit_length())))])
-
-    def advance(reached: Column, step: Column) -> Column:
-        passed = F.try_element_at(table, reached + step) <= position
-        return F.when(passed, reached + step).otherwise(reached)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 @dataclass(frozen=True, eq=False)
 class Scan:
     """A value computed along a key's rows, from the first on or ``backward`` from the last."""
@@ -60,7 +33,7 @@ class Scan:
         """The result as far as the row's own block determines it."""
         raise NotImplementedError
 
-    def summary(self, position: Column) -> Column:
+    def summary(self, order: Sequence[str]) -> Column:
         """The aggregate that a block hands on."""
         raise NotImplementedError
 
@@ -81,7 +54,7 @@ class Sum(Scan):
     def within(self, rows):
         return F.sum(self.value).over(rows.rowsBetween(Window.unboundedPreceding, 0))
 
-    def summary(self, position):
+    def summary(self, order):
         return F.sum(self.value)
 
     def carry(self, summary, blocks):
@@ -97,7 +70,7 @@ class Max(Scan):
     def within(self, rows):
         return F.max(self.value).over(rows.rowsBetween(Window.unboundedPreceding, 0))
 
-    def summary(self, position):
+    def summary(self, order):
         return F.max(self.value)
 
     def carry(self, summary, blocks):
@@ -113,7 +86,8 @@ class Previous(Scan):
     def within(self, rows):
         return F.lag(self.value).over(rows)
 
-    def summary(self, position):
+    def summary(self, order):
+        position = F.struct(*order) if len(order) > 1 else order[0]
         return (F.min_by if self.backward else F.max_by)(self.value, position)
 
     def carry(self, summary, blocks):
@@ -124,46 +98,70 @@ class Previous(Scan):
 
 
 def running(
-    blocked: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str] = (),
     order: Sequence[str] = ("arrival_id",),
+    guide: DataFrame | None = None,
     **scans: Scan,
 ) -> DataFrame:
-    """Add one column per named scan, computed per key along ``order``.
+    """Add one column per named scan, computed per key along the integer columns ``order``.
 
-    ``blocked`` comes from ``with_blocks``. Keys must not be null and ``order`` must be unique
-    within a key. Without keys the scans run over all rows. The rows are shuffled once.
+    Keys must not be null and ``order`` must be unique within a key. Without keys the scans run
+    over all rows. The rows are shuffled once but read several times, so keep costly ones cached,
+    or give a cheaper ``guide`` whose keys and order are distributed like theirs.
     """
-    group = [*keys, BLOCK]
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    carried = {name: f"{name}_carried" for name in scans}
-
-    summaries = blocked.groupBy(*group).agg(
-        *[scan.summary(position).alias(name) for name, scan in scans.items()]
+    position = F.array(F.xxhash64(F.lit(0), *keys), *order)
+    borders = _hot_key_borders((rows if guide is None else guide).select(position))
+    if not borders:
+        return rows.withColumns({n: s.within(s.window(keys, order)) for n, s in scans.items()})
+
+    is_hot = F.expr(f"position[0] IN ({', '.join({str(border[0]) for border in borders})})")
+    block = F.when(is_hot, _borders_reached(F.col("position"), borders)).otherwise(0)
+    blocked = rows.withColumn("position", position).withColumn("block", block)
+    group = [*keys, "block"]
+
+    summaries = (
+        blocked.where(is_hot)
+        .groupBy(*group)
+        .agg(*[scan.summary(order).alias(name) for name, scan in scans.items()])
     )
-    carries = summaries.select(
-        *group,
-        *[
-            scan.carry(F.col(name), scan.window(keys, [BLOCK])).alias(carried[name])
-            for name, scan in scans.items()
-        ],
-    )
-    if not keys:
-        # One row per block, and the number of blocks is limited.
-        carries = F.broadcast(carries)
+    carried = [s.carry(F.col(n), s.window(keys, ["block"])).alias(n) for n, s in scans.items()]
+    # One row per block of a hot key, and there are at most twice _MAX_BLOCKS of those.
+    carries = F.broadcast(summaries.select(*group, F.struct(*carried).alias("carried")))
 
-    local = blocked.withColumns(
-        {name: scan.within(scan.window(group, order)) for name, scan in scans.items()}
-    )
-    results = [
-        scan.combine(F.col(name), F.col(carried[name])).alias(name) for name, scan in scans.items()
-    ]
-    return local.join(carries, group).select(*blocked.columns, *results)
+    local = blocked.withColumns({n: s.within(s.window(group, order)) for n, s in scans.items()})
+    results = [s.combine(F.col(n), F.col("carried")[n]).alias(n) for n, s in scans.items()]
+    return local.join(carries, group, "left").select(*rows.columns, *results)
+
+
+def _hot_key_borders(positions: DataFrame) -> list[list[int]]:
+    """Sorted positions that cut the keys with more than a block's worth of rows into blocks."""
+    spark = positions.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+    blocks = min(tasks * _BLOCKS_PER_TASK, _MAX_BLOCKS)
+    fraction = min(1.0, blocks * _SAMPLES_PER_BLOCK / max(positions.count(), 1))
+    sample = sorted(position for (position,) in positions.sample(fraction, seed=0).collect())
+    borders = sample[:: max(1, len(sample) // blocks)]
+    per_key = Counter(border[0] for border in borders)
+    return [border for border in borders if per_key[border[0]] > 1]
+
+
+def _borders_reached(position: Column, borders: list[list[int]]) -> Column:
+    """How many of the sorted ``borders`` are at or before ``position``, by binary search."""
+    table = F.from_json(F.lit(json.dumps(borders)), "array<array<bigint>>")
+    steps = F.lit([2**bit for bit in reversed(range(len(borders).bit_length()))])
+
+    def advance(reached: Column, step: Column) -> Column:
+        passed = F.try_element_at(table, reached + step) <= position
+        return F.when(passed, reached + step).otherwise(reached)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def split_in_arrival_order(records: DataFrame, first_size: int) -> tuple[DataFrame, DataFrame]:
     """The first ``first_size`` records in arrival order, and the rest."""
-    places = running(with_blocks(records.select("arrival_id")), place=Sum(F.lit(1)))
+    places = running(records.select("arrival_id"), place=Sum(F.lit(1)))
     last_id = places.where(F.col("place") <= first_size).agg(F.max("arrival_id")).collect()[0][0]
     early = F.lit(False) if last_id is None else F.col("arrival_id") <= last_id
     return records.where(early), records.where(~early)

@@ -10,9 +10,14 @@ from windrow.functions.formats import TAP_LINE, render
 from windrow.functions.times import record_ms
 
 
+def without_nulls(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows with a value in each named column. Unlike ``dropna``, this reaches the scan."""
+    return reduce(lambda kept, name: kept.where(F.isnotnull(name)), names, rows)
+
+
 def keyed(records: DataFrame) -> DataFrame:
     """The records that have a key. Aggregating by key skips the others."""
-    return records.where(F.col("msg_key").isNotNull())
+    return without_nulls(records, "msg_key")
 
 
 def with_ms(records: DataFrame) -> DataFrame:

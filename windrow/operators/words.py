@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from windrow.functions.text import is_number, words
 from windrow.functions.times import HOUR_MS, floor_to, record_ms
-from windrow.operators.ordered import Sum, running, with_blocks
+from windrow.operators.ordered import Sum, running
+
+# The share of lines that is enough to find the most frequent words.
+_GUIDE_SHARE = 0.01
 
 
 def explode_words(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -22,9 +25,14 @@ def count_words(lines: DataFrame, *keys: Column | str, keep_empty: bool = False)
 
 def word_count_updates(lines: DataFrame) -> DataFrame:
     """One row per occurrence of a word, with its count up to there in arrival order."""
-    occurrences = explode_words(with_blocks(lines.select("arrival_id", "msg_value")), True)
-    counted = running(occurrences, ["word"], ["arrival_id", "word_no"], running_count=Sum(F.lit(1)))
-    return counted.select("arrival_id", "word_no", "word", "running_count")
+    lines = lines.select("arrival_id", "msg_value")
+    return running(
+        explode_words(lines, keep_empty=True),
+        ["word"],
+        ["arrival_id", "word_no"],
+        guide=explode_words(lines.sample(_GUIDE_SHARE, seed=0), keep_empty=True),
+        running_count=Sum(F.lit(1)),
+    )
 
 
 def count_corpus_words(documents: DataFrame, text: str = "text") -> DataFrame:

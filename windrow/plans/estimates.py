@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators import sketches
 from windrow.operators.words import count_words, explode_words
-from windrow.sources.tables import read_table, stream_table, write_table
-from windrow.storage import scratch_folder
+from windrow.sources.tables import read_table, stream_table
+from windrow.storage import write_table
 from windrow.streaming import approximate
 from windrow.streaming.job import Locations
 
@@ -13,7 +13,7 @@ from windrow.streaming.job import Locations
 def approx_distinct_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Distinct words per hour, per day and overall, estimated from stored hourly sketches."""
     hourly = sketches.hourly_word_sketches(read_table(spark, data_dir, "text_lines"))
-    return sketches.distinct_words(write_table(hourly, output or scratch_folder(spark)))
+    return sketches.distinct_words(write_table(hourly, output))
 
 
 def approx_word_frequencies(
@@ -22,7 +22,7 @@ def approx_word_frequencies(
     """How often one topic's words occur in another, estimated from a stored sketch of that one."""
     sketch = sketches.frequency_sketch(count_words(read_table(spark, data_dir, "text_lines")))
     asked = explode_words(read_table(spark, data_dir, "second_lines")).select("word").distinct()
-    return sketches.estimate_frequencies(write_table(sketch, output or scratch_folder(spark)), asked)
+    return sketches.estimate_frequencies(write_table(sketch, output), asked)
 
 
 def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from windrow.operators.logs import fatal_events
 from windrow.operators.ordered import split_in_arrival_order
 from windrow.operators.windows import compare_clocks, count_closed_windows, with_end
 from windrow.sources.batches import BATCH, BatchFolder
-from windrow.sources.tables import read_table, stream_table, stream_topic, write_table
-from windrow.storage import checkpoint, scratch_folder
+from windrow.sources.tables import read_table, stream_table, stream_topic
+from windrow.storage import checkpoint, scratch_folder, write_table
 from windrow.streaming.approximate import WatermarkedFatalCounts
 from windrow.streaming.clocked import FinalFatalCounts, FinalHostCounts, RunningFatalCounts
 from windrow.streaming.job import Locations
@@ -82,11 +82,11 @@ def late_data_grace(
     The records that miss a window are written whole to ``late_output``, for repair.
     """
     records = read_table(spark, data_dir, "log_records")
-    events = write_table(fatal_events(records), scratch_folder(spark))
+    events = write_table(fatal_events(records))
     windows = FATAL_WINDOWS.with_grace(grace_ms)
     judged = checkpoint(lateness.lateness(events.select("arrival_id", "ts_ms"), windows))
     late = events.select(*records.columns).join(judged.where("windows_missed > 0"), "arrival_id")
-    write_table(late, late_output or scratch_folder(spark))
+    write_table(late, late_output)
     return judged
 
 

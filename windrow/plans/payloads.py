@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from windrow.functions.times import record_ms
 from windrow.operators.logs import FATAL, LEVEL_FIELD, fatal_events, parse_events
 from windrow.operators.profiles import message_signatures, profile_fields
-from windrow.sources.tables import read_table, stream_table, write_table
-from windrow.storage import scratch_folder
+from windrow.sources.tables import read_table, stream_table
+from windrow.storage import write_table
 from windrow.streaming.job import Locations
 from windrow.streaming.relays import FieldFilter, RouteByLevel, Screen
 
@@ -38,7 +38,7 @@ def parse_log_events(
 ) -> DataFrame:
     """A typed table of the payload fields that ``schema`` declares."""
     events = parse_events(read_table(spark, data_dir, "log_records"), schema)
-    return write_table(events, output or scratch_folder(spark))
+    return write_table(events, output)
 
 
 def route_by_level(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from windrow.operators.logs import fatal_events
 from windrow.operators.windows import count_per_window, with_end, with_instants
 from windrow.operators.words import count_words
 from windrow.sources import schemas
-from windrow.sources.tables import read_table, stream_table, write_table
-from windrow.storage import scratch_folder
+from windrow.sources.tables import read_table, stream_table
+from windrow.storage import scratch_folder, write_table
 from windrow.streaming.counts import CompactChangelog
 from windrow.streaming.job import Locations
 
@@ -65,7 +65,7 @@ def rekey_records(spark: SparkSession, data_dir: str, output: str | None = None)
     label = formats.window_label(*_window_of("out_key")).alias("window_label")
     rekeyed = records.rekey(_archived_windows(spark, data_dir), F.col("out_key"))
     topic = rekeyed.select(*schemas.RECORD_COLUMNS, label)
-    return write_table(topic, output or scratch_folder(spark)).select(
+    return write_table(topic, output).select(
         "arrival_id", F.col("msg_key").alias("out_key"), "window_label", "msg_value"
     )
 

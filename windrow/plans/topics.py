@@ -10,8 +10,8 @@ from windrow.operators import copies, records
 from windrow.operators.aggregates import count_by_record_key
 from windrow.operators.offsets import audit_offsets
 from windrow.sources.archive import stream_archive, write_archive
-from windrow.sources.tables import read_table, stream_table, write_table
-from windrow.storage import checkpoint, scratch_folder
+from windrow.sources.tables import read_table, stream_table
+from windrow.storage import checkpoint, scratch_folder, write_table
 from windrow.streaming.dedupe import DropResends, IngestRaw
 from windrow.streaming.job import Locations
 from windrow.streaming.relays import Copy, Merge, PartitionByKey, Report, Tap
@@ -57,7 +57,7 @@ def sink_counts(spark: SparkSession, data_dir: str, output: str | None = None) -
     counts = count_by_record_key(read_table(spark, data_dir, "text_lines"))
     encoded = counts.select("msg_key", encode_count(F.col("records")).alias("msg_value"))
     value = F.col("msg_value")
-    return write_table(encoded, output or scratch_folder(spark)).select(
+    return write_table(encoded, output).select(
         "msg_key", decode_count(value).alias("records"), F.hex(value).alias("count_hex")
     )
 
@@ -99,7 +99,7 @@ def topic_overlap(spark: SparkSession, data_dir: str, unmatched: str | None = No
     """
     first, second = (read_table(spark, data_dir, name) for name in _TEXT_TOPICS)
     compared = checkpoint(copies.compare_contents(first, second))
-    write_table(copies.unmatched_contents(compared), unmatched or scratch_folder(spark))
+    write_table(copies.unmatched_contents(compared), unmatched)
     return copies.overlap_per_hour(compared)
 
 

@@ -9,8 +9,9 @@ from windrow.operators import words
 from windrow.operators.graphs import rank_nodes
 from windrow.operators.logs import FATAL, LEVEL_FIELD, with_strings
 from windrow.operators.records import union_all, with_ms
-from windrow.sources.tables import read_table, stream_table, write_table
-from windrow.storage import scratch_folder
+from windrow.sizing import spread
+from windrow.sources.tables import read_table, stream_table
+from windrow.storage import write_table
 from windrow.streaming.app import Application
 from windrow.streaming.clocked import WindowedWordCount
 from windrow.streaming.counts import RestoredWordCount, WordCount
@@ -74,7 +75,7 @@ def word_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as the words that the counters see in it, joined by spaces."""
     found = text.words(F.col("text"), keep_empty=True)
-    documents = read_table(spark, data_dir, "documents").where("text IS NOT NULL")
+    documents = spread(read_table(spark, data_dir, "documents")).where("text IS NOT NULL")
     return documents.select(
         "doc_id", F.size(found).alias("word_count"), F.array_join(found, " ").alias("words")
     )
@@ -82,8 +83,8 @@ def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A table of every word's occurrences and documents in a stored corpus."""
-    counts = words.count_corpus_words(read_table(spark, data_dir, "documents"))
-    return write_table(counts, output or scratch_folder(spark))
+    counts = words.count_corpus_words(spread(read_table(spark, data_dir, "documents")))
+    return write_table(counts, output)
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if size <= limit else "merge")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores, ahead of work that costs far more than a shuffle.
+
+    A Parquet row group is read by one task, so a small table may leave most cores idle. An input
+    with more splits than cores is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+
+
 def _width(field: StructField) -> Column:
     if isinstance(field.dataType, StringType | BinaryType):
         return 8 + byte_length(F.col(field.name))

@@ -39,9 +39,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder as a stream, with its declared schema."""
     return stream_topic(spark, f"{data_dir}/{name}.parquet", schemas.TABLES[name])
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return them as stored. Nothing is overwritten."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,8 +1,11 @@
 """The cluster's shared file system: scratch folders, reliable checkpoints and folder moves."""
 
+import itertools
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +36,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and return them as stored. Nothing is overwritten.
+
+    Without ``path`` the table goes to a scratch folder.
+    """
+    path = path or scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that stores the steps of a loop as tables, which last until the exit.
+
+    A checkpoint keeps the size estimate of the plan that it cuts. Joins multiply estimates, so in
+    a loop these grow until planning stalls. A table has its true size.
+    """
+    folder, numbers = Folder(spark, scratch_folder(spark)), itertools.count()
+    try:
+        yield lambda rows: write_table(rows, f"{folder.path}/{next(numbers)}")
+    finally:
+        folder.remove()
+
+
 class Folder:
     """A path on any file system that Spark is configured for."""
 

@@ -19,10 +19,7 @@ from windrow.sizing import broadcast_if_small
 from windrow.sources import schemas
 from windrow.sources.batches import BatchFolder
 from windrow.sources.keyed_table import KeyedTable
-from windrow.streaming.job import CountPublisher, StreamJob, latest_counts
-
-# The number under which a job writes what it prepares before its first batch.
-_SETUP = -1
+from windrow.streaming.job import SETUP_BATCH, CountPublisher, StreamJob, latest_counts
 
 
 @dataclass
@@ -170,14 +167,14 @@ class RestoredWordCount(StreamJob):
 
     def restore(self, changelog: DataFrame) -> Self:
         """Fill the table from the earlier counter's updates. Only the first call has an effect."""
-        if _SETUP not in self.undecodable.batch_ids():
+        if SETUP_BATCH not in self.undecodable.batch_ids():
             restored = decode_updates(keyed(changelog)).select(
                 F.col("msg_key").alias("word"), F.col("count_value").alias("old_count"), "arrival_id"
             )
             latest = latest_per_key(restored, ["word"], "arrival_id").dropna()
             added = F.lit(0).cast("long").alias("added")
-            self.counts.replace(latest.select("word", "old_count", added), _SETUP)
-            self.undecodable.append(changelog.where(~is_keyed_count_update()), _SETUP)
+            self.counts.replace(latest.select("word", "old_count", added), SETUP_BATCH)
+            self.undecodable.append(changelog.where(~is_keyed_count_update()), SETUP_BATCH)
         return self
 
     def transform(self, records):

@@ -21,6 +21,8 @@ from windrow.sources.keyed_table import KeyedTable
 from windrow.storage import Folder, scratch_folder
 
 COMMIT_INTERVAL_S = 10
+# The number under which a job writes what it prepares before its first batch.
+SETUP_BATCH = -1
 
 
 @dataclass(frozen=True)
@@ -93,6 +95,10 @@ class StreamJob:
     def run(self, records: DataFrame) -> Self:
         """Process the records not yet read, then stop."""
         self.start(records, interval_s=None).awaitTermination()
+        if not Folder(self.spark, f"{self.checkpoint_path}/commits").children():
+            # An input without files gives no batch. An empty one gives the outputs their columns.
+            nothing = self.spark.createDataFrame([], self.transform(records).schema)
+            self.process(nothing, SETUP_BATCH)
         return self
 
     @property

@@ -15,7 +15,7 @@ from windrow.operators.aggregates import latest_per_key
 from windrow.operators.concat import PIECE_LENGTH, concat_in_pieces, joined_in_order
 from windrow.operators.fold import Rule, fold_in_order
 from windrow.operators.logs import filter_field, with_fields
-from windrow.operators.records import keyed, rekey, with_ms
+from windrow.operators.records import keyed, rekey, with_ms, without_nulls
 from windrow.operators.windows import assign_windows
 from windrow.sources.batches import BATCH, BatchFolder
 from windrow.sources.keyed_table import KeyedTable
@@ -45,7 +45,7 @@ class RunningConcat(StreamJob):
         with cached(batch):
             self.fatal_records.append(filter_field(batch), batch_id)
             pieces = concat_in_pieces(
-                rekey(batch, F.lit(WHOLE_STREAM_KEY)),
+                rekey(batch.where("msg_value != ''"), F.lit(WHOLE_STREAM_KEY)),
                 last_pieces=self.last_piece.before(batch_id),
                 piece_length=self.piece_length,
             )
@@ -76,8 +76,9 @@ class WindowedConcat(StreamJob):
         return self.store("texts", [*self.text_key, "piece_no"])
 
     def transform(self, records):
-        windowed = assign_windows(with_ms(records), self.windows)
-        return windowed.select(*self.text_key, "arrival_id", "msg_value").dropna()
+        usable = without_nulls(records, "msg_key", "msg_value")
+        windowed = assign_windows(with_ms(usable), self.windows)
+        return windowed.select(*self.text_key, "arrival_id", "msg_value")
 
     def process(self, batch, batch_id):
         with cached(batch):
@@ -116,6 +117,7 @@ class Fold(StreamJob):
     values: Callable[[DataFrame], DataFrame] = durations
     rule: Rule = smooth
     initial: Column | None = None
+    additive: bool = False
     windows: Windows | None = None
 
     @cached_property
@@ -132,7 +134,8 @@ class Fold(StreamJob):
         initial = F.lit(0).cast("long") if self.initial is None else self.initial
         with cached(batch):
             earlier = self.states.matching(batch, batch_id)
-            states = fold_in_order(batch, self.states.keys, self.rule, initial, earlier)
+            keys = self.states.keys
+            states = fold_in_order(batch, keys, self.rule, initial, earlier, self.additive)
             self.states.upsert(states, batch_id)
 
     def result(self):
