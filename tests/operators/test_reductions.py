@@ -1,4 +1,5 @@
 from itertools import accumulate
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,15 @@ def test_folding_in_parallel_runs_equals_folding_in_sequence(spark, rule, plain_
     assert bag(folded) == entries(expected)
 
 
+def test_a_correction_crosses_runs_of_one_repeated_value_at_once(spark):
+    # Coming from above, the state stays at 100. Coming from the first guess, it stays at 93.
+    rows = frame(spark, [("k", n, 100 if n else 9_000) for n in range(5_000)], VALUES)
+    rule = Mock(wraps=smooth)
+    folded = fold_in_order(rows, ["key"], rule, F.lit(0).cast("long"), run_length=100)
+    assert list(bag(folded)) == [("k", 5_000, 100, 1_125)]
+    assert rule.call_count == 3
+
+
 def test_a_fold_may_keep_text(spark):
     rows = frame(spark, [("k", n, n) for n in range(12)], VALUES)
 

@@ -25,12 +25,29 @@ def test_inserts_updates_and_deletes_survive_compaction_and_repeats(spark, tmp_p
     assert bag(KeyedTable(spark, str(tmp_path), ["key"]).read()) == entries(expected)
 
 
+def test_a_large_base_is_rewritten_only_when_the_changes_have_outgrown_it(spark, tmp_path):
+    def random_rows(first, end):
+        return spark.range(first, end).select(F.col("id").alias("key"), F.xxhash64("id").alias("value"))
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2)
+    table.replace(random_rows(0, 5_000), 0)
+    for version in range(1, 8):
+        table.upsert(random_rows(version, version + 1), version, delete=F.lit(True))
+        assert table.read().count() == 5_000 - version
+    assert [path.name for path in tmp_path.glob("layer_0/batch=*")] == ["batch=0"]
+    assert sorted(bag(table.matching(random_rows(0, 9), 8), "key")) == [(0,), (8,)]
+
+    table.upsert(random_rows(5_000, 15_000), 8)
+    assert spark.read.parquet(str(tmp_path / "layer_0/batch=8")).count() == 15_000 - 7
+    assert table.read().count() == 15_000 - 7
+
+
 def test_compaction_removes_only_what_the_same_run_wrote(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), ["key"]).replace(frame(spark, [(1, 0)], ROWS), 0)
     later_run = KeyedTable(spark, str(tmp_path), ["key"])
     for version in (1, 2, 3):
         later_run.replace(frame(spark, [(1, version)], ROWS), version)
-    kept = sorted(path.name for path in tmp_path.glob("snapshots/batch=*"))
+    kept = sorted(path.name for path in tmp_path.glob("layer_0/batch=*"))
     assert kept == ["batch=0", "batch=2", "batch=3"]
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import at, bag, fatals_at
+from tests.support import arrivals, at, bag, fatals_at
 from windrow import cli
 
 
@@ -29,7 +29,20 @@ def test_a_query_prints_its_rows(data_root, capsys):
     assert "peak_per_minute" in capsys.readouterr().out
 
 
-def test_unknown_names_are_refused(capsys):
+def test_settings_reach_the_job(spark, topic, tmp_path):
+    topic.add(arrivals(*[(seconds, None, '{"state":"lost"}') for seconds in (1, 2, 11)]))
+    settings = ["final_fatal.field=state", "final_fatal.wanted=lost", "final_fatal.windows=10"]
+    where = ["--output", str(tmp_path / "out"), "--state", str(tmp_path / "state")]
+    cli.main(["stream", "--input", str(topic.folder), *where, "--once", "--set", *settings])
+    published = spark.read.parquet(str(tmp_path / "out/topic"))
+    assert list(bag(published, "msg_value")) == [('{"count":2}',)]
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [(["--jobs", "unheard"], "invalid choice"), (["--set", "fold.rule=x"], "no setting fold.rule")],
+)
+def test_unknown_names_are_refused(capsys, arguments, complaint):
     with pytest.raises(SystemExit):
-        cli.main(["stream", "--jobs", "unheard", "--input", "a", "--output", "b", "--state", "c"])
-    assert "invalid choice" in capsys.readouterr().err
+        cli.main(["stream", *arguments, "--input", "a", "--output", "b", "--state", "c"])
+    assert complaint in capsys.readouterr().err

@@ -1,16 +1,18 @@
 """The command line: run streaming jobs, look at their results, and run named queries."""
 
 import argparse
+import dataclasses
 import inspect
 import signal
 import threading
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow import plans
 from windrow.functions.times import SECOND_MS
-from windrow.functions.windows import UNLIMITED_GRACE_MS
+from windrow.functions.windows import UNLIMITED_GRACE_MS, Windows
 from windrow.operators.records import union_all
 from windrow.session import build_session
 from windrow.sources import kafka
@@ -34,10 +36,18 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=function)
         return subparser.add_argument
 
-    def add_locations(add):
+    def add_application(add):
         add("--app", default="windrow", help="application name; its state is kept under it")
         add("--output", required=True, help="folder for the output topic and side outputs")
         add("--state", required=True, help="folder for read positions and stores")
+        add(
+            "--set",
+            nargs="+",
+            type=_setting,
+            default=[],
+            metavar="JOB.NAME=VALUE",
+            help="job settings, like filter.wanted=ERROR; windows are SIZE[,HOP[,GRACE]] in seconds",
+        )
 
     def add_destination(add):
         add("--save", metavar="FOLDER", help="write all rows as Parquet instead of printing some")
@@ -47,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command("stream", _stream)
     add("--jobs", nargs="+", choices=JOBS, default=[FinalFatalCounts.name], metavar="JOB")
     add("--input", nargs="+", required=True, help="Parquet paths or kafka://host:port/topic")
-    add_locations(add)
+    add_application(add)
     add("--forward-to", metavar="ADDRESS", help="also send the output to kafka://host:port/topic")
     add("--grace", type=_grace_ms, help="seconds that windows wait for late records, or unlimited")
     add("--interval", type=float, default=COMMIT_INTERVAL_S, help="seconds between batches")
@@ -56,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("result", _result)
     add("job", choices=JOBS, metavar="JOB")
-    add_locations(add)
+    add_application(add)
     add_destination(add)
 
     add = command("query", _query)
@@ -70,6 +80,40 @@ def _grace_ms(text: str) -> int:
     return UNLIMITED_GRACE_MS if text == "unlimited" else round(float(text) * SECOND_MS)
 
 
+def _windows(text: str) -> Windows:
+    size_ms, *rest = (round(float(seconds) * SECOND_MS) for seconds in text.split(","))
+    return Windows(size_ms, *rest) if rest else Windows.tumbling(size_ms)
+
+
+def _setting(text: str) -> tuple[str, str, object]:
+    """Read ``JOB.NAME=VALUE``, giving the value the type that the job declares for it."""
+    readers = {str: str, int: int, float: float, Windows: _windows, Windows | None: _windows}
+    readers[tuple[str, ...]] = lambda items: tuple(items.split(","))
+    readers[tuple[int, ...]] = lambda items: tuple(map(int, items.split(",")))
+
+    target, _, value = text.partition("=")
+    job, _, name = target.partition(".")
+    fields = dataclasses.fields(JOBS[job]) if job in JOBS else ()
+    known = {field.name: readers[field.type] for field in fields if field.type in readers}
+    if name not in known:
+        raise argparse.ArgumentTypeError(f"no setting {target}; {job} has {list(known)}")
+    return job, name, known[name](value)
+
+
+def _application(
+    spark: SparkSession,
+    options: argparse.Namespace,
+    jobs: Sequence[str],
+    forward_to: str | None = None,
+    grace_ms: int | None = None,
+) -> Application:
+    settings = defaultdict(dict)
+    for job, name, value in options.set:
+        settings[job][name] = value
+    locations = Locations(options.output, options.state, forward_to)
+    return Application(spark, options.app, jobs, locations, grace_ms, settings)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the streaming jobs and the named queries."""
     for title, entries in (("Streaming jobs", JOBS), ("Queries", plans.catalog())):
@@ -81,8 +125,7 @@ def _list(_: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Run streaming jobs until interrupted, continuing from their saved state."""
     spark = build_session(options.app)
-    locations = Locations(options.output, options.state, options.forward_to)
-    app = Application(spark, options.app, options.jobs, locations, options.grace)
+    app = _application(spark, options, options.jobs, options.forward_to, options.grace)
     inputs = [_open(spark, at, app.input_schema, options.files_per_batch) for at in options.input]
 
     shutdown = threading.Event()
@@ -105,8 +148,7 @@ def _open(spark: SparkSession, address: str, schema: str, files_per_batch: int |
 
 def _result(options: argparse.Namespace) -> None:
     """Read what a streaming job has produced so far."""
-    locations = Locations(options.output, options.state)
-    app = Application(build_session(), options.app, [options.job], locations)
+    app = _application(build_session(), options, [options.job])
     _deliver(app.jobs[options.job].result(), options.save)
 
 

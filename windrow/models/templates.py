@@ -14,7 +14,7 @@ import re
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.windows import Windows
@@ -109,21 +109,43 @@ def _mask_exchangeable(texts: DataFrame, min_fillers: int) -> DataFrame:
     return _reassemble(tokens.join(exchangeable, "token", "left"), F.col("share").isNotNull())
 
 
-def _mask_phrase(texts: DataFrame, min_fillers: int) -> DataFrame:
-    place, length, size = F.col("place"), F.col("length"), F.size("tokens")
-    without_phrase = F.concat(
-        F.slice("tokens", 1, place), F.lit([SLOT]), F.slice("tokens", place + length + 1, size)
+def _phrases(texts: DataFrame) -> DataFrame:
+    """Each short phrase without a slot, with a hash of all that surrounds it as its ``context``.
+
+    What comes before and after is hashed token by token, so a long text takes linear time.
+    """
+    place, size = F.col("place"), F.col("size")
+    in_text = Window.partitionBy("text_no").orderBy("place")
+    so_far = in_text.rowsBetween(Window.unboundedPreceding, 0)
+    whole = in_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    from_start, from_end = F.xxhash64(place, "token"), F.xxhash64(size - place, "token")
+    tokens = texts.select("text_no", F.size("tokens").alias("size"), _each_token()).withColumns(
+        {
+            "before": F.bit_xor(from_start).over(so_far).bitwiseXOR(from_start),
+            "after": F.bit_xor(from_end).over(whole).bitwiseXOR(F.bit_xor(from_end).over(so_far)),
+        }
     )
-    candidates = (
-        texts.select("*", _each_token())
-        .withColumn("length", F.explode(F.lit(_PHRASE_LENGTHS)))
-        .where((place + length <= size) & (2 * length <= size))
-        .where(~F.array_contains(F.slice("tokens", place + 1, length), SLOT))
-        .select("text_no", "place", "length", F.xxhash64(without_phrase).alias("context"))
+
+    def context(length: int) -> Column:
+        has_slot = F.bool_or(F.col("token") == SLOT).over(in_text.rowsBetween(0, length - 1))
+        fits = (place + length <= size) & (2 * length <= size) & ~has_slot
+        return F.when(fits, F.xxhash64("before", F.lead("after", length - 1).over(in_text)))
+
+    contexts = F.map_from_arrays(F.lit(_PHRASE_LENGTHS), F.array(*map(context, _PHRASE_LENGTHS)))
+    return (
+        tokens.withColumn("contexts", contexts)
+        .select("text_no", "place", F.explode("contexts").alias("length", "context"))
+        .where("context IS NOT NULL")
     )
-    slots = candidates.groupBy("context").count().where(F.col("count") >= min_fillers)
+
+
+def _mask_phrase(texts: DataFrame, min_fillers: int) -> DataFrame:
+    phrases = _phrases(texts)
+    slots = phrases.groupBy("context").count().where(F.col("count") >= min_fillers)
     best = F.min(F.struct(-F.col("count"), "length", "place")).alias("best")
-    chosen = candidates.join(slots, "context").groupBy("text_no").agg(best)
-    return texts.join(chosen.select("text_no", "best.place", "best.length"), "text_no").select(
-        "text_no", without_phrase.alias("masked")
-    )
+    chosen = phrases.join(slots, "context").groupBy("text_no").agg(best)
+
+    place, length = F.col("best.place"), F.col("best.length")
+    rest = F.slice("tokens", place + length + 1, F.size("tokens"))
+    masked = F.concat(F.slice("tokens", 1, place), F.lit([SLOT]), rest)
+    return texts.join(chosen, "text_no").select("text_no", masked.alias("masked"))

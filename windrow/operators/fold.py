@@ -80,22 +80,27 @@ def _fold_runs(runs: DataFrame, run: Sequence[str], rule: Rule) -> DataFrame:
     return runs.select(*run, "entry", F.size("values").alias("folded"), F.inline(F.array(outcome)))
 
 
+def _next_guess(keys: Sequence[str], additive: bool) -> Column:
+    """The state that a run starts from, if the runs before it were folded from the right ones."""
+    # This window holds one row per run, not the values.
+    before = Window.partitionBy(*keys).orderBy("run_no").rowsBetween(Window.unboundedPreceding, -1)
+    entry, state = F.col("entry"), F.col("state")
+    if additive:
+        return F.first(entry).over(before) + F.sum(state - entry).over(before)
+    # Runs that changed nothing, such as those of one repeated value, are likely to pass any state
+    # on. Looking past them lets a correction cross all of them at once.
+    changed = (F.col("run_no") == 0) | ~state.eqNullSafe(entry)
+    return F.last(F.when(changed, F.struct(state)), ignorenulls=True).over(before)["state"]
+
+
 def _settle(
     outcomes: DataFrame, guessed: DataFrame, keys: Sequence[str], rule: Rule, additive: bool
 ) -> DataFrame:
     """Fold runs again until each starts from the state that the run before it ended in."""
     run = [*keys, "run_no"]
-    # This window holds one row per run, not the values.
-    in_order = Window.partitionBy(*keys).orderBy("run_no")
-    handed_on = F.lag("state").over(in_order)
-    if additive:
-        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        added = F.sum(F.col("state") - F.col("entry")).over(before)
-        handed_on = F.first("entry").over(before) + added
-
     with working_tables(outcomes.sparkSession) as store:
         while True:
-            outcomes = store(outcomes.withColumn("handed_on", handed_on))
+            outcomes = store(outcomes.withColumn("handed_on", _next_guess(keys, additive)))
             is_stale = (F.col("run_no") > 0) & ~F.col("entry").eqNullSafe(F.col("handed_on"))
             stale = outcomes.where(is_stale).select(*run, F.col("handed_on").alias("entry"))
             settled = outcomes.where(~is_stale).drop("handed_on")

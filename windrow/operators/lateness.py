@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from windrow.functions.times import SECOND_MS
 from windrow.functions.windows import Windows
 from windrow.operators.ordered import EARLIER, Max, Sum, running
+from windrow.operators.records import union_all
 from windrow.operators.windows import assign_windows
 from windrow.sizing import broadcast_if_small
+from windrow.storage import checkpoint
 
 
 def window_closings(
@@ -25,7 +27,7 @@ def window_closings(
 ) -> DataFrame:
     """One row per window of ``windowed`` events, with the record that closes it, if any.
 
-    Columns: ``first_arrival_id`` and ``last_arrival_id`` of the window's own events, and
+    Columns: ``first_arrival_id``, ``last_arrival_id`` and ``last_ms`` of the window's own events,
     ``closing_arrival_id`` and ``closing_ms``. Events are reduced to a few rows per window before
     the shuffle, so the rest of the work grows with the time covered and not with their number.
     """
@@ -36,6 +38,7 @@ def window_closings(
         F.min("arrival_id").alias("arrival_id"),
         F.min_by("ts_ms", "arrival_id").alias("ts_ms"),
         F.max("arrival_id").alias("last_arrival_id"),
+        F.max("ts_ms").alias("last_ms"),
     )
     # An event is a member of its own window, and closes every window up to ``closes``.
     roles = reduced.select(
@@ -43,6 +46,7 @@ def window_closings(
         "arrival_id",
         "ts_ms",
         "last_arrival_id",
+        "last_ms",
         F.posexplode(F.array("window_start", "closes")).alias("role", "window_start"),
     )
     member = F.col("role") == 0
@@ -54,6 +58,7 @@ def window_closings(
         .agg(
             F.min("arrival_id").alias("first_arrival_id"),
             F.max("last_arrival_id").alias("last_arrival_id"),
+            F.max("last_ms").alias("last_ms"),
             F.min("closer.arrival_id").alias("closing_arrival_id"),
             F.min("closer.ts_ms").alias("closing_ms"),
         )
@@ -68,39 +73,55 @@ def _in_time(arrival_id: str = "arrival_id") -> Column:
     return ~_closed() | (F.col(arrival_id) < F.col("closing_arrival_id"))
 
 
+def _as_earlier_events(saved: DataFrame | None, columns: Sequence[str]) -> DataFrame | None:
+    if saved is None:
+        return None
+    events = saved.withColumns({"arrival_id": F.lit(EARLIER), "ts_ms": F.col("last_ms")})
+    return events.select(*columns)
+
+
+def advance_clock(
+    open_windows: DataFrame | None,
+    events: DataFrame,
+    windows: Windows,
+    clock_keys: Sequence[str] = (),
+) -> DataFrame:
+    """The windows that a batch of ``events`` falls into or closes.
+
+    Each row has ``window_start``, ``last_ms`` and, once closed, ``closing_arrival_id``. The others
+    join the ``open_windows`` of the next call. They also carry the clock, because the newest event
+    always lies in an open window.
+    """
+    window = [*clock_keys, "window_start"]
+    ticks = assign_windows(events, windows).select(*window, "arrival_id", "ts_ms")
+    ticks = union_all(ticks, _as_earlier_events(open_windows, ticks.columns))
+    return (
+        window_closings(ticks, windows, clock_keys)
+        .where(_closed() | (F.col("last_arrival_id") > EARLIER))
+        .select(*window, "last_ms", "closing_arrival_id")
+    )
+
+
 def advance_counts(
     open_counts: DataFrame | None,
     events: DataFrame,
+    affected: DataFrame,
     windows: Windows,
     keys: Sequence[str] = (),
     clock_keys: Sequence[str] = (),
-    ticks: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply ``events`` to the counts of the open windows and return the counts that changed.
+    """Add ``events`` to the counts of the stored windows that ``advance_clock`` found ``affected``.
 
-    Each row has the keys, ``window_start``, ``records``, ``last_ms``, and the flags ``grown`` and
-    ``closed``. The rows not closed are the ``open_counts`` of the next call. They also carry the
-    clock, because the newest event always lies in an open window.
-
-    ``ticks`` can stand in for ``events`` in moving the clock, where they are cheaper to compute.
+    Returns the counts that changed, with the keys, ``window_start``, ``records``, ``last_ms``, and
+    the flags ``grown`` and ``closed``. Those not closed join the ``open_counts`` of the next call.
     """
     window = [*clock_keys, "window_start"]
     counted = assign_windows(events, windows).select(
         *window, *keys, "arrival_id", "ts_ms", F.lit(1).alias("records")
     )
-    clock = assign_windows(events if ticks is None else ticks, windows).select(
-        *window, "arrival_id", "ts_ms"
-    )
-    if open_counts is not None:
-        earlier = open_counts.withColumns({"arrival_id": F.lit(EARLIER), "ts_ms": F.col("last_ms")})
-        counted = counted.unionByName(earlier.select(*counted.columns))
-        clock = clock.unionByName(earlier.select(*clock.columns))
-
-    affected = window_closings(clock, windows, clock_keys).where(
-        _closed() | (F.col("last_arrival_id") > EARLIER)
-    )
     return (
-        counted.join(broadcast_if_small(affected.select(*window, "closing_arrival_id")), window)
+        union_all(counted, _as_earlier_events(open_counts, counted.columns))
+        .join(broadcast_if_small(affected.select(*window, "closing_arrival_id")), window)
         .where(_in_time())
         .groupBy(*window, *keys)
         .agg(
@@ -117,7 +138,7 @@ def _with_closing(events: DataFrame, windows: Windows) -> DataFrame:
     """One row per event and window that holds it, with the window's ``closing_arrival_id``."""
     windowed = assign_windows(events, windows)
     closings = window_closings(windowed, windows).select("window_start", "closing_arrival_id")
-    return windowed.join(broadcast_if_small(closings), "window_start")
+    return windowed.join(broadcast_if_small(checkpoint(closings)), "window_start")
 
 
 def published_and_full_counts(events: DataFrame, windows: Windows) -> DataFrame:

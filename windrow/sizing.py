@@ -5,20 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from windrow.functions.codecs import byte_length
-from windrow.storage import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.windrow.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+DEFAULT_BROADCAST_LIMIT = str(32 * 2**20)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute one side of a join, measure it, and mark it for broadcast only if it is small.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure one side of a join, a table or checkpoint, and broadcast it only if it is small.
 
     Adaptive execution makes the same choice, but only after it has shuffled the other side.
     Beyond the limit the rows are marked for a sort-merge join, whose hot keys Spark splits.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    stored = checkpoint(rows)
+    limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT))
     size = stored.agg(F.sum(sum(map(_width, stored.schema)))).collect()[0][0] or 0
     return stored.hint("broadcast" if size <= limit else "merge")
 

@@ -39,6 +39,10 @@ class BatchFolder:
         parts = (name.partition("=") for name in Folder(self.spark, self.path).children())
         return sorted(int(number) for label, _, number in parts if label == BATCH)
 
+    def size(self, batch_ids: Sequence[int]) -> int:
+        """The stored bytes of the given batches."""
+        return sum(Folder(self.spark, self._batch_path(n)).size() for n in batch_ids)
+
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is stored already, and return the stored rows.
 

@@ -1,6 +1,11 @@
-"""A Parquet table with a primary key that takes inserts, updates and deletes."""
+"""A Parquet table with a primary key that takes inserts, updates and deletes.
 
-from collections.abc import Sequence
+Plain Parquet has no ``MERGE``. Each version's changed rows go to a folder of their own, and a read
+takes the newest row per key.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,14 +15,20 @@ from windrow.sources.batches import BATCH, BatchFolder
 from windrow.storage import checkpoint
 
 _DELETED = "row_deleted"
+# A layer is larger than all above it together, so no table comes near this many.
+_MAX_LAYERS = 48
+
+# A folder and those of its batches that belong to the table.
+_Part = tuple[BatchFolder, list[int]]
 
 
 class KeyedTable:
-    """A table kept as a snapshot plus the rows that changed since, one folder per version.
+    """A table kept as a base, smaller layers of later changes, and the most recent changes.
 
-    A write costs as much as its changes. Every ``compact_every`` versions they are folded into a
-    new snapshot. Writing a version again changes nothing and ``before`` shows the table as that
-    version found it, so a stream that uses batch numbers as versions can safely repeat a batch.
+    A write costs as much as its changes. Every ``compact_every`` versions they are folded into the
+    layers that are no larger than they are, so a large base is rarely rewritten. Writing a version
+    again changes nothing and ``before`` shows the table as that version found it, so a stream that
+    uses batch numbers as versions can safely repeat a batch.
 
     Key columns must not be null. Files are sorted by key, so lookups skip most of a table whose
     first key column is a time. With ``remember_deletes``, deleted rows stay visible to ``before``
@@ -37,35 +48,39 @@ class KeyedTable:
         self._remember_deletes = remember_deletes
         self._compact_every = compact_every
         self._changes = BatchFolder(spark, f"{path}/changes")
-        self._snapshots = BatchFolder(spark, f"{path}/snapshots")
+        self._layers = [BatchFolder(spark, f"{path}/layer_{n}") for n in range(_MAX_LAYERS)]
 
     def next_version(self) -> int:
         """The first version number above all that were written."""
-        return max([-1, *self._changes.batch_ids(), *self._snapshots.batch_ids()]) + 1
+        return max([-1, *self._changes.batch_ids(), *self._layers[0].batch_ids()]) + 1
 
     def read(self) -> DataFrame:
         """The current rows."""
-        rows = self._resolve(self.next_version(), with_deleted=False)
-        if rows is None:
+        parts = self._parts(self.next_version())
+        if not parts:
             raise FileNotFoundError(f"nothing has been written to {self.path} yet")
-        return rows.drop(_DELETED)
+        return self._resolve(parts, with_deleted=False).drop(_DELETED)
 
     def before(self, version: int) -> DataFrame | None:
         """The rows as they were before ``version``, or ``None`` if nothing had been written."""
-        rows = self._resolve(version, with_deleted=self._remember_deletes)
-        return None if rows is None else rows.drop(_DELETED)
+        parts = self._parts(version)
+        return self._resolve(parts, self._remember_deletes).drop(_DELETED) if parts else None
 
     def matching(
         self, rows: DataFrame, version: int, on: Sequence[str] | None = None
     ) -> DataFrame | None:
         """The part of ``before(version)`` that agrees with one of ``rows`` in ``on`` or the key."""
-        stored = self.before(version)
-        if stored is None:
+        parts = self._parts(version)
+        if not parts:
             return None
         on = list(on or self.keys)
-        wanted = broadcast_if_small(rows.select(*on).distinct())
+        wanted = broadcast_if_small(checkpoint(rows.select(*on).distinct()))
         low, high = wanted.agg(F.min(on[0]), F.max(on[0])).collect()[0]
-        return stored.where(F.col(on[0]).between(low, high)).join(wanted, on, "left_semi")
+
+        def narrow(stored: DataFrame) -> DataFrame:
+            return stored.where(F.col(on[0]).between(low, high)).join(wanted, on, "left_semi")
+
+        return self._resolve(parts, self._remember_deletes, narrow).drop(_DELETED)
 
     def upsert(self, rows: DataFrame, version: int, delete: Column | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once; those meeting ``delete`` go.
@@ -74,8 +89,10 @@ class KeyedTable:
         """
         flagged = rows.withColumn(_DELETED, F.lit(False) if delete is None else delete)
         stored = self._changes.append(flagged.sortWithinPartitions(*self.keys), version)
-        if len(self._parts(version + 1)[1]) >= self._compact_every:
-            self._write_snapshot(self._resolve(version + 1, self._remember_deletes), version)
+        parts = self._parts(version + 1)
+        folder, batch_ids = parts[-1]
+        if folder is self._changes and len(batch_ids) >= self._compact_every:
+            self._compact(parts, version)
         return stored.drop(_DELETED)
 
     def merge(
@@ -87,7 +104,7 @@ class KeyedTable:
     ) -> DataFrame:
         """Upsert, per key in ``rows``, the aggregates ``combine`` over its new and stored rows."""
         merged = rows.groupBy(*self.keys).agg(*combine)
-        if any(self._parts(version)):
+        if self._parts(version):
             fresh = checkpoint(merged)
             both = fresh.unionByName(self.matching(fresh, version))
             merged = both.groupBy(*self.keys).agg(*combine)
@@ -107,32 +124,51 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table. Suits tables of bounded size."""
-        self._write_snapshot(rows.withColumn(_DELETED, F.lit(False)), version)
-
-    def _write_snapshot(self, flagged: DataFrame, version: int) -> None:
-        previous, _ = self._parts(version)
-        self._snapshots.append(flagged.sortWithinPartitions(*self.keys), version)
-        # The generation before stays, for running readers and in case this version is repeated.
-        if previous:
-            self._snapshots.discard_before(previous[0])
-            self._changes.discard_before(previous[0] + 1)
-
-    def _parts(self, version: int) -> tuple[list[int], list[int]]:
-        """The newest snapshot before ``version``, if any, and the changes that follow it."""
-        snapshot = [n for n in self._snapshots.batch_ids() if n < version][-1:]
-        changes = [n for n in self._changes.batch_ids() if n < version]
-        return snapshot, [n for n in changes if not snapshot or n > snapshot[0]]
-
-    def _resolve(self, version: int, with_deleted: bool) -> DataFrame | None:
-        snapshot, changes = self._parts(version)
-        if snapshot:
-            rows = self._snapshots.read(snapshot)
-        elif changes:
-            rows = self._changes.read([changes.pop(0)])
-        else:
-            return None
+        self._write_layer(0, rows.withColumn(_DELETED, F.lit(False)), version)
+
+    def _compact(self, parts: list[_Part], version: int) -> None:
+        sizes = [folder.size(batch_ids) for folder, batch_ids in parts]
+        outgrown = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
+        layer = min(outgrown, default=len(parts) - 1)
+        with_deleted = self._remember_deletes or layer > 0
+        self._write_layer(layer, self._resolve(parts[layer:], with_deleted), version)
+
+    def _write_layer(self, layer: int, flagged: DataFrame, version: int) -> None:
+        """Store rows that take the place of the layer and of everything above it."""
+        self._layers[layer].append(flagged.sortWithinPartitions(*self.keys), version)
+        # What this version found stays, for running readers and in case the version is repeated.
+        oldest_needed = {folder: batch_ids[0] for folder, batch_ids in self._parts(version)}
+        for folder in (*self._layers, self._changes):
+            folder.discard_before(oldest_needed.get(folder, version))
+
+    def _parts(self, version: int) -> list[_Part]:
+        """What makes up the table before ``version``, oldest first."""
+        parts: list[_Part] = []
+
+        def later_batches(folder: BatchFolder) -> list[int]:
+            written = [n for n in folder.batch_ids() if n < version]
+            return [n for n in written if all(n > batch_ids[-1] for _, batch_ids in parts)]
+
+        for layer in self._layers:
+            if not (batch_ids := later_batches(layer)):
+                break
+            parts.append((layer, batch_ids[-1:]))
+        if batch_ids := later_batches(self._changes):
+            parts.append((self._changes, batch_ids))
+        return parts
+
+    def _resolve(
+        self,
+        parts: list[_Part],
+        with_deleted: bool,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The newest row per key. Only the changes to the oldest batch need ranking."""
+        (base, (oldest, *rest)), *later = parts
+        rows = narrow(base.read([oldest]))
+        changes = [folder.read(ids) for folder, ids in [(base, rest), *later] if ids]
         if changes:
-            changed = self._changes.read(changes)
+            changed = narrow(reduce(lambda left, right: left.unionByName(right), changes))
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
             newest = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
             rows = rows.join(changed, self.keys, "left_anti").unionByName(newest.drop("age"))

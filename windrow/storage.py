@@ -77,6 +77,9 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def size(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def move_to(self, target: "Folder") -> None:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")

@@ -1,7 +1,7 @@
 """An application: a choice of jobs that share an input, an output topic and a state location."""
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
 
@@ -70,7 +70,8 @@ class Application:
 
     Each job is a streaming query with its own read position under ``state/<name>/<job>``, so it
     gives the same results as alone, and one that is added later starts from the beginning.
-    ``grace_ms`` replaces the grace of the jobs that close windows by the stream clock.
+    ``grace_ms`` replaces the grace of the jobs that close windows by the stream clock, and
+    ``settings`` holds further settings by job name.
     """
 
     def __init__(
@@ -80,16 +81,23 @@ class Application:
         job_names: Sequence[str],
         locations: Locations,
         grace_ms: int | None = None,
+        settings: Mapping[str, Mapping[str, object]] | None = None,
     ):
         unknown = [job_name for job_name in job_names if job_name not in JOBS]
         if unknown or not job_names:
             raise ValueError(f"unknown jobs {unknown}; choose from {', '.join(JOBS)}")
+        settings = settings or {}
+        if unused := settings.keys() - set(job_names):
+            raise ValueError(f"settings were given for jobs that do not run: {sorted(unused)}")
         if len({JOBS[job_name].input_schema for job_name in job_names}) > 1:
             raise ValueError("the chosen jobs read different record layouts")
 
         self.locations = replace(locations, state=f"{locations.state}/{name}")
         self.input_schema = JOBS[job_names[0]].input_schema
-        self.jobs = {job_name: JOBS[job_name](spark, self.locations) for job_name in job_names}
+        self.jobs = {
+            job_name: JOBS[job_name](spark, self.locations, **settings.get(job_name, {}))
+            for job_name in job_names
+        }
         for job in self.jobs.values():
             if grace_ms is not None and isinstance(job, clocked.ClockedCounts):
                 job.windows = job.windows.with_grace(grace_ms)

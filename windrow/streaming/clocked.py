@@ -17,7 +17,7 @@ from windrow.functions.formats import (
 from windrow.functions.text import has_words
 from windrow.functions.times import DAY_MS, record_ms
 from windrow.functions.windows import BUNDLE_WINDOWS, FATAL_WINDOWS, WORD_WINDOWS, Windows
-from windrow.operators.lateness import advance_counts
+from windrow.operators.lateness import advance_clock, advance_counts
 from windrow.operators.logs import FATAL, LEVEL_FIELD, fatal_events, with_verdict
 from windrow.operators.offsets import PARTITION
 from windrow.operators.records import keyed, with_ms
@@ -31,7 +31,10 @@ from windrow.streaming.job import CountPublisher, StreamJob, cached, latest_coun
 
 @dataclass
 class ClockedCounts(StreamJob):
-    """Keeps the open windows in a store named ``count`` and deletes each when it closes."""
+    """Keeps the counts of open windows in a store named ``count`` and deletes them on closing.
+
+    A second, small store lists the open windows, so a batch reads only the counts that it affects.
+    """
 
     windows: Windows = FATAL_WINDOWS
 
@@ -42,10 +45,24 @@ class ClockedCounts(StreamJob):
     def open_counts(self) -> KeyedTable:
         return self.store("count", ["window_start", *self.clock_keys, *self.keys])
 
-    def advance(self, events: DataFrame, batch_id: int, ticks: DataFrame | None = None) -> DataFrame:
-        """Count a batch's events and return the windows that have ``grown`` or ``closed``."""
-        before = self.open_counts.before(batch_id)
-        changes = advance_counts(before, events, self.windows, self.keys, self.clock_keys, ticks)
+    @cached_property
+    def open_windows(self) -> KeyedTable:
+        return self.store("windows", ["window_start", *self.clock_keys])
+
+    def counted(self, batch: DataFrame) -> DataFrame:
+        """What is counted in the records that move the clock; by default, each record once."""
+        return batch
+
+    def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Count a batch and return the counts that have ``grown`` or ``closed``."""
+        before = self.open_windows.before(batch_id)
+        moved = advance_clock(before, batch, self.windows, self.clock_keys)
+        affected = self.open_windows.upsert(moved, batch_id, F.isnotnull("closing_arrival_id"))
+
+        counts = self.open_counts.matching(affected, batch_id, self.open_windows.keys)
+        changes = advance_counts(
+            counts, self.counted(batch), affected, self.windows, self.keys, self.clock_keys
+        )
         stored = self.open_counts.upsert(changes, batch_id, delete=F.col("closed"))
         return with_end(stored, self.windows)
 
@@ -171,9 +188,12 @@ class WindowedWordCount(ClockedCounts, CountPublisher):
         lines = records.where(has_words(F.col("msg_value"), keep_empty=True))
         return lines.select("arrival_id", record_ms(), "msg_value")
 
+    def counted(self, batch):
+        return explode_words(batch, keep_empty=True)
+
     def process(self, batch, batch_id):
-        changes = self.advance(explode_words(batch, keep_empty=True), batch_id, ticks=batch)
-        updates = changes.where("grown").select(
+        grown = self.advance(batch, batch_id).where("grown")
+        updates = grown.select(
             F.col("word").alias("msg_key"),
             F.col("records").alias("msg_value"),
             F.timestamp_millis("last_ms").alias("ts"),

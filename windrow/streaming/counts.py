@@ -19,6 +19,7 @@ from windrow.sizing import broadcast_if_small
 from windrow.sources import schemas
 from windrow.sources.batches import BatchFolder
 from windrow.sources.keyed_table import KeyedTable
+from windrow.storage import checkpoint
 from windrow.streaming.job import SETUP_BATCH, CountPublisher, StreamJob, latest_counts
 
 
@@ -101,7 +102,7 @@ class RuleCounts(CountPublisher):
         checked = with_rule_problem(self.rules)
         starts_so_far = len(self.unusable_rules.batch_ids())
         self.unusable_rules.append(checked.where("problem IS NOT NULL"), starts_so_far)
-        return broadcast_if_small(checked.where("problem IS NULL"))
+        return broadcast_if_small(checkpoint(checked.where("problem IS NULL")))
 
     def transform(self, records):
         return records.select("ts", "msg_value")

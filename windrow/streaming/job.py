@@ -117,8 +117,14 @@ class StreamJob:
         return KeyedTable(self.spark, f"{self.locations.state}/{self.name}/{name}", keys, **options)
 
     def publish(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Append records to the output topic and return them as stored."""
-        stored = self.topic.append(records, batch_id)
+        """Append records to the output topic and return them as stored.
+
+        Results that a job has computed get the time of publishing as ``ts`` and their batch number
+        as ``arrival_id``, which orders the updates of each key for the jobs that read the topic.
+        """
+        stamps = {"arrival_id": F.lit(batch_id).cast("long"), "ts": F.current_timestamp()}
+        missing = {name: value for name, value in stamps.items() if name not in records.columns}
+        stored = self.topic.append(records.withColumns(missing), batch_id)
         if self.locations.forward_to:
             KafkaTopic.at(self.locations.forward_to).send(stored)
         return stored

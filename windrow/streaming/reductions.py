@@ -50,7 +50,7 @@ class RunningConcat(StreamJob):
                 piece_length=self.piece_length,
             )
             published = self.publish(pieces.withColumnRenamed("piece", "msg_value"), batch_id)
-        last = published.orderBy(F.desc("piece_no")).limit(1)
+        last = published.drop("arrival_id", "ts").orderBy(F.desc("piece_no")).limit(1)
         self.last_piece.replace(last.withColumnRenamed("msg_value", "piece"), batch_id)
 
     def result(self):
