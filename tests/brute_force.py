@@ -1,4 +1,4 @@
-"""The library's definitions in plain Python, one record at a time, to compare Spark's results to."""
+"""The library's definitions in plain Python, one record at a time, to check results against."""
 
 import json
 from collections import Counter, defaultdict

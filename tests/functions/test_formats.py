@@ -20,7 +20,8 @@ def test_values_of_another_length_are_no_counts(spark):
 
 
 def test_digests_tell_null_empty_and_shifted_texts_apart(spark):
-    pairs = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("a:1", "b"), ("a", "1:b"), (None, None)]
+    pairs = [(None, "a"), ("a", None), ("", "a"), ("a", ""), (None, None)]
+    pairs += [("a:1", "b"), ("a", "1:b")]
     texts = frame(spark, pairs, "first STRING, second STRING")
     assert len(bag(texts, F.hex(codecs.content_digest(texts["first"], texts.second)))) == len(pairs)
 

@@ -82,7 +82,8 @@ def random_payloads(size: int) -> list[str]:
         text = "{" + ",".join(f'"{name}":{rng.choice(values)}' for name in names) + "}"
         for _ in range(rng.choice([0, 0, 1, 2])):
             cut = rng.randrange(len(text) + 1)
-            text = text[:cut] + rng.choice([*'{}[],:"\\ 0e.-\n', ""]) + text[cut + rng.randrange(2) :]
+            inserted = rng.choice([*'{}[],:"\\ 0e.-\n', ""])
+            text = text[:cut] + inserted + text[cut + rng.randrange(2) :]
         payloads.append(text)
     return payloads
 
@@ -132,13 +133,14 @@ def test_verdicts_of_random_payloads_match_a_strict_parser(spark):
 
     payloads = random_payloads(20_000)
     judged = with_verdict(frame(spark, with_values(payloads)))
-    assert bag(judged, "msg_value", "verdict") == Counter((text, verdict(text)) for text in payloads)
+    assert bag(judged, "msg_value", "verdict") == Counter(zip(payloads, map(verdict, payloads)))
 
 
 def test_a_field_of_the_wrong_type_nulls_only_its_own_column(spark):
     payloads = ['{"took":2,"ctx":{"zone":"a"}}', '{"took":"2.5","ctx":{"zone":"b"}}']
     payloads += ['{"took":2.5,"ctx":"c"}', '{"took":"NaN"}', "no object"]
-    events = parse_events(frame(spark, with_values(payloads)), "took DOUBLE, ctx STRUCT<zone STRING>")
+    records = frame(spark, with_values(payloads))
+    events = parse_events(records, "took DOUBLE, ctx STRUCT<zone STRING>")
     expected = [(0, 2.0, "a"), (1, None, "b"), (2, 2.5, None), (3, None, None)]
     assert bag(events, "arrival_id", "took", "ctx_zone") == Counter(expected)
 

@@ -33,7 +33,8 @@ def test_only_an_empty_text_has_an_empty_piece(spark):
 
 def test_index_locates_every_value_in_the_whole_text(spark):
     index = concat_index(frame(spark, with_values(["a", None, "é🙂", "", "bc"])))
-    assert sorted(bag(index)) == [(0, 1, 0, 1, 1), (2, 2, 1, 3, 7), (3, 3, 3, 3, 7), (4, 4, 3, 5, 9)]
+    expected = [(0, 1, 0, 1, 1), (2, 2, 1, 3, 7), (3, 3, 3, 3, 7), (4, 4, 3, 5, 9)]
+    assert sorted(bag(index)) == expected
 
 
 def checksum(state, value):

@@ -1,4 +1,4 @@
-"""How well the models do on the sample tables, measured on the date that they did not learn from."""
+"""How well the models do on the sample tables, on the date that they did not learn from."""
 
 from collections import Counter
 

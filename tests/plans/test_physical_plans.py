@@ -35,7 +35,9 @@ def test_payloads_are_read_once_and_only_after_a_cheap_test(spark, tables):
     assert 'StringContains(msg_value,"FATAL")' in plan
 
 
-@pytest.mark.parametrize("query", [words.flat_map_words, topics.decode_records, topics.union_topics])
+@pytest.mark.parametrize(
+    "query", [words.flat_map_words, topics.decode_records, topics.union_topics]
+)
 def test_record_by_record_queries_shuffle_nothing(spark, tables, query):
     assert "Exchange" not in plan_of(query(spark, tables))
 

@@ -23,6 +23,13 @@ _BROKEN_PAYLOADS = [
 ]
 _WORDS = ["the"] * 6 + ["Fox", "fox", "don't", "3.14", "ÜBER", "ΟΔΟΣ", "かな", "a_b", "🙂", "e\u0301"]
 _ODD_LINES = [None, "", " ", "?!", "> quoted", "two\nlines\r\n", "null", "nul\0byte"]
+# How far the clock advances with a record and how far the record lags behind it, with weights.
+_STEPS_MS = {0: 9, 1: 9, 9_999: 40, 20_000: 40, 4_000_000: 2, 40_000_000: 1}
+_LAGS_MS = {0: 80, 60_000: 8, 200_000: 6, -150_000: 2, 87_000_000: 4}
+
+
+def _draw(rng: random.Random, weights: dict[int, int]) -> int:
+    return rng.choices(list(weights), list(weights.values()))[0]
 
 
 def _topic(size: int, seed: int, make_value: Callable[[random.Random], object]) -> list[Record]:
@@ -31,9 +38,8 @@ def _topic(size: int, seed: int, make_value: Callable[[random.Random], object])
     records, clock_ms, arrival_id = [], T0, 2**40
     for offset in range(size):
         arrival_id += rng.randint(1, 10**6)
-        clock_ms += rng.choices([0, 1, 9_999, 20_000, 4_000_000, 40_000_000], [9, 9, 40, 40, 2, 1])[0]
-        lag_ms = rng.choices([0, 60_000, 200_000, -150_000, 87_000_000], [80, 8, 6, 2, 4])[0]
-        ts_us = (clock_ms - lag_ms) * 1000
+        clock_ms += _draw(rng, _STEPS_MS)
+        ts_us = (clock_ms - _draw(rng, _LAGS_MS)) * 1000
         ts_us = rng.choice([ts_us, ts_us + 999, ts_us - ts_us % 60_000_000])
         content = (ts_us, rng.choice(_KEYS), make_value(rng))
         if records and rng.random() < 0.08:
@@ -82,7 +88,7 @@ def raw_dump(size: int = 200, seed: int = 4) -> list[tuple]:
     """Rows in the raw layout, in no order, with gaps in the offsets and whole rows repeated."""
     rng = random.Random(seed)
     sound = [b"plain", "größe".encode(), b"", None, b"\xef\xbb\xbfmark", b"\0", "\ufffd".encode()]
-    ill_formed = [b"gr\xf6\xdfe", "wide".encode("utf-16"), "か".encode()[:2], b"\xf0\x9f\x99 \xc0\x80"]
+    ill_formed = [b"gr\xf6\xdfe", "wide".encode("utf-16"), b"\xe3\x81", b"\xf0\x9f\x99 \xc0\x80"]
     rows, offset = [], 2**33
     for _ in range(size):
         offset += rng.choice([1, 1, 1, 2, 40])

@@ -27,7 +27,7 @@ def test_inserts_updates_and_deletes_survive_compaction_and_repeats(spark, tmp_p
 
 def test_a_large_base_is_rewritten_only_when_the_changes_have_outgrown_it(spark, tmp_path):
     def random_rows(first, end):
-        return spark.range(first, end).select(F.col("id").alias("key"), F.xxhash64("id").alias("value"))
+        return spark.range(first, end).select("id", F.xxhash64("id")).toDF("key", "value")
 
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2)
     table.replace(random_rows(0, 5_000), 0)

@@ -51,7 +51,8 @@ def test_distinct_traces_and_keys_are_estimated_within_a_tenth(topic, locations)
 def test_quantiles_are_logged_durations_near_their_rank(topic, locations):
     rng = random.Random(12)
     durations = [int(rng.lognormvariate(9, 2)) for _ in range(30_000)]
-    payloads = [json.dumps({"service": "pay", "duration_ms": d}) for d in [*durations, -1, 2.5, "3"]]
+    logged = [*durations, -1, 2.5, "3"]
+    payloads = [json.dumps({"service": "pay", "duration_ms": duration}) for duration in logged]
     job = run_with_crash(approximate.DurationQuantiles, topic, locations, with_values(payloads))
 
     [row], size = job.result().collect(), len(durations)

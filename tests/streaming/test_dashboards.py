@@ -63,6 +63,7 @@ def test_later_lines_replace_a_leaderboard(topic, locations):
     job = run_with_crash(dashboards.TopWords, topic, locations, lines)
     expected = {}
     for start, group in by_window(lines, job.windows).items():
-        ranked = sorted(brute_force.word_counts(group).items(), key=lambda item: (-item[1], item[0]))
+        counts = brute_force.word_counts(group)
+        ranked = sorted(counts.items(), key=lambda item: (-item[1], item[0]))
         expected |= {(start, place): entry for place, entry in enumerate(ranked[:5], 1)}
     assert bag(job.result()) == entries(expected)

@@ -42,6 +42,7 @@ def test_each_raw_record_is_stored_or_quarantined_once(topic, locations):
             quarantined[position[-1]] = key, value
         else:
             texts = [None if data is None else data.decode() for data in (key, value)]
-            outcomes[*position] = "stored", ts_us // 1000, brute_force.utc_date(ts_us // 1000), *texts
+            ms = ts_us // 1000
+            outcomes[*position] = "stored", ms, brute_force.utc_date(ms), *texts
     assert bag(job.result()) == entries(outcomes)
     assert bag(job.quarantine.read(), "msg_offset", "msg_key", "msg_value") == entries(quarantined)

@@ -9,7 +9,7 @@ from windrow.sources.kafka import KafkaTopic
 from windrow.storage import Folder
 from windrow.streaming.clocked import FinalFatalCounts
 from windrow.streaming.counts import WordCount
-from windrow.streaming.relays import Copy
+from windrow.streaming.relays import Copy, Report
 
 
 @pytest.mark.parametrize("writes_before_crash", [0, 1, 2])
@@ -45,11 +45,12 @@ def test_a_run_without_input_leaves_empty_outputs_and_the_next_goes_on(spark, to
         assert list(bag(counts, "word", "occurrences")) == [("a", 2)]
 
 
-def test_an_output_cannot_be_continued_with_other_state(spark, topic, locations):
+@pytest.mark.parametrize("job_type", [Copy, Report])
+def test_an_output_cannot_be_continued_with_other_state(spark, topic, locations, job_type):
     topic.add(with_values(["a"]))
-    Copy(spark, locations).run(topic.stream())
+    job_type(spark, locations).run(topic.stream())
     with pytest.raises(ValueError, match="other state"):
-        Copy(spark, replace(locations, state=f"{locations.state}-new")).run(topic.stream())
+        job_type(spark, replace(locations, state=f"{locations.state}-new")).run(topic.stream())
 
 
 def test_published_records_are_forwarded(spark, topic, locations, monkeypatch):

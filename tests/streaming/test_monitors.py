@@ -78,7 +78,7 @@ def test_errors_are_attached_whether_they_arrive_before_or_after(topic, location
     job = run_with_crash(monitors.FatalPrecursors, topic, locations, INTERLEAVED)
     errors, expected = by_key(record for record in LOGS if level(record) == "ERROR"), {}
     for fatal in FATALS:
-        before = [error for error in errors.get(fatal.key, []) if 0 <= fatal.ms - error.ms <= 180_000]
+        before = [e for e in errors.get(fatal.key, []) if 0 <= fatal.ms - e.ms <= 180_000]
         last = max(before, key=lambda error: (error.ms, error.arrival_id), default=None)
         details = (last.arrival_id, brute_force.field(last, "message")) if last else (None, None)
         expected[fatal.arrival_id] = fatal.key, len(before), *details

@@ -27,14 +27,18 @@ def test_merging_keeps_and_reports_every_copy(spark, topic, locations):
 
 def test_a_callers_action_gets_each_batch(spark, topic, locations):
     seen = []
+
+    def note(lines):
+        seen.extend(bag(lines, "report_line"))
+
     topic.add_in_parts(with_values(["a", None]), 2)
-    job = relays.Report(spark, locations, action=lambda lines: seen.extend(bag(lines, "report_line")))
-    job.run(topic.stream())
+    relays.Report(spark, locations, action=note).run(topic.stream())
     assert seen == [("key: a",), ("key: null",)]
 
 
 def test_filter_appends_each_match_once(spark, topic, locations):
-    job = run_with_crash(relays.FieldFilter, topic, locations, LOGS, field="service", wanted="bücher")
+    settings = {"field": "service", "wanted": "bücher"}
+    job = run_with_crash(relays.FieldFilter, topic, locations, LOGS, **settings)
     matches = [record for record in LOGS if brute_force.field(record, "service") == "bücher"]
     assert bag(job.result()) == bag(frame(spark, matches))
 

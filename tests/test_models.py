@@ -72,20 +72,22 @@ def test_risks_are_probabilities_without_any_failure_to_learn_from(spark, cutoff
     assert risks and all(0 <= risk <= 1 for risk in risks)
 
 
-def test_forecast_beats_the_day_before_and_ignores_its_own_day(spark):
+def test_forecast_beats_the_day_before_despite_a_burst_and_ignores_its_own_day(spark):
     rng, day = random.Random(16), 3 * DAY_MS
     counts = [
         (f"service {size}", hour * HOUR_MS, round(size * (2 + hour % 24) * rng.uniform(0.5, 1.5)))
         for size in range(5, 15)
         for hour in range(96)
     ]
-    counts += [("stopped", 0, 4), ("new", day, 4)]
+    counts[5] = ("service 5", 5 * HOUR_MS, 9_000)
+    counts += [("stopped", 0, 4), ("new", day, 4), ("stray clock", -9_000 * DAY_MS, 4)]
     rows = forecast_day(frame(spark, counts, HOURLY), day).collect()
-    assert len(rows) == 11 * 24 and min(row.forecast for row in rows) >= 0
+    assert len(rows) == 12 * 24 and min(row.forecast for row in rows) >= 0
     error = sum(abs(row.forecast - row.actual) for row in rows)
     assert error < 0.9 * sum(abs(row.day_before - row.actual) for row in rows)
 
-    blind = forecast_day(frame(spark, [row for row in counts if row[1] < day], HOURLY), day).collect()
+    history = frame(spark, [row for row in counts if row[1] < day], HOURLY)
+    blind = forecast_day(history, day).collect()
     assert {row[:2]: row.forecast for row in blind} == {row[:2]: row.forecast for row in rows}
 
 
@@ -134,7 +136,8 @@ def test_themes_follow_a_channel_that_changes_its_subject(spark):
     planted["0", 1] = 1
     lines = [(0, None, "sail1"), (0, "0", None), (0, "wordless", "?")]
     for (channel, day), subject in planted.items():
-        lines.append((day * 86_400, channel, " ".join(["the", *rng.choices(subjects[subject], k=80)])))
+        text = " ".join(["the", *rng.choices(subjects[subject], k=80)])
+        lines.append((day * 86_400, channel, text))
 
     mixes = theme_mixes(frame(spark, arrivals(*lines)), themes=2, max_spread=0.8).collect()
     periods = brute_force.grouped(mixes, lambda row: (row.msg_key, row.period_start))

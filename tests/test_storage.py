@@ -2,10 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
-from tests.support import plan_of
-from windrow.sizing import BROADCAST_LIMIT_SETTING, broadcast_if_small, spread
 from windrow.storage import (
     SHARED_FOLDER_SETTING,
     Folder,
@@ -41,15 +38,3 @@ def test_a_table_is_never_overwritten(spark, tmp_path):
     write_table(spark.range(3), str(tmp_path / "table"))
     with pytest.raises(AnalysisException):
         write_table(spark.range(1), str(tmp_path / "table"))
-
-
-@pytest.mark.parametrize(("width", "join"), [(1, "BroadcastHashJoin"), (500, "SortMergeJoin")])
-def test_a_side_is_broadcast_only_if_its_bytes_are_within_the_limit(spark, set_conf, width, join):
-    set_conf(BROADCAST_LIMIT_SETTING, "1000")
-    side = broadcast_if_small(spark.range(10).withColumn("text", F.lit("x" * width)))
-    assert join in plan_of(spark.range(100).join(side, "id"))
-
-
-def test_only_inputs_with_few_splits_are_spread(spark):
-    assert "Exchange" in plan_of(spread(spark.range(100, numPartitions=1)))
-    assert "Exchange" not in plan_of(spread(spark.range(100, numPartitions=50)))

@@ -7,7 +7,6 @@ The layers, each built on those before it:
 * ``operators``: transformations of DataFrames.
 * ``models``: transformations that learn from the data.
 * ``streaming``: restartable Structured Streaming jobs and the application that runs them.
+* ``maintenance``: batch jobs that import, correct and replay into stored tables.
 * ``plans``: named queries that run an operator, model or job over a folder of tables.
 """
-
-__version__ = "0.1.0"

@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
             type=_setting,
             default=[],
             metavar="JOB.NAME=VALUE",
-            help="job settings, like filter.wanted=ERROR; windows are SIZE[,HOP[,GRACE]] in seconds",
+            help="like filter.wanted=ERROR; windows are SIZE[,HOP[,GRACE]] in seconds",
         )
 
     def add_destination(add):

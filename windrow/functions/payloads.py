@@ -25,6 +25,15 @@ _STRICT = {
 # What ``from_json`` makes of values of other types when it is asked for a string.
 _OTHER_VALUE = r'(?s)\A(-?(0|[1-9]\d*)([.eE][\d.eE+-]+)?|true|false|\[.*]|\{.*}|".*")\z'
 
+# The JSON types by the first three letters of a variant's SQL type. All others are numbers.
+_JSON_TYPES = {
+    "STR": "string",
+    "BIG": "integer",
+    "BOO": "boolean",
+    "VOI": "null",
+    "ARR": "array",
+    "OBJ": "object",
+}
 _MEMBERS = "map<string, variant>"
 _SHORT_ESCAPES = frozenset('"\\/\b\f\n\r\t')
 _LARGEST_AMOUNT = 10**12 - 1
@@ -87,10 +96,8 @@ def json_type(value: Column, spelling: Column) -> Column:
     A variant does not remember whether a number beyond 64 bits had a fraction or an exponent.
     Only for those is ``spelling``, the number as text, evaluated.
     """
-    kind = F.substring(F.schema_of_variant(value), 1, 3)
-    names = {"STR": "string", "BIG": "integer", "BOO": "boolean", "VOI": "null"}
-    names |= {"ARR": "array", "OBJ": "object"}
-    plain = F.try_element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), kind)
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    plain = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
     huge_integer = (F.abs(value.try_cast("double")) >= 2.0**63) & spelling.rlike(r"\A-?\d+\z")
     return F.coalesce(plain, F.when(huge_integer, "integer").otherwise("decimal"))
 

@@ -10,7 +10,7 @@ from windrow.operators.lateness import published_and_full_counts
 from windrow.operators.logs import fatal_events, filter_field
 from windrow.operators.offsets import READER_PARTITION, pending_records, resume_positions
 from windrow.operators.records import union_all
-from windrow.sizing import broadcast_if_small
+from windrow.sizing import look_up
 from windrow.sources import schemas
 from windrow.sources.batches import BATCH, BatchFolder
 from windrow.sources.keyed_table import KeyedTable
@@ -38,7 +38,7 @@ class WindowImport:
         stored = self.windows.matching(updates, version)
         if stored is not None:
             applied = stored.select(*WINDOW_KEY, F.col("arrival_id").alias("applied_id"))
-            updates = updates.join(applied, WINDOW_KEY, "left")
+            updates = look_up(updates, checkpoint(applied), WINDOW_KEY, "left")
             updates = updates.where("applied_id IS NULL OR arrival_id > applied_id")
         combine = [
             F.max_by("count_value", "arrival_id").alias("count_value"),
@@ -71,9 +71,10 @@ class LateCorrections:
 
         published, corrected = F.col("published_count"), F.col("corrected_count")
         kind = F.when(published.isNull(), "inserted").when(published == corrected, "unchanged")
+        after = self.table.read().toDF("window_start", "corrected_count")
         return (
             before.toDF("window_start", "published_count")
-            .join(self.table.read().toDF("window_start", "corrected_count"), "window_start", "right")
+            .join(after, "window_start", "right")
             .withColumn("change_kind", kind.otherwise("updated"))
         )
 
@@ -95,7 +96,7 @@ class Replay:
         if delivery:
             commits = commits.unionByName(self.commits.read().drop(BATCH))
         positions = checkpoint(resume_positions(commits, records))
-        pending = pending_records(records, broadcast_if_small(positions))
+        pending = pending_records(records, positions)
         # A folder name cannot tell an empty reader name from none, and every reader has one.
         delivered = self.deliveries.append(pending, delivery).fillna("", ["app_name"])
 
@@ -116,5 +117,6 @@ class Replay:
                 F.greatest(F.max("committed_at"), F.current_timestamp()).alias("committed_at"),
             )
         )
-        self.commits.append(backlog.select(*READER_PARTITION, "next_offset", "committed_at"), delivery)
+        new_commits = backlog.select(*READER_PARTITION, "next_offset", "committed_at")
+        self.commits.append(new_commits, delivery)
         return backlog.drop("next_offset", "committed_at")

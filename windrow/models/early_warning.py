@@ -47,7 +47,8 @@ def warning_cases(records: DataFrame) -> DataFrame:
             "features": F.array(*recent, *habits),
         }
     )
-    return described.where("fatals = 0").select("msg_key", "minute_start", "fatal_follows", "features")
+    cases = described.where("fatals = 0")
+    return cases.select("msg_key", "minute_start", "fatal_follows", "features")
 
 
 def fatal_risk(records: DataFrame, cutoff_ms: int) -> DataFrame:

@@ -16,20 +16,22 @@ def _wording(message: Column) -> Column:
 
 
 def _with_features(worded: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="wording", outputCol="features", numFeatures=_FEATURES).transform(worded)
+    hashing = HashingTF(inputCol="wording", outputCol="features", numFeatures=_FEATURES)
+    return hashing.transform(worded)
 
 
 def train_level_model(labelled: DataFrame, path: str) -> None:
     """Learn ``level`` from ``message`` and save the model; without rows nothing is saved.
 
-    Messages that differ only in numbers are counted first and learned once, with that weight.
+    Messages that differ only in numbers are counted first and learned once. Their weight is the
+    square root of the count, so that a flood of one message does not drown out the others.
     """
     examples = checkpoint(labelled.groupBy("level", _wording(F.col("message"))).count())
     levels = sorted(examples.agg(F.collect_set("level")).collect()[0][0])
     if levels:
         label = F.array_position(F.lit(levels), F.col("level")) - 1
-        training = _with_features(examples).withColumn("label", label)
-        NaiveBayes(weightCol="count", smoothing=0.01).fit(training).save(f"{path}/classifier")
+        training = _with_features(examples).withColumns({"label": label, "weight": F.sqrt("count")})
+        NaiveBayes(weightCol="weight", smoothing=0.01).fit(training).save(f"{path}/classifier")
         names = IndexToString(inputCol="prediction", outputCol="predicted_level", labels=levels)
         names.save(f"{path}/levels")
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.windows import Windows
 from windrow.operators.windows import count_per_window, with_end
+from windrow.sizing import look_up
 from windrow.storage import checkpoint
 
 SLOT = "<*>"
@@ -70,7 +71,7 @@ def _generalise(texts: DataFrame, steps: list[Callable[[DataFrame], DataFrame]])
     if not later_steps:
         return masked.drop("records")
     masked = checkpoint(masked).toDF("source", "records", "text")
-    onward = masked.join(_generalise(masked, later_steps), "text")
+    onward = look_up(masked, checkpoint(_generalise(masked, later_steps)), ["text"])
     return onward.select(F.col("source").alias("text"), "template")
 
 
@@ -84,11 +85,16 @@ def _reassemble(tokens: DataFrame, is_slot: Column) -> DataFrame:
     return tokens.groupBy("text_no").agg(in_order.alias("masked"))
 
 
+def _open_contexts(fillers: DataFrame, min_fillers: int) -> DataFrame:
+    """The contexts in which many different fillers stand, with their ``count``."""
+    return checkpoint(fillers.groupBy("context").count().where(F.col("count") >= min_fillers))
+
+
 def _mask_rare(texts: DataFrame, min_records: int) -> DataFrame:
     tokens = texts.select("text_no", "records", _each_token())
     support = tokens.groupBy("token").agg(F.sum("records").alias("support"))
-    common = support.where(F.col("support") >= min_records)
-    return _reassemble(tokens.join(common, "token", "left"), F.col("support").isNull())
+    common = checkpoint(support.where(F.col("support") >= min_records))
+    return _reassemble(look_up(tokens, common, ["token"], "left"), F.col("support").isNull())
 
 
 def _mask_exchangeable(texts: DataFrame, min_fillers: int) -> DataFrame:
@@ -97,16 +103,17 @@ def _mask_exchangeable(texts: DataFrame, min_fillers: int) -> DataFrame:
     tokens = texts.select("*", _each_token()).select(
         "text_no", "place", "token", F.xxhash64(*around).alias("context")
     )
-    fillers = tokens.groupBy("context", "token").agg(F.count("*").alias("uses"))
-    slots = fillers.groupBy("context").count().where(F.col("count") >= min_fillers)
+    uses = F.count_distinct("text_no").alias("uses")
+    fillers = checkpoint(tokens.groupBy("context", "token").agg(uses))
+    slots = _open_contexts(fillers, min_fillers)
     in_slots = F.sum(F.when(F.col("count").isNotNull(), F.col("uses"))) / F.sum("uses")
-    exchangeable = (
-        fillers.join(slots, "context", "left")
+    exchangeable = checkpoint(
+        look_up(fillers, slots, ["context"], "left")
         .groupBy("token")
         .agg(in_slots.alias("share"))
         .where(F.col("share") >= _MIN_SHARE_IN_SLOTS)
     )
-    return _reassemble(tokens.join(exchangeable, "token", "left"), F.col("share").isNotNull())
+    return _reassemble(look_up(tokens, exchangeable, ["token"], "left"), F.col("share").isNotNull())
 
 
 def _phrases(texts: DataFrame) -> DataFrame:
@@ -140,10 +147,10 @@ def _phrases(texts: DataFrame) -> DataFrame:
 
 
 def _mask_phrase(texts: DataFrame, min_fillers: int) -> DataFrame:
-    phrases = _phrases(texts)
-    slots = phrases.groupBy("context").count().where(F.col("count") >= min_fillers)
+    phrases = checkpoint(_phrases(texts))
+    slots = _open_contexts(phrases, min_fillers)
     best = F.min(F.struct(-F.col("count"), "length", "place")).alias("best")
-    chosen = phrases.join(slots, "context").groupBy("text_no").agg(best)
+    chosen = look_up(phrases, slots, ["context"]).groupBy("text_no").agg(best)
 
     place, length = F.col("best.place"), F.col("best.length")
     rest = F.slice("tokens", place + length + 1, F.size("tokens"))

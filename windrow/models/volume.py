@@ -5,53 +5,62 @@ from pyspark.sql import functions as F
 
 from windrow.functions.times import DAY_MS, HOUR_MS, floor_to
 
+_HOUR = ["service", "hour_start"]
+
 # A service's own rhythm weighs as much as the shared one once it rests on this many days.
 _DAYS_FOR_OWN_RHYTHM = 7
+# History starts on the day by which this share of it was logged. Earlier times are stray clocks.
+_STRAY_SHARE = 0.02
+# An hour counts with at most this multiple of its service's median hour. The rest is a burst.
+_BURST_FACTOR = 4
 
 
 def forecast_day(hourly: DataFrame, day_start_ms: int) -> DataFrame:
     """Forecast the 24 hours from ``day_start_ms`` for every service seen before.
 
     ``hourly`` has ``records`` per ``service`` and ``hour_start``; only earlier hours are used for
-    the ``forecast``. It is the service's mean daily volume, spread by a blend of its own rhythm and
-    that of all services, since a few days of one service are mostly bursts and noise. ``actual``
-    and ``day_before`` are given for comparison.
+    the ``forecast``. ``actual`` and ``day_before`` are given for comparison.
     """
-    hour_start, records = F.col("hour_start"), F.col("records")
-    past = hour_start < day_start_ms
-    first_day = hourly.where(past).agg(floor_to(F.min(hour_start), DAY_MS)).scalar()
-    every_hour = F.explode(F.sequence(F.lit(0), F.lit(DAY_MS - HOUR_MS), F.lit(HOUR_MS)))
-    empty_hours = hourly.select("service").distinct().select(
-        "service", every_hour.alias("time_of_day")
-    )
+    hour_start = F.col("hour_start")
+    usual = _usual_day(hourly.where(hour_start < day_start_ms), day_start_ms)
+    compared = usual.withColumn("hour_start", F.col("time_of_day") + day_start_ms)
+    for name, shift_ms in (("actual", 0), ("day_before", DAY_MS)):
+        counts = hourly.select("service", hour_start + shift_ms, "records")
+        compared = compared.join(counts.toDF(*_HOUR, name), _HOUR, "left").fillna(0, [name])
+    return compared.select(*_HOUR, "actual", "day_before", "forecast")
+
 
-    def total(condition):
-        return F.coalesce(F.sum(F.when(condition, records)), F.lit(0))
+def _usual_day(history: DataFrame, end_ms: int) -> DataFrame:
+    """A ``forecast`` per service and ``time_of_day``.
 
+    It is the service's mean daily volume, spread by a blend of its own rhythm and that of all
+    services, since a few days of one service are mostly noise.
+    """
+    hour_start, service = F.col("hour_start"), Window.partitionBy("service")
+    start_ms = F.percentile(hour_start, _STRAY_SHARE, F.col("records")).cast("long")
+    first_day = history.agg(floor_to(start_ms, DAY_MS)).scalar()
+    calm = history.select(
+        "service",
+        hour_start,
+        F.pmod(hour_start, DAY_MS).alias("time_of_day"),
+        F.least("records", _BURST_FACTOR * F.median("records").over(service)).alias("seen"),
+    ).where(hour_start >= first_day)
+
+    every_hour = F.explode(F.sequence(F.lit(0), F.lit(DAY_MS - HOUR_MS), F.lit(HOUR_MS)))
+    grid = history.select("service").distinct().withColumn("time_of_day", every_hour)
     cells = (
-        hourly.withColumn("time_of_day", F.pmod(hour_start, DAY_MS))
-        .unionByName(empty_hours, allowMissingColumns=True)
+        calm.unionByName(grid, allowMissingColumns=True)
         .groupBy("service", "time_of_day")
-        .agg(
-            total(past).alias("seen"),
-            total(~past & (hour_start < day_start_ms + DAY_MS)).alias("actual"),
-            total(past & (hour_start >= day_start_ms - DAY_MS)).alias("day_before"),
-        )
-        .withColumn("volume", F.sum("seen").over(Window.partitionBy("service")))
-        .where("volume > 0")
+        .agg(F.coalesce(F.sum("seen"), F.lit(0)).alias("seen"))
+        .withColumn("volume", F.sum("seen").over(service))
     )
     rhythm = cells.groupBy("time_of_day").agg((F.sum("seen") / F.sum("volume")).alias("share"))
+
     days = F.col("days")
     own_weight = days / (days + _DAYS_FOR_OWN_RHYTHM)
     expected = own_weight * F.col("seen") + (1 - own_weight) * F.col("volume") * F.col("share")
     return (
         cells.join(rhythm, "time_of_day")
-        .withColumn("days", (day_start_ms - first_day) / DAY_MS)
-        .select(
-            "service",
-            (F.col("time_of_day") + day_start_ms).alias("hour_start"),
-            "actual",
-            "day_before",
-            (expected / days).alias("forecast"),
-        )
+        .withColumn("days", (end_ms - first_day) / DAY_MS)
+        .select("service", "time_of_day", (expected / days).alias("forecast"))
     )

@@ -42,9 +42,9 @@ def compare_contents(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def unmatched_contents(compared: DataFrame) -> DataFrame:
     """The compared contents of which one ``side`` holds a ``surplus``."""
-    side = F.when(F.col("only_first") > 0, "first").otherwise("second")
+    side = F.when(F.col("only_first") > 0, "first").otherwise("second").alias("side")
     surplus = F.col("only_first") + F.col("only_second")
-    return compared.where(surplus > 0).select(*CONTENT, side.alias("side"), surplus.alias("surplus"))
+    return compared.where(surplus > 0).select(*CONTENT, side, surplus.alias("surplus"))
 
 
 def overlap_per_hour(compared: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Iterative graph algorithms as joins and aggregations. Edges have ``src`` and ``dst``.
 
 Iterations end in the cluster's shared folder, so plans stay short and a lost executor costs little.
+Their joins are between stored tables, where adaptive execution splits the rows of a hub.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.operators.records import union_all
+from windrow.sizing import look_up
 from windrow.storage import checkpoint, working_tables
 
 _NEIGHBOURS_PER_ROW = 4_096
@@ -31,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moves = []
         edges = store(_both_ways(edges))
         while not edges.isEmpty():
-            moves.append(store(_random_moves(edges, seed=len(moves))))
+            earliest = store(_earliest_neighbours(edges, seed=len(moves)))
+            moves.append(store(_moves(earliest)))
             for _ in ("src", "dst"):
                 edges = edges.join(moves[-1], "src").select("dst", "to").toDF("src", "dst")
             edges = store(edges.where("src != dst").distinct())
@@ -43,18 +46,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return checkpoint(labels)
 
 
-def _random_moves(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``src`` goes by way of its earliest neighbour ``to`` the earliest node around that.
-
-    The second step lets all neighbours of a hub merge in one pass.
-    """
+def _earliest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Per ``src``, its first neighbour ``via`` in a random order, and the earlier of the two."""
 
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    earliest = edges.groupBy("src").agg(F.min_by("dst", rank("dst")).alias("via"))
-    target = F.when(rank("via") < rank("src"), F.col("via")).otherwise(F.col("src"))
-    return earliest.join(earliest.select("src", target).toDF("via", "to"), "via").drop("via")
+    earlier = F.when(rank("via") < rank("src"), F.col("via")).otherwise(F.col("src"))
+    first = edges.groupBy("src").agg(F.min_by("dst", rank("dst")).alias("via"))
+    return first.withColumn("earlier", earlier)
+
+
+def _moves(earliest: DataFrame) -> DataFrame:
+    """Each ``src`` goes ``to`` the earliest node around its ``via``, so a star merges at once."""
+    targets = earliest.select("src", "earlier").toDF("via", "to")
+    return earliest.join(targets, "via").select("src", "to")
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -110,10 +116,10 @@ def rank_nodes(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     edges = checkpoint(_both_ways(edges).withColumnRenamed("src", "node"))
     degrees = edges.groupBy("node").agg(F.count("*").alias("neighbours"))
     lists_needed = F.ceil(F.col("neighbours") / _NEIGHBOURS_PER_ROW)
-    hubs = degrees.where(lists_needed > 1)
+    hubs = checkpoint(degrees.where(lists_needed > 1))
     list_no = F.pmod(F.xxhash64("dst"), F.coalesce(lists_needed, F.lit(1))).alias("list_no")
     lists = (
-        edges.join(hubs, "node", "left")
+        look_up(edges, hubs, ["node"], "left")
         .groupBy("node", list_no)
         .agg(F.collect_list("dst").alias("targets"))
         .persist()

@@ -11,6 +11,7 @@ from windrow.functions.times import MINUTE_MS
 from windrow.operators.graphs import connected_components, follow_chains
 from windrow.operators.logs import FATAL, LEVEL_FIELD, with_strings
 from windrow.operators.sessions import pane_spans, with_pane, with_session_no
+from windrow.sizing import look_up
 from windrow.storage import checkpoint, write_table
 
 
@@ -55,17 +56,15 @@ def group_incidents(events: DataFrame, gap_ms: int = MINUTE_MS) -> DataFrame:
     bursts = with_session_no(pane_spans(events, gap_ms), gap_ms).select(
         "msg_key", "pane", burst.alias("burst")
     )
-    events = checkpoint(
-        with_pane(events, gap_ms)
-        .join(bursts, ["msg_key", "pane"], "left")
-        .select(*events.columns, F.coalesce("burst", "arrival_id").alias("node"))
-    )
+    placed = look_up(with_pane(events, gap_ms), checkpoint(bursts), ["msg_key", "pane"], "left")
+    node = F.coalesce("burst", "arrival_id").alias("node")
+    events = checkpoint(placed.select(*events.columns, node))
 
-    traced = events.select("trace_id", F.col("node").alias("src")).dropna().distinct()
-    hubs = traced.groupBy("trace_id").agg(F.min("src").alias("dst"))
-    components = connected_components(traced.join(hubs, "trace_id").select("src", "dst"))
+    traced = events.select("trace_id", F.col("node").alias("src")).dropna()
+    hubs = traced.groupBy("trace_id").agg(F.min("src").alias("dst"), F.max("src").alias("last"))
+    ties = look_up(traced, checkpoint(hubs.where("dst != last").drop("last")), ["trace_id"])
     members = checkpoint(
-        events.join(components, "node", "left").select(
+        look_up(events, connected_components(ties.select("src", "dst")), ["node"], "left").select(
             "arrival_id", "msg_key", "ts_ms", F.coalesce("component", "node").alias("component")
         )
     )
@@ -75,7 +74,8 @@ def group_incidents(events: DataFrame, gap_ms: int = MINUTE_MS) -> DataFrame:
         F.count_distinct("msg_key").alias("incident_keys"),
         F.min("ts_ms").alias("incident_start_ms"),
     )
-    return members.select("component", "arrival_id").join(incidents, "component").drop("component")
+    described = look_up(members.drop("msg_key", "ts_ms"), checkpoint(incidents), ["component"])
+    return described.drop("component")
 
 
 def cofailing_services(
@@ -90,9 +90,9 @@ def cofailing_services(
     all_traces = pairs.select("trace_id").distinct().count()
     needed = max(min_traces, math.ceil(all_traces * min_share))
 
-    frequent = pairs.groupBy("service").count().where(F.col("count") >= needed)
+    frequent = checkpoint(pairs.groupBy("service").count().where(F.col("count") >= needed))
     baskets = checkpoint(
-        pairs.join(frequent, "service", "left_semi")
+        look_up(pairs, frequent, ["service"], "left_semi")
         .groupBy("trace_id")
         .agg(F.collect_list("service").alias("items"))
         .where(F.size("items") >= 2)

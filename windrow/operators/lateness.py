@@ -18,7 +18,7 @@ from windrow.functions.windows import Windows
 from windrow.operators.ordered import EARLIER, Max, Sum, running
 from windrow.operators.records import union_all
 from windrow.operators.windows import assign_windows
-from windrow.sizing import broadcast_if_small
+from windrow.sizing import look_up
 from windrow.storage import checkpoint
 
 
@@ -119,9 +119,9 @@ def advance_counts(
     counted = assign_windows(events, windows).select(
         *window, *keys, "arrival_id", "ts_ms", F.lit(1).alias("records")
     )
+    counted = union_all(counted, _as_earlier_events(open_counts, counted.columns))
     return (
-        union_all(counted, _as_earlier_events(open_counts, counted.columns))
-        .join(broadcast_if_small(affected.select(*window, "closing_arrival_id")), window)
+        look_up(counted, affected.select(*window, "closing_arrival_id"), window)
         .where(_in_time())
         .groupBy(*window, *keys)
         .agg(
@@ -138,7 +138,7 @@ def _with_closing(events: DataFrame, windows: Windows) -> DataFrame:
     """One row per event and window that holds it, with the window's ``closing_arrival_id``."""
     windowed = assign_windows(events, windows)
     closings = window_closings(windowed, windows).select("window_start", "closing_arrival_id")
-    return windowed.join(broadcast_if_small(checkpoint(closings)), "window_start")
+    return look_up(windowed, checkpoint(closings), ["window_start"])
 
 
 def published_and_full_counts(events: DataFrame, windows: Windows) -> DataFrame:
@@ -154,7 +154,8 @@ def published_and_full_counts(events: DataFrame, windows: Windows) -> DataFrame:
 def count_updates(events: DataFrame, windows: Windows) -> DataFrame:
     """One row per event and window it counts in, with the window's count just after it."""
     counted = _with_closing(events, windows).where(_in_time()).select("arrival_id", "window_start")
-    return running(counted, ["window_start"], running_count=Sum(F.lit(1)))
+    guide = assign_windows(events, windows)
+    return running(counted, ["window_start"], guide=guide, running_count=Sum(F.lit(1)))
 
 
 def close_delays(events: DataFrame, windows: Windows) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from windrow.functions.times import floor_div
 from windrow.functions.windows import Windows
+from windrow.sizing import look_up
+from windrow.storage import checkpoint
 
 _BITS_PER_LEVEL = 2
 
@@ -45,7 +47,7 @@ def answer_lookups(counts: DataFrame, lookups: DataFrame, windows: Windows) -> D
         F.least(slot_at(F.unix_micros("time_to")) + 1, F.lit(slots)).alias("high"),
         each_level.alias("level"),
     ).withColumn("block", F.explode(_covering_blocks(F.col("low"), F.col("high"), F.col("level"))))
-    found = probes.join(blocks, ["msg_key", "level", "block"])
+    found = look_up(probes, checkpoint(blocks), ["msg_key", "level", "block"])
     return (
         found.unionByName(lookups.select("lookup_id"), allowMissingColumns=True)
         .groupBy("lookup_id")

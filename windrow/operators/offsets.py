@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from windrow.operators.ordered import Max, Previous, Sum, running
 from windrow.operators.records import is_untimed
+from windrow.sizing import look_up
 from windrow.storage import checkpoint
 
 PARTITION = ["topic", "partition_id"]
@@ -74,6 +75,6 @@ def resume_positions(commits: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def pending_records(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """The records that each reader has yet to read, with its ``app_name``."""
+    """The records after each reader's stored ``positions``, with its ``app_name``."""
     unread = F.col("resume_offset").isNull() | (F.col("msg_offset") >= F.col("resume_offset"))
-    return records.join(positions, PARTITION).where(unread).select(*records.columns, "app_name")
+    return look_up(records, positions, PARTITION).where(unread).select(*records.columns, "app_name")

@@ -14,13 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from windrow.sizing import SAMPLES_PER_BLOCK, block_sample
+
 # The position of saved state that is put in front of a batch's records.
 EARLIER = -(2**63)
 
-_BLOCKS_PER_TASK = 8
-_MAX_BLOCKS = 32_768
-_SAMPLES_PER_BLOCK = 16
-
 
 @dataclass(frozen=True, eq=False)
 class Scan:
@@ -115,7 +113,8 @@ def running(
     if not borders:
         return rows.withColumns({n: s.within(s.window(keys, order)) for n, s in scans.items()})
 
-    is_hot = F.expr(f"position[0] IN ({', '.join({str(border[0]) for border in borders})})")
+    hot_keys = sorted({border[0] for border in borders})
+    is_hot = F.expr(f"position[0] IN ({', '.join(map(str, hot_keys))})")
     block = F.when(is_hot, _borders_reached(F.col("position"), borders)).otherwise(0)
     blocked = rows.withColumn("position", position).withColumn("block", block)
     group = [*keys, "block"]
@@ -126,23 +125,20 @@ def running(
         .agg(*[scan.summary(order).alias(name) for name, scan in scans.items()])
     )
     carried = [s.carry(F.col(n), s.window(keys, ["block"])).alias(n) for n, s in scans.items()]
-    # One row per block of a hot key, and there are at most twice _MAX_BLOCKS of those.
+    # One row per block of a hot key, and there are at most twice MAX_BLOCKS of those.
     carries = F.broadcast(summaries.select(*group, F.struct(*carried).alias("carried")))
 
-    local = blocked.withColumns({n: s.within(s.window(group, order)) for n, s in scans.items()})
+    # Rows that are already partitioned by the keys alone would otherwise stay that way.
+    dealt = blocked.repartition(*group)
+    local = dealt.withColumns({n: s.within(s.window(group, order)) for n, s in scans.items()})
     results = [s.combine(F.col(n), F.col("carried")[n]).alias(n) for n, s in scans.items()]
     return local.join(carries, group, "left").select(*rows.columns, *results)
 
 
 def _hot_key_borders(positions: DataFrame) -> list[list[int]]:
     """Sorted positions that cut the keys with more than a block's worth of rows into blocks."""
-    spark = positions.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
-    blocks = min(tasks * _BLOCKS_PER_TASK, _MAX_BLOCKS)
-    fraction = min(1.0, blocks * _SAMPLES_PER_BLOCK / max(positions.count(), 1))
-    sample = sorted(position for (position,) in positions.sample(fraction, seed=0).collect())
-    borders = sample[:: max(1, len(sample) // blocks)]
+    sample = sorted(position for (position,) in block_sample(positions).collect())
+    borders = sample[::SAMPLES_PER_BLOCK]
     per_key = Counter(border[0] for border in borders)
     return [border for border in borders if per_key[border[0]] > 1]
 

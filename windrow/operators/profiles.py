@@ -11,7 +11,7 @@ from windrow.storage import checkpoint
 
 
 def profile_fields(records: DataFrame) -> DataFrame:
-    """Per top-level field and JSON type: how many object payloads have it, and from when to when."""
+    """Per top-level field and JSON type: how many payloads have it, and from when to when."""
     name = F.col("field_name")
     # Every object also gives one row without a name, and these rows count the objects.
     entries = F.array_append(F.map_entries("members"), F.lit(None))

@@ -17,7 +17,8 @@ _SKETCH_WIDTH = 2**16
 def hourly_word_sketches(lines: DataFrame, precision: int = 14) -> DataFrame:
     """One HyperLogLog ``sketch`` of the words per hour, of at most ``2 ** precision`` registers."""
     hour = floor_to(record_ms(), HOUR_MS).alias("hour_start")
-    return explode_words(lines).groupBy(hour).agg(F.hll_sketch_agg("word", precision).alias("sketch"))
+    sketch = F.hll_sketch_agg("word", precision).alias("sketch")
+    return explode_words(lines).groupBy(hour).agg(sketch)
 
 
 def distinct_words(sketches: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def _cells(word: Column) -> list[Column]:
 
 
 def frequency_sketch(counts: DataFrame) -> DataFrame:
-    """A count-min sketch of word ``occurrences``, one row per used cell. Sketches add up by cell."""
+    """A count-min sketch of word ``occurrences``, a row per used cell. Sketches add up by cell."""
     cell = F.explode(F.array(*_cells(F.col("word")))).alias("cell")
     spread = counts.select(cell, "occurrences")
     return spread.groupBy("cell").agg(F.sum("occurrences").alias("occurrences"))

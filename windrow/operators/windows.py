@@ -9,6 +9,7 @@ from windrow.functions.times import SECOND_MS, floor_to, iso_instant, parse_inst
 from windrow.functions.windows import Windows, window_starts
 from windrow.operators.aggregates import count_by
 from windrow.operators.logs import with_members
+from windrow.sizing import look_up
 
 
 def assign_windows(rows: DataFrame, windows: Windows) -> DataFrame:
@@ -72,7 +73,7 @@ def with_rule_problem(rules: DataFrame) -> DataFrame:
 
 
 def count_rule_matches(records: DataFrame, rules: DataFrame) -> DataFrame:
-    """Partial ``matches`` per usable rule and window; sum them to get each window's count.
+    """Partial ``matches`` per stored rule and window; sum them to get each window's count.
 
     Payloads are parsed once, however many rules there are. Matches that share all their windows
     are counted before they are spread over them, so a long window with a short hop stays cheap.
@@ -80,7 +81,7 @@ def count_rule_matches(records: DataFrame, rules: DataFrame) -> DataFrame:
     fields = with_members(records).select(
         record_ms(), F.explode_outer("members").alias("field_name", "member")
     )
-    matches = fields.join(rules, "field_name").where(
+    matches = look_up(fields, rules, ["field_name"]).where(
         # Written as a range so that the join is on the name, and other fields are never decoded.
         typed(F.col("member"), StringType()).between(F.col("wanted"), F.col("wanted"))
     )

@@ -1,6 +1,6 @@
 """Counts, sums, concatenations and folds per key, over all time or per window."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.windows import FATAL_WINDOWS, WORD_WINDOWS
@@ -19,7 +19,7 @@ from windrow.streaming.reductions import Fold, RunningConcat, WindowedConcat
 def count_by_key(
     spark: SparkSession, data_dir: str, fields: tuple[str, ...] = FieldCount.fields
 ) -> DataFrame:
-    """The last published count per value of the payload ``fields``, by default service and level."""
+    """The last published count per value of payload ``fields``, by default service and level."""
     job = FieldCount(spark, Locations.scratch(spark), fields=fields)
     return job.run(stream_table(spark, data_dir, "log_records")).result()
 
@@ -81,13 +81,13 @@ def window_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialized_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers to lookups by key and time range, from a store of FATAL counts per host and window."""
+    """Answers to lookups by key and time range, from stored FATAL counts per host and window."""
     job = HostFatalCounts(spark, Locations.scratch(spark))
     job.run(stream_table(spark, data_dir, "log_records"))
     return job.look_up(read_table(spark, data_dir, "window_lookups"))
 
 
-def _piece_length():
+def _piece_length() -> Column:
     return F.length("piece").cast("long").alias("piece_length")
 
 

@@ -10,7 +10,9 @@ from windrow.streaming import approximate
 from windrow.streaming.job import Locations
 
 
-def approx_distinct_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_distinct_words(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Distinct words per hour, per day and overall, estimated from stored hourly sketches."""
     hourly = sketches.hourly_word_sketches(read_table(spark, data_dir, "text_lines"))
     return sketches.distinct_words(write_table(hourly, output))

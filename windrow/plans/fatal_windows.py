@@ -92,7 +92,8 @@ def late_data_grace(
 
 def grace_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the FATAL count each candidate grace period would lose."""
-    return lateness.sweep_grace(_fatal_arrivals(spark, data_dir), FATAL_WINDOWS, _CANDIDATE_GRACES_S)
+    events = _fatal_arrivals(spark, data_dir)
+    return lateness.sweep_grace(events, FATAL_WINDOWS, _CANDIDATE_GRACES_S)
 
 
 def window_close_delay(spark: SparkSession, data_dir: str) -> DataFrame:

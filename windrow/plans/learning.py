@@ -19,7 +19,9 @@ from windrow.sources.tables import read_table
 from windrow.storage import checkpoint, scratch_folder
 
 
-def predict_missing_level(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def predict_missing_level(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> DataFrame:
     """Levels predicted from wording, for records without a standard one and for the last date."""
     model = model or scratch_folder(spark)
     logs = read_table(spark, data_dir, "log_records")

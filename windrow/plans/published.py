@@ -1,6 +1,6 @@
 """Reading and rewriting what counting jobs publish: count changelogs and window results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions import formats
@@ -27,7 +27,7 @@ def _archived_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_window_key(read_table(spark, data_dir, "window_archive")).where("has_window_key")
 
 
-def _window_of(key: str):
+def _window_of(key: str) -> tuple[Column, Column, Column]:
     return F.col(key), F.col("window_start"), F.col("window_end")
 
 
@@ -47,13 +47,16 @@ def map_values(spark: SparkSession, data_dir: str, output: str | None = None) ->
     output = output or scratch_folder(spark)
     changelog = read_table(spark, data_dir, "count_changelog")
     write_table(changelog.where(~is_count_update()), f"{output}/undecodable")
-    as_json = records.map_values(decode_updates(changelog), formats.count_json(F.col("count_value")))
+    updates = decode_updates(changelog)
+    as_json = records.map_values(updates, formats.count_json(F.col("count_value")))
     return write_table(as_json, f"{output}/topic").select(
         "arrival_id", "msg_key", "count_value", F.col("msg_value").alias("out_value")
     )
 
 
-def import_window_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def import_window_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The current count of every window in an archive of published window results."""
     archive = read_table(spark, data_dir, "window_archive")
     windows = WindowImport(spark, output or scratch_folder(spark)).load(archive)
@@ -73,7 +76,8 @@ def rekey_records(spark: SparkSession, data_dir: str, output: str | None = None)
 def window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and window of every archived result, with the bounds as numbers and as instants."""
     bounds = ["window_start", "window_end", "window_start_ins", "window_end_ins"]
-    return with_instants(_archived_windows(spark, data_dir)).select("arrival_id", "out_key", *bounds)
+    archived = with_instants(_archived_windows(spark, data_dir))
+    return archived.select("arrival_id", "out_key", *bounds)
 
 
 def window_key_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +97,8 @@ def map_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's FATAL counts per window, exported as records with a JSON key and value."""
     events = fatal_events(read_table(spark, data_dir, "log_records"))
     counts = with_end(count_per_window(events, FATAL_WINDOWS, "msg_key"), FATAL_WINDOWS)
-    key, value = formats.window_key_json(*_window_of("msg_key")), formats.count_json(F.col("records"))
+    key = formats.window_key_json(*_window_of("msg_key"))
+    value = formats.count_json(F.col("records"))
     return records.map_records(counts, key, value).select("msg_key", "msg_value")
 
 

@@ -1,24 +1,72 @@
-"""Physical choices that depend on how large a DataFrame turns out to be."""
+"""Physical choices that depend on how large or how skewed a DataFrame turns out to be.
+
+They decide how evenly work is spread over tasks, never what the result is.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from windrow.functions.codecs import byte_length
+from windrow.storage import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.windrow.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = str(32 * 2**20)
+DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+
+# A block is a small share of the rows that one task of a shuffle gets.
+MAX_BLOCKS = 32_768
+SAMPLES_PER_BLOCK = 16
+_BLOCKS_PER_TASK = 8
+
+
+def block_sample(rows: DataFrame) -> DataFrame:
+    """About ``SAMPLES_PER_BLOCK`` rows for each block, however many rows there are."""
+    spark = rows.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+    wanted = min(tasks * _BLOCKS_PER_TASK, MAX_BLOCKS) * SAMPLES_PER_BLOCK
+    return rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether a table or checkpoint, measured in bytes, is within the limit for a broadcast."""
+    limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    size = stored.agg(F.sum(sum(map(_width, stored.schema)))).collect()[0][0]
+    return (size or 0) <= int(limit)
+
+
+def _width(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return 8 + byte_length(F.col(field.name))
+    if isinstance(field.dataType, AtomicType):
+        return F.lit(8)
+    return 8 + byte_length(F.to_json(field.name))
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure one side of a join, a table or checkpoint, and broadcast it only if it is small.
+def look_up(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left or semi join of ``rows``, which may have hot keys, to a table or checkpoint.
 
-    Adaptive execution makes the same choice, but only after it has shuffled the other side.
-    Beyond the limit the rows are marked for a sort-merge join, whose hot keys Spark splits.
+    A small side is broadcast, so ``rows`` are not shuffled at all. Otherwise each hot key gets as
+    many salts as it fills blocks, and its stored rows are repeated for each salt. Adaptive
+    execution cannot be left to do this: it does not split joins next to an aggregation by the key.
     """
-    limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT))
-    size = stored.agg(F.sum(sum(map(_width, stored.schema)))).collect()[0][0] or 0
-    return stored.hint("broadcast" if size <= limit else "merge")
+    on = list(on)
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), on, how)
+
+    blocks = F.floor(F.count("*") / SAMPLES_PER_BLOCK).alias("salts")
+    hot = checkpoint(block_sample(rows.select(*on)).groupBy(*on).agg(blocks).where("salts > 1"))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        # A hot key fills two blocks or more, so there are fewer than MAX_BLOCKS of them.
+        return side.join(F.broadcast(hot), on, "left").withColumn("salt", salt).drop("salts")
+
+    left = salted(rows, F.pmod(F.spark_partition_id(), salts))
+    right = salted(stored, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return left.join(right.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -29,11 +77,3 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
-
-
-def _width(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType | BinaryType):
-        return 8 + byte_length(F.col(field.name))
-    if isinstance(field.dataType, AtomicType):
-        return F.lit(8)
-    return 8 + byte_length(F.to_json(field.name))

@@ -56,8 +56,11 @@ class BatchFolder:
             rows.write.format("noop").mode("append").save()
         else:
             staging = Folder(self.spark, f"{self.path}/_staging-{uuid.uuid4().hex}")
-            rows.write.partitionBy(*self._partition_by).parquet(staging.path)
-            staging.move_to(target)
+            try:
+                rows.write.partitionBy(*self._partition_by).parquet(staging.path)
+                staging.move_to(target)
+            finally:
+                staging.remove()
             self._written_here.add(batch_id)
         return self.read([batch_id]).drop(BATCH)
 

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windrow.sizing import broadcast_if_small
+from windrow.sizing import is_small
 from windrow.sources.batches import BATCH, BatchFolder
 from windrow.storage import checkpoint
 
@@ -74,7 +74,8 @@ class KeyedTable:
         if not parts:
             return None
         on = list(on or self.keys)
-        wanted = broadcast_if_small(checkpoint(rows.select(*on).distinct()))
+        wanted = checkpoint(rows.select(*on).distinct())
+        wanted = F.broadcast(wanted) if is_small(wanted) else wanted
         low, high = wanted.agg(F.min(on[0]), F.max(on[0])).collect()[0]
 
         def narrow(stored: DataFrame) -> DataFrame:

@@ -10,7 +10,13 @@ from windrow.functions.formats import WHOLE_STREAM_KEY, count_json, window_key_j
 from windrow.functions.payloads import as_amount
 from windrow.functions.times import HOUR_MS, floor_to, record_ms
 from windrow.functions.windows import FATAL_WINDOWS, Windows
-from windrow.operators.logs import LEVEL_FIELD, fatal_events, filter_field, with_fields, with_strings
+from windrow.operators.logs import (
+    LEVEL_FIELD,
+    fatal_events,
+    filter_field,
+    with_fields,
+    with_strings,
+)
 from windrow.operators.records import map_records, union_all
 from windrow.operators.sketches import fair_sample, heavy_words, merge_heavy_words
 from windrow.operators.windows import assign_windows
@@ -124,7 +130,7 @@ class DurationQuantiles(StoredAggregate):
 
 @dataclass
 class HeavyWords(StreamJob):
-    """Finds the words that make up ``min_share`` of a stream, keeping only ``capacity`` counters."""
+    """Finds the words that make up ``min_share`` of a stream, with only ``capacity`` counters."""
 
     name: str = "heavy_words"
     min_share: float = 0.001

@@ -15,7 +15,6 @@ from windrow.operators.logs import LEVEL_FIELD, with_strings
 from windrow.operators.records import keyed
 from windrow.operators.windows import count_rule_matches, with_rule_problem
 from windrow.operators.words import count_words
-from windrow.sizing import broadcast_if_small
 from windrow.sources import schemas
 from windrow.sources.batches import BatchFolder
 from windrow.sources.keyed_table import KeyedTable
@@ -70,7 +69,8 @@ class FieldCount(CountPublisher):
 
     def transform(self, records):
         counts = count_by(with_strings(records.select("msg_value"), *self.fields), *self.fields)
-        return counts.select(F.to_json(F.struct(*self.fields)), "records").toDF("msg_key", "msg_value")
+        key = F.to_json(F.struct(*self.fields))
+        return counts.select(key, "records").toDF("msg_key", "msg_value")
 
     def process(self, batch, batch_id):
         self.publish_counts(batch, batch_id)
@@ -102,7 +102,7 @@ class RuleCounts(CountPublisher):
         checked = with_rule_problem(self.rules)
         starts_so_far = len(self.unusable_rules.batch_ids())
         self.unusable_rules.append(checked.where("problem IS NOT NULL"), starts_so_far)
-        return broadcast_if_small(checkpoint(checked.where("problem IS NULL")))
+        return checkpoint(checked.where("problem IS NULL"))
 
     def transform(self, records):
         return records.select("ts", "msg_value")
@@ -170,7 +170,9 @@ class RestoredWordCount(StreamJob):
         """Fill the table from the earlier counter's updates. Only the first call has an effect."""
         if SETUP_BATCH not in self.undecodable.batch_ids():
             restored = decode_updates(keyed(changelog)).select(
-                F.col("msg_key").alias("word"), F.col("count_value").alias("old_count"), "arrival_id"
+                F.col("msg_key").alias("word"),
+                F.col("count_value").alias("old_count"),
+                "arrival_id",
             )
             latest = latest_per_key(restored, ["word"], "arrival_id").dropna()
             added = F.lit(0).cast("long").alias("added")

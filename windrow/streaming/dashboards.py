@@ -16,7 +16,7 @@ from windrow.functions.windows import FATAL_WINDOWS, SUM_WINDOWS, WORD_WINDOWS,
 from windrow.operators.aggregates import count_by, top_per_group
 from windrow.operators.logs import FATAL, LEVEL_FIELD, LEVELS, fatal_events, with_strings
 from windrow.operators.lookups import answer_lookups
-from windrow.operators.records import keyed, union_all, with_ms
+from windrow.operators.records import keyed, union_all, with_ms, without_nulls
 from windrow.operators.windows import assign_windows, count_per_window
 from windrow.operators.words import count_words
 from windrow.sources.keyed_table import KeyedTable
@@ -78,12 +78,12 @@ class ServiceFatalRates(StoredAggregate):
     store_keys = ("window_start", "service", "is_failing_key", "failing_key")
 
     def transform(self, records):
-        parsed = with_strings(records, "service", LEVEL_FIELD).dropna(subset=["service", LEVEL_FIELD])
+        fields = ("service", LEVEL_FIELD)
+        parsed = with_ms(without_nulls(with_strings(records, *fields), *fields))
         level = F.col(LEVEL_FIELD)
         failing = (level == FATAL) & F.col("msg_key").isNotNull()
-        marked = with_ms(parsed).withColumns(
-            {"is_failing_key": failing, "failing_key": F.when(failing, F.col("msg_key")).otherwise("")}
-        )
+        failing_key = F.when(failing, F.col("msg_key")).otherwise("")
+        marked = parsed.withColumns({"is_failing_key": failing, "failing_key": failing_key})
         return (
             assign_windows(marked, self.windows)
             .groupBy(*self.store_keys)

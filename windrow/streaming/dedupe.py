@@ -121,7 +121,8 @@ class IngestRaw(RemembersRecords):
     def process(self, batch, batch_id):
         timed = batch.distinct().withColumn("ts_us", F.coalesce(F.unix_micros("ts"), F.lit(-1)))
         with cached(timed) as distinct:
-            new = with_defect(self.remember(distinct, batch_id).where("is_new").select(*batch.columns))
+            unseen = self.remember(distinct, batch_id).where("is_new")
+            new = with_defect(unseen.select(*batch.columns))
             self.quarantine.append(new.where("defect IS NOT NULL"), batch_id)
             as_text = [F.col(name).cast("string") for name in ("msg_key", "msg_value")]
             decoded = map_records(new.where("defect IS NULL").drop("defect"), *as_text)

@@ -130,11 +130,15 @@ class StreamJob:
         return stored
 
     def _check_state_belongs_to_output(self) -> None:
-        # Batches would be numbered from 0 again and be mistaken for those already published.
-        if not Folder(self.spark, self.checkpoint_path).exists() and self.topic.batch_ids():
-            raise ValueError(
-                f"{self.topic.path} was written with other state than {self.locations.state}"
-            )
+        # Batches would be numbered from 0 again and be mistaken for those already written.
+        if Folder(self.spark, self.checkpoint_path).exists():
+            return
+        side_outputs = Folder(self.spark, f"{self.locations.output}/{self.name}").children()
+        for output in (self.topic, *map(self.side_output, side_outputs)):
+            if any(batch_id > SETUP_BATCH for batch_id in output.batch_ids()):
+                raise ValueError(
+                    f"{output.path} was written with other state than {self.locations.state}"
+                )
 
 
 class CountPublisher(StreamJob):

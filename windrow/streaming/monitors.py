@@ -11,6 +11,7 @@ from windrow.operators.alerts import status_periods, throttle
 from windrow.operators.logs import FATAL, LEVEL_FIELD, at_levels, fatal_events
 from windrow.operators.records import keyed, map_values, union_all
 from windrow.operators.sessions import merge_spans, pane_spans, silences, with_pane, with_precursors
+from windrow.sizing import look_up
 from windrow.sources.keyed_table import KeyedTable
 from windrow.storage import checkpoint
 from windrow.streaming.job import StreamJob, cached
@@ -105,11 +106,10 @@ class FatalAlerts(StreamJob):
 
 
 def _pauses_after(events: DataFrame, alerts: DataFrame, before: DataFrame | None) -> DataFrame:
-    last_alerts = alerts.groupBy("msg_key").agg(
-        F.max("ts_ms").alias("alert_ms"), F.max("arrival_id").alias("alert_id")
-    )
+    last = F.max("ts_ms").alias("alert_ms"), F.max("arrival_id").alias("alert_id")
+    last_alerts = checkpoint(alerts.groupBy("msg_key").agg(*last))
     since_alert = F.col("alert_id").isNull() | (F.col("arrival_id") > F.col("alert_id"))
-    fresh = events.join(last_alerts, "msg_key", "left").select(
+    fresh = look_up(events, last_alerts, ["msg_key"], "left").select(
         "msg_key", "alert_ms", since_alert.cast("long").alias("muted")
     )
     continued = None if before is None else before.join(last_alerts, "msg_key", "left_anti")
@@ -165,13 +165,15 @@ class FatalPrecursors(StreamJob):
         return self.store("fatals", ["pane", "arrival_id"])
 
     def transform(self, records):
-        events = with_pane(at_levels(records, FATAL, "ERROR", fields="message STRING"), self.span_ms)
+        failures = at_levels(records, FATAL, "ERROR", fields="message STRING")
+        events = with_pane(failures, self.span_ms)
         is_fatal = (F.col(LEVEL_FIELD) == FATAL).alias("is_fatal")
         return events.select("pane", "arrival_id", "msg_key", "ts_ms", "message", is_fatal)
 
     def process(self, batch, batch_id):
         with cached(batch):
-            errors = self.errors.upsert(keyed(batch).where("NOT is_fatal").drop("is_fatal"), batch_id)
+            errors = keyed(batch).where("NOT is_fatal").drop("is_fatal")
+            errors = self.errors.upsert(errors, batch_id)
             fatals = batch.where("is_fatal").drop("is_fatal", "message")
             revisited = self._stored_near(self.fatals, errors, self.span_ms, batch_id)
             if revisited is not None:

@@ -190,7 +190,7 @@ class RouteByLevel(StreamJob):
 
 @dataclass
 class PartitionByKey(Copy):
-    """Publishes records as bytes to a topic whose partitions keep each key together and in order."""
+    """Publishes records as bytes, to partitions that keep each key together and in order."""
 
     name: str = "partition"
     partitions: int = 16
