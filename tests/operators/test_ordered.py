@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force, samples
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 from windrow.operators.ordered import Max, Previous, Sum, running, split_in_arrival_order
 from windrow.operators.records import keyed
 
@@ -43,12 +43,20 @@ def test_a_key_with_half_of_all_rows_is_spread_over_the_tasks(spark, set_conf):
     set_conf("spark.sql.shuffle.partitions", "16")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(100_000).withColumn("key", F.col("id") * (F.col("id") % 2))
-    placed = running(rows, ["key"], ["id"], place=Sum(F.lit(1)))
+    placed = running(rows.repartition("key"), ["key"], ["id"], place=Sum(F.lit(1)))
     tasks = placed.groupBy(F.spark_partition_id()).agg(F.count("place"), F.max("place")).collect()
     assert max(size for _, size, _ in tasks) < 15_000
     assert max(place for _, _, place in tasks) == 50_000
 
 
+@pytest.mark.parametrize("key", ["'constant'", "id % 2"])
+def test_the_rows_themselves_are_shuffled_once(spark, key):
+    rows = spark.range(999).withColumn("key", F.expr(key))
+    placed = running(rows, ["key"], ["id"], place=Sum(F.lit(1)))
+    rows_side = plan_of(placed).split("BroadcastExchange")[0]
+    assert rows_side.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("size", [0, 7, 20])
 def test_split_follows_arrival_order(spark, size):
     records = samples.lines(20)

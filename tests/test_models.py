@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 
 from tests import brute_force
 from tests.support import arrivals, at, bag, frame
@@ -16,6 +17,7 @@ from windrow.models.levels import predict_levels, train_level_model
 from windrow.models.templates import count_templates
 from windrow.models.themes import theme_mixes
 from windrow.models.volume import forecast_day
+from windrow.operators.records import peek
 
 MESSAGES = "message STRING, level STRING"
 HOURLY = "service STRING, hour_start BIGINT, records BIGINT"
@@ -68,7 +70,8 @@ def test_warnings_raise_the_risk_and_later_records_do_not_change_it(spark):
 @pytest.mark.parametrize("cutoff_s", [0, 600])
 def test_risks_are_probabilities_without_any_failure_to_learn_from(spark, cutoff_s):
     records = frame(spark, arrivals((0, "host", logged("INFO")), (600, "host", logged("WARN"))))
-    risks = [row.risk for row in fatal_risk(records, at(cutoff_s)).collect()]
+    observed = peek(records, Observation())
+    risks = [row.risk for row in fatal_risk(observed, at(cutoff_s)).collect()]
     assert risks and all(0 <= risk <= 1 for risk in risks)
 
 

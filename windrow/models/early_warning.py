@@ -1,7 +1,7 @@
 """How likely a key is to log a FATAL record soon, by logistic regression on its recent counts."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,15 +53,23 @@ def warning_cases(records: DataFrame) -> DataFrame:
 
 def fatal_risk(records: DataFrame, cutoff_ms: int) -> DataFrame:
     """Learn from the records before ``cutoff_ms`` and give every later case a ``risk``."""
-    cases = checkpoint(warning_cases(records)).withColumn("features", array_to_vector("features"))
+    cases = checkpoint(warning_cases(records))
     # The outcome of a case just before the cutoff would depend on records after it.
-    training = cases.where(F.col("minute_start") + HORIZON_MS < cutoff_ms).withColumn(
-        "label", F.col("fatal_follows").cast("double")
-    )
-    scored = cases.where(F.col("minute_start") >= cutoff_ms)
-    if training.isEmpty():
-        risk = F.lit(0.5)
-    else:
-        scored = LogisticRegression(regParam=0.001, maxIter=15).fit(training).transform(scored)
-        risk = vector_to_array("probability")[1]
-    return scored.select("msg_key", "minute_start", "fatal_follows", risk.alias("risk"))
+    risk = _learn_risk(cases.where(F.col("minute_start") + HORIZON_MS < cutoff_ms))
+    later = cases.where(F.col("minute_start") >= cutoff_ms)
+    return later.select("msg_key", "minute_start", "fatal_follows", risk.alias("risk"))
+
+
+def _learn_risk(cases: DataFrame) -> Column:
+    """The fitted probability, as an expression over ``features``.
+
+    The model's own ``transform`` sends its session along to the executors, which fails once that
+    session has used an ``Observation``.
+    """
+    if cases.isEmpty():
+        return F.lit(0.5)
+    training = cases.select(array_to_vector("features"), F.col("fatal_follows").cast("double"))
+    model = LogisticRegression(regParam=0.001, maxIter=15).fit(training.toDF("features", "label"))
+    weights = enumerate(model.coefficients.toArray().tolist())
+    score = sum((F.col("features")[i] * weight for i, weight in weights), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-score))

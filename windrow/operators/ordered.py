@@ -115,7 +115,9 @@ def running(
 
     hot_keys = sorted({border[0] for border in borders})
     is_hot = F.expr(f"position[0] IN ({', '.join(map(str, hot_keys))})")
-    block = F.when(is_hot, _borders_reached(F.col("position"), borders)).otherwise(0)
+    place = F.col("position")
+    # A key that is not hot is one block, which is named by its hash.
+    block = F.when(is_hot, _borders_reached(place, borders)).otherwise(place[0])
     blocked = rows.withColumn("position", position).withColumn("block", block)
     group = [*keys, "block"]
 
@@ -129,7 +131,7 @@ def running(
     carries = F.broadcast(summaries.select(*group, F.struct(*carried).alias("carried")))
 
     # Rows that are already partitioned by the keys alone would otherwise stay that way.
-    dealt = blocked.repartition(*group)
+    dealt = blocked.repartition("block")
     local = dealt.withColumns({n: s.within(s.window(group, order)) for n, s in scans.items()})
     results = [s.combine(F.col(n), F.col("carried")[n]).alias(n) for n, s in scans.items()]
     return local.join(carries, group, "left").select(*rows.columns, *results)

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windrow.functions.codecs import decode_count, encode_count
-from windrow.operators.aggregates import latest_per_key
 from windrow.operators.records import map_values, with_report_line
 from windrow.sources import schemas
-from windrow.sources.batches import BATCH, BatchFolder
+from windrow.sources.batches import BatchFolder
 from windrow.sources.kafka import KafkaTopic
 from windrow.sources.keyed_table import KeyedTable
 from windrow.storage import Folder, scratch_folder
@@ -159,9 +158,9 @@ class CountPublisher(StreamJob):
 
 def latest_counts(updates: DataFrame, *keys: str) -> DataFrame:
     """The last published update per key, with its value as ``count`` and as ``count_hex``."""
-    value = F.col("msg_value")
-    latest = latest_per_key(updates.select(*keys, BATCH, value), keys, BATCH)
-    return latest.select(*keys, decode_count(value).alias("count"), F.hex(value).alias("count_hex"))
+    count = F.max_by(decode_count(F.col("msg_value")), "arrival_id").alias("count")
+    latest = updates.groupBy(*keys).agg(count)
+    return latest.withColumn("count_hex", F.hex(encode_count(F.col("count"))))
 
 
 class StoredAggregate(StreamJob):

@@ -17,8 +17,10 @@ from windrow.operators.fold import Rule, fold_in_order
 from windrow.operators.logs import filter_field, with_fields
 from windrow.operators.records import keyed, rekey, with_ms, without_nulls
 from windrow.operators.windows import assign_windows
+from windrow.sizing import look_up
 from windrow.sources.batches import BATCH, BatchFolder
 from windrow.sources.keyed_table import KeyedTable
+from windrow.storage import checkpoint
 from windrow.streaming.job import StreamJob, cached
 
 
@@ -54,10 +56,13 @@ class RunningConcat(StreamJob):
         self.last_piece.replace(last.withColumnRenamed("msg_value", "piece"), batch_id)
 
     def result(self):
-        # A piece is published again until it is full, and once more if a batch ends with it.
+        # Only a batch's last piece is published again, so the text itself needs no shuffle.
         updates = self.topic.read()
-        newest = updates.groupBy("piece_no").agg(F.max(BATCH).alias(BATCH))
-        current = updates.join(newest, ["piece_no", BATCH], "left_semi")
+        versions = updates.groupBy("piece_no").agg(
+            F.count("*").alias("versions"), F.max(BATCH).alias("newest")
+        )
+        marked = look_up(updates, checkpoint(versions.where("versions > 1")), ["piece_no"], "left")
+        current = marked.where(F.col(BATCH) == F.coalesce("newest", BATCH))
         return current.select("msg_key", "piece_no", F.col("msg_value").alias("piece"))
 
 
