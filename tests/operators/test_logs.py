@@ -4,11 +4,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import FATAL_PAYLOAD, bag, frame, with_values
 from windrow.operators.logs import filter_field, parse_events, with_fields, with_verdict
-from windrow.operators.profiles import profile_fields
+from windrow.operators.profiles import message_signatures, profile_fields
 
 VERDICTS = {
     "match": [
@@ -90,8 +91,8 @@ def random_payloads(size: int) -> list[str]:
 
 @pytest.mark.parametrize("verdict", VERDICTS)
 def test_verdicts_of_known_payloads(spark, verdict):
-    judged = with_verdict(frame(spark, with_values(VERDICTS[verdict])))
-    assert bag(judged, "msg_value", "verdict") == Counter((v, verdict) for v in VERDICTS[verdict])
+    screened = with_verdict(frame(spark, with_values(VERDICTS[verdict])))
+    assert bag(screened, "msg_value", "verdict") == Counter((v, verdict) for v in VERDICTS[verdict])
 
 
 def test_filter_passes_the_matches_unchanged(spark):
@@ -132,8 +133,8 @@ def test_verdicts_of_random_payloads_match_a_strict_parser(spark):
         return "match" if found["log_event"] == "FATAL" else "no_match"
 
     payloads = random_payloads(20_000)
-    judged = with_verdict(frame(spark, with_values(payloads)))
-    assert bag(judged, "msg_value", "verdict") == Counter(zip(payloads, map(verdict, payloads)))
+    screened = with_verdict(frame(spark, with_values(payloads)))
+    assert bag(screened, "msg_value", "verdict") == Counter(zip(payloads, map(verdict, payloads)))
 
 
 def test_a_field_of_the_wrong_type_nulls_only_its_own_column(spark):
@@ -157,3 +158,20 @@ def test_profile_names_types_by_their_spelling(spark):
     profile = profile_fields(frame(spark, with_values([*payloads, "{}", "[]"])))
     expected = [(f"f{place}", kind, 1 / 8) for place, kind in enumerate(numbers.values())]
     assert bag(profile, "field_name", "json_type", "record_share") == Counter(expected)
+
+
+def test_messages_that_differ_only_in_numbers_share_a_signature(spark):
+    events = frame(
+        spark,
+        [
+            (1, "north", 95, "pay", "lost peer 12"),
+            (2, None, 90, "pay", "lost peer 7"),
+            (3, "north", 91, "pay", "Lost peer 7"),
+            (4, "north", 91, None, "lost peer 7"),
+        ],
+        "arrival_id BIGINT, msg_key STRING, ts_ms BIGINT, service STRING, message STRING",
+    )
+    assert sorted(bag(message_signatures(events, now_ms=F.lit(100), new_for_ms=10))) == [
+        ("pay", "Lost peer #", 1, 1, 91, 91, "Lost peer 7", True),
+        ("pay", "lost peer #", 2, 1, 90, 95, "lost peer 12", False),
+    ]

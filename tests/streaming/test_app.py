@@ -21,6 +21,11 @@ def test_a_bad_choice_of_jobs_is_refused_before_anything_starts(spark, locations
     assert not Folder(spark, locations.state).exists()
 
 
+def test_settings_for_a_job_that_does_not_run_are_refused(spark, locations):
+    with pytest.raises(ValueError, match="do not run"):
+        Application(spark, "app", ["words"], locations, settings={"filter": {"wanted": "WARN"}})
+
+
 def test_jobs_share_one_output_topic_and_resume_together(spark, topic, locations):
     logs = samples.logs()
     for part in (logs[:300], logs[300:]):

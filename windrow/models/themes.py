@@ -10,6 +10,7 @@ from windrow.functions.text import words
 from windrow.functions.times import DAY_MS, floor_div, floor_to, record_ms
 from windrow.operators.ordered import Sum, running
 from windrow.operators.records import without_nulls
+from windrow.sizing import spread
 from windrow.storage import checkpoint
 
 _PASSAGE_LENGTH = 20_000
@@ -58,7 +59,7 @@ def theme_mixes(
     if not counter.vocabulary:
         return lines.sparkSession.createDataFrame([], _MIXES)
 
-    counted = checkpoint(counter.transform(texts).withColumn("words", F.size("words")))
+    counted = checkpoint(counter.transform(spread(texts)).withColumn("words", F.size("words")))
     model = LDA(
         k=themes,
         maxIter=iterations,

@@ -40,8 +40,8 @@ def with_members(records: DataFrame, text: Column | None = None) -> DataFrame:
 def _read(records: DataFrame, schema: StructType, text: Column) -> DataFrame:
     """Add the ``skimmed`` fields, whether they are ``certain``, and ``members`` where not."""
     skimmed = records.withColumn("skimmed", skim(text, schema))
-    judged = skimmed.withColumn("certain", is_certain(F.col("skimmed"), schema))
-    return with_members(judged, F.when(~F.col("certain"), text))
+    checked = skimmed.withColumn("certain", is_certain(F.col("skimmed"), schema))
+    return with_members(checked, F.when(~F.col("certain"), text))
 
 
 def _computed_once(columns: Mapping[str, Column]) -> Column:

@@ -84,10 +84,10 @@ def late_data_grace(
     records = read_table(spark, data_dir, "log_records")
     events = write_table(fatal_events(records))
     windows = FATAL_WINDOWS.with_grace(grace_ms)
-    judged = checkpoint(lateness.lateness(events.select("arrival_id", "ts_ms"), windows))
-    late = events.select(*records.columns).join(judged.where("windows_missed > 0"), "arrival_id")
+    timed = checkpoint(lateness.lateness(events.select("arrival_id", "ts_ms"), windows))
+    late = events.select(*records.columns).join(timed.where("windows_missed > 0"), "arrival_id")
     write_table(late, late_output)
-    return judged
+    return timed
 
 
 def grace_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,8 @@ def filter_json_field(
 def reject_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every log record, by which it was passed on or quarantined."""
     job = Screen(spark, Locations.scratch(spark))
-    judged = job.run(stream_table(spark, data_dir, "log_records")).result()
-    return judged.select("arrival_id", "verdict")
+    screened = job.run(stream_table(spark, data_dir, "log_records")).result()
+    return screened.select("arrival_id", "verdict")
 
 
 def parse_log_events(

@@ -108,5 +108,5 @@ def fatal_message_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words ranked by how central they are among the words they stand next to."""
-    edges = words.adjacent_words(read_table(spark, data_dir, "text_lines"))
+    edges = words.adjacent_words(spread(read_table(spark, data_dir, "text_lines")))
     return rank_nodes(edges).withColumnRenamed("node", "word")
