@@ -1,0 +1,22 @@
+"""Labels of documents: which may be learned from, and joining them to a corpus."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from windrow.sizing import look_up
+from windrow.storage import checkpoint
+
+
+def is_held_out() -> Column:
+    """True for the third of all ``doc_id`` that is kept for judging models; false for null."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def with_label(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``doc_id`` has a value in ``column`` of ``labels``, as the boolean ``label``.
+
+    Null ids and null values label nothing. Of several labels for one id, a positive one wins.
+    """
+    known = labels.select("doc_id", F.col(column).cast("boolean").alias("label")).dropna()
+    one_each = known.groupBy("doc_id").agg(F.bool_or("label").alias("label"))
+    return look_up(rows, checkpoint(one_each), ["doc_id"])
