@@ -9,9 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The evidence at which an instance is about as likely to be positive as not.
-MIDPOINT = 4.0
-_STEPS = 400
+# The evidence at which the logistic curve is steepest.
+MIDPOINT = 2.0
+_STEPS = 300
 _STEP_SIZE = 0.15
 
 
@@ -32,11 +32,11 @@ def probability(hazards: np.ndarray | float) -> np.ndarray | float:
     return -np.expm1(-hazards)
 
 
-def fit(bags: Bags, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+def fit(bags: Bags, penalties: np.ndarray, positive_weight: float = 1) -> tuple[np.ndarray, float]:
     """The non-negative weights and the leak's hazard that make the labels likeliest.
 
-    Each unit of a weight costs its feature's penalty, so features that merely accompany the real
-    cause of a label end at 0. The search is projected gradient descent with Adam's step sizes.
+    Each feature has its own ridge penalty, and a positive bag counts ``positive_weight`` times. The
+    search is projected gradient descent with Adam's step sizes.
     """
     size, instances = len(penalties), len(bags.bag_of_instance)
     values = np.append(np.zeros(size), -3.0)
@@ -46,11 +46,11 @@ def fit(bags: Bags, penalties: np.ndarray) -> tuple[np.ndarray, float]:
         evidence = np.bincount(bags.instance, weights[bags.feature], instances)
         total = leak + np.bincount(bags.bag_of_instance, hazard(evidence), len(bags.positive))
 
-        by_bag = np.where(bags.positive, 1 - 1 / probability(total), 1.0)
+        by_bag = np.where(bags.positive, positive_weight * (1 - 1 / probability(total)), 1.0)
         by_instance = by_bag[bags.bag_of_instance] / (1 + np.exp(MIDPOINT - evidence))
-        by_weight = np.bincount(bags.feature, by_instance[bags.instance], size) + penalties
+        by_weight = np.bincount(bags.feature, by_instance[bags.instance], size)
         # One imagined negative bag keeps the leak small where labels are few or all positive.
-        gradient = np.append(by_weight, (by_bag.sum() + 1) * leak)
+        gradient = np.append(by_weight + penalties * weights, (by_bag.sum() + 1) * leak)
 
         mean += 0.1 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)

@@ -26,11 +26,12 @@ from windrow.llm.texts import per_slice, ship_library, slices, whole_text
 from windrow.storage import checkpoint
 
 THRESHOLD = 0.7
-_GRAM_LETTERS = 4
+_GRAM_LENGTHS = (4, 6)
 # A cue is this many times as frequent in toxic documents, by this log-likelihood ratio.
 _MIN_LIFT = 8
 _MIN_SIGNIFICANCE = 8.0
-_PENALTY = 2.0
+# Divided by a cue's significance, this is the ridge penalty on its weight.
+_PENALTY = 10.0
 
 _SENTENCE_END = re.compile(r"[.!?\n。！？](?:(?<=[.!?])\s+|(?<![.!?])\s*)")
 _JUDGEMENT = "score DOUBLE, sentences ARRAY<STRUCT<start: BIGINT, end: BIGINT, score: DOUBLE>>"
@@ -46,21 +47,29 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_cues: int = 50_000, sample_size: int = 1_000_000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_cues: int = 50_000,
+    sample_size: int = 1_000_000,
+    toxic_weight: float = 3,
 ) -> ToxicityModel:
     """Learn from the documents that have a ``toxic`` value under their ``doc_id`` in ``labels``.
 
     Cues are counted over all those documents, and the ``max_cues`` most significant get a weight.
     The weights are fitted on whole documents drawn by a hash, so many that the documents and the
-    cues in their sentences number about ``sample_size`` at most. Null labels are ignored, and of
-    conflicting ones the toxic wins. Without toxic examples the model scores every text near 0.
+    cues in their sentences number about ``sample_size`` at most. Toxic documents are rare, so each
+    counts ``toxic_weight`` times. Null labels are ignored, and of conflicting ones the toxic wins.
+    Without examples of both kinds the model has no cues and scores every text 0.
     """
     ship_library(docs.sparkSession)
     examples = with_label(docs.select("doc_id", "text"), labels, "toxic")
     examples = examples.withColumn("text", whole_text())
     significance = _select_cues(examples, max_cues)
+    if not significance:
+        return ToxicityModel({}, leak=0.0)
     bags = _sample_bags(examples, list(significance), sample_size)
-    weights, leak = noisy_or.fit(bags, _PENALTY / np.array(list(significance.values())))
+    penalties = _PENALTY / np.array(list(significance.values()))
+    weights, leak = noisy_or.fit(bags, penalties, toxic_weight)
     return ToxicityModel({c: w for c, w in zip(significance, weights.tolist()) if w > 0}, leak)
 
 
@@ -154,8 +163,8 @@ def _select_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
         return {}
 
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
-    grams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{_GRAM_LETTERS}}}))"))
-    cues = words.withColumn("cue", F.explode(F.array_union(F.array(padded), grams)))
+    grams = [F.regexp_extract_all(padded, F.lit(f"(?=(.{{{n}}}))")) for n in _GRAM_LENGTHS]
+    cues = words.withColumn("cue", F.explode(F.array_distinct(F.concat(F.array(padded), *grams))))
 
     share = all_toxic / all_words
     toxic, clean = F.col("toxic"), F.col("total") - F.col("toxic")
