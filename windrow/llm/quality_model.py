@@ -146,15 +146,17 @@ def with_site_posteriors(scored: DataFrame) -> DataFrame:
     host_strength = _prior_strength(hosts, host_n, host_good, mean, hosted_n)
     path_strength = _prior_strength(paths, n, good, host_good / host_n, host_n)
 
-    def shrunk(prior: Column, strength: float, total: Column, count: Column) -> Column:
+    def shrunk(prior: Column, strength: Column | float, total: Column, count: Column) -> Column:
         return F.coalesce((strength * prior + total) / (strength + count), mean)
 
     own = F.col("text_score")
     other_paths = shrunk(mean, host_strength, host_good - good, host_n - n)
+    # A path may differ from its host, and the host is itself uncertain. The two variances add.
+    other_paths_strength = 1 / (1 / path_strength + 1 / (host_strength + host_n - n))
     return look_up(scored, paths, ["host", "path"], "left").select(
         *scored.columns,
         shrunk(mean, host_strength, host_good - own, host_n - 1).alias("host_quality"),
-        shrunk(other_paths, path_strength, good - own, n - 1).alias("path_quality"),
+        shrunk(other_paths, other_paths_strength, good - own, n - 1).alias("path_quality"),
     )
 
 
