@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from windrow.llm.chunks import ChunkMemo
-from windrow.llm.texts import ship_library, slices, whole_text
+from windrow.llm.texts import expose_library, slices, whole_text
 from windrow.llm.vocabularies import TOKEN_ID, read_tokenizer_file
 
 TIERS = (256, 512, 1024)
@@ -72,7 +72,7 @@ def pack_documents(
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1]:
         raise ValueError("tiers must be positive and no larger than step_tokens")
     definition = read_tokenizer_file(tokenizer_path)
-    ship_library(docs.sparkSession)
+    expose_library(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = _tokenized(batches, _encoder(definition), end_id)

@@ -1,11 +1,8 @@
 """Reading texts in expressions, and handing them to Python in slices of bounded size."""
 
-import io
-import zipfile
+import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
-from importlib import resources
-from importlib.resources.abc import Traversable
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from windrow.storage import scratch_folder
-
 # Space, tab, line feed, vertical tab, form feed and carriage return, for use in a character class.
 SPACES = r"\x20\x09-\x0D"
 SLICE_BYTES = 2 * 2**20
@@ -37,7 +32,7 @@ def slices(values: pa.Array) -> Iterator[slice]:
 
 def per_slice(function: Callable[[pa.Array], pa.Array | list], result_type: str):
     """A column function that maps slices of non-null strings or binaries on the executors."""
-    ship_library(SparkSession.active())
+    expose_library(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -48,26 +43,11 @@ def per_slice(function: Callable[[pa.Array], pa.Array | list], result_type: str)
     return F.arrow_udf(apply, result_type)
 
 
-@lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable by the session's Python workers, through the shared folder."""
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(resources.files("windrow"), "windrow"):
-            archive.writestr(name, source)
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{scratch_folder(spark)}.zip")
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = files.create(path, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    spark.sparkContext.addPyFile(files.makeQualified(path).toString())
-
+def expose_library(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library, also if it is not installed.
 
-def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{name}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{name}/{entry.name}", entry.read_bytes()
+    Workers elsewhere get it from ``--py-files`` or from their own environment.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+    paths = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), root]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
