@@ -1,4 +1,4 @@
-"""Labels of documents: which may be learned from, and joining them to a corpus."""
+"""Choosing the documents that a model learns from: samples, the held-out third, and labels."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,16 +7,23 @@ from windrow.sizing import look_up
 from windrow.storage import checkpoint
 
 
+def uniform_draw(*columns: str) -> Column:
+    """A number from 0 to 1 that looks random, but is the same in every run and every retry."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
 def is_held_out() -> Column:
     """True for the third of all ``doc_id`` that is kept for judging models; false for null."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-def with_label(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+def with_label(rows: DataFrame, labels: DataFrame, column: str, max_examples: int) -> DataFrame:
     """The rows whose ``doc_id`` has a value in ``column`` of ``labels``, as the boolean ``label``.
 
-    Null ids and null values label nothing. Of several labels for one id, a positive one wins.
+    Null ids and null values label nothing. Of several labels for one id, a positive one wins. About
+    ``max_examples`` ids are used at most, drawn by a hash, which spares ``rows`` a shuffle.
     """
     known = labels.select("doc_id", F.col(column).cast("boolean").alias("label")).dropna()
-    one_each = known.groupBy("doc_id").agg(F.bool_or("label").alias("label"))
+    drawn = known.where(uniform_draw("doc_id") <= max_examples / max(known.count(), 1))
+    one_each = drawn.groupBy("doc_id").agg(F.bool_or("label").alias("label"))
     return look_up(rows, checkpoint(one_each), ["doc_id"])

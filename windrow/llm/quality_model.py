@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.llm.labels import with_label
+from windrow.llm.examples import with_label
 from windrow.llm.texts import per_slice, whole_text
 from windrow.sizing import look_up
 from windrow.storage import checkpoint
@@ -91,7 +91,8 @@ def classify_quality(
 
     features = per_slice(featurize, "ARRAY<DOUBLE>")(whole_text().cast("binary"))
     described = checkpoint(docs.select("doc_id", features.alias("features")))
-    classifier = fit_classifier(with_label(described, labels, "quality"), max_examples)
+    examples = with_label(described, labels, "quality", max_examples)
+    classifier = fit_classifier(examples, max_examples)
     judged = described.select("doc_id", classifier.log_odds(F.col("features")).alias("log_odds"))
 
     site = F.min(F.struct("host", "path")).alias("site")

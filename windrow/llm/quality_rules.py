@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.llm.examples import uniform_draw
 from windrow.llm.text_measures import base_measures, count_matches, lines
 from windrow.llm.texts import SPACES, whole_text
 
@@ -68,8 +69,7 @@ def estimate_rules(
     repeats another's verdicts goes to the end. Rules that reject nothing go by cost, and without
     any sample the given order stays.
     """
-    draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
-    sample = docs.where(draw <= sample_size / max(docs.count(), 1))
+    sample = docs.where(uniform_draw("doc_id", "text") <= sample_size / max(docs.count(), 1))
     # The elements of an array are computed in order, so each rule runs between two clock readings.
     clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
     steps = [step for rule in rules for step in (F.when(rule.rejects, 1).otherwise(0), clock)]

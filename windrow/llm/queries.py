@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from windrow.llm import toxicity
 from windrow.llm.bpe import decode_documents, encode_documents
 from windrow.llm.exact_dedup import find_exact_duplicates, normalised_text
-from windrow.llm.labels import is_held_out
+from windrow.llm.examples import is_held_out
 from windrow.llm.packing import pack_documents
 from windrow.llm.quality_model import classify_quality
 from windrow.llm.quality_rules import apply_rules, base_rules, standard_rules

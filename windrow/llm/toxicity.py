@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm import noisy_or
-from windrow.llm.labels import with_label
+from windrow.llm.examples import uniform_draw, with_label
 from windrow.llm.texts import expose_library, per_slice, slices, whole_text
 from windrow.storage import checkpoint
 
@@ -49,20 +49,23 @@ class ToxicityModel:
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
+    max_examples: int = 1_000_000,
     max_cues: int = 50_000,
     sample_size: int = 1_000_000,
     toxic_weight: float = 3,
 ) -> ToxicityModel:
     """Learn from the documents that have a ``toxic`` value under their ``doc_id`` in ``labels``.
 
-    Cues are counted over all those documents, and the ``max_cues`` most significant get a weight.
-    The weights are fitted on whole documents drawn by a hash, so many that the documents and the
-    cues in their sentences number about ``sample_size`` at most. Toxic documents are rare, so each
-    counts ``toxic_weight`` times. Null labels are ignored, and of conflicting ones the toxic wins.
-    Without examples of both kinds the model has no cues and scores every text 0.
+    Cues are counted over about ``max_examples`` of those documents at most, and the ``max_cues``
+    most significant get a weight. The weights are fitted on whole documents drawn from these, so
+    many that they and the cues in their sentences number about ``sample_size`` at most. Toxic
+    documents are rare, so each counts ``toxic_weight`` times.
+
+    Null labels are ignored, and of conflicting ones the toxic wins. Without examples of both kinds
+    the model has no cues and scores every text 0.
     """
     expose_library(docs.sparkSession)
-    examples = with_label(docs.select("doc_id", "text"), labels, "toxic")
+    examples = with_label(docs.select("doc_id", "text"), labels, "toxic", max_examples)
     examples = examples.withColumn("text", whole_text())
     significance = _select_cues(examples, max_cues)
     if not significance:
@@ -189,7 +192,7 @@ def _sample_bags(examples: DataFrame, cues: list[str], sample_size: int) -> nois
         return [finder.find(text)[1:] for text in texts.to_pylist()]
 
     found = per_slice(find, "sentences ARRAY<BIGINT>, cues ARRAY<BIGINT>")("text").alias("found")
-    draw = (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("draw")
+    draw = uniform_draw("doc_id", "text").alias("draw")
     bags = checkpoint(examples.select(draw, "label", found).select("draw", "label", "found.*"))
     size = bags.agg(F.sum(1 + F.size("cues"))).first()[0] or 1
     drawn = (F.col("draw") <= sample_size / size) & (F.size("cues") < sample_size)
