@@ -61,7 +61,11 @@ def measures(text: str | None) -> tuple[int, int, int, int, int]:
 
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    kinds = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    kinds = [
+        ("assign", assign, 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, shortest in kinds
@@ -85,7 +89,7 @@ def greedy_piece_count(word: str, vocabulary: set[str]) -> int | None:
     start, count = 0, 0
     while start < len(word):
         mark = "##" if start else ""
-        ends = [end for end in range(start + 1, len(word) + 1) if mark + word[start:end] in vocabulary]
+        ends = [at for at in range(start + 1, len(word) + 1) if mark + word[start:at] in vocabulary]
         if not ends:
             return None
         start, count = ends[-1], count + 1

@@ -47,7 +47,8 @@ def test_ids_equal_those_of_merging_by_rank(ranks_path, expected_ids):
     @settings(deadline=None, database=None, max_examples=400)
     @given(st.lists(AWKWARD_TEXTS, min_size=1, max_size=5))
     def check(texts):
-        assert list(map(unpacked, encode(pa.array(texts)).tolist())) == list(map(expected_ids, texts))
+        encoded = encode(pa.array(texts)).tolist()
+        assert list(map(unpacked, encoded)) == list(map(expected_ids, texts))
 
     check()
 
@@ -89,18 +90,21 @@ def test_odd_rows_survive_the_round_trip(spark, ranks_path, expected_ids):
     rows = result.collect()
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(ODD_ROWS)
     for row in rows:
-        assert (unpacked(row.token_ids), row.decoded) == (expected_ids(row.text or ""), row.text or "")
+        assert unpacked(row.token_ids) == expected_ids(row.text or "")
+        assert row.decoded == (row.text or "")
     assert_other_columns_stay(result, "token_ids", "decoded")
 
 
 def test_text_that_is_not_utf8_is_encoded_with_replacements(spark, ranks_path, expected_ids):
     docs = corpus(spark, [""]).withColumn("text", F.lit(b"a\xffb").cast("string"))
-    assert unpacked(*by_id(encode_documents(docs, ranks_path), "token_ids")) == expected_ids("a\ufffdb")
+    (token_ids,) = by_id(encode_documents(docs, ranks_path), "token_ids")
+    assert unpacked(token_ids) == expected_ids("a\ufffdb")
 
 
 def test_damaged_ids_decode_to_replacements(spark, ranks_path):
     def ids(*tokens: bytes) -> bytes:
-        return np.array([brute_force.ranks().get(token, 2**32 - 1) for token in tokens], "<u4").tobytes()
+        numbers = [brute_force.ranks().get(token, 2**32 - 1) for token in tokens]
+        return np.array(numbers, "<u4").tobytes()
 
     values = [None, ids(b"a", b"no such token"), ids(b"\xe2"), ids(b"a") + b"\x01"]
     encoded = frame(spark, list(enumerate(values)), "doc_id BIGINT, token_ids BINARY")

@@ -62,7 +62,8 @@ def test_sparse_sites_are_shrunk_toward_their_parents(spark, set_conf, broadcast
 def test_sites_that_differ_only_by_chance_are_pooled(spark):
     rng = random.Random(5)
     rows = [(f"host {n % 60}", f"path {n % 7}", float(rng.random() < 0.8)) for n in range(3_000)]
-    assert all(abs(value - 0.8) < 0.07 for pair in posteriors(spark, rows).values() for value in pair)
+    for qualities in posteriors(spark, rows).values():
+        assert qualities == pytest.approx((0.8, 0.8), abs=0.07)
 
 
 def test_every_odd_row_gets_a_score(spark):

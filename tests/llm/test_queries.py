@@ -38,7 +38,8 @@ def test_empty_tables_give_no_rows(spark, folder_of, query):
 def test_exact_duplicates_match_their_sql(spark, tables):
     with duckdb.connect() as database:
         database.read_parquet(f"{tables}/documents.parquet").create_view("documents")
-        expected, result = database.sql(statements.EXACT_DUPLICATES), queries.exact_duplicates(spark, tables)
+        expected = database.sql(statements.EXACT_DUPLICATES)
+        result = queries.exact_duplicates(spark, tables)
         assert (result.columns, bag(result)) == (expected.columns, Counter(expected.fetchall()))
 
 
@@ -52,7 +53,8 @@ def test_packed_pieces_carry_the_checksums_of_their_ids(spark, tables, texts):
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_root):
-    found = held_out_outcomes(spark, queries.toxicity_scores, data_root / "sf0.1", "toxic", "predicted")
+    folder = data_root / "sf0.1"
+    found = held_out_outcomes(spark, queries.toxicity_scores, folder, "toxic", "predicted")
     assert found[1, 1] >= 0.8 * (found[1, 1] + found[1, 0])
     assert found[0, 1] <= 0.01 * found[0, 0]
 
@@ -89,7 +91,8 @@ def test_pages_follow_the_site_rules(spark, tables):
 def test_every_word_has_at_least_one_piece(spark, tables, texts):
     rows = queries.word_piece_counts(spark, tables).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
-    assert all(len(brute_force.words(texts[row.doc_id])) <= row.n_words <= row.n_tokens for row in rows)
+    for row in rows:
+        assert len(brute_force.words(texts[row.doc_id])) <= row.n_words <= row.n_tokens
 
 
 def test_encoded_documents_come_back_unchanged(spark, tables, texts):
@@ -118,5 +121,6 @@ def test_documents_that_fail_the_base_rules_are_not_kept(spark, tables, texts):
 
 
 def test_held_out_quality_is_predicted(spark, data_root):
-    found = held_out_outcomes(spark, queries.quality_scores, data_root / "sf0.01", "quality", "kept")
+    folder = data_root / "sf0.01"
+    found = held_out_outcomes(spark, queries.quality_scores, folder, "quality", "kept")
     assert found[1, True] + found[0, False] >= 0.97 * found.total()

@@ -9,7 +9,13 @@ from hypothesis import given, settings
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm import brute_force
-from tests.llm.support import AWKWARD_TEXTS, ODD_ROWS, assert_other_columns_stay, odd_corpus, unpacked
+from tests.llm.support import (
+    AWKWARD_TEXTS,
+    ODD_ROWS,
+    assert_other_columns_stay,
+    odd_corpus,
+    unpacked,
+)
 from windrow.llm import token_counts
 from windrow.llm.token_counts import LongestMatchAutomaton, count_tokens
 from windrow.llm.vocabularies import read_word_pieces, tokenizer_path

@@ -36,7 +36,8 @@ def tokens(url: str) -> list[str]:
 @pytest.fixture(scope="module")
 def rules(spark):
     odd = [(None, True), ("https://news.test/help/0", None), *labelled_urls(1, 3) * 50]
-    return mine_block_rules(with_clashing_columns(frame(spark, labelled_urls(1, 400) + odd, EXAMPLES)))
+    examples = frame(spark, labelled_urls(1, 400) + odd, EXAMPLES)
+    return mine_block_rules(with_clashing_columns(examples))
 
 
 def test_rules_equal_those_from_counting_every_combination(rules):
@@ -63,8 +64,9 @@ def test_site_rules_come_first_and_odd_urls_are_judged(spark, rules):
     urls = [
         *[None, "", "example.com/en/", "://", "http://example.com", "http://example.com?/en/"],
         *["http://Example.COM/en/a", "http://a.www.example.com/en/", "http://myexample.com/en/"],
-        *["http://example.com/EN/", "http://example.com:80/en/", "http://net/es/#x", "x://É.net/fr/"],
-        *["http://a.org/?to=http://b.net/es/", "http://a.net/fr/\n", "http://a.org/" + "b/" * 50_000],
+        *["http://example.com/EN/", "http://example.com:80/en/", "http://net/es/#x"],
+        *["http://a.org/?to=http://b.net/es/", "http://a.net/fr/\n", "x://É.net/fr/"],
+        "http://a.org/" + "b/" * 50_000,
         *["http://pills.com/", "http://pills.org/", "http://pills.org/"],
     ]
     pages = with_clashing_columns(frame(spark, [(url,) for url in urls], "url STRING"))

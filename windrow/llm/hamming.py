@@ -131,7 +131,7 @@ def _tiles(
     )
 
     def has_match(probe: Column) -> Column:
-        return F.exists("members", lambda other: F.bit_count(probe.bitwiseXOR(other)) <= max_distance)
+        return F.exists("members", lambda own: F.bit_count(probe.bitwiseXOR(own)) <= max_distance)
 
     # Nearly all small tiles are chance matches, and are not worth sending to Python.
     promising = (F.size("probes") * F.size("members") > _SMALL_TILE) | F.exists("probes", has_match)
@@ -152,7 +152,7 @@ def _close_pairs(tiles: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarra
 
 
 def _stars(pairs: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Links that connect the same nodes as ``pairs``: about one per node, however dense they are."""
+    """Links that connect the same nodes as ``pairs``: about one per node, however dense."""
     held, count = [], 0
     for more in pairs:
         held.append(more)

@@ -31,7 +31,7 @@ from windrow.llm.vocabularies import TOKEN_ID, read_tokenizer_file
 
 TIERS = (256, 512, 1024)
 _TEXTS_PER_CALL = 1_024
-_NUMBERS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "context", "step_id"]
+_NUMBERS = "doc_id start length doc_tokens sequence_id offset context step_id".split()
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
 
 

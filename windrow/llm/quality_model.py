@@ -99,7 +99,8 @@ def classify_quality(
     placed = look_up(judged, checkpoint(sites.groupBy("doc_id").agg(site)), ["doc_id"], "left")
     parts = [F.coalesce(F.col("site")[name], F.lit("")).alias(name) for name in ("host", "path")]
     text_score = _sigmoid(F.col("log_odds")).alias("text_score")
-    scored = with_site_posteriors(checkpoint(placed.select("doc_id", *parts, "log_odds", text_score)))
+    stored = checkpoint(placed.select("doc_id", *parts, "log_odds", text_score))
+    scored = with_site_posteriors(stored)
 
     evidence = F.col("log_odds") - log(classifier.prior / (1 - classifier.prior))
     score = _sigmoid(evidence + _logit(F.col("path_quality")))

@@ -99,7 +99,8 @@ def estimate_rules(
 
 def first_broken(rules: Sequence[Rule]) -> Column:
     """The name of the first rule that rejects, or null. No rule after that one is computed."""
-    return F.coalesce(*(F.when(rule.rejects, rule.name) for rule in rules), F.lit(None).cast("string"))
+    names = [F.when(rule.rejects, rule.name) for rule in rules]
+    return F.coalesce(*names, F.lit(None).cast("string"))
 
 
 def apply_rules(

@@ -39,7 +39,8 @@ def count_tokens(docs: DataFrame, word_pieces: Iterable[str]) -> DataFrame:
     vocabulary = "\n".join(word_pieces)
 
     def count(texts: pa.Array) -> list[tuple]:
-        chunks = (np.frombuffer(counts, np.uint32) for counts in _counter(vocabulary)(texts).tolist())
+        packed = _counter(vocabulary)(texts).tolist()
+        chunks = (np.frombuffer(counts, np.uint32) for counts in packed)
         return [tuple(counts.reshape(-1, len(_COUNTS)).sum(axis=0).tolist()) for counts in chunks]
 
     counts = per_slice(count, ", ".join(f"{name} BIGINT" for name in _COUNTS))(whole_text())

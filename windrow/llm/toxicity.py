@@ -173,7 +173,8 @@ def _select_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
     toxic, clean = F.col("toxic"), F.col("total") - F.col("toxic")
 
     def surprise(count: Column, expected_share: float) -> Column:
-        return F.when(count > 0, count * F.log(count / F.col("total") / expected_share)).otherwise(0)
+        expected = F.col("total") * expected_share
+        return F.when(count > 0, count * F.log(count / expected)).otherwise(0)
 
     significance = F.round(surprise(toxic, share) + surprise(clean, 1 - share), 6)
     selected = (

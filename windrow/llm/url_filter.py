@@ -124,8 +124,8 @@ def judge_urls(
     judged = parsed.withColumns({"rule": decision[0], "verdict": decision[1]})
 
     results = ["host", "path", "rule", "verdict", "mined_rule", "confidence"]
-    others = [F.col("row")[name].alias(name) for name in pages.columns if name.lower() not in results]
-    return judged.select(*others, *results)
+    others = [name for name in pages.columns if name.lower() not in results]
+    return judged.select(*(F.col("row")[name].alias(name) for name in others), *results)
 
 
 def _best_mined_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
