@@ -58,7 +58,7 @@ def test_few_templates_account_for_all_messages(spark, tables):
     assert sum(count for _, count in records.most_common(100)) >= 0.9 * records.total()
 
 
-def test_each_channels_theme_shares_add_up(spark, tables):
-    rows = learning.learn_line_themes(spark, tables).collect()
+def test_each_channels_theme_shares_add_up(spark, data_root):
+    rows = learning.learn_line_themes(spark, str(data_root / "sf0.1")).collect()
     for mix in brute_force.grouped(rows, lambda row: (row.msg_key, row.period_start)).values():
         assert sum(theme.share for theme in mix) == pytest.approx(1)

@@ -3,7 +3,9 @@
 import json
 import random
 from collections import Counter
+from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import Observation
 
@@ -94,6 +96,27 @@ def test_forecast_beats_the_day_before_despite_a_burst_and_ignores_its_own_day(s
     assert {row[:2]: row.forecast for row in blind} == {row[:2]: row.forecast for row in rows}
 
 
+@pytest.mark.parametrize(
+    ("days", "usual"),
+    [
+        pytest.param(3, lambda day, hour, n: 1_000 if hour in (2, 3) else 100, id="nightly peak"),
+        pytest.param(2, lambda day, hour, n: 1_000 if hour == n else 100, id="peaks of their own"),
+        pytest.param(2, lambda day, hour, n: 9_000 if (day, hour) == (0, 5) else 100, id="burst"),
+        pytest.param(100, lambda day, hour, n: (50 + 9 * hour) * 1.02**day, id="long growth"),
+        pytest.param(9, lambda day, hour, n: 900 if day < 8 else 1_800, id="new level"),
+    ],
+)
+def test_forecast_is_no_worse_than_the_day_before(spark, days, usual):
+    rng = np.random.default_rng(20)
+    counts = [
+        (str(n), day * DAY_MS + hour * HOUR_MS, int(rng.poisson(usual(day, hour, n))))
+        for day, hour, n in product(range(days + 1), range(24), range(4))
+    ]
+    rows = forecast_day(frame(spark, counts, HOURLY), days * DAY_MS).collect()
+    error = sum(abs(row.forecast - row.actual) for row in rows)
+    assert error <= 1.05 * sum(abs(row.day_before - row.actual) for row in rows)
+
+
 def test_hosts_with_the_same_habit_share_a_cluster(spark):
     rng, habits = random.Random(17), ["DEBUG", "INFO", "WARN", "FATAL"]
     records = [(0, "rare", logged("INFO"))] * 19 + [(0, "rare", logged("info"))]
@@ -142,7 +165,7 @@ def test_themes_follow_a_channel_that_changes_its_subject(spark):
         text = " ".join(["the", *rng.choices(subjects[subject], k=80)])
         lines.append((day * 86_400, channel, text))
 
-    mixes = theme_mixes(frame(spark, arrivals(*lines)), themes=2, max_spread=0.8).collect()
+    mixes = theme_mixes(frame(spark, arrivals(*lines)), themes=2).collect()
     periods = brute_force.grouped(mixes, lambda row: (row.msg_key, row.period_start))
     assert len(periods) == len(planted)
     for (channel, day), subject in planted.items():
@@ -150,3 +173,18 @@ def test_themes_follow_a_channel_that_changes_its_subject(spark):
         assert sum(theme.share for theme in mix) == pytest.approx(1)
         main = max(mix, key=lambda theme: theme.share)
         assert set(main.theme_words.split()) <= set(subjects[subject])
+
+
+def test_a_theme_of_words_outside_the_5000_commonest_is_found(spark):
+    common, rare = [f"common{n}" for n in range(5_100)], [f"rare{n}" for n in range(300)]
+    lines = [(0, f"general {n}", " ".join(common[n % 3 :: 3])) for n in range(24)]
+    lines += [(0, f"niche {n}", " ".join(rare)) for n in range(7)]
+    mixes = theme_mixes(frame(spark, arrivals(*lines)), themes=6).collect()
+    main = max((row for row in mixes if row.msg_key == "niche 0"), key=lambda row: row.share)
+    assert main.share > 0.9 and set(main.theme_words.split()) <= set(rare)
+
+
+def test_channels_with_only_the_commonest_or_a_unique_word_have_a_mix(spark):
+    lines = arrivals((0, "a", "the"), (0, "b", "the once"), (0, "c", "the the"))
+    totals = theme_mixes(frame(spark, lines), iterations=3).groupBy("msg_key").sum("share")
+    assert dict(totals.collect()) == pytest.approx({"a": 1, "b": 1, "c": 1})

@@ -1,7 +1,7 @@
 """Learning the themes of a text topic by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +15,24 @@ from windrow.storage import checkpoint
 
 _PASSAGE_LENGTH = 20_000
 _WORDS_PER_LABEL = 8
+# Even a word that every passage holds weighs this much, so that every passage has a mix.
+_LEAST_WEIGHT = 0.01
 _MIXES = "msg_key STRING, period_start BIGINT, theme_no INT, theme_words STRING, share DOUBLE"
 
 
 def passages(lines: DataFrame, period_ms: int) -> DataFrame:
     """Each key's ``words`` per period, in passages of consecutive lines of bounded length.
 
-    A single line is too short to show a theme, and a busy key's period too long for one row.
+    A single line is too short to show a theme, and a busy key's period too long for one row. Lines
+    without a key form passages too, which lack ``has_key``.
     """
-    period = ["msg_key", "period_start"]
-    usable = without_nulls(lines, "msg_key", "msg_value").select(
-        "msg_key", floor_to(record_ms(), period_ms).alias("period_start"), "arrival_id", "msg_value"
+    period = ["has_key", "msg_key", "period_start"]
+    usable = without_nulls(lines, "msg_value").select(
+        F.isnotnull("msg_key").alias("has_key"),
+        F.coalesce("msg_key", F.lit("")).alias("msg_key"),
+        floor_to(record_ms(), period_ms).alias("period_start"),
+        "arrival_id",
+        "msg_value",
     )
     placed = running(usable, period, end=Sum(F.length("msg_value") + 1))
     gathered = placed.groupBy(*period, floor_div(F.col("end"), _PASSAGE_LENGTH)).agg(
@@ -38,49 +45,53 @@ def theme_mixes(
     lines: DataFrame,
     themes: int = 8,
     period_ms: int = DAY_MS,
-    vocabulary_size: int = 5_000,
-    max_spread: float = 0.25,
+    buckets: int = 2**16,
     iterations: int = 20,
 ) -> DataFrame:
     """Per key, period and theme, the theme's ``share`` of the key's words.
 
-    Words found in more than ``max_spread`` of all passages belong to no theme and are left out.
+    Every word of every passage is learned from. Words are hashed into ``buckets``, so the model's
+    size does not grow with the vocabulary, and weigh less the more passages hold them.
     ``theme_words`` names each theme by its most likely words.
     """
-    texts = checkpoint(passages(lines, period_ms))
-    text_count = texts.count()
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=vocabulary_size,
-        minDF=2,
-        maxDF=max(2, max_spread * text_count),
-    ).fit(texts)
-    if not counter.vocabulary:
+    hashed = spread(checkpoint(passages(lines, period_ms))).withColumn(
+        "hashes", F.transform("words", lambda word: F.xxhash64(word))
+    )
+    counter = HashingTF(numFeatures=buckets, inputCol="hashes", outputCol="counts")
+    counted = checkpoint(counter.transform(hashed).drop("hashes"))
+    if counted.isEmpty():
         return lines.sparkSession.createDataFrame([], _MIXES)
 
-    counted = checkpoint(counter.transform(spread(texts)).withColumn("words", F.size("words")))
-    model = LDA(
-        k=themes,
-        maxIter=iterations,
-        seed=0,
-        learningOffset=1.0,
-        subsamplingRate=min(1.0, max(0.05, 2_000 / text_count)),
-    ).fit(counted)
+    weights = IDF(inputCol="counts").fit(counted).idf + _LEAST_WEIGHT
+    weighting = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    weighted = weighting.transform(counted)
+    learner = LDA(k=themes, maxIter=iterations, seed=0, learningOffset=1.0, subsamplingRate=1.0)
+    model = learner.fit(weighted)
 
-    labels = [
-        " ".join(counter.vocabulary[index] for index in theme.termIndices)
-        for theme in sorted(model.describeTopics(_WORDS_PER_LABEL).collect())
-    ]
-    each_theme = F.posexplode(vector_to_array("topicDistribution")).alias("theme_no", "share")
+    mixed = model.transform(weighted).withColumn("mix", vector_to_array("topicDistribution"))
+    label = F.get(F.lit(_labels(mixed, model, buckets)), "theme_no").alias("theme_words")
+    each_theme = F.posexplode("mix").alias("theme_no", "share")
     return (
-        model.transform(counted)
-        .select("msg_key", "period_start", "words", each_theme)
-        .groupBy(
-            "msg_key",
-            "period_start",
-            "theme_no",
-            F.get(F.lit(labels), "theme_no").alias("theme_words"),
-        )
+        mixed.where("has_key")
+        .select("msg_key", "period_start", F.size("words").alias("words"), each_theme)
+        .groupBy("msg_key", "period_start", "theme_no", label)
         .agg((F.sum(F.col("share") * F.col("words")) / F.sum("words")).alias("share"))
     )
+
+
+def _labels(mixed: DataFrame, model: LDAModel, buckets: int) -> list[str]:
+    """Per theme and leading bucket, the bucket's word that is most used under that theme."""
+    ranks = F.posexplode("termIndices").alias("rank", "bucket")
+    leading = model.describeTopics(_WORDS_PER_LABEL).select("topic", ranks)
+    # HashingTF and ``hash`` agree on integers, though not on strings.
+    bucket = F.pmod(F.hash(F.xxhash64("word")), F.lit(buckets))
+    named = (
+        mixed.select("mix", F.explode("words").alias("word"))
+        .join(F.broadcast(leading), bucket == F.col("bucket"))
+        .groupBy("topic", "rank", "word")
+        .agg(F.sum(F.get("mix", "topic")).alias("use"))
+        .groupBy("topic", "rank")
+        .agg(F.max(F.struct("use", "word"))["word"])
+    )
+    rows = sorted(named.collect())
+    return [" ".join(word for topic, _, word in rows if topic == n) for n in range(model.getK())]

@@ -1,18 +1,28 @@
-"""Forecasting hourly log volume per service from a daily rhythm that the services share."""
+"""Forecasting hourly log volume per service from its daily rhythm.
 
-from pyspark.sql import DataFrame, Window
+Every earlier hour is used, with a weight. Recent days and days with many records weigh most, so a
+day that holds only a few stray clocks hardly counts. An hour far above what its time of day usually
+brings weighs little, so a single burst is not forecast while a peak that recurs is.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.times import DAY_MS, HOUR_MS, floor_to
+from windrow.sizing import look_up
+from windrow.storage import checkpoint
 
 _HOUR = ["service", "hour_start"]
+_CELL = ["service", "time_of_day"]
 
-# A service's own rhythm weighs as much as the shared one once it rests on this many days.
-_DAYS_FOR_OWN_RHYTHM = 7
-# History starts on the day by which this share of it was logged. Earlier times are stray clocks.
-_STRAY_SHARE = 0.02
-# An hour counts with at most this multiple of its service's median hour. The rest is a burst.
-_BURST_FACTOR = 4
+# The weight of a day relative to the day after it.
+_DECAY = 0.8
+# What a time of day usually brings is what it has reached on all but this share of the days.
+_USUAL_QUANTILE = 0.25
+# An hour this many times above the usual has half its weight.
+_BURST_EXCESS = 2
+# The last day's level weighs as much as the usual one once it rests on this many records.
+_RECORDS_FOR_OWN_LEVEL = 2_000
 
 
 def forecast_day(hourly: DataFrame, day_start_ms: int) -> DataFrame:
@@ -22,7 +32,7 @@ def forecast_day(hourly: DataFrame, day_start_ms: int) -> DataFrame:
     the ``forecast``. ``actual`` and ``day_before`` are given for comparison.
     """
     hour_start = F.col("hour_start")
-    usual = _usual_day(hourly.where(hour_start < day_start_ms), day_start_ms)
+    usual = _usual_day(hourly.where(hour_start < day_start_ms), day_start_ms - DAY_MS)
     compared = usual.withColumn("hour_start", F.col("time_of_day") + day_start_ms)
     for name, shift_ms in (("actual", 0), ("day_before", DAY_MS)):
         counts = hourly.select("service", hour_start + shift_ms, "records")
@@ -30,37 +40,77 @@ def forecast_day(hourly: DataFrame, day_start_ms: int) -> DataFrame:
     return compared.select(*_HOUR, "actual", "day_before", "forecast")
 
 
-def _usual_day(history: DataFrame, end_ms: int) -> DataFrame:
+def _usual_day(history: DataFrame, last_day_ms: int) -> DataFrame:
     """A ``forecast`` per service and ``time_of_day``.
 
-    It is the service's mean daily volume, spread by a blend of its own rhythm and that of all
-    services, since a few days of one service are mostly noise.
+    A service's own rhythm is blended with the one that all services share, as far as noise explains
+    how they differ. The result is scaled toward the service's level on the last day.
+    """
+    records, weight, own = F.col("records"), F.col("weight"), F.col("own")
+    service = Window.partitionBy("service")
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    last_calm = F.when(F.col("day") == last_day_ms, F.col("calm"))
+    cells = checkpoint(
+        _weighted_hours(history, last_day_ms)
+        .groupBy(*_CELL)
+        .agg(
+            mean(records).alias("own"),
+            F.greatest(mean(records**2) - mean(records) ** 2, mean(records)).alias("variance"),
+            (F.sum(weight) / mean(weight)).alias("days"),
+            F.coalesce(F.max(last_calm), F.lit(1.0)).alias("last_calm"),
+            F.coalesce(F.sum(last_calm * records), F.lit(0.0)).alias("last_seen"),
+        )
+        .withColumn("volume", F.sum(own).over(service))
+    )
+    rhythm = cells.groupBy("time_of_day").agg(F.try_divide(F.sum(own), F.sum("volume")))
+    shared = F.col("volume") * F.coalesce("share", F.lit(0.0))
+
+    def total(value: Column) -> Column:
+        return F.sum(value).over(service)
+
+    noise = total(F.col("variance") / F.greatest(F.col("days") - 1, F.lit(1.0)))
+    shared_weight = F.least(F.try_divide(noise, total((own - shared) ** 2)), F.lit(1.0))
+    seen, expected = total(F.col("last_seen")), total(F.col("last_calm") * own)
+    level = (seen + _RECORDS_FOR_OWN_LEVEL) / (expected + _RECORDS_FOR_OWN_LEVEL)
+    forecast = F.round(level * (shared_weight * shared + (1 - shared_weight) * own), 6)
+    blended = cells.join(F.broadcast(rhythm.toDF("time_of_day", "share")), "time_of_day")
+    return blended.select(*_CELL, forecast.alias("forecast"))
+
+
+def _weighted_hours(history: DataFrame, last_day_ms: int) -> DataFrame:
+    """The hours with their ``weight``, and with ``calm``, which falls from 1 to 0 for a burst.
+
+    One more row per service and time of day stands for all the days on which that hour was empty.
     """
-    hour_start, service = F.col("hour_start"), Window.partitionBy("service")
-    start_ms = F.percentile(hour_start, _STRAY_SHARE, F.col("records")).cast("long")
-    first_day = history.agg(floor_to(start_ms, DAY_MS)).scalar()
-    calm = history.select(
-        "service",
-        hour_start,
-        F.pmod(hour_start, DAY_MS).alias("time_of_day"),
-        F.least("records", _BURST_FACTOR * F.median("records").over(service)).alias("seen"),
-    ).where(hour_start >= first_day)
+    start, records, weight = F.col("hour_start"), F.col("records"), F.col("weight")
+    day = floor_to(start, DAY_MS)
+    hours = history.withColumns({"day": day, "time_of_day": start - day})
+    recency = F.greatest(F.pow(_DECAY, (last_day_ms - F.col("day")) / DAY_MS), F.lit(1e-12))
+    # Summing roots keeps one burst from raising the weight of its whole day.
+    size = F.sum(records**0.5) ** 2
+    days = checkpoint(hours.groupBy("day").agg((recency * size).alias("weight")))
+    filled = look_up(hours, days, ["day"]).select(*_CELL, "day", "records", "weight")
 
     every_hour = F.explode(F.sequence(F.lit(0), F.lit(DAY_MS - HOUR_MS), F.lit(HOUR_MS)))
     grid = history.select("service").distinct().withColumn("time_of_day", every_hour)
-    cells = (
-        calm.unionByName(grid, allowMissingColumns=True)
-        .groupBy("service", "time_of_day")
-        .agg(F.coalesce(F.sum("seen"), F.lit(0)).alias("seen"))
-        .withColumn("volume", F.sum("seen").over(service))
+    all_days = days.agg(F.sum(weight)).first()[0] or 0.0
+    missing = F.greatest(all_days - F.coalesce(F.sum(weight), F.lit(0.0)), F.lit(0.0))
+    empty = (
+        filled.unionByName(grid, allowMissingColumns=True)
+        .groupBy(*_CELL)
+        .agg(F.lit(0).alias("records"), missing.alias("weight"))
     )
-    rhythm = cells.groupBy("time_of_day").agg((F.sum("seen") / F.sum("volume")).alias("share"))
 
-    days = F.col("days")
-    own_weight = days / (days + _DAYS_FOR_OWN_RHYTHM)
-    expected = own_weight * F.col("seen") + (1 - own_weight) * F.col("volume") * F.col("share")
+    cell = Window.partitionBy(*_CELL)
+    reached = F.sum(weight).over(cell.orderBy(records)) >= _USUAL_QUANTILE * all_days
+    usual = F.min(F.when(F.col("reached"), records)).over(cell)
+    tolerated = _BURST_EXCESS * (usual + 3 * (usual + 1) ** 0.5)
     return (
-        cells.join(rhythm, "time_of_day")
-        .withColumn("days", (end_ms - first_day) / DAY_MS)
-        .select("service", "time_of_day", (expected / days).alias("forecast"))
+        filled.unionByName(empty, allowMissingColumns=True)
+        .withColumn("reached", reached)
+        .withColumn("calm", 1 / (1 + (F.greatest(records - usual, F.lit(0)) / tolerated) ** 4))
+        .withColumn("weight", weight * F.col("calm"))
     )
