@@ -1,5 +1,6 @@
 """The payloads in this file are made up for the tests, and many are corrupted on purpose."""
 
+import json
 import random
 from collections import Counter
 
@@ -146,6 +147,27 @@ def test_a_field_of_the_wrong_type_nulls_only_its_own_column(spark):
     assert bag(events, "arrival_id", "took", "ctx_zone") == Counter(expected)
 
 
+def test_fields_may_have_dots_and_the_names_of_the_records_own_columns(spark):
+    names = ["ts", "topic", "log.level", "msg_key", "payload", "is_object"]
+    records = frame(spark, with_values([json.dumps({name: name for name in names})]))
+    events = parse_events(records, ", ".join(f"`{name}` STRING" for name in names))
+    assert events.columns[3:] == [*names[:3], "payload_msg_key", *names[4:]]
+    assert [(row.msg_key, *row[3:]) for row in events.collect()] == [("key", *names)]
+
+
+def test_integers_and_arrays_take_only_values_of_their_type(spark):
+    expected = {
+        '{"n":7,"tags":["a","b"]}': (7, ["a", "b"]),
+        '{"n":-2147483648,"tags":[]}': (-(2**31), []),
+        '{"n":2147483648,"tags":["5",null]}': (None, ["5", None]),
+        '{"n":7,"tags":["a",5,true,["b"],{}]}': (7, ["a", None, None, None, None]),
+        '{"n":7.0,"tags":"a"}': (None, None),
+        '{"n":"7","tags":{"a":"b"}}': (None, None),
+    }
+    events = parse_events(frame(spark, with_values(expected)), "n INT, tags ARRAY<STRING>")
+    assert [row[3:] for row in sorted(events.collect())] == list(expected.values())
+
+
 def test_types_that_json_lacks_are_refused(spark):
     with pytest.raises(ValueError, match="no JSON type"):
         with_fields(frame(spark, []), "day DATE")

@@ -9,10 +9,21 @@ put at the payload's end, where the reader finds it only if it got that far.
 """
 
 import secrets
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructType,
+)
 
 # Random, so that no payload can bring its own. Results do not depend on it.
 _SEAL = f"seal_{secrets.token_hex(8)}"
@@ -49,16 +60,20 @@ def skim(text: Column, schema: StructType) -> Column:
 
 def is_certain(skimmed: Column, schema: StructType) -> Column:
     """Whether the skimmed text was one JSON object whose fields all had their declared types."""
-    certain = skimmed[_SEAL].isNotNull() & skimmed[_CORRUPT].isNull()
-    for string in _strings_in(skimmed, schema):
-        certain &= string.isNull() | ~string.rlike(_OTHER_VALUE)
-    return certain
+    return skimmed[_SEAL].isNotNull() & skimmed[_CORRUPT].isNull() & _true_strings(skimmed, schema)
 
 
-def _strings_in(value: Column, data_type: DataType) -> list[Column]:
+def _true_strings(value: Column, data_type: DataType) -> Column:
+    """Whether none of the strings in ``value`` could have been made from another type."""
     if isinstance(data_type, StructType):
-        return [string for f in data_type for string in _strings_in(value[f.name], f.dataType)]
-    return [value] if isinstance(data_type, StringType) else []
+        parts = (_true_strings(value[field.name], field.dataType) for field in data_type)
+        return reduce(and_, parts, F.lit(True))
+    if isinstance(data_type, ArrayType):
+        each = F.forall(value, lambda element: _true_strings(element, data_type.elementType))
+        return value.isNull() | each
+    if isinstance(data_type, StringType):
+        return value.isNull() | ~value.rlike(_OTHER_VALUE)
+    return F.lit(True)
 
 
 def parse_sealed(text: Column) -> Column:
@@ -75,15 +90,20 @@ def unseal_object(sealed: Column) -> Column:
 def typed(value: Column, data_type: DataType) -> Column:
     """A JSON value as ``data_type`` if it has that type, else null. Nothing is coerced.
 
-    ``BIGINT`` takes numbers without fraction or exponent that fit, ``DOUBLE`` takes any number,
-    and a struct takes an object, member by member.
+    ``INT`` and ``BIGINT`` take numbers without fraction or exponent that fit, and ``DOUBLE`` takes
+    any number. A struct takes an object, member by member, and an array goes element by element.
     """
     if isinstance(data_type, StructType):
         members = F.try_variant_get(value, "$", _MEMBERS)
         fields = [typed(members[f.name], f.dataType).alias(f.name) for f in data_type]
         return F.when(members.isNotNull(), F.struct(*fields))
+    if isinstance(data_type, ArrayType):
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        return F.transform(elements, lambda element: typed(element, data_type.elementType))
     kind = F.schema_of_variant(value)
-    if isinstance(data_type, StringType | LongType | BooleanType):
+    if isinstance(data_type, IntegerType | LongType):
+        return F.when(kind == "BIGINT", value.try_cast(data_type))
+    if isinstance(data_type, StringType | BooleanType):
         return F.when(kind == data_type.simpleString().upper(), value.cast(data_type))
     if isinstance(data_type, DoubleType):
         return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.cast(data_type))

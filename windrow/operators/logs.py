@@ -58,49 +58,66 @@ def _is_object() -> Column:
     return F.col("certain") | F.col("members").isNotNull()
 
 
-def with_fields(
+def with_payload(
     records: DataFrame,
     schema: StructType | str,
     text: Column | None = None,
     objects_only: bool = False,
 ) -> DataFrame:
-    """Add one column per field of ``schema``, read from the payload or from ``text``.
+    """Add ``payload``, a struct of the fields of ``schema``, read from the value or from ``text``.
 
-    A column is null if its field is missing or of another type. Records whose payload is no object
-    get nulls throughout, or are left out with ``objects_only``.
+    A field is null if it is missing or of another type. Records whose payload is no object get
+    nulls throughout, or are left out with ``objects_only``. Fields may have any name.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     read = _read(records, schema, F.col("msg_value") if text is None else text)
-    columns = {field.name: _value(field) for field in schema}
+    columns = {"payload": F.struct(*[_value(field).alias(field.name) for field in schema])}
     if not objects_only:
         return read.select(*records.columns, _computed_once(columns))
     flagged = read.select(*records.columns, _computed_once(columns | {"is_object": _is_object()}))
     return flagged.where("is_object").drop("is_object")
 
 
+def with_fields(
+    records: DataFrame,
+    schema: StructType | str,
+    text: Column | None = None,
+    objects_only: bool = False,
+) -> DataFrame:
+    """``with_payload`` with one column per field, for names that the records do not have yet."""
+    return with_payload(records, schema, text, objects_only).select(*records.columns, "payload.*")
+
+
+def string_fields(*names: str) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def with_strings(records: DataFrame, *names: str) -> DataFrame:
     """Add one column per named field, null unless the field is a string."""
-    return with_fields(records, StructType([StructField(name, StringType()) for name in names]))
+    return with_fields(records, string_fields(*names))
 
 
-def parse_events(records: DataFrame, schema: str) -> DataFrame:
+def parse_events(records: DataFrame, schema: StructType | str) -> DataFrame:
     """The records whose payload is an object, with the fields of ``schema`` as flat columns.
 
-    The member ``zone`` of a struct field ``ctx`` becomes ``ctx_zone``.
+    The member ``zone`` of a struct field ``ctx`` becomes ``ctx_zone``. A name that is taken, such
+    as ``msg_key``, gets ``payload_`` in front.
     """
+    events = with_ms(with_payload(records, schema, objects_only=True))
+    columns = {name: F.col(name) for name in ("arrival_id", "msg_key", "ts_ms")}
 
-    def flatten(struct: StructType, path: tuple[str, ...]) -> list[Column]:
-        columns = []
+    def flatten(value: Column, struct: StructType, prefix: str) -> None:
         for field in struct:
-            names = (*path, field.name)
+            name = prefix + field.name
             if isinstance(field.dataType, StructType):
-                columns += flatten(field.dataType, names)
-            else:
-                columns.append(F.col(".".join(f"`{n}`" for n in names)).alias("_".join(names)))
-        return columns
-
-    events = with_ms(with_fields(records, schema, objects_only=True))
-    return events.select("arrival_id", "msg_key", "ts_ms", *flatten(StructType.fromDDL(schema), ()))
+                flatten(value[field.name], field.dataType, f"{name}_")
+                continue
+            while name.lower() in columns:
+                name = f"payload_{name}"
+            columns[name.lower()] = value[field.name].alias(name)
+
+    flatten(F.col("payload"), events.schema["payload"].dataType, "")
+    return events.select(*columns.values())
 
 
 def filter_field(records: DataFrame, field: str = LEVEL_FIELD, wanted: str = FATAL) -> DataFrame:

@@ -11,7 +11,7 @@ from windrow.functions.formats import window_label
 from windrow.functions.times import record_ms
 from windrow.operators.aggregates import count_by, count_by_record_key, latest_per_key
 from windrow.operators.changelog import decode_updates, is_keyed_count_update
-from windrow.operators.logs import LEVEL_FIELD, with_strings
+from windrow.operators.logs import LEVEL_FIELD, string_fields, with_payload
 from windrow.operators.records import keyed
 from windrow.operators.windows import count_rule_matches, with_rule_problem
 from windrow.operators.words import count_words
@@ -68,8 +68,11 @@ class FieldCount(CountPublisher):
     output_mode = "update"
 
     def transform(self, records):
-        counts = count_by(with_strings(records.select("msg_value"), *self.fields), *self.fields)
-        key = F.to_json(F.struct(*self.fields))
+        parsed = with_payload(records.select("msg_value"), string_fields(*self.fields))
+        # A field may have any name, so until they are published the fields go by their number.
+        numbers = [f"field_{number}" for number in range(len(self.fields))]
+        counts = count_by(parsed.select("payload.*").toDF(*numbers), *numbers)
+        key = F.to_json(F.struct(*[F.col(n).alias(name) for n, name in zip(numbers, self.fields)]))
         return counts.select(key, "records").toDF("msg_key", "msg_value")
 
     def process(self, batch, batch_id):
