@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support import Topic
 from windrow.session import build_session
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -44,6 +47,21 @@ def locations(tmp_path) -> Locations:
     return Locations.under(str(tmp_path))
 
 
+@pytest.fixture
+def stored_steps(spark, monkeypatch) -> list[DataFrame]:
+    """Every DataFrame that is written or checkpointed during a test, also inside a stream."""
+    steps, frame_type = [], type(spark.range(0))
+    write, checkpoint = frame_type.write.fget, frame_type.checkpoint
+
+    def noted(rows: DataFrame) -> DataFrame:
+        steps.append(rows)
+        return rows
+
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    return steps
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for the length of one test."""

@@ -43,12 +43,15 @@ def test_every_statement_belongs_to_a_query_and_every_query_says_what_it_does():
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_gives_rows_and_matches_its_sql_if_it_has_any(spark, tables, database, name):
+def test_query_gives_rows_and_matches_its_sql_if_it_has_any(
+    spark, tables, database, stored_steps, name
+):
     result = QUERIES[name](spark, tables)
     rows = result.collect()
     assert rows
+    every_plan = "".join(map(plan_of, [*stored_steps, result]))
     for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert step not in plan_of(result)
+        assert step not in every_plan
     if name in STATEMENTS:
         expected = database.sql(STATEMENTS[name])
         assert result.columns == expected.columns

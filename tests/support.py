@@ -92,6 +92,22 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_shuffles(rows: DataFrame) -> list[tuple[int, list[int]]]:
+    """For each shuffle that computing ``rows`` took, its rows and the bytes of its partitions."""
+    found, nodes = {}, [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
+            sizes, count = node.mapStats().get(), node.getRuntimeStatistics().rowCount().get()
+            found[sizes.shuffleId()] = int(str(count)), list(sizes.bytesByPartitionId())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return list(found.values())
+
+
 class Topic:
     """A folder to which records are added, one file at a time."""
 
