@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from tests.support import bag, entries, frame
+from tests.support import bag, entries, executed_shuffles, frame
 from windrow.functions.windows import FATAL_WINDOWS, Windows
 from windrow.operators.alerts import alert_episodes, spikes, throttle
 from windrow.operators.lookups import answer_lookups
@@ -31,12 +31,32 @@ def test_a_spike_must_lie_strictly_above_three_deviations(spark):
     assert sorted(bag(found)) == [("above", 20, 5, 1.0, 1.0), ("first", 0, 3, 0.0, 0.0)]
 
 
-def test_muted_records_do_not_extend_the_pause(spark, set_conf):
-    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+def test_muted_records_do_not_extend_the_pause(spark):
     alerts = throttle(events_at(spark, 5, 14, 2, 15, 15, 24, 90), pause_ms=10)
     assert sorted(bag(alerts, "arrival_id", "muted_before")) == [(0, 0), (3, 2), (6, 2)]
 
 
+def test_long_chains_of_alerts_equal_those_of_a_plain_loop(spark):
+    rng = random.Random(7)
+    times = [3 * n + rng.randrange(-4, 5) + 20 * (n // 700) for n in range(2_000)]
+    expected, due = [], times[0]
+    for number, ms in enumerate(times):
+        if ms >= due:
+            expected.append((number,))
+            due = ms + 10
+    assert sorted(bag(throttle(events_at(spark, *times), pause_ms=10), "arrival_id")) == expected
+
+
+def test_no_task_gets_more_than_a_small_share_of_a_dominant_host(spark, set_conf, stored_steps):
+    set_conf("spark.sql.shuffle.partitions", "16")
+    events = spark.range(60_000).selectExpr("id AS arrival_id", "'hub' AS msg_key", "id AS ts_ms")
+    alerts = sorted(bag(throttle(events, pause_ms=12_000), "ts_ms", "muted_before"))
+    assert alerts == [(0, 0), *((ms, 11_999) for ms in range(12_000, 60_000, 12_000))]
+    shuffles = [shuffle for step in stored_steps for shuffle in executed_shuffles(step)]
+    large = [sizes for rows, sizes in shuffles if rows >= 1_000]
+    assert large and all(max(sizes) < 0.2 * sum(sizes) for sizes in large)
+
+
 def test_a_gap_of_exactly_the_limit_continues_a_session(spark):
     sessions = merge_spans(pane_spans(events_at(spark, 19, -1, 9, 9, 30), 10), 10)
     assert sorted(bag(sessions)) == [("host", -1, 19, 4), ("host", 30, 30, 1)]

@@ -1,14 +1,11 @@
 """Alerts and status histories derived from FATAL records and their window counts."""
 
-from bisect import bisect_left
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.windows import Windows
+from windrow.operators.graphs import reachable
 from windrow.operators.ordered import EARLIER, Max, Previous, Sum, running
-from windrow.operators.sessions import with_pane
 from windrow.storage import checkpoint
 
 
@@ -67,16 +64,16 @@ def throttle(events: DataFrame, pause_ms: int, pauses: DataFrame | None = None)
     last alert. Rows have ``msg_key``, ``arrival_id``, ``ts_ms`` and ``muted_before``. ``pauses``
     gives keys the ``alert_ms`` of an earlier alert and the number ``muted`` since.
 
-    Only an event that sets a new greatest time for its key can alert, which leaves at most one
-    candidate per millisecond, and at most one alert falls into each period of ``pause_ms``. The
-    candidates are found and sorted in parallel; what stays sequential is one search per period.
+    Only an event that sets a new greatest time for its key can alert. Each such candidate points to
+    the one that would alert after it, and the alerts are those reached from the key's first. No
+    step brings the candidates of a hot key together.
     """
     rows = events.select("msg_key", "arrival_id", "ts_ms", F.lit(0).cast("long").alias("muted"))
     if pauses is not None:
         earlier = {"arrival_id": F.lit(EARLIER), "ts_ms": F.col("alert_ms")}
         rows = rows.unionByName(pauses.withColumns(earlier).select(*rows.columns))
     scanned = running(rows, ["msg_key"], seen=Sum(F.lit(1)), newest_ms=Max(F.col("ts_ms")))
-    candidates = (
+    candidates = checkpoint(
         scanned.where("ts_ms = newest_ms")
         .groupBy("msg_key", "ts_ms")
         .agg(
@@ -84,45 +81,35 @@ def throttle(events: DataFrame, pause_ms: int, pauses: DataFrame | None = None)
             F.min(F.col("seen") - F.col("muted")).alias("place"),
         )
     )
-    in_time = F.sort_array(F.collect_list(F.struct("ts_ms", "arrival_id", "place")))
-    periods = with_pane(candidates, pause_ms).groupBy("msg_key", "pane")
-    ordered = (
-        periods.agg(in_time.alias("candidates"))
-        .repartition("msg_key")
-        .sortWithinPartitions("msg_key", "pane")
+    alerts = reachable(_next_alerts(candidates, pause_ms))
+    counted = running(alerts, ["msg_key"], place_before=Previous(F.col("place")))
+    muted = F.coalesce(F.col("place") - F.col("place_before") - 1, F.lit(0)).alias("muted_before")
+    new = counted.where(F.col("arrival_id") > EARLIER)
+    return new.select("msg_key", "arrival_id", "ts_ms", muted)
+
+
+def _next_alerts(candidates: DataFrame, pause_ms: int) -> DataFrame:
+    """Link each candidate ``node`` to the ``next`` alert that would follow one at its time.
+
+    A candidate that comes a whole pause after the one before alerts in any case. It is ``reached``
+    from the start and needs no link, which leaves long chains only to keys that are never quiet.
+    """
+    ms, is_candidate = F.col("ts_ms"), F.col("role") == 1
+    # A candidate stands in line twice: where its pause would end, and at its own time.
+    line = candidates.select("*", F.posexplode(F.array(ms + pause_ms, ms)).alias("role", "at"))
+    scanned = running(
+        line,
+        ["msg_key"],
+        ["at", "role"],
+        pausing=Sum(F.when(is_candidate, 1).otherwise(-1)),
+        negated_next=Max(F.when(is_candidate, -ms), backward=True),
     )
-    alerts = ordered.mapInArrow(
-        _alert_picker(pause_ms),
-        "msg_key STRING, arrival_id BIGINT, ts_ms BIGINT, muted_before BIGINT",
+    next_ms = F.max(F.when(~is_candidate & (F.col("pausing") > 0), -F.col("negated_next")))
+    return scanned.groupBy(*candidates.columns).agg(
+        F.struct("msg_key", "ts_ms").alias("node"),
+        F.when(next_ms.isNotNull(), F.struct("msg_key", next_ms.alias("ts_ms"))).alias("next"),
+        F.bool_or(is_candidate & (F.col("pausing") == 1)).alias("reached"),
     )
-    return alerts.where(F.col("arrival_id") > EARLIER)
-
-
-def _alert_picker(pause_ms: int):
-    """A task function that takes from each period the first candidate that is not muted."""
-
-    def pick(batches):
-        current_key = due_ms = last_place = None
-        for batch in batches:
-            lists = batch.column("candidates")
-            bounds = lists.offsets.to_pylist()
-            times, ids, places = (field.to_numpy() for field in lists.values.flatten())
-            rows, picks, muted = [], [], []
-            for row, key in enumerate(batch.column("msg_key").to_pylist()):
-                first, end = bounds[row], bounds[row + 1]
-                if key != current_key:
-                    current_key, due_ms, last_place = key, times[first], places[first] - 1
-                found = bisect_left(times, due_ms, first, end)
-                if found < end:
-                    rows.append(row)
-                    picks.append(found)
-                    muted.append(places[found] - last_place - 1)
-                    due_ms, last_place = times[found] + pause_ms, places[found]
-            if rows:
-                columns = [batch.column("msg_key").take(rows), ids[picks], times[picks], muted]
-                yield pa.record_batch(columns, ["msg_key", "arrival_id", "ts_ms", "muted_before"])
-
-    return pick
 
 
 def status_periods(events: DataFrame, current: DataFrame | None = None) -> DataFrame:

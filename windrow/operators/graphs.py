@@ -107,6 +107,32 @@ def _jump(chains: DataFrame) -> DataFrame:
     )
 
 
+def reachable(nodes: DataFrame) -> DataFrame:
+    """The other columns of each ``node`` that ``next`` leads to from one that is ``reached``.
+
+    The links must not form a cycle. Each pass marks the nodes that marked ones point to, doubles
+    the length of every link, and drops the unmarked nodes that nothing points to.
+    """
+    found = []
+    with working_tables(nodes.sparkSession) as store:
+        while not (nodes := store(nodes)).where("reached AND next IS NOT NULL").isEmpty():
+            linked = nodes.where(F.isnotnull("next"))
+            incoming = linked.groupBy("next").agg(F.bool_or("reached")).toDF("node", "from_reached")
+            found.append(nodes.where("reached AND next IS NULL"))
+            needed = (
+                nodes.where("NOT reached OR next IS NOT NULL")
+                .join(incoming, "node", "left")
+                .where("reached OR from_reached IS NOT NULL")
+                .withColumn("reached", F.expr("reached OR from_reached"))
+            )
+            ahead = linked.select("node", "next").toDF("next", "after_next")
+            # Nodes without a link stay out of the join, where they would all share one key.
+            jumped = needed.where(F.isnotnull("next")).join(ahead, "next", "left")
+            both = union_all(jumped, needed.where(F.isnull("next")), fill_missing=True)
+            nodes = both.withColumn("next", F.col("after_next")).select(*nodes.columns)
+        return checkpoint(union_all(*found, nodes.where("reached")).drop("node", "next", "reached"))
+
+
 def rank_nodes(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank on the undirected graph: ``node``, its number of ``neighbours`` and its ``score``.
 
