@@ -1,3 +1,4 @@
+from functools import reduce
 from itertools import accumulate
 from unittest.mock import Mock
 
@@ -5,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force, samples
-from tests.support import arrivals, bag, entries, frame, with_values
+from tests.support import arrivals, bag, entries, executed_shuffles, frame, with_values
+from windrow.operators import fold
 from windrow.operators.concat import concat_in_pieces, concat_index
 from windrow.operators.fold import fold_in_order
 from windrow.streaming.reductions import smooth
@@ -31,6 +33,15 @@ def test_only_an_empty_text_has_an_empty_piece(spark):
     assert sorted(bag(pieces)) == [("empty", 0, "", 1), ("full", 0, "ab", 2)]
 
 
+def test_only_the_fragments_at_the_ends_of_blocks_are_shuffled_twice(spark):
+    records = spark.range(50_000).selectExpr("id arrival_id", "'k' msg_key", "hex(id) msg_value")
+    pieces = concat_in_pieces(records, piece_length=100)
+    text = "".join(row.piece for row in sorted(pieces.collect()))
+    assert text == "".join(f"{n:X}" for n in range(50_000))
+    *others, whole = sorted(rows for rows, _ in executed_shuffles(pieces))
+    assert whole == 50_000 and sum(others) < 1_000
+
+
 def test_index_locates_every_value_in_the_whole_text(spark):
     index = concat_index(frame(spark, with_values(["a", None, "é🙂", "", "bc"])))
     expected = [(0, 1, 0, 1, 1), (2, 2, 1, 3, 7), (3, 3, 3, 3, 7), (4, 4, 3, 5, 9)]
@@ -75,6 +86,20 @@ def test_a_correction_crosses_runs_of_one_repeated_value_at_once(spark):
     assert rule.call_count == 3
 
 
+def test_a_rolling_hash_folds_each_run_only_a_few_times(spark, monkeypatch):
+    counts, fold_runs = [], fold._fold_runs
+
+    def counting(runs, *rest):
+        counts.append(runs.count())
+        return fold_runs(runs, *rest)
+
+    monkeypatch.setattr(fold, "_fold_runs", counting)
+    rows = frame(spark, [("k", n, n) for n in range(100)], VALUES)
+    folded = fold_in_order(rows, ["key"], checksum, F.lit(0).cast("long"), run_length=5)
+    assert list(bag(folded, "folded", "state")) == [(100, reduce(checksum, range(100), 0))]
+    assert sum(counts) <= 4 * 20
+
+
 def test_a_fold_may_keep_text(spark):
     rows = frame(spark, [("k", n, n) for n in range(12)], VALUES)
 

@@ -1,17 +1,19 @@
 """Concatenation of values in arrival order.
 
 A key's text can be as large as the topic, so it is never built in one place. Each value learns its
-position from a running sum, and the text is held as consecutive pieces of a fixed length.
+position from a running sum, and the text is held as consecutive pieces of a fixed length. It is
+shuffled once; only the pieces at the two ends of a hot key's block move again, to meet their rest.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.times import floor_div
-from windrow.operators.ordered import EARLIER, Sum, running
+from windrow.operators.ordered import EARLIER, Sum, running, running_in_blocks
 from windrow.operators.records import without_nulls
+from windrow.storage import checkpoint
 
 PIECE_LENGTH = 16_384
 
@@ -38,15 +40,17 @@ def concat_in_pieces(
         *keys,
         "arrival_id",
         F.col("msg_value").alias("text"),
-        F.length("msg_value").alias("advance"),
+        F.length("msg_value").alias("length"),
         F.lit(1).alias("records"),
     )
+    parts = parts.withColumn("advance", F.col("length"))
     if last_pieces is not None:
         parts = parts.unionByName(
             last_pieces.select(
                 *keys,
                 F.lit(EARLIER).alias("arrival_id"),
                 F.col("piece").alias("text"),
+                F.length("piece").alias("length"),
                 (F.col("piece_no") * piece_length + F.length("piece")).alias("advance"),
                 "records",
             )
@@ -55,18 +59,25 @@ def concat_in_pieces(
     start, end, piece_no = F.col("start"), F.col("end"), F.col("piece_no")
     last_piece = floor_div(F.greatest(end - 1, F.lit(0)), piece_length)
     first_piece = F.least(floor_div(start, piece_length), last_piece)
+    sizes, scans = checkpoint(parts.drop("text")), {"end": Sum(F.col("advance"))}
+    block = Window.partitionBy(*keys, "block")
     spread = (
-        running(parts, keys, guide=records, end=Sum(F.col("advance")))
-        .withColumn("start", end - F.length("text"))
+        running_in_blocks(parts, keys, ["arrival_id"], scans, guide=sizes, outline=sizes)
+        .withColumn("start", end - F.col("length"))
+        .withColumn("ends", F.array(F.min(first_piece).over(block), F.max(last_piece).over(block)))
         .withColumn("piece_no", F.explode(F.sequence(first_piece, last_piece)))
     )
     low = F.greatest(start, piece_no * piece_length)
     high = F.least(end, (piece_no + 1) * piece_length)
-    fragment = F.substring("text", (low - start + 1).cast("int"), (high - low).cast("int"))
-    return spread.groupBy(*keys, "piece_no").agg(
+    cut = F.substring("text", (low - start + 1).cast("int"), (high - low).cast("int"))
+    fragment = F.when(first_piece == last_piece, F.col("text")).otherwise(cut)
+    piece = [
         joined_in_order(fragment, start).alias("piece"),
         F.sum(F.when(piece_no == last_piece, F.col("records")).otherwise(0)).alias("records"),
-    )
+    ]
+    shared = F.col("is_hot") & F.array_contains("ends", piece_no)
+    inner = spread.where(~shared).groupBy(*keys, "block", "piece_no").agg(*piece).drop("block")
+    return inner.unionByName(spread.where(shared).groupBy(*keys, "piece_no").agg(*piece))
 
 
 def concat_index(records: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Folding each key's values in arrival order with a caller's rule."""
 
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from windrow.storage import checkpoint, working_tables
 Rule = Callable[[Column, Column], Column]
 
 RUN_LENGTH = 100_000
+# After this many corrections, guessing goes on only while each pass halves the wrong guesses.
+_FREE_PASSES = 2
 
 
 def fold_in_order(
@@ -34,7 +37,8 @@ def fold_in_order(
     a guessed state. A run whose guess differs from the state its predecessor ended in is folded
     again, until all agree, so the result is exact for any rule. Rules that forget old values, such
     as smoothing, agree after two passes. So do rules that only add to an integer state, if they
-    are declared ``additive``. Any other rule may take a pass per run.
+    are declared ``additive``. Once guessing stops paying off, the remaining runs of each key are
+    folded one after another, so the work is linear for any rule.
     """
     run = [*keys, "run_no"]
     runs = _cut_into_runs(rows, keys, run_length).withColumn("entry", initial)
@@ -49,14 +53,16 @@ def fold_in_order(
     outcomes = _fold_runs(runs, run, rule)
     if not guessed.isEmpty():
         outcomes = _settle(outcomes, guessed, keys, rule, additive)
-    return (
-        union_all(outcomes.drop("entry"), earlier)
-        .groupBy(*keys)
-        .agg(
-            F.sum("folded").alias("folded"),
-            F.max_by("state", "run_no").alias("state"),
-            F.max("peak").alias("peak"),
-        )
+    return _totals(union_all(outcomes.drop("entry"), earlier), keys).drop("run_no")
+
+
+def _totals(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One outcome per key in place of those of its consecutive runs."""
+    return outcomes.groupBy(*keys).agg(
+        F.max("run_no").alias("run_no"),
+        F.sum("folded").alias("folded"),
+        F.max_by("state", "run_no").alias("state"),
+        F.max("peak").alias("peak"),
     )
 
 
@@ -98,12 +104,41 @@ def _settle(
 ) -> DataFrame:
     """Fold runs again until each starts from the state that the run before it ended in."""
     run = [*keys, "run_no"]
+    is_stale = (F.col("run_no") > 0) & ~F.col("entry").eqNullSafe(F.col("handed_on"))
+    first_stale = F.min(F.when(is_stale, F.col("run_no"))).over(Window.partitionBy(*keys))
+    columns, finished, stale_before = outcomes.columns, [], 0
     with working_tables(outcomes.sparkSession) as store:
-        while True:
-            outcomes = store(outcomes.withColumn("handed_on", _next_guess(keys, additive)))
-            is_stale = (F.col("run_no") > 0) & ~F.col("entry").eqNullSafe(F.col("handed_on"))
-            stale = outcomes.where(is_stale).select(*run, F.col("handed_on").alias("entry"))
-            settled = outcomes.where(~is_stale).drop("handed_on")
-            if stale.isEmpty():
-                return checkpoint(settled)
-            outcomes = settled.unionByName(_fold_runs(guessed.join(stale, run), run, rule))
+        for passes in count():
+            checked = outcomes.withColumn("handed_on", _next_guess(keys, additive))
+            checked = store(checked.withColumn("first_stale", first_stale))
+            finished.append(checked.where(F.isnull("first_stale")))
+            unsettled = checked.where(F.isnotnull("first_stale"))
+            stale = checked.where(is_stale).select(*run, F.col("handed_on").alias("entry"))
+            stale_now = stale.count()
+            if not stale_now or (passes >= _FREE_PASSES and stale_now > stale_before / 2):
+                break
+            refolded = _fold_runs(guessed.join(stale, run), run, rule)
+            outcomes = unsettled.where(~is_stale).select(*columns).unionByName(refolded)
+            stale_before = stale_now
+
+        totals = _totals(union_all(*finished), keys)
+        if stale_now:
+            right = _totals(unsettled.where("run_no < first_stale"), keys)
+            totals = totals.unionByName(_fold_in_sequence(right, guessed, keys, rule, store))
+        return checkpoint(totals)
+
+
+def _fold_in_sequence(
+    totals: DataFrame, runs: DataFrame, keys: Sequence[str], rule: Rule, store: Callable
+) -> DataFrame:
+    """Extend each key's ``totals`` by one run per step. A step's scan skips all other runs."""
+    keys, totals = list(keys), store(totals)
+    ahead = runs.join(totals.select(*keys, F.col("run_no").alias("reached")), keys)
+    ahead = ahead.withColumn("step", F.col("run_no") - F.col("reached")).where("step > 0")
+    ahead = store(ahead, partition_by=["step"])
+    for step in range(1, ahead.agg(F.max("step")).first()[0] + 1):
+        entries = totals.select(*keys, F.col("state").alias("entry"))
+        due = ahead.where(ahead.step == step).join(entries, keys)
+        folded = _fold_runs(due, [*keys, "run_no"], rule)
+        totals = store(_totals(totals.unionByName(folded.drop("entry")), keys))
+    return totals

@@ -8,7 +8,7 @@ sample decides only how evenly the work is spread, never the result.
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -108,21 +108,42 @@ def running(
     over all rows. The rows are shuffled once but read several times, so keep costly ones cached,
     or give a cheaper ``guide`` whose keys and order are distributed like theirs.
     """
+    blocks = running_in_blocks(rows, keys, order, scans, rows if guide is None else guide, rows)
+    return blocks.drop("block", "is_hot")
+
+
+def running_in_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    scans: Mapping[str, Scan],
+    guide: DataFrame,
+    outline: DataFrame,
+) -> DataFrame:
+    """``running``, plus each row's ``block`` and whether its key ``is_hot`` and may have several.
+
+    Grouping the result by the keys and ``block`` needs no further shuffle. The blocks' summaries
+    are made from ``outline``: the same rows, with at least the columns that the scans read.
+    """
     position = F.array(F.xxhash64(F.lit(0), *keys), *order)
-    borders = _hot_key_borders((rows if guide is None else guide).select(position))
+    borders = _hot_key_borders(guide.select(position))
     if not borders:
-        return rows.withColumns({n: s.within(s.window(keys, order)) for n, s in scans.items()})
+        whole = rows.withColumns({n: s.within(s.window(keys, order)) for n, s in scans.items()})
+        return whole.withColumns({"block": F.lit(0), "is_hot": F.lit(False)})
 
     hot_keys = sorted({border[0] for border in borders})
     is_hot = F.expr(f"position[0] IN ({', '.join(map(str, hot_keys))})")
     place = F.col("position")
     # A key that is not hot is one block, which is named by its hash.
     block = F.when(is_hot, _borders_reached(place, borders)).otherwise(place[0])
-    blocked = rows.withColumn("position", position).withColumn("block", block)
     group = [*keys, "block"]
 
+    def blocked(some: DataFrame) -> DataFrame:
+        return some.withColumn("position", position).withColumns({"block": block, "is_hot": is_hot})
+
     summaries = (
-        blocked.where(is_hot)
+        blocked(outline)
+        .where("is_hot")
         .groupBy(*group)
         .agg(*[scan.summary(order).alias(name) for name, scan in scans.items()])
     )
@@ -131,10 +152,10 @@ def running(
     carries = F.broadcast(summaries.select(*group, F.struct(*carried).alias("carried")))
 
     # Rows that are already partitioned by the keys alone would otherwise stay that way.
-    dealt = blocked.repartition("block")
+    dealt = blocked(rows).repartition("block")
     local = dealt.withColumns({n: s.within(s.window(group, order)) for n, s in scans.items()})
     results = [s.combine(F.col(n), F.col("carried")[n]).alias(n) for n, s in scans.items()]
-    return local.join(carries, group, "left").select(*rows.columns, *results)
+    return local.join(carries, group, "left").select(*rows.columns, *results, "block", "is_hot")
 
 
 def _hot_key_borders(positions: DataFrame) -> list[list[int]]:

@@ -4,7 +4,7 @@ import itertools
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,18 +36,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, path: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return them as stored. Nothing is overwritten.
 
     Without ``path`` the table goes to a scratch folder.
     """
     path = path or scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def working_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Yield a function that stores the steps of a loop as tables, which last until the exit.
 
     A checkpoint keeps the size estimate of the plan that it cuts. Joins multiply estimates, so in
@@ -55,7 +57,7 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     """
     folder, numbers = Folder(spark, scratch_folder(spark)), itertools.count()
     try:
-        yield lambda rows: write_table(rows, f"{folder.path}/{next(numbers)}")
+        yield lambda rows, **options: write_table(rows, f"{folder.path}/{next(numbers)}", **options)
     finally:
         folder.remove()
 
@@ -81,6 +83,7 @@ class Folder:
         return self._files.getContentSummary(self._path).getLength()
 
     def move_to(self, target: "Folder") -> None:
+        self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
