@@ -35,6 +35,13 @@ def test_watermarked_counts_are_exact_in_time_order_and_leave_the_state(spark, t
     assert bag(job.open_windows(), "window_start", "fatal_count") == entries(still_open)
 
 
+def test_watermarked_counts_include_windows_before_1970(spark, topic, locations):
+    topic.add_in_parts(fatals_at(-at(0) / 1000 - 3_600, -at(0) / 1000 + 3_600), 2)
+    job = approximate.WatermarkedFatalCounts(spark, locations).run(topic.stream())
+    expected = {minute * 60_000: 1 for minute in (-62, -61, -60)}
+    assert bag(job.result(), "window_start", "fatal_count") == entries(expected)
+
+
 def test_distinct_traces_and_keys_are_estimated_within_a_tenth(topic, locations):
     def payload(trace):
         return json.dumps({"log_event": "FATAL", "trace_id": trace})

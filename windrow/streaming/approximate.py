@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.formats import WHOLE_STREAM_KEY, count_json, window_key_json
 from windrow.functions.payloads import as_amount
-from windrow.functions.times import HOUR_MS, floor_to, record_ms
+from windrow.functions.times import DAY_MS, HOUR_MS, floor_to, record_ms
 from windrow.functions.windows import FATAL_WINDOWS, Windows
 from windrow.operators.logs import (
     LEVEL_FIELD,
@@ -24,6 +24,8 @@ from windrow.operators.words import count_words
 from windrow.sources.keyed_table import KeyedTable
 from windrow.streaming.job import StoredAggregate, StreamJob
 
+_CALENDAR_BEFORE_1970_MS = 1_970 * 366 * DAY_MS
+
 
 @dataclass
 class WatermarkedFatalCounts(StreamJob):
@@ -31,20 +33,28 @@ class WatermarkedFatalCounts(StreamJob):
 
     This is the cheapest form of ``FinalFatalCounts``: one aggregation and no side outputs. The
     watermark moves only between batches, so some late records still count, and which ones depends
-    on batch sizes. Records in time order give the exact result. The watermark starts at 1970.
+    on batch sizes. Records in time order give the exact result.
     """
 
     name: str = "watermarked_fatal"
     windows: Windows = FATAL_WINDOWS
 
+    aggregates = True
+
+    @property
+    def _shift_ms(self) -> int:
+        """Spark's watermark starts at 1970, so times are moved ahead by whole hops to pass it."""
+        return (_CALENDAR_BEFORE_1970_MS // self.windows.hop_ms + 1) * self.windows.hop_ms
+
     def transform(self, records):
         size, hop, grace = (
             f"{ms} milliseconds"
             for ms in (self.windows.size_ms, self.windows.hop_ms, self.windows.grace_ms)
         )
         # The filter comes first, so that only FATAL records move the watermark.
-        fatal = filter_field(records).select("ts").withWatermark("ts", grace)
-        return _flatten(fatal.groupBy(F.window("ts", size, hop)).count(), "window", "count")
+        shifted = F.timestamp_micros(F.unix_micros("ts") + self._shift_ms * 1_000).alias("ts")
+        fatal = filter_field(records).select(shifted).withWatermark("ts", grace)
+        return self._flatten(fatal.groupBy(F.window("ts", size, hop)).count(), "window", "count")
 
     def process(self, batch, batch_id):
         key = window_key_json(F.lit(WHOLE_STREAM_KEY), F.col("window_start"), F.col("window_end"))
@@ -56,15 +66,14 @@ class WatermarkedFatalCounts(StreamJob):
     def open_windows(self) -> DataFrame:
         """The windows not yet published, read from Spark's state store."""
         state = self.spark.read.format("statestore").load(self.checkpoint_path)
-        return _flatten(state, "key.window", "value.count")
+        return self._flatten(state, "key.window", "value.count")
 
-
-def _flatten(counts: DataFrame, window: str, count: str) -> DataFrame:
-    return counts.select(
-        F.unix_millis(f"{window}.start").alias("window_start"),
-        F.unix_millis(f"{window}.end").alias("window_end"),
-        F.col(count).alias("fatal_count"),
-    )
+    def _flatten(self, counts: DataFrame, window: str, count: str) -> DataFrame:
+        return counts.select(
+            (F.unix_millis(f"{window}.start") - self._shift_ms).alias("window_start"),
+            (F.unix_millis(f"{window}.end") - self._shift_ms).alias("window_end"),
+            F.col(count).alias("fatal_count"),
+        )
 
 
 @dataclass
