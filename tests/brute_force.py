@@ -96,6 +96,29 @@ def is_closed(start: int, records: list[Record], windows: Windows) -> bool:
     return start + windows.lifetime_ms <= max(record.ms for record in records)
 
 
+def first_copies(records: Iterable[Record]) -> list[Record]:
+    return [copies[0] for copies in grouped(records, lambda record: record[-3:]).values()]
+
+
+def merged_by_time(records: Iterable[Record]) -> list[Record]:
+    """By the greatest time in a record's partition so far, then topic, partition and offset."""
+    clocks, ranks = {}, {}
+    for record in sorted(records, key=lambda record: record.msg_offset):
+        clock = clocks[record[1:3]] = max(record.ms, clocks.get(record[1:3], record.ms))
+        ranks[record] = clock, *record[1:4]
+    return sorted(ranks, key=ranks.get)
+
+
+def final_host_counts(records: Iterable[Record], windows: Windows) -> Counter:
+    """FATAL records per partition, key and closed window, with a clock for each partition."""
+    return Counter(
+        (*partition, record.key, start)
+        for partition, own in grouped(keyed(fatal(records)), lambda record: record[1:3]).items()
+        for record, start in in_time(own, windows)
+        if is_closed(start, own, windows)
+    )
+
+
 def current_counts(changelog: Iterable[Record]) -> dict[str, tuple[int, Record]]:
     """Each key's last count and the record that set it, unless the key was deleted since."""
     counts = {}

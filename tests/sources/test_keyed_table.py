@@ -1,9 +1,10 @@
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, entries, frame
+from tests.support import bag, entries, frame, plan_of
 from windrow.sources.keyed_table import KeyedTable
 
 ROWS = "key BIGINT, value BIGINT"
@@ -51,6 +52,28 @@ def test_compaction_removes_only_what_the_same_run_wrote(spark, tmp_path):
     assert kept == ["batch=0", "batch=2", "batch=3"]
 
 
+def test_a_store_stays_small_over_many_runs_if_superseded_folders_are_removed(spark, tmp_path):
+    folders = []
+    for version in range(40):
+        run = KeyedTable(spark, str(tmp_path), ["key"], compact_every=4)
+        run.upsert(frame(spark, [(version % 3, version)], ROWS), version)
+        for path in run.superseded():
+            shutil.rmtree(path)
+        folders.append(len(list(tmp_path.glob("*/batch=*"))))
+    assert max(folders[20:]) <= max(folders[:20]) <= 7
+    assert sorted(bag(run.read())) == [(0, 39), (1, 37), (2, 38)]
+    assert sorted(bag(run.before(39))) == [(0, 36), (1, 37), (2, 38)]
+
+
+def test_one_late_key_does_not_make_a_lookup_scan_the_times_between(spark, tmp_path, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", "1000")
+    table = KeyedTable(spark, str(tmp_path), ["key"], time_grain=10)
+    table.upsert(frame(spark, [(key, 0) for key in range(1_000)], ROWS), 0)
+    found = table.matching(frame(spark, [(3, 0), (985, 0), (992, 0)], ROWS), 1)
+    assert "Or(And(GreaterThanOrEqual(key,3),LessThanOrEqual(key,3)),And(Gr" in plan_of(found)
+    assert sorted(bag(found, "key")) == [(3,), (985,), (992,)]
+
+
 def test_merge_combines_new_rows_with_stored_ones(spark, tmp_path):
     table, total = KeyedTable(spark, str(tmp_path), ["key"]), [F.sum("value").alias("value")]
     table.merge(frame(spark, [(1, 1), (1, 2), (2, 5)], ROWS), 0, total)

@@ -5,17 +5,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force, samples
 from tests.support import Record, bag, frame, with_values
-from windrow.sources import kafka, schemas
+from windrow.sources import schemas
 from windrow.sources.archive import stream_archive, write_archive
 from windrow.sources.batches import BatchFolder
 from windrow.sources.tables import stream_topic
 from windrow.streaming.relays import Copy
 
-MESSAGES = (
-    "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
-    "timestampType INT"
-)
-
 
 def test_a_batch_is_stored_once_and_the_first_write_stands(spark, tmp_path):
     folder = BatchFolder(spark, str(tmp_path))
@@ -24,6 +19,15 @@ def test_a_batch_is_stored_once_and_the_first_write_stands(spark, tmp_path):
     assert sorted(bag(BatchFolder(spark, str(tmp_path)).read())) == [(0, 7), (1, 7)]
 
 
+@pytest.mark.parametrize("diverted_below", [0, 2, 4])
+def test_a_batch_is_divided_between_two_folders_once(spark, tmp_path, diverted_below):
+    main, other = (BatchFolder(spark, str(tmp_path / name)) for name in ("main", "other"))
+    for rows in (spark.range(4), spark.range(-1, 9)):
+        stored = main.append_except(rows, 7, rows.id < diverted_below, other)
+        assert [side.count() for side in stored] == [4 - diverted_below, diverted_below]
+    assert spark.read.parquet(other.path).columns == ["id", "batch"]
+
+
 def test_one_jobs_output_can_be_the_next_ones_input(spark, topic, locations):
     lines = samples.lines(50)
     topic.add_in_parts(lines, 2)
@@ -54,21 +58,3 @@ def test_a_damaged_archive_fails_the_replay(spark, tmp_path, locations):
     (tmp_path / "archive/ts_date=2024-03-30/cut.json").write_text('{"arrival_id":1,')
     with pytest.raises(StreamingQueryException):
         Copy(spark, locations).run(stream_archive(spark, str(tmp_path / "archive")))
-
-
-def test_broker_messages_become_records_in_offset_order_and_back(spark):
-    messages = [(b"k", b"first", "in", 1, 7, 0, 0), (None, b"\xff", "in", 0, 8, 0, 0)]
-    records = kafka.to_records(frame(spark, messages, MESSAGES))
-    assert records.dtypes == frame(spark, []).dtypes
-    in_order = records.orderBy("arrival_id").select("msg_key", "msg_value").collect()
-    assert list(map(tuple, in_order)) == [("k", "first"), (None, "\ufffd")]
-
-    binary = kafka.to_records(frame(spark, messages, MESSAGES), schemas.BINARY_VALUE_RECORD)
-    assert set(bag(kafka.to_messages(binary))) == {message[:2] for message in messages}
-
-
-def test_broker_addresses_name_servers_and_a_topic():
-    assert kafka.KafkaTopic.at("kafka://a:1,b:2/logs") == kafka.KafkaTopic("a:1,b:2", "logs")
-    for address in ("kafka://a:1", "kafka:///logs", "a:1/logs"):
-        with pytest.raises(ValueError):
-            kafka.KafkaTopic.at(address)

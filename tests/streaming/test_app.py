@@ -40,6 +40,34 @@ def test_jobs_share_one_output_topic_and_resume_together(spark, topic, locations
     assert bag(latest, "job", "msg_key", "count") == entries(expected)
 
 
+def test_chained_jobs_resume_and_only_the_last_reaches_the_output_topic(spark, topic, locations):
+    logs = samples.logs()
+    for part in (logs[:300], logs[300:]):
+        topic.add(part)
+        app = Application(spark, "app", ["drop_resends", "final_fatal"], locations, chained=True)
+        app.run(topic.stream(), interval_s=None)
+
+    fatals = brute_force.fatal(brute_force.first_copies(logs))
+    counts = Counter(start for _, start in brute_force.in_time(fatals, FATAL_WINDOWS))
+    closed = {s: n for s, n in counts.items() if brute_force.is_closed(s, fatals, FATAL_WINDOWS)}
+    assert bag(app.jobs["final_fatal"].result(), "window_start", "fatal_count") == entries(closed)
+    assert bag(spark.read.parquet(locations.topic), "job") == {("final_fatal",): len(closed)}
+
+
+def test_chained_jobs_pass_records_on_while_both_run(spark, topic, locations):
+    app = Application(spark, "app", ["copy", "report"], locations, chained=True)
+    arrived = threading.Event()
+    app.jobs["report"].action = lambda _: arrived.set()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(app.run, topic.stream(), 0.2, arrived)
+        topic.add(with_values(["a"]))
+        try:
+            running.result(timeout=120)
+        finally:
+            arrived.set()
+    assert list(bag(app.jobs["report"].result(), "report_line")) == [("key: a",)]
+
+
 def test_shutdown_lets_the_running_batch_finish(spark, topic, locations):
     app, shutdown = Application(spark, "app", ["report"], locations), threading.Event()
     deliveries = Counter()

@@ -1,12 +1,11 @@
 from tests import brute_force, samples
+from tests.brute_force import first_copies
 from tests.support import bag, entries, run_with_crash
+from windrow.sources.tables import stream_topic
+from windrow.streaming.clocked import FinalHostCounts
 from windrow.streaming.dedupe import DistinctLineWordCount, DropResends, IngestRaw
 
 
-def first_copies(records):
-    return [copies[0] for copies in brute_force.grouped(records, lambda r: r[-3:]).values()]
-
-
 def is_utf8(data: bytes | None) -> bool:
     return data is None or data.decode("utf-8", "replace").encode() == data
 
@@ -19,6 +18,14 @@ def test_copies_are_recognised_across_batches_and_restarts(topic, locations):
     assert bag(job.result(), "arrival_id", "msg_key", "msg_value") == entries(expected)
 
 
+def test_first_copies_can_be_counted_by_partition(spark, topic, locations):
+    topic.add_in_parts(samples.logs(), 2)
+    passed = DropResends(spark, locations).run(topic.stream()).topic
+    job = FinalHostCounts(spark, locations).run(stream_topic(spark, passed.path))
+    expected = brute_force.final_host_counts(first_copies(samples.logs()), job.windows)
+    assert expected and bag(job.result()) == entries(expected)
+
+
 def test_words_are_counted_with_and_without_the_copies(topic, locations):
     lines = samples.lines()
     job = run_with_crash(DistinctLineWordCount, topic, locations, lines)

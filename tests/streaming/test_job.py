@@ -1,13 +1,16 @@
 from dataclasses import replace
-from itertools import count
+from itertools import count, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests import brute_force, samples
 from tests.support import SimulatedCrash, at, bag, entries, fatals_at, with_values
 from windrow.sources.kafka import KafkaTopic
+from windrow.sources.tables import read_topic
 from windrow.storage import Folder
-from windrow.streaming.clocked import FinalFatalCounts
+from windrow.streaming.app import JOBS
+from windrow.streaming.clocked import ClockedCounts, FinalFatalCounts
 from windrow.streaming.counts import WordCount
 from windrow.streaming.relays import Copy, Report
 
@@ -53,6 +56,24 @@ def test_an_output_cannot_be_continued_with_other_state(spark, topic, locations,
         job_type(spark, replace(locations, state=f"{locations.state}-new")).run(topic.stream())
 
 
+@pytest.mark.parametrize(
+    "name", ["words", "final_fatal", "windowed_words", "concat", "partition", "fatal_alerts"]
+)
+def test_an_output_topic_is_a_valid_input_topic(spark, topic, locations, name):
+    topic.add_in_parts(samples.logs(200), 2)
+    job = JOBS[name](spark, locations).run(topic.stream())
+    place = "arrival_id BIGINT, topic STRING, partition_id BIGINT, msg_offset BIGINT, ts TIMESTAMP"
+    assert all(None not in row for row in read_topic(spark, job.topic.path, place).collect())
+
+    rows = job.topic.read().orderBy("arrival_id").collect()
+    assert len({row.arrival_id for row in rows}) == len(rows) > 1
+    assert all(a.batch <= b.batch for a, b in pairwise(rows))
+    for own in brute_force.grouped(rows, lambda row: row.partition_id).values():
+        assert all(a.msg_offset < b.msg_offset for a, b in pairwise(own))
+    if isinstance(job, ClockedCounts):
+        assert all((a.batch, a.ts) <= (b.batch, b.ts) for a, b in pairwise(rows))
+
+
 def test_published_records_are_forwarded(spark, topic, locations, monkeypatch):
     sent = []
 

@@ -83,3 +83,18 @@ def test_errors_are_attached_whether_they_arrive_before_or_after(topic, location
         details = (last.arrival_id, brute_force.field(last, "message")) if last else (None, None)
         expected[fatal.arrival_id] = fatal.key, len(before), *details
     assert bag(job.result()) == entries(expected)
+
+
+def test_a_requests_records_are_published_once_whenever_it_fails(topic, locations):
+    job = run_with_crash(monitors.FailedRequests, topic, locations, LOGS)
+    requests = brute_force.grouped(LOGS, lambda record: brute_force.field(record, "trace_id"))
+    published, waiting = {}, set()
+    for trace_id in requests.keys() - {None}:
+        records = requests[trace_id]
+        if fatals := brute_force.fatal(records):
+            failure = trace_id, fatals[0].arrival_id
+            published |= {r.arrival_id: (r.key, r.value, r.ms, *failure) for r in records}
+        else:
+            waiting |= {(record.arrival_id,) for record in records}
+    assert bag(job.result()) == entries(published)
+    assert set(bag(job.waiting.read(), "arrival_id")) == waiting

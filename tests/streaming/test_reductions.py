@@ -18,6 +18,8 @@ def test_all_payloads_make_one_text_and_fatal_ones_are_reported(spark, topic, lo
     assert bag(job.result()) == entries(pieces)
     fatal = frame(spark, brute_force.fatal(LOGS))
     assert bag(job.fatal_records.read(), *RECORD_COLUMNS) == bag(fatal)
+    lines = Counter((f"Key = valueValue = {row.msg_value}",) for row in job.topic.read().collect())
+    assert bag(job.report.read(), "report_line") == lines
 
 
 def test_an_empty_text_has_no_pieces_and_a_batch_may_end_on_a_full_one(spark, topic, locations):

@@ -24,6 +24,17 @@ def test_a_stream_runs_with_the_given_grace_and_its_result_can_be_saved(spark, t
     assert list(bag(saved, "window_start", "fatal_count")) == [(at(-120), 2)]
 
 
+def test_superseded_store_versions_are_listed_and_left_in_place(topic, tmp_path, capsys):
+    state = ["--state", str(tmp_path / "state")]
+    where = ["--input", str(topic.folder), "--output", str(tmp_path / "out"), *state]
+    for number in range(3):
+        topic.add(fatals_at(number, first_id=number))
+        cli.main(["stream", "--jobs", "level_sample", *where, "--once"])
+    cli.main(["superseded", *state])
+    oldest = tmp_path / "state/windrow/level_sample/sample/layer_0/batch=0"
+    assert capsys.readouterr().out.split() == [str(oldest)] and oldest.exists()
+
+
 def test_a_query_prints_its_rows(data_root, capsys):
     cli.main(["query", "busiest_keys", "--data", str(data_root / "sf0.001")])
     assert "peak_per_minute" in capsys.readouterr().out

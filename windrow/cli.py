@@ -17,7 +17,7 @@ from windrow.operators.records import union_all
 from windrow.session import build_session
 from windrow.sources import kafka
 from windrow.sources.tables import stream_topic
-from windrow.streaming.app import JOBS, Application
+from windrow.streaming.app import JOBS, Application, superseded_folders
 from windrow.streaming.clocked import FinalFatalCounts
 from windrow.streaming.job import COMMIT_INTERVAL_S, Locations
 
@@ -36,10 +36,13 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=function)
         return subparser.add_argument
 
-    def add_application(add):
+    def add_state(add):
         add("--app", default="windrow", help="application name; its state is kept under it")
-        add("--output", required=True, help="folder for the output topic and side outputs")
         add("--state", required=True, help="folder for read positions and stores")
+
+    def add_application(add):
+        add_state(add)
+        add("--output", required=True, help="folder for the output topic and side outputs")
         add(
             "--set",
             nargs="+",
@@ -56,12 +59,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("stream", _stream)
     add("--jobs", nargs="+", choices=JOBS, default=[FinalFatalCounts.name], metavar="JOB")
+    add("--chain", action="store_true", help="feed each job the output of the one before it")
     add("--input", nargs="+", required=True, help="Parquet paths or kafka://host:port/topic")
     add_application(add)
     add("--forward-to", metavar="ADDRESS", help="also send the output to kafka://host:port/topic")
     add("--grace", type=_grace_ms, help="seconds that windows wait for late records, or unlimited")
     add("--interval", type=float, default=COMMIT_INTERVAL_S, help="seconds between batches")
     add("--files-per-batch", type=int, help="most input files to take into one batch")
+    add("--records-per-batch", type=int, help="most records of a broker's topic in one batch")
     add("--once", action="store_true", help="stop when all available input has been read")
 
     add = command("result", _result)
@@ -69,6 +74,8 @@ def _parser() -> argparse.ArgumentParser:
     add_application(add)
     add_destination(add)
 
+    add_state(command("superseded", _superseded))
+
     add = command("query", _query)
     add("name", choices=plans.catalog(), metavar="QUERY")
     add("--data", required=True, help="folder that holds the tables as NAME.parquet")
@@ -106,12 +113,13 @@ def _application(
     jobs: Sequence[str],
     forward_to: str | None = None,
     grace_ms: int | None = None,
+    chained: bool = False,
 ) -> Application:
     settings = defaultdict(dict)
     for job, name, value in options.set:
         settings[job][name] = value
     locations = Locations(options.output, options.state, forward_to)
-    return Application(spark, options.app, jobs, locations, grace_ms, settings)
+    return Application(spark, options.app, jobs, locations, grace_ms, settings, chained)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -125,8 +133,13 @@ def _list(_: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Run streaming jobs until interrupted, continuing from their saved state."""
     spark = build_session(options.app)
-    app = _application(spark, options, options.jobs, options.forward_to, options.grace)
-    inputs = [_open(spark, at, app.input_schema, options.files_per_batch) for at in options.input]
+    app = _application(
+        spark, options, options.jobs, options.forward_to, options.grace, options.chain
+    )
+    inputs = [_open(spark, address, app.input_schema, options) for address in options.input]
+    if any(address.startswith(kafka.SCHEME) for address in options.input):
+        # Ids from files cannot be compared with a broker's order, so all inputs are merged by time.
+        inputs = [records.drop("arrival_id") for records in inputs]
 
     shutdown = threading.Event()
     handlers = {
@@ -140,10 +153,10 @@ def _stream(options: argparse.Namespace) -> None:
             signal.signal(number, handler)
 
 
-def _open(spark: SparkSession, address: str, schema: str, files_per_batch: int | None) -> DataFrame:
+def _open(spark: SparkSession, address: str, schema: str, options: argparse.Namespace) -> DataFrame:
     if address.startswith(kafka.SCHEME):
-        return kafka.KafkaTopic.at(address).stream(spark, schema)
-    return stream_topic(spark, address, schema, files_per_batch)
+        return kafka.KafkaTopic.at(address).stream(spark, schema, options.records_per_batch)
+    return stream_topic(spark, address, schema, options.files_per_batch)
 
 
 def _result(options: argparse.Namespace) -> None:
@@ -152,6 +165,12 @@ def _result(options: argparse.Namespace) -> None:
     _deliver(app.jobs[options.job].result(), options.save)
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    """List the folders of old store versions that earlier runs left and no job needs."""
+    for path in superseded_folders(build_session(), options.app, options.state):
+        print(path)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a named query over a folder of tables."""
     _deliver(plans.catalog()[options.name](build_session(), options.data), options.save)

@@ -8,6 +8,7 @@ from windrow.functions.times import iso_instant
 # Output formats that consumers of the topics and reports rely on.
 WHOLE_STREAM_KEY = "value"
 TAP_LINE = "Key = %s Value = %s"
+RESULT_LINE = "Key = %sValue = %s"
 RECORD_LINE = "%s: %s"
 WINDOW_LABEL = "[%s@%s/%s]"
 

@@ -8,8 +8,16 @@ from windrow.functions.windows import FATAL_WINDOWS, Windows
 from windrow.operators.changelog import WINDOW_KEY, with_window_result
 from windrow.operators.lateness import published_and_full_counts
 from windrow.operators.logs import fatal_events, filter_field
-from windrow.operators.offsets import READER_PARTITION, pending_records, resume_positions
-from windrow.operators.records import union_all
+from windrow.operators.offsets import (
+    OUTPUT_PARTITIONS,
+    POSITION,
+    READER_PARTITION,
+    assign_offsets,
+    interleave,
+    pending_records,
+    resume_positions,
+)
+from windrow.operators.records import is_untimed, union_all
 from windrow.sizing import look_up
 from windrow.sources import schemas
 from windrow.sources.batches import BATCH, BatchFolder
@@ -49,6 +57,31 @@ class WindowImport:
         return self.windows.read()
 
 
+class DumpMerge:
+    """Merges the partitions of a raw dump by time into one topic, keeping bytes and times."""
+
+    def __init__(self, spark: SparkSession, folder: str, partitions: int = OUTPUT_PARTITIONS):
+        self.topic = BatchFolder(spark, f"{folder}/topic")
+        self.untimed = BatchFolder(spark, f"{folder}/untimed")
+        self._partitions = partitions
+
+    def load(self, raw: DataFrame) -> DataFrame:
+        """Write and return the topic, with each record's old position in ``source``.
+
+        ``arrival_id`` numbers the merged order from 0, and each key lies in one partition in that
+        order. Repeated rows are one record, and records without a time are set aside.
+        """
+        records = checkpoint(raw.dropDuplicates(POSITION))
+        self.untimed.append(records.where(is_untimed()), 0)
+        merged = (
+            interleave(records.where(~is_untimed()))
+            .withColumnRenamed("merged_no", "arrival_id")
+            .withColumns({"source": F.struct(*POSITION), "topic": F.lit("merged")})
+        )
+        renumbered = checkpoint(merged.select(*schemas.RECORD_COLUMNS, "source"))
+        return self.topic.append(assign_offsets(renumbered, self._partitions), 0)
+
+
 class LateCorrections:
     """A table of final FATAL counts per window, and its repair for records that came too late."""
 

@@ -17,13 +17,12 @@ def with_fingerprint(records: DataFrame) -> DataFrame:
 
 
 def collapse_copies(records: DataFrame) -> DataFrame:
-    """One row per content, with the ``arrival_id`` of its first copy and the number of ``copies``.
+    """The first copy of each content by ``arrival_id``, with the number of ``copies``.
 
     Copies are combined before the shuffle, so a record that was resent endlessly stays cheap.
     """
-    return records.groupBy(*CONTENT).agg(
-        F.min("arrival_id").alias("arrival_id"), F.count("*").alias("copies")
-    )
+    firsts = [F.min_by(n, "arrival_id").alias(n) for n in records.columns if n not in CONTENT]
+    return records.groupBy(*CONTENT).agg(*firsts, F.count("*").alias("copies"))
 
 
 def compare_contents(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.functions.times import MINUTE_MS
+from windrow.functions.times import MINUTE_MS, record_ms, utc_date
 from windrow.operators.graphs import connected_components, follow_chains
 from windrow.operators.logs import FATAL, LEVEL_FIELD, with_strings
 from windrow.operators.sessions import pane_spans, with_pane, with_session_no
@@ -15,26 +15,52 @@ from windrow.sizing import look_up
 from windrow.storage import checkpoint, write_table
 
 
+def _events(records: DataFrame) -> DataFrame:
+    """A table with the first record to arrive of each ``event_id``."""
+    parsed = with_strings(records, "event_id", "caused_by", "service", LEVEL_FIELD)
+    fatal = F.col(LEVEL_FIELD).eqNullSafe(FATAL).alias("fatal")
+    details = F.struct("caused_by", "service", fatal, record_ms())
+    return write_table(
+        parsed.where(F.col("event_id").isNotNull())
+        .groupBy("event_id")
+        .agg(F.min_by(details, "arrival_id").alias("first"))
+        .select("event_id", "first.*")
+    )
+
+
+def service_links(records: DataFrame) -> DataFrame:
+    """Per date, how many events of one service were caused by another, and how many were FATAL."""
+    events = _events(records).where(F.isnotnull("service"))
+    effects = events.where(F.isnotnull("caused_by"))
+    causes = events.select("event_id", "service", "fatal")
+    return (
+        look_up(effects, causes.toDF("caused_by", "from_service", "from_fatal"), ["caused_by"])
+        .where("service != from_service")
+        .groupBy(
+            utc_date(F.col("ts_ms")).alias("ts_date"),
+            "from_service",
+            F.col("service").alias("to_service"),
+        )
+        .agg(
+            F.count("*").alias("links"),
+            F.count_if("fatal").alias("fatal_effects"),
+            F.count_if(F.col("fatal") & F.col("from_fatal")).alias("fatal_both"),
+        )
+    )
+
+
 def root_causes(records: DataFrame) -> DataFrame:
     """Follow each FATAL event along ``caused_by`` to the event that started it.
 
     ``ending`` is ``root``, ``broken`` if the last cause names no event, or ``cycle``. Of records
     that share an ``event_id``, the first to arrive is the event.
     """
-    parsed = with_strings(records, "event_id", "caused_by", "service", LEVEL_FIELD)
     label = F.struct(
         F.when(F.isnull("caused_by"), "root").otherwise("broken").alias("ending"),
         F.col("event_id").alias("origin_id"),
         F.col("service").alias("origin_service"),
     )
-    details = F.struct("caused_by", "service", F.col(LEVEL_FIELD).eqNullSafe(FATAL).alias("fatal"))
-    events = write_table(
-        parsed.where(F.col("event_id").isNotNull())
-        .groupBy("event_id")
-        .agg(F.min_by(details, "arrival_id").alias("first"))
-        .select("event_id", "first.*")
-    )
-    links = events.select("event_id", "caused_by", "fatal", label)
+    links = _events(records).select("event_id", "caused_by", "fatal", label)
     return follow_chains(links.toDF("node", "parent", "wanted", "label")).select(
         F.col("node").alias("event_id"),
         F.coalesce("label.ending", F.lit("cycle")).alias("ending"),

@@ -18,7 +18,7 @@ from windrow.functions.windows import Windows
 from windrow.operators.ordered import EARLIER, Max, Sum, running
 from windrow.operators.records import union_all
 from windrow.operators.windows import assign_windows
-from windrow.sizing import look_up
+from windrow.sizing import look_up, survey
 from windrow.storage import checkpoint
 
 
@@ -90,9 +90,11 @@ def advance_clock(
 
     Each row has ``window_start``, ``last_ms`` and, once closed, ``closing_arrival_id``. The others
     join the ``open_windows`` of the next call. They also carry the clock, because the newest event
-    always lies in an open window.
+    always lies in an open window. An event with a null clock key has no clock, and is an error.
     """
     window = [*clock_keys, "window_start"]
+    for key in clock_keys:
+        events = events.withColumn(key, F.coalesce(key, F.raise_error(f"a record has no {key}")))
     ticks = assign_windows(events, windows).select(*window, "arrival_id", "ts_ms")
     ticks = union_all(ticks, _as_earlier_events(open_windows, ticks.columns))
     return (
@@ -102,7 +104,7 @@ def advance_clock(
     )
 
 
-def advance_counts(
+def counts_in_time(
     open_counts: DataFrame | None,
     events: DataFrame,
     affected: DataFrame,
@@ -110,20 +112,33 @@ def advance_counts(
     keys: Sequence[str] = (),
     clock_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``events`` to the counts of the stored windows that ``advance_clock`` found ``affected``.
+    """What counts in the stored windows that ``advance_clock`` found ``affected``.
 
-    Returns the counts that changed, with the keys, ``window_start``, ``records``, ``last_ms``, and
-    the flags ``grown`` and ``closed``. Those not closed join the ``open_counts`` of the next call.
+    That is one of ``records`` per event and window that it is in time for, and the windows' own
+    ``open_counts`` as events that arrived ``EARLIER``.
     """
     window = [*clock_keys, "window_start"]
     counted = assign_windows(events, windows).select(
         *window, *keys, "arrival_id", "ts_ms", F.lit(1).alias("records")
     )
-    counted = union_all(counted, _as_earlier_events(open_counts, counted.columns))
+    closings = affected.select(*window, "closing_arrival_id")
+    surveyed = survey(closings, "window_start", windows.hop_ms)
+    if open_counts is not None:
+        earlier = _as_earlier_events(open_counts.where(surveyed.covers()), counted.columns)
+        counted = counted.unionByName(earlier)
+    return look_up(counted, closings, window, surveyed=surveyed).where(_in_time())
+
+
+def changed_counts(
+    in_time: DataFrame, keys: Sequence[str] = (), clock_keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add up what ``counts_in_time``, and keep the counts that changed.
+
+    Rows have the keys, ``window_start``, ``records``, ``last_ms``, and the flags ``grown`` and
+    ``closed``. Those not closed join the ``open_counts`` of the next batch.
+    """
     return (
-        look_up(counted, affected.select(*window, "closing_arrival_id"), window)
-        .where(_in_time())
-        .groupBy(*window, *keys)
+        in_time.groupBy(*clock_keys, "window_start", *keys)
         .agg(
             F.sum("records").alias("records"),
             F.max("ts_ms").alias("last_ms"),

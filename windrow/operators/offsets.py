@@ -1,15 +1,43 @@
-"""Partitions and offsets of a topic: assigning them, auditing them and resuming from them."""
+"""Partitions and offsets of a topic: assigning, merging and auditing them, and resuming."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.operators.ordered import Max, Previous, Sum, running
+from windrow.functions.times import record_ms
+from windrow.operators.ordered import EARLIER, Max, Previous, Sum, running
 from windrow.operators.records import is_untimed
 from windrow.sizing import look_up
 from windrow.storage import checkpoint
 
 PARTITION = ["topic", "partition_id"]
+POSITION = [*PARTITION, "msg_offset"]
 READER_PARTITION = ["app_name", *PARTITION]
+OUTPUT_PARTITIONS = 16
+
+
+def partition_by_key(partitions: int = OUTPUT_PARTITIONS) -> Column:
+    """A partition that depends only on the record's key. Records without one are spread evenly."""
+    keyless = F.col("msg_key").isNull()
+    spread = F.when(keyless, F.xxhash64("arrival_id")).otherwise(F.xxhash64("msg_key"))
+    return F.pmod(spread, partitions)
+
+
+def interleave(records: DataFrame) -> DataFrame:
+    """Add ``merged_no``, each record's place from 0 when all partitions are merged by time.
+
+    Offsets of different partitions cannot be compared. A record's clock is the greatest time in its
+    partition so far, and records go by clock, topic, partition and offset. So each partition keeps
+    its order. No two records may have the same ``POSITION``.
+    """
+    ticks = checkpoint(records.select(*POSITION, record_ms()))
+    # This window holds one row per partition, not the records.
+    rank = F.row_number().over(Window.orderBy(*PARTITION))
+    ranks = checkpoint(ticks.select(*PARTITION).distinct().withColumn("rank", rank))
+    clock = Max(F.coalesce("ts_ms", F.lit(EARLIER)))
+    clocked = look_up(running(ticks, PARTITION, ["msg_offset"], clock=clock), ranks, PARTITION)
+    placed = running(checkpoint(clocked), [], ["clock", "rank", "msg_offset"], place=Sum(F.lit(1)))
+    numbers = placed.select(*POSITION, (F.col("place") - 1).alias("merged_no"))
+    return records.join(numbers, POSITION).select(*records.columns, "merged_no")
 
 
 def assign_offsets(
@@ -20,9 +48,7 @@ def assign_offsets(
     Records without a key are spread evenly. Each partition continues from its ``next_offset`` in
     ``next_offsets``, which has at most one row per partition, or else starts at 0.
     """
-    keyless = F.col("msg_key").isNull()
-    spread = F.when(keyless, F.xxhash64("arrival_id")).otherwise(F.xxhash64("msg_key"))
-    placed = records.withColumn("partition_id", F.pmod(spread, partitions))
+    placed = records.withColumn("partition_id", partition_by_key(partitions))
     numbered = running(placed, ["partition_id"], place=Sum(F.lit(1)))
     first_offset = F.lit(0)
     if next_offsets is not None:

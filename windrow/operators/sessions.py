@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.times import floor_to
-from windrow.operators.records import keyed
+from windrow.operators.records import keyed, union_all
+
+# Later than any timestamp, in milliseconds.
+NEVER = 2**61
 
 
 def with_pane(events: DataFrame, length_ms: int) -> DataFrame:
@@ -52,16 +55,34 @@ def merge_spans(spans: DataFrame, gap_ms: int) -> DataFrame:
     )
 
 
-def silences(sessions: DataFrame, gap_ms: int) -> DataFrame:
-    """The pauses longer than ``gap_ms`` after each session.
+def narrow_gaps(gaps: DataFrame | None, spans: DataFrame, gap_ms: int) -> DataFrame:
+    """The gaps over ``gap_ms``, from ``last_seen_ms`` to ``back_ms``, that new ``spans`` leave.
+
+    A key's first gap starts at ``-NEVER`` and its last ends at ``NEVER``. Of the earlier ``gaps``,
+    only those of the spans' keys that end after the earliest span need be given.
+    """
+    key, names = Window.partitionBy("msg_key"), ["msg_key", "first_ms", "last_ms"]
+    ends = spans.select("msg_key").distinct().withColumn("ms", F.explode(F.lit([-NEVER, NEVER])))
+    busy = ends.select("msg_key", "ms", "ms").toDF(*names)
+    if gaps is not None:
+        since = F.lag("back_ms", 1, -NEVER).over(key.orderBy("back_ms"))
+        busy = busy.union(gaps.select("msg_key", since, "last_seen_ms"))
+    sessions = merge_spans(union_all(spans, busy, fill_missing=True), gap_ms)
+    back = F.lead("first_ms").over(key.orderBy("first_ms"))
+    found = sessions.select("msg_key", "last_ms", back).toDF("msg_key", "last_seen_ms", "back_ms")
+    return found.where(F.isnotnull("back_ms"))
+
+
+def silences(gaps: DataFrame, gap_ms: int) -> DataFrame:
+    """The gaps after a key's first event that have lasted longer than ``gap_ms``.
 
     ``back_ms`` is null for a key that is still silent; its pause lasts until the newest event of
     any key.
     """
-    back = F.lead("first_ms").over(Window.partitionBy("msg_key").orderBy("first_ms"))
-    now = sessions.agg(F.max("last_ms")).scalar()
+    now = gaps.where(F.col("back_ms") == NEVER).agg(F.max("last_seen_ms")).scalar()
     return (
-        sessions.select("msg_key", F.col("last_ms").alias("last_seen_ms"), back.alias("back_ms"))
+        gaps.where(F.col("last_seen_ms") > -NEVER)
+        .select("msg_key", "last_seen_ms", F.nullif("back_ms", F.lit(NEVER)).alias("back_ms"))
         .withColumn("silent_ms", F.coalesce("back_ms", now) - F.col("last_seen_ms"))
         .where(F.col("silent_ms") > gap_ms)
     )

@@ -14,6 +14,7 @@ from windrow.operators.windows import compare_clocks, count_closed_windows, with
 from windrow.sources.batches import BATCH, BatchFolder
 from windrow.sources.tables import read_table, stream_table, stream_topic
 from windrow.storage import checkpoint, scratch_folder, write_table
+from windrow.streaming.app import Application
 from windrow.streaming.approximate import WatermarkedFatalCounts
 from windrow.streaming.clocked import FinalFatalCounts, FinalHostCounts, RunningFatalCounts
 from windrow.streaming.job import Locations
@@ -69,6 +70,16 @@ def resume_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.union(still_open)
 
 
+def run_chained_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final FATAL counts of a stream that another job has rid of resends, as reported."""
+    names = ["drop_resends", "final_fatal"]
+    app = Application(spark, "chain", names, Locations.scratch(spark), chained=True)
+    app.run(stream_table(spark, data_dir, "log_records"), interval_s=None)
+    counter = app.jobs[names[-1]]
+    reported = counter.published().join(counter.report.read(), "arrival_id")
+    return reported.select("window_start", "fatal_count", record_ms(), "report_line")
+
+
 def running_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole update history of the running FATAL counts, one row per record and window."""
     return lateness.count_updates(_fatal_arrivals(spark, data_dir), FATAL_WINDOWS.kept_for(DAY_MS))

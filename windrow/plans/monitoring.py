@@ -67,6 +67,17 @@ def fatal_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.root_causes(read_table(spark, data_dir, "log_records"))
 
 
+def failed_request_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that a request logged on any host, before or after, if one record was FATAL."""
+    job = monitors.FailedRequests(spark, Locations.scratch(spark))
+    return job.run(stream_table(spark, data_dir, "log_records")).result()
+
+
+def service_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which services cause events in which others each day, and how failures spread among them."""
+    return incidents.service_links(read_table(spark, data_dir, "log_records"))
+
+
 def fatal_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """FATAL records gathered into incidents that spread across hosts through shared requests."""
     logs = read_table(spark, data_dir, "log_records")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.codecs import decode_count, encode_count
 from windrow.functions.times import record_ms
-from windrow.maintenance import Replay
+from windrow.maintenance import DumpMerge, Replay
 from windrow.operators import copies, records
 from windrow.operators.aggregates import count_by_record_key
 from windrow.operators.offsets import audit_offsets
@@ -39,6 +39,20 @@ def ingest_raw_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(stream_table(spark, data_dir, "raw_records")).result()
 
 
+def interleave_partitions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each timed record of a raw dump with its place when all partitions are merged by time."""
+    merge = DumpMerge(spark, output or scratch_folder(spark))
+    return merge.load(read_table(spark, data_dir, "raw_records")).select(
+        "source.*",
+        F.col("arrival_id").alias("merged_no"),
+        record_ms(),
+        F.hex("msg_key").alias("key_hex"),
+        F.hex("msg_value").alias("value_hex"),
+    )
+
+
 def sink_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream as published to 16 partitions that keep each key's records together and in order."""
     job = PartitionByKey(spark, Locations.scratch(spark))

@@ -13,7 +13,7 @@ from windrow.sizing import spread
 from windrow.sources.tables import read_table, stream_table
 from windrow.storage import write_table
 from windrow.streaming.app import Application
-from windrow.streaming.clocked import WindowedWordCount
+from windrow.streaming.clocked import EveryWordUpdate, WindowedWordCount
 from windrow.streaming.counts import RestoredWordCount, WordCount
 from windrow.streaming.dashboards import TopWords
 from windrow.streaming.dedupe import DistinctLineWordCount
@@ -32,6 +32,12 @@ def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(stream_table(spark, data_dir, "text_lines")).result()
 
 
+def publish_every_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each single change of the windowed word counts, as published with its time and reported."""
+    job = EveryWordUpdate(spark, Locations.scratch(spark))
+    return job.run(stream_table(spark, data_dir, "text_lines")).result()
+
+
 def word_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts restored from an earlier counter's updates, with a text stream's added."""
     job = RestoredWordCount(spark, Locations.scratch(spark))

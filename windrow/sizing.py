@@ -4,12 +4,17 @@ They decide how evenly work is spread over tasks, never what the result is.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from windrow.functions.codecs import byte_length
+from windrow.functions.times import floor_div
 from windrow.storage import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.windrow.broadcastLimitBytes"
@@ -20,6 +25,9 @@ MAX_BLOCKS = 32_768
 SAMPLES_PER_BLOCK = 16
 _BLOCKS_PER_TASK = 8
 
+_SURVEY_BUCKETS = 4_096
+_MAX_SPANS = 16
+
 
 def block_sample(rows: DataFrame) -> DataFrame:
     """About ``SAMPLES_PER_BLOCK`` rows for each block, however many rows there are."""
@@ -32,9 +40,47 @@ def block_sample(rows: DataFrame) -> DataFrame:
 
 def is_small(stored: DataFrame) -> bool:
     """Whether a table or checkpoint, measured in bytes, is within the limit for a broadcast."""
-    limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    size = stored.agg(F.sum(sum(map(_width, stored.schema)))).collect()[0][0]
-    return (size or 0) <= int(limit)
+    return (stored.agg(_size(stored)).collect()[0][0] or 0) <= _broadcast_limit(stored)
+
+
+@dataclass(frozen=True)
+class Survey:
+    """Whether some rows are ``small``, and a few ``spans`` that hold all values of one column."""
+
+    small: bool
+    column: str
+    spans: list[tuple]
+
+    def covers(self) -> Column:
+        """A filter that Parquet scans can use to skip files."""
+        return reduce(or_, (F.col(self.column).between(*span) for span in self.spans), F.lit(False))
+
+
+def survey(stored: DataFrame, column: str, grain: int | None = None) -> Survey:
+    """Measure a table or checkpoint in one aggregation.
+
+    With a ``grain``, the spans of an integer column leave out its widest gaps beyond that size. So
+    one record that is a day late does not make a whole day look touched.
+    """
+    bucket = [F.pmod(floor_div(F.col(column), grain), _SURVEY_BUCKETS)] if grain else []
+    measures = F.min(column).alias("low"), F.max(column).alias("high"), _size(stored).alias("size")
+    buckets = stored.groupBy(*bucket).agg(*measures).collect()
+    small = sum(row.size or 0 for row in buckets) <= _broadcast_limit(stored)
+
+    filled = sorted((row.low, row.high) for row in buckets if row.low is not None)
+    lows, highs = [low for low, _ in filled], list(accumulate((high for _, high in filled), max))
+    gaps = [(end, start) for end, start in zip(highs, lows[1:]) if start - end > grain]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_SPANS - 1])
+    borders = [*lows[:1], *(border for gap in widest for border in gap), *highs[-1:]]
+    return Survey(small, column, list(zip(borders[::2], borders[1::2])))
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _size(rows: DataFrame) -> Column:
+    return F.sum(sum(map(_width, rows.schema)))
 
 
 def _width(field: StructField) -> Column:
@@ -45,15 +91,22 @@ def _width(field: StructField) -> Column:
     return 8 + byte_length(F.to_json(field.name))
 
 
-def look_up(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    stored: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    surveyed: Survey | None = None,
+) -> DataFrame:
     """An inner, left or semi join of ``rows``, which may have hot keys, to a table or checkpoint.
 
     A small side is broadcast, so ``rows`` are not shuffled at all. Otherwise each hot key gets as
     many salts as it fills blocks, and its stored rows are repeated for each salt. Adaptive
     execution cannot be left to do this: it does not split joins next to an aggregation by the key.
+    A side that has been ``surveyed`` is not measured again.
     """
     on = list(on)
-    if is_small(stored):
+    if surveyed.small if surveyed else is_small(stored):
         return rows.join(F.broadcast(stored), on, how)
 
     blocks = F.floor(F.count("*") / SAMPLES_PER_BLOCK).alias("salts")

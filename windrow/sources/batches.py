@@ -1,9 +1,10 @@
 """An append-only Parquet output that holds each numbered batch exactly once."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from windrow.storage import Folder
@@ -41,7 +42,7 @@ class BatchFolder:
 
     def size(self, batch_ids: Sequence[int]) -> int:
         """The stored bytes of the given batches."""
-        return sum(Folder(self.spark, self._batch_path(n)).size() for n in batch_ids)
+        return sum(Folder(self.spark, self.batch_path(n)).size() for n in batch_ids)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is stored already, and return the stored rows.
@@ -50,20 +51,41 @@ class BatchFolder:
         the same outputs when a batch is delivered again after a failure.
         """
         self._schema = rows.schema
-        target = Folder(self.spark, self._batch_path(batch_id))
+        target = Folder(self.spark, self.batch_path(batch_id))
         if target.exists():
             # Spark saves the state of an aggregation only once its batch has been consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            staging = Folder(self.spark, f"{self.path}/_staging-{uuid.uuid4().hex}")
-            try:
+            with self._staging() as staging:
                 rows.write.partitionBy(*self._partition_by).parquet(staging.path)
                 staging.move_to(target)
-            finally:
-                staging.remove()
             self._written_here.add(batch_id)
         return self.read([batch_id]).drop(BATCH)
 
+    def append_except(
+        self, rows: DataFrame, batch_id: int, diverted: Column, other: "BatchFolder"
+    ) -> tuple[DataFrame, DataFrame]:
+        """``append`` the ``diverted`` rows to ``other`` and the rest here, in a single pass."""
+        sides = {"false": self, "true": other}
+        with self._staging() as staging:
+            marked = rows.withColumn("diverted", diverted.eqNullSafe(True))
+            marked.write.partitionBy("diverted").parquet(staging.path)
+            for mark, side in sides.items():
+                part = Folder(self.spark, f"{staging.path}/diverted={mark}")
+                target = Folder(self.spark, side.batch_path(batch_id))
+                if part.exists() and not target.exists():
+                    part.move_to(target)
+        # This writes only a side that got no rows, and otherwise reads what is stored.
+        return tuple(side.append(rows.limit(0), batch_id) for side in sides.values())
+
+    @contextmanager
+    def _staging(self) -> Iterator[Folder]:
+        staging = Folder(self.spark, f"{self.path}/_staging-{uuid.uuid4().hex}")
+        try:
+            yield staging
+        finally:
+            staging.remove()
+
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their batch number in ``batch``."""
         reader = self.spark.read.option("basePath", self.path)
@@ -74,13 +96,13 @@ class BatchFolder:
             reader = reader.schema(schema)
         if batch_ids is None:
             return reader.parquet(self.path)
-        return reader.parquet(*map(self._batch_path, batch_ids))
+        return reader.parquet(*map(self.batch_path, batch_ids))
 
     def discard_before(self, batch_id: int) -> None:
         """Remove the earlier batches that this object wrote. Those of other runs stay."""
         for earlier in [written for written in self._written_here if written < batch_id]:
-            Folder(self.spark, self._batch_path(earlier)).remove()
+            Folder(self.spark, self.batch_path(earlier)).remove()
             self._written_here.remove(earlier)
 
-    def _batch_path(self, batch_id: int) -> str:
+    def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH}={batch_id}"

@@ -1,8 +1,10 @@
 """Topics on an Apache Kafka broker, addressed as ``kafka://host:port[,host:port]/topic``.
 
-Reading and writing need Spark's ``spark-sql-kafka-0-10`` package on the class path.
+An address to send to may end in ``?partitions=N`` if the topic has fewer partitions than the
+records name. Reading and writing need Spark's ``spark-sql-kafka-0-10`` package.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +14,19 @@ from windrow.functions.codecs import decode_text
 from windrow.sources import schemas
 
 SCHEME = "kafka://"
-_PARTITION_BITS = 16
+# The connector cannot set a message's timestamp, so a record's time travels in this header.
+TIME_HEADER = "ts_us"
 
 
 def to_raw_records(messages: DataFrame) -> DataFrame:
-    """Rename the connector's columns to the raw record layout."""
+    """The connector's rows in the raw record layout. A time header replaces the timestamp."""
+    header = F.get(F.filter("headers", lambda entry: entry["key"] == TIME_HEADER), 0)["value"]
+    own_time = F.timestamp_micros(header.cast("string").try_cast("long"))
     return messages.select(
         "topic",
         F.col("partition").cast("long").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("ts"),
+        F.coalesce(own_time, "timestamp").alias("ts"),
         F.col("timestampType").alias("ts_type"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
@@ -31,23 +36,26 @@ def to_raw_records(messages: DataFrame) -> DataFrame:
 def to_records(messages: DataFrame, schema: str = schemas.RECORD) -> DataFrame:
     """Bring the connector's rows into one of the three record layouts.
 
-    A broker orders records only within a partition. ``arrival_id`` keeps that order and
-    interleaves the partitions by offset, so a batch that is read again has the same order.
+    A broker orders records only within a partition, so they have no ``arrival_id`` yet. A job that
+    needs one merges the partitions of each batch by time.
     """
     raw = to_raw_records(messages)
     if schema == schemas.RAW_RECORD:
         return raw
     decoded = ["msg_key"] if schema == schemas.BINARY_VALUE_RECORD else ["msg_key", "msg_value"]
-    arrival_id = F.shiftleft("msg_offset", _PARTITION_BITS) + F.col("partition_id")
-    columns = {"arrival_id": arrival_id} | {name: decode_text(F.col(name)) for name in decoded}
-    return raw.withColumns(columns).select(*schemas.RECORD_COLUMNS)
+    return raw.withColumns({name: decode_text(F.col(name)) for name in decoded}).drop("ts_type")
 
 
-def to_messages(records: DataFrame) -> DataFrame:
-    """Keys and values as the bytes that the connector sends."""
-    return records.select(
+def to_messages(records: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The rows that the connector sends. Each partition's come from one task, in arrival order."""
+    partition = F.pmod("partition_id", F.lit(partitions)) if partitions else F.col("partition_id")
+    time = F.unix_micros("ts").cast("string").cast("binary")
+    placed = records.withColumn("partition", partition.cast("int")).repartition("partition")
+    return placed.sortWithinPartitions("arrival_id").select(
         F.col("msg_key").cast("binary").alias("key"),
         F.col("msg_value").cast("binary").alias("value"),
+        "partition",
+        F.array(F.struct(F.lit(TIME_HEADER).alias("key"), time.alias("value"))).alias("headers"),
     )
 
 
@@ -57,20 +65,29 @@ class KafkaTopic:
 
     servers: str
     topic: str
+    partitions: int | None = None
 
     @classmethod
     def at(cls, address: str) -> "KafkaTopic":
-        servers, _, topic = address.removeprefix(SCHEME).partition("/")
-        if not (address.startswith(SCHEME) and servers and topic):
+        parts = re.fullmatch(rf"{SCHEME}([^/]+)/([^?]+)(?:\?partitions=([1-9]\d*))?", address)
+        if not parts:
             raise ValueError(f"expected {SCHEME}host:port/topic, got {address!r}")
-        return cls(servers, topic)
-
-    def stream(self, spark: SparkSession, schema: str = schemas.RECORD) -> DataFrame:
+        return cls(parts[1], parts[2], parts[3] and int(parts[3]))
+
+    def stream(
+        self,
+        spark: SparkSession,
+        schema: str = schemas.RECORD,
+        records_per_batch: int | None = None,
+    ) -> DataFrame:
         """Stream the topic from its earliest record."""
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return to_records(reader.load(subscribe=self.topic, startingOffsets="earliest"), schema)
+        if records_per_batch:
+            reader = reader.option("maxOffsetsPerTrigger", records_per_batch)
+        reader = reader.options(startingOffsets="earliest", includeHeaders=True)
+        return to_records(reader.load(subscribe=self.topic), schema)
 
     def send(self, records: DataFrame) -> None:
-        """Send keys and values to the topic, at least once."""
-        writer = to_messages(records).write.format("kafka")
+        """Send keys, values and times to the records' partitions of the topic, at least once."""
+        writer = to_messages(records, self.partitions).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).save(topic=self.topic)

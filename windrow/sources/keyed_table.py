@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windrow.sizing import is_small
+from windrow.sizing import survey
 from windrow.sources.batches import BATCH, BatchFolder
 from windrow.storage import checkpoint
 
@@ -31,8 +31,9 @@ class KeyedTable:
     uses batch numbers as versions can safely repeat a batch.
 
     Key columns must not be null. Files are sorted by key, so lookups skip most of a table whose
-    first key column is a time. With ``remember_deletes``, deleted rows stay visible to ``before``
-    and ``matching``, which keeps an outdated update from reviving them.
+    first key column is a time; ``time_grain`` is the shortest stretch of it that is worth skipping.
+    With ``remember_deletes``, deleted rows stay visible to ``before`` and ``matching``, which keeps
+    an outdated update from reviving them.
     """
 
     def __init__(
@@ -42,11 +43,13 @@ class KeyedTable:
         keys: Sequence[str],
         remember_deletes: bool = False,
         compact_every: int = 16,
+        time_grain: int | None = None,
     ):
         self.path = path
         self.keys = list(keys)
         self._remember_deletes = remember_deletes
         self._compact_every = compact_every
+        self._time_grain = time_grain
         self._changes = BatchFolder(spark, f"{path}/changes")
         self._layers = [BatchFolder(spark, f"{path}/layer_{n}") for n in range(_MAX_LAYERS)]
 
@@ -75,11 +78,11 @@ class KeyedTable:
             return None
         on = list(on or self.keys)
         wanted = checkpoint(rows.select(*on).distinct())
-        wanted = F.broadcast(wanted) if is_small(wanted) else wanted
-        low, high = wanted.agg(F.min(on[0]), F.max(on[0])).collect()[0]
+        surveyed = survey(wanted, on[0], self._time_grain if on[0] == self.keys[0] else None)
+        wanted = F.broadcast(wanted) if surveyed.small else wanted
 
         def narrow(stored: DataFrame) -> DataFrame:
-            return stored.where(F.col(on[0]).between(low, high)).join(wanted, on, "left_semi")
+            return stored.where(surveyed.covers()).join(wanted, on, "left_semi")
 
         return self._resolve(parts, self._remember_deletes, narrow).drop(_DELETED)
 
@@ -127,6 +130,23 @@ class KeyedTable:
         """Make ``rows`` the whole table. Suits tables of bounded size."""
         self._write_layer(0, rows.withColumn(_DELETED, F.lit(False)), version)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a repeat of the newest version needs any more.
+
+        A run removes those that it wrote itself. Those of earlier runs are left to their owner.
+        """
+        return [
+            folder.batch_path(batch_id)
+            for folder, oldest in self._oldest_needed(self.next_version() - 1).items()
+            for batch_id in folder.batch_ids()
+            if batch_id < oldest
+        ]
+
+    def _oldest_needed(self, version: int) -> dict[BatchFolder, int]:
+        """What a version found must stay, for running readers and in case it is repeated."""
+        found = {folder: batch_ids[0] for folder, batch_ids in self._parts(version)}
+        return {folder: found.get(folder, version) for folder in (*self._layers, self._changes)}
+
     def _compact(self, parts: list[_Part], version: int) -> None:
         sizes = [folder.size(batch_ids) for folder, batch_ids in parts]
         outgrown = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
@@ -137,10 +157,8 @@ class KeyedTable:
     def _write_layer(self, layer: int, flagged: DataFrame, version: int) -> None:
         """Store rows that take the place of the layer and of everything above it."""
         self._layers[layer].append(flagged.sortWithinPartitions(*self.keys), version)
-        # What this version found stays, for running readers and in case the version is repeated.
-        oldest_needed = {folder: batch_ids[0] for folder, batch_ids in self._parts(version)}
-        for folder in (*self._layers, self._changes):
-            folder.discard_before(oldest_needed.get(folder, version))
+        for folder, oldest in self._oldest_needed(version).items():
+            folder.discard_before(oldest)
 
     def _parts(self, version: int) -> list[_Part]:
         """What makes up the table before ``version``, oldest first."""

@@ -7,6 +7,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from windrow.sources.keyed_table import KeyedTable
+from windrow.sources.tables import stream_topic
+from windrow.storage import Folder
 from windrow.streaming import (
     approximate,
     clocked,
@@ -27,6 +30,7 @@ JOBS: dict[str, type[StreamJob]] = {
         clocked.RunningFatalCounts,
         clocked.FinalHostCounts,
         clocked.WindowedWordCount,
+        clocked.EveryWordUpdate,
         clocked.RetainedCounts,
         counts.WordCount,
         counts.RecordKeyCount,
@@ -56,6 +60,7 @@ JOBS: dict[str, type[StreamJob]] = {
         monitors.FatalAlerts,
         monitors.StatusHistory,
         monitors.FatalPrecursors,
+        monitors.FailedRequests,
         approximate.WatermarkedFatalCounts,
         approximate.FatalReach,
         approximate.DurationQuantiles,
@@ -65,6 +70,14 @@ JOBS: dict[str, type[StreamJob]] = {
 }
 
 
+def superseded_folders(spark: SparkSession, name: str, state: str) -> list[str]:
+    """The old versions of an application's stores, which its jobs no longer need."""
+    root = f"{state}/{name}"
+    jobs = [f"{root}/{job}" for job in Folder(spark, root).children()]
+    stores = [f"{job}/{store}" for job in jobs for store in Folder(spark, job).children()]
+    return sorted(path for store in stores for path in KeyedTable(spark, store, ()).superseded())
+
+
 class Application:
     """Runs the named jobs side by side on one input stream.
 
@@ -72,6 +85,9 @@ class Application:
     gives the same results as alone, and one that is added later starts from the beginning.
     ``grace_ms`` replaces the grace of the jobs that close windows by the stream clock, and
     ``settings`` holds further settings by job name.
+
+    If ``chained``, only the first job reads the input, and each other one reads what the job before
+    it publishes. Only the last writes to the output topic; the others write under ``steps/``.
     """
 
     def __init__(
@@ -82,6 +98,7 @@ class Application:
         locations: Locations,
         grace_ms: int | None = None,
         settings: Mapping[str, Mapping[str, object]] | None = None,
+        chained: bool = False,
     ):
         unknown = [job_name for job_name in job_names if job_name not in JOBS]
         if unknown or not job_names:
@@ -94,10 +111,12 @@ class Application:
 
         self.locations = replace(locations, state=f"{locations.state}/{name}")
         self.input_schema = JOBS[job_names[0]].input_schema
-        self.jobs = {
-            job_name: JOBS[job_name](spark, self.locations, **settings.get(job_name, {}))
-            for job_name in job_names
-        }
+        self.chained = chained
+        intermediate = Locations(f"{locations.output}/steps", self.locations.state)
+        self.jobs = {}
+        for job_name in job_names:
+            own = intermediate if chained and job_name != job_names[-1] else self.locations
+            self.jobs[job_name] = JOBS[job_name](spark, own, **settings.get(job_name, {}))
         for job in self.jobs.values():
             if grace_ms is not None and isinstance(job, clocked.ClockedCounts):
                 job.windows = job.windows.with_grace(grace_ms)
@@ -113,13 +132,28 @@ class Application:
         If a job fails, the others are stopped cleanly and its error is raised.
         """
         shutdown = shutdown or threading.Event()
-        queries = []
-        with ExitStack() as running:
-            for job in self.jobs.values():
-                queries.append(job.start(records, interval_s))
-                running.callback(stop_cleanly, queries[-1])
-            while any(query.isActive for query in queries):
-                if shutdown.wait(0.1) or any(query.exception() for query in queries):
-                    break
-        for query in queries:
-            query.awaitTermination()
+        steps = []
+        for job in self.jobs.values():
+            steps.append((job, records))
+            if self.chained:
+                records = stream_topic(job.spark, job.topic.path, self.input_schema)
+        # A job that ends when idle must wait until the job before it has published everything.
+        in_turn = self.chained and interval_s is None
+        for together in [[step] for step in steps] if in_turn else [steps]:
+            if not shutdown.is_set():
+                _run_together(together, interval_s, shutdown)
+
+
+def _run_together(
+    steps: list[tuple[StreamJob, DataFrame]], interval_s: float | None, shutdown: threading.Event
+) -> None:
+    queries = []
+    with ExitStack() as running:
+        for job, records in steps:
+            queries.append(job.start(records, interval_s))
+            running.callback(stop_cleanly, queries[-1])
+        while any(query.isActive for query in queries):
+            if shutdown.wait(0.1) or any(query.exception() for query in queries):
+                break
+    for query in queries:
+        query.awaitTermination()

@@ -7,6 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.codecs import decode_count
 from windrow.functions.formats import (
     WHOLE_STREAM_KEY,
     count_json,
@@ -17,16 +18,18 @@ from windrow.functions.formats import (
 from windrow.functions.text import has_words
 from windrow.functions.times import DAY_MS, record_ms
 from windrow.functions.windows import BUNDLE_WINDOWS, FATAL_WINDOWS, WORD_WINDOWS, Windows
-from windrow.operators.lateness import advance_clock, advance_counts
+from windrow.operators.lateness import advance_clock, changed_counts, counts_in_time
 from windrow.operators.logs import FATAL, LEVEL_FIELD, fatal_events, with_verdict
 from windrow.operators.offsets import PARTITION
-from windrow.operators.records import keyed, with_ms
-from windrow.operators.windows import assign_windows, with_end
+from windrow.operators.ordered import EARLIER, Max, Sum, running
+from windrow.operators.records import keyed, map_records
+from windrow.operators.windows import with_end
 from windrow.operators.words import explode_words
 from windrow.sources import schemas
 from windrow.sources.batches import BATCH, BatchFolder
 from windrow.sources.keyed_table import KeyedTable
-from windrow.streaming.job import CountPublisher, StreamJob, cached, latest_counts
+from windrow.storage import checkpoint
+from windrow.streaming.job import CountPublisher, Reporter, StreamJob, cached, latest_counts
 
 
 @dataclass
@@ -53,22 +56,36 @@ class ClockedCounts(StreamJob):
         """What is counted in the records that move the clock; by default, each record once."""
         return batch
 
-    def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Count a batch and return the counts that have ``grown`` or ``closed``."""
+    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Move the clock, and return what ``counts_in_time`` in the windows that this affects."""
         before = self.open_windows.before(batch_id)
         moved = advance_clock(before, batch, self.windows, self.clock_keys)
         affected = self.open_windows.upsert(moved, batch_id, F.isnotnull("closing_arrival_id"))
-
-        counts = self.open_counts.matching(affected, batch_id, self.open_windows.keys)
-        changes = advance_counts(
+        counts = self.open_counts.before(batch_id)
+        return counts_in_time(
             counts, self.counted(batch), affected, self.windows, self.keys, self.clock_keys
         )
+
+    def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Count a batch and return the counts that have ``grown`` or ``closed``."""
+        return self.add_up(self.admit(batch, batch_id), batch_id)
+
+    def add_up(self, admitted: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the changed counts, each with the ``ts`` of its newest record.
+
+        They come in that order, so that a job that reads them does not take some for late.
+        """
+        changes = changed_counts(admitted, self.keys, self.clock_keys)
         stored = self.open_counts.upsert(changes, batch_id, delete=F.col("closed"))
-        return with_end(stored, self.windows)
+        timed = with_end(stored, self.windows).withColumn("ts", F.timestamp_millis("last_ms"))
+        if self.keys:
+            return timed.orderBy("ts", "window_start", *self.keys)
+        # There is only one row per window, so one task can sort them and no shuffle is needed.
+        return timed.coalesce(1).sortWithinPartitions("ts", "window_start")
 
 
 @dataclass
-class FatalCounts(ClockedCounts):
+class FatalCounts(ClockedCounts, Reporter):
     """Counts the whole stream's FATAL records, or those with another ``wanted`` field value."""
 
     field: str = LEVEL_FIELD
@@ -102,10 +119,11 @@ class FinalFatalCounts(FatalCounts):
         closed = self.report_and_count(batch, batch_id).where("closed")
         start, end, count = F.col("window_start"), F.col("window_end"), F.col("records")
         key = window_key_json(F.lit(WHOLE_STREAM_KEY), start, end).alias("msg_key")
-        self.publish(closed.select(key, count_json(count).alias("msg_value")), batch_id)
+        results = closed.select(key, count_json(count).alias("msg_value"), "ts")
+        self.report_on(self.publish(results, batch_id), batch_id)
 
     def published(self) -> DataFrame:
-        """The published windows, decoded, with the ``batch`` that closed each."""
+        """The published windows, decoded, with id, time and the ``batch`` that closed each."""
         bounds = F.from_json("msg_key", "window_start BIGINT, window_end BIGINT")
         return self.topic.read().select(
             bounds["window_start"].alias("window_start"),
@@ -113,11 +131,13 @@ class FinalFatalCounts(FatalCounts):
             F.from_json("msg_value", "count BIGINT")["count"].alias("fatal_count"),
             F.col("msg_key").alias("out_key"),
             F.col("msg_value").alias("out_value"),
+            "arrival_id",
+            "ts",
             BATCH,
         )
 
     def result(self):
-        return self.published().drop(BATCH)
+        return self.published().drop("arrival_id", "ts", BATCH)
 
 
 @dataclass
@@ -130,7 +150,7 @@ class RunningFatalCounts(FatalCounts, CountPublisher):
     def process(self, batch, batch_id):
         grown = self.report_and_count(batch, batch_id).where("grown")
         label = window_label(F.lit(WHOLE_STREAM_KEY), F.col("window_start"), F.col("window_end"))
-        updates = grown.select(label.alias("msg_key"), F.col("records").alias("msg_value"))
+        updates = grown.select(label.alias("msg_key"), F.col("records").alias("msg_value"), "ts")
         self.publish_counts(updates, batch_id)
 
     def result(self):
@@ -164,6 +184,7 @@ class FinalHostCounts(ClockedCounts):
         records = closed.select(
             window_key_json(host, start, F.col("window_end")).alias("msg_key"),
             count_json(count).alias("msg_value"),
+            "ts",
             F.struct(*PARTITION, host, start, count.alias("fatal_count")).alias("window"),
         )
         self.publish(records, batch_id)
@@ -176,7 +197,8 @@ class FinalHostCounts(ClockedCounts):
 class WindowedWordCount(ClockedCounts, CountPublisher):
     """Publishes word counts per window as they change, keyed by the bare word.
 
-    An update's ``ts`` is that of the newest line counted in it, which tells its window.
+    An update has the ``ts`` of the newest line counted in it, which tells a tumbling window. The
+    stored topic also has its ``window_start``.
     """
 
     name: str = "windowed_words"
@@ -193,16 +215,12 @@ class WindowedWordCount(ClockedCounts, CountPublisher):
 
     def process(self, batch, batch_id):
         grown = self.advance(batch, batch_id).where("grown")
-        updates = grown.select(
-            F.col("word").alias("msg_key"),
-            F.col("records").alias("msg_value"),
-            F.timestamp_millis("last_ms").alias("ts"),
-        )
-        self.publish_counts(updates, batch_id)
+        updates = map_records(grown, F.col("word"), F.col("records"))
+        self.publish_counts(updates.select("msg_key", "msg_value", "ts", "window_start"), batch_id)
 
     def result(self):
-        updates = assign_windows(with_ms(self.topic.read()), self.windows)
-        return with_end(latest_counts(updates, "msg_key", "window_start"), self.windows).select(
+        latest = latest_counts(self.topic.read(), "msg_key", "window_start")
+        return with_end(latest, self.windows).select(
             F.col("msg_key").alias("word"),
             "window_start",
             "window_end",
@@ -211,6 +229,41 @@ class WindowedWordCount(ClockedCounts, CountPublisher):
         )
 
 
+@dataclass
+class EveryWordUpdate(WindowedWordCount):
+    """Publishes a windowed word count after every occurrence, and not just once per batch."""
+
+    name: str = "every_word_update"
+
+    def process(self, batch, batch_id):
+        # A word's repeats in one line are taken together, and are spread out again at the end.
+        line = self.admit(batch, batch_id).groupBy(
+            "word", "window_start", "closing_arrival_id", "arrival_id", "ts_ms"
+        )
+        records = F.col("records")
+        admitted = checkpoint(line.agg(F.sum(records).alias("records")))
+        scanned = running(
+            admitted, ["word", "window_start"], total=Sum(records), last_ms=Max(F.col("ts_ms"))
+        )
+        each_count = F.explode(F.sequence(F.col("total") - records + 1, "total"))
+        updates = (
+            scanned.where(F.col("arrival_id") > EARLIER)
+            .withColumns({"msg_key": F.col("word"), "ts": F.timestamp_millis("last_ms")})
+            .withColumn("msg_value", each_count)
+            .orderBy("arrival_id", "word", "window_start", "msg_value")
+        )
+        self.publish_counts(updates.select("msg_key", "msg_value", "ts", "window_start"), batch_id)
+        self.add_up(admitted, batch_id)
+
+    def result(self):
+        count = decode_count(F.col("msg_value")).alias("running_count")
+        updates = self.topic.read().select("arrival_id", "msg_key", count, record_ms())
+        numbered = running(updates, ["msg_key"], update_no=Sum(F.lit(1)))
+        return numbered.join(self.report.read(), "arrival_id").select(
+            F.col("msg_key").alias("out_key"), "update_no", "running_count", "ts_ms", "report_line"
+        )
+
+
 @dataclass
 class RetainedCounts(ClockedCounts):
     """Maintains a table of record counts per key and window that holds only the last day."""

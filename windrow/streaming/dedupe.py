@@ -11,7 +11,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.times import record_ms, utc_date
+from windrow.functions.times import HOUR_MS, record_ms, utc_date
 from windrow.operators.copies import CONTENT, FINGERPRINT, collapse_copies, with_fingerprint
 from windrow.operators.offsets import PARTITION
 from windrow.operators.records import map_records, with_defect
@@ -25,14 +25,14 @@ from windrow.streaming.job import CountPublisher, StreamJob, cached
 class RemembersRecords(StreamJob):
     """A job with an index of all records it has seen, by ``identity``.
 
-    The identity starts with the record's time, so a batch reads only its own span of the index.
+    The identity starts with the time in microseconds, so a batch reads only its hours of the index.
     """
 
     identity: ClassVar[list[str]] = FINGERPRINT
 
     @cached_property
     def seen(self) -> KeyedTable:
-        return self.store("seen", self.identity)
+        return self.store("seen", self.identity, time_grain=HOUR_MS * 1_000)
 
     def remember(self, distinct: DataFrame, batch_id: int) -> DataFrame:
         """Add distinct records to the index; ``is_new`` marks those that no earlier batch held."""
@@ -52,9 +52,6 @@ class DropResends(RemembersRecords):
 
     name: str = "drop_resends"
 
-    def transform(self, records):
-        return records.select("arrival_id", *CONTENT)
-
     def process(self, batch, batch_id):
         with cached(with_fingerprint(collapse_copies(batch))) as distinct:
             first_copies = self.remember(distinct, batch_id).where("is_new")

@@ -1,23 +1,26 @@
 """What all streaming jobs share: their locations, outputs, stores and life cycle."""
 
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from windrow.functions.arrivals import arrival_id, row_place
 from windrow.functions.codecs import decode_count, encode_count
+from windrow.functions.formats import RESULT_LINE, TAP_LINE
+from windrow.operators.offsets import interleave, partition_by_key
 from windrow.operators.records import map_values, with_report_line
 from windrow.sources import schemas
 from windrow.sources.batches import BatchFolder
 from windrow.sources.kafka import KafkaTopic
 from windrow.sources.keyed_table import KeyedTable
-from windrow.storage import Folder, scratch_folder
+from windrow.storage import Folder, checkpoint, scratch_folder
 
 COMMIT_INTERVAL_S = 10
 # The number under which a job writes what it prepares before its first batch.
@@ -67,6 +70,11 @@ class StreamJob:
     input_schema: ClassVar[str] = schemas.RECORD
     output_mode: ClassVar[str] = "append"
 
+    @property
+    def aggregates(self) -> bool:
+        """Whether ``transform`` is a streaming aggregation, to which order makes no difference."""
+        return self.output_mode != "append"
+
     def transform(self, records: DataFrame) -> DataFrame:
         """The streaming part. Only filters and projections made here reach the scan."""
         return records
@@ -84,7 +92,8 @@ class StreamJob:
     ) -> StreamingQuery:
         """Process a batch and save progress every ``interval_s``; with ``None``, end when idle."""
         self._check_state_belongs_to_output()
-        writer = self.transform(records).writeStream.foreachBatch(self.process)
+        streamed, process = self._steps(records)
+        writer = streamed.writeStream.foreachBatch(process)
         if interval_s is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -96,10 +105,23 @@ class StreamJob:
         self.start(records, interval_s=None).awaitTermination()
         if not Folder(self.spark, f"{self.checkpoint_path}/commits").children():
             # An input without files gives no batch. An empty one gives the outputs their columns.
-            nothing = self.spark.createDataFrame([], self.transform(records).schema)
-            self.process(nothing, SETUP_BATCH)
+            streamed, process = self._steps(records)
+            process(self.spark.createDataFrame([], streamed.schema), SETUP_BATCH)
         return self
 
+    def _steps(self, records: DataFrame) -> tuple[DataFrame, Callable[[DataFrame, int], None]]:
+        """What is streamed, and what is done with each batch of it."""
+        unordered = "arrival_id" in self.input_schema and "arrival_id" not in records.columns
+        if self.aggregates or not unordered:
+            return self.transform(records), self.process
+
+        def order_and_process(batch: DataFrame, batch_id: int) -> None:
+            own_id = arrival_id(batch_id, F.col("merged_no")).alias("arrival_id")
+            ordered = checkpoint(interleave(batch).select(own_id, *batch.columns))
+            self.process(self.transform(ordered), batch_id)
+
+        return records, order_and_process
+
     @property
     def checkpoint_path(self) -> str:
         return f"{self.locations.state}/{self.name}/checkpoint"
@@ -115,18 +137,31 @@ class StreamJob:
     def store(self, name: str, keys: Sequence[str], **options) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.locations.state}/{self.name}/{name}", keys, **options)
 
-    def publish(self, records: DataFrame, batch_id: int) -> DataFrame:
+    def publish(self, records: DataFrame, batch_id: int, place: Column | None = None) -> DataFrame:
         """Append records to the output topic and return them as stored.
 
-        Results that a job has computed get the time of publishing as ``ts`` and their batch number
-        as ``arrival_id``, which orders the updates of each key for the jobs that read the topic.
+        What they lack of the record layout is filled in, so that any job can read the topic. Ids
+        and offsets rise with the batch, and within it with ``place`` or else the order of the rows.
+        The topic is the job's name, the partition follows the key, and the time is the present.
         """
-        stamps = {"arrival_id": F.lit(batch_id).cast("long"), "ts": F.current_timestamp()}
-        missing = {name: value for name, value in stamps.items() if name not in records.columns}
-        stored = self.topic.append(records.withColumns(missing), batch_id)
+        stamps = {
+            "arrival_id": arrival_id(batch_id, F.col("_place")),
+            "topic": F.lit(self.name),
+            "partition_id": partition_by_key(),
+            "msg_offset": F.col("arrival_id"),
+            "ts": F.current_timestamp(),
+        }
+        given = records.columns
+        records = records.withColumn("_place", row_place() if place is None else place)
+        for name in (name for name in stamps if name not in given):
+            records = records.withColumn(name, stamps[name])
+        return self.forward(self.topic.append(records.drop("_place"), batch_id))
+
+    def forward(self, published: DataFrame) -> DataFrame:
+        """Send stored records on to the broker, if there is one, and return them."""
         if self.locations.forward_to:
-            KafkaTopic.at(self.locations.forward_to).send(stored)
-        return stored
+            KafkaTopic.at(self.locations.forward_to).send(published)
+        return published
 
     def _check_state_belongs_to_output(self) -> None:
         # Batches would be numbered from 0 again and be mistaken for those already written.
@@ -140,20 +175,27 @@ class StreamJob:
                 )
 
 
-class CountPublisher(StreamJob):
-    """A job whose output topic carries changing counts, as text key and 8-byte value."""
+class Reporter(StreamJob):
+    """A job that writes a readable line for every result that it publishes."""
 
     @cached_property
     def report(self) -> BatchFolder:
-        """One readable line per published update."""
+        """Each ``report_line`` with the ``arrival_id`` of its record."""
         return self.side_output("report")
 
+    def report_on(self, published: DataFrame, batch_id: int, template: str = RESULT_LINE) -> None:
+        lines = with_report_line(published, template)
+        self.report.append(lines.select("arrival_id", "report_line"), batch_id)
+
+
+class CountPublisher(Reporter):
+    """A job whose output topic carries changing counts, as text key and 8-byte value."""
+
     def publish_counts(self, counts: DataFrame, batch_id: int) -> None:
         """Publish and report rows whose ``msg_value`` is the new count of their ``msg_key``."""
         value = F.col("msg_value")
         published = self.publish(map_values(counts, encode_count(value)), batch_id)
-        lines = with_report_line(map_values(published, decode_count(value)))
-        self.report.append(lines.select("report_line"), batch_id)
+        self.report_on(map_values(published, decode_count(value)), batch_id, TAP_LINE)
 
 
 def latest_counts(updates: DataFrame, *keys: str) -> DataFrame:

@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 
 from windrow.functions.times import HOUR_MS, MINUTE_MS, record_ms
 from windrow.operators.alerts import status_periods, throttle
-from windrow.operators.logs import FATAL, LEVEL_FIELD, at_levels, fatal_events
+from windrow.operators.logs import FATAL, LEVEL_FIELD, at_levels, fatal_events, with_strings
 from windrow.operators.records import keyed, map_values, union_all
-from windrow.operators.sessions import merge_spans, pane_spans, silences, with_pane, with_precursors
+from windrow.operators.sessions import (
+    merge_spans,
+    narrow_gaps,
+    pane_spans,
+    silences,
+    with_pane,
+    with_precursors,
+)
 from windrow.sizing import look_up
+from windrow.sources.batches import BATCH, BatchFolder
 from windrow.sources.keyed_table import KeyedTable
 from windrow.storage import checkpoint
 from windrow.streaming.job import StreamJob, cached
@@ -55,27 +63,32 @@ class FatalSessions(Sessions):
 
 
 @dataclass
-class SilentKeys(Sessions):
+class SilentKeys(StreamJob):
     """Keeps a table of the times when a key sent nothing for over an hour.
 
-    Silences are the gaps between sessions. One is listed while it still lasts, and late records
-    shorten, split or remove it.
+    A silence is listed while it still lasts, and late records shorten, split or remove it. Gaps are
+    stored by their end, so a batch reads only those that its own times can fall into.
     """
 
     name: str = "silent_keys"
     gap_ms: int = HOUR_MS
 
     @cached_property
-    def silences(self) -> KeyedTable:
-        return self.store("silences", ["msg_key", "last_seen_ms"])
+    def gaps(self) -> KeyedTable:
+        return self.store("gaps", ["back_ms", "msg_key"])
+
+    def transform(self, records):
+        return keyed(records).select("msg_key", "arrival_id", record_ms())
 
     def process(self, batch, batch_id):
-        super().process(batch, batch_id)
-        current = silences(self.sessions.before(batch_id + 1), self.gap_ms)
-        self.silences.rewrite(self.silences.before(batch_id), current, batch_id)
+        spans = checkpoint(pane_spans(batch, self.gap_ms))
+        stored = self.gaps.matching(spans, batch_id, ["msg_key"])
+        if stored is not None:
+            stored = stored.where(F.col("back_ms") > spans.agg(F.min("first_ms")).first()[0])
+        self.gaps.rewrite(stored, narrow_gaps(stored, spans, self.gap_ms), batch_id)
 
     def result(self):
-        return self.silences.read()
+        return silences(self.gaps.read(), self.gap_ms)
 
 
 @dataclass
@@ -98,7 +111,8 @@ class FatalAlerts(StreamJob):
             pauses = self.pauses.matching(batch, batch_id)
             alerts = throttle(batch, self.pause_ms, pauses)
             details = F.to_json(F.struct("ts_ms", "muted_before"))
-            published = self.publish(map_values(alerts, details), batch_id)
+            timed = alerts.withColumn("ts", F.timestamp_millis("ts_ms"))
+            published = self.publish(map_values(timed, details), batch_id)
             self.pauses.upsert(_pauses_after(batch, published, pauses), batch_id)
 
     def result(self):
@@ -127,8 +141,14 @@ class StatusHistory(StreamJob):
     name: str = "status_history"
 
     @cached_property
-    def periods(self) -> KeyedTable:
-        return self.store("periods", ["msg_key", "from_arrival_id"])
+    def changes(self) -> BatchFolder:
+        """The periods that each batch began, extended or ended."""
+        return self.side_output("periods")
+
+    @cached_property
+    def current(self) -> KeyedTable:
+        """Each key's period that has not ended. A batch needs nothing else of the history."""
+        return self.store("current", ["msg_key"])
 
     def transform(self, records):
         status = F.when(F.col(LEVEL_FIELD) == FATAL, "down").otherwise("up").alias("status")
@@ -137,12 +157,16 @@ class StatusHistory(StreamJob):
 
     def process(self, batch, batch_id):
         with cached(batch):
-            stored = self.periods.matching(batch, batch_id, ["msg_key"])
-            current = None if stored is None else stored.where("to_arrival_id IS NULL")
-            self.periods.upsert(status_periods(batch, current), batch_id)
+            periods = status_periods(batch, self.current.matching(batch, batch_id))
+            changed = self.changes.append(periods, batch_id)
+        self.current.upsert(changed.where("to_arrival_id IS NULL"), batch_id)
 
     def result(self):
-        return self.periods.read()
+        # Going by the store's version keeps the two parts consistent while a batch is written.
+        version = self.current.next_version()
+        complete = self.changes.read().where(F.col(BATCH) < version)
+        ended = complete.where("to_arrival_id IS NOT NULL").drop(BATCH)
+        return union_all(ended, self.current.before(version))
 
 
 @dataclass
@@ -158,11 +182,11 @@ class FatalPrecursors(StreamJob):
 
     @cached_property
     def errors(self) -> KeyedTable:
-        return self.store("errors", ["pane", "arrival_id"])
+        return self.store("errors", ["pane", "arrival_id"], time_grain=self.span_ms)
 
     @cached_property
     def fatals(self) -> KeyedTable:
-        return self.store("fatals", ["pane", "arrival_id"])
+        return self.store("fatals", ["pane", "arrival_id"], time_grain=self.span_ms)
 
     def transform(self, records):
         failures = at_levels(records, FATAL, "ERROR", fields="message STRING")
@@ -198,3 +222,47 @@ class FatalPrecursors(StreamJob):
             F.col("last_precursor.arrival_id").alias("last_error_id"),
             F.col("last_precursor.message").alias("last_error_message"),
         )
+
+
+@dataclass
+class FailedRequests(StreamJob):
+    """Publishes all records of each request, by ``trace_id``, that has a FATAL record.
+
+    A request may fail however long after it began, so its records wait in a store until it does.
+    Those that waited are published with the batch of the failure, under their own ``arrival_id``.
+    """
+
+    name: str = "failed_requests"
+
+    @cached_property
+    def failures(self) -> KeyedTable:
+        """The ``first_fatal_id`` of every request that has failed."""
+        return self.store("failures", ["trace_id"])
+
+    @cached_property
+    def waiting(self) -> KeyedTable:
+        return self.store("waiting", ["trace_id", "arrival_id"])
+
+    def transform(self, records):
+        parsed = with_strings(records, "trace_id", LEVEL_FIELD)
+        return parsed.where(F.isnotnull("trace_id"))
+
+    def process(self, batch, batch_id):
+        traced = checkpoint(batch)
+        fatal = traced.where(F.col(LEVEL_FIELD) == FATAL).select("trace_id", "arrival_id")
+        first = F.min("first_fatal_id").alias("first_fatal_id")
+        failing = self.failures.merge(fatal.toDF("trace_id", "first_fatal_id"), batch_id, [first])
+
+        released = self.waiting.matching(failing, batch_id, ["trace_id"])
+        failed = checkpoint(self.failures.matching(traced, batch_id + 1))
+        judged = look_up(traced, failed, ["trace_id"], "left")
+        if released is not None:
+            released = look_up(released.drop("first_fatal_id"), failed, ["trace_id"])
+        has_failed = F.isnotnull("first_fatal_id")
+        self.publish(union_all(judged.where(has_failed), released).drop(LEVEL_FIELD), batch_id)
+        self.waiting.upsert(union_all(judged.where(~has_failed), released), batch_id, has_failed)
+
+    def result(self):
+        return self.topic.read().select(
+            "arrival_id", "msg_key", "msg_value", record_ms(), "trace_id", "first_fatal_id"
+        )

@@ -21,11 +21,11 @@ from windrow.sizing import look_up
 from windrow.sources.batches import BATCH, BatchFolder
 from windrow.sources.keyed_table import KeyedTable
 from windrow.storage import checkpoint
-from windrow.streaming.job import StreamJob, cached
+from windrow.streaming.job import Reporter, StreamJob, cached
 
 
 @dataclass
-class RunningConcat(StreamJob):
+class RunningConcat(Reporter):
     """Appends every payload to one growing text, and reports the FATAL records on the side.
 
     Publishing the whole text after each record would take quadratic space. A batch publishes only
@@ -44,16 +44,17 @@ class RunningConcat(StreamJob):
         return self.store("last_piece", ["msg_key"])
 
     def process(self, batch, batch_id):
-        with cached(batch):
-            self.fatal_records.append(filter_field(batch), batch_id)
-            pieces = concat_in_pieces(
-                rekey(batch.where("msg_value != ''"), F.lit(WHOLE_STREAM_KEY)),
-                last_pieces=self.last_piece.before(batch_id),
-                piece_length=self.piece_length,
-            )
-            published = self.publish(pieces.withColumnRenamed("piece", "msg_value"), batch_id)
-        last = published.drop("arrival_id", "ts").orderBy(F.desc("piece_no")).limit(1)
-        self.last_piece.replace(last.withColumnRenamed("msg_value", "piece"), batch_id)
+        self.fatal_records.append(filter_field(batch), batch_id)
+        pieces = concat_in_pieces(
+            rekey(batch.where("msg_value != ''"), F.lit(WHOLE_STREAM_KEY)),
+            last_pieces=self.last_piece.before(batch_id),
+            piece_length=self.piece_length,
+        )
+        updates = pieces.withColumnRenamed("piece", "msg_value")
+        published = self.publish(updates, batch_id, place=F.col("piece_no"))
+        self.report_on(published, batch_id)
+        last = published.select(*updates.columns).orderBy(F.desc("piece_no")).limit(1)
+        self.last_piece.replace(last.toDF(*pieces.columns), batch_id)
 
     def result(self):
         # Only a batch's last piece is published again, so the text itself needs no shuffle.
@@ -78,7 +79,7 @@ class WindowedConcat(StreamJob):
 
     @cached_property
     def texts(self) -> KeyedTable:
-        return self.store("texts", [*self.text_key, "piece_no"])
+        return self.store("texts", [*self.text_key, "piece_no"], time_grain=self.windows.hop_ms)
 
     def transform(self, records):
         usable = without_nulls(records, "msg_key", "msg_value")
@@ -86,11 +87,9 @@ class WindowedConcat(StreamJob):
         return windowed.select(*self.text_key, "arrival_id", "msg_value")
 
     def process(self, batch, batch_id):
-        with cached(batch):
-            stored = self.texts.matching(batch, batch_id, self.text_key)
-            last = None if stored is None else latest_per_key(stored, self.text_key, "piece_no")
-            pieces = concat_in_pieces(batch, self.text_key, last, self.piece_length)
-            self.texts.upsert(pieces, batch_id)
+        stored = self.texts.matching(batch, batch_id, self.text_key)
+        last = None if stored is None else latest_per_key(stored, self.text_key, "piece_no")
+        self.texts.upsert(concat_in_pieces(batch, self.text_key, last, self.piece_length), batch_id)
 
     def result(self):
         """Each text in one row. Read ``texts`` instead where a text may be too long for that."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.codecs import byte_length
-from windrow.functions.formats import RECORD_LINE
+from windrow.functions.formats import RECORD_LINE, TAP_LINE
 from windrow.functions.times import record_ms, utc_date
 from windrow.operators.aggregates import count_by
 from windrow.operators.logs import (
@@ -19,12 +19,12 @@ from windrow.operators.logs import (
     with_route,
     with_verdict,
 )
-from windrow.operators.offsets import PARTITION, assign_offsets
+from windrow.operators.offsets import OUTPUT_PARTITIONS, PARTITION, assign_offsets
 from windrow.operators.records import map_records, peek, with_report_line
 from windrow.sources import schemas
 from windrow.sources.batches import BATCH, BatchFolder
 from windrow.sources.keyed_table import KeyedTable
-from windrow.streaming.job import StreamJob, cached
+from windrow.streaming.job import Reporter, StreamJob
 
 
 @dataclass
@@ -67,18 +67,13 @@ class Report(StreamJob):
 
 
 @dataclass
-class Merge(Copy):
+class Merge(Copy, Reporter):
     """Appends the records of all inputs to the output topic and reports each as ``key: value``."""
 
     name: str = "merge"
 
-    @cached_property
-    def report(self) -> BatchFolder:
-        return self.side_output("report")
-
     def process(self, batch, batch_id):
-        lines = with_report_line(self.publish(batch, batch_id), RECORD_LINE)
-        self.report.append(lines.select("report_line"), batch_id)
+        self.report_on(self.publish(batch, batch_id), batch_id, RECORD_LINE)
 
     def result(self):
         return with_report_line(super().result(), RECORD_LINE)
@@ -97,15 +92,11 @@ class FieldFilter(Copy):
 
 
 @dataclass
-class Tap(StreamJob):
+class Tap(Reporter):
     """Passes records on unchanged, reports each, and keeps totals per input partition."""
 
     name: str = "tap"
 
-    @cached_property
-    def report(self) -> BatchFolder:
-        return self.side_output("report")
-
     @cached_property
     def totals(self) -> KeyedTable:
         return self.store("totals", PARTITION)
@@ -115,7 +106,7 @@ class Tap(StreamJob):
 
     def process(self, batch, batch_id):
         passed = self.publish(batch, batch_id)
-        self.report.append(with_report_line(passed).select("report_line"), batch_id)
+        self.report_on(passed, batch_id, TAP_LINE)
         measures = {
             "records": (F.sum, F.lit(1)),
             "null_keys": (F.sum, F.col("msg_key").isNull().cast("int")),
@@ -155,11 +146,9 @@ class Screen(StreamJob):
 
     def process(self, batch, batch_id):
         unusable = F.col("verdict").isin(*UNUSABLE_VERDICTS)
-        with cached(batch):
-            self.quarantine.append(batch.where(unusable), batch_id)
-            self.publish(batch.where(~unusable), batch_id)
-            total = F.sum("records").alias("records")
-            self.verdicts.merge(count_by(batch, "verdict"), batch_id, [total])
+        passed, rejected = self.topic.append_except(batch, batch_id, unusable, self.quarantine)
+        counts = count_by(self.forward(passed).unionByName(rejected), "verdict")
+        self.verdicts.merge(counts, batch_id, [F.sum("records").alias("records")])
 
     def result(self):
         return self.topic.read().unionByName(self.quarantine.read()).drop(BATCH)
@@ -193,7 +182,7 @@ class PartitionByKey(Copy):
     """Publishes records as bytes, to partitions that keep each key together and in order."""
 
     name: str = "partition"
-    partitions: int = 16
+    partitions: int = OUTPUT_PARTITIONS
 
     @cached_property
     def next_offsets(self) -> KeyedTable:
@@ -201,7 +190,7 @@ class PartitionByKey(Copy):
 
     def transform(self, records):
         as_bytes = [F.col(name).cast("binary") for name in ("msg_key", "msg_value")]
-        return map_records(records, *as_bytes).drop("topic")
+        return map_records(records, *as_bytes).withColumn("topic", F.lit(self.name))
 
     def process(self, batch, batch_id):
         placed = assign_offsets(batch, self.partitions, self.next_offsets.before(batch_id))
