@@ -9,4 +9,6 @@ The layers, each built on those before it:
 * ``streaming``: restartable Structured Streaming jobs and the application that runs them.
 * ``maintenance``: batch jobs that import, correct and replay into stored tables.
 * ``plans``: named queries that run an operator, model or job over a folder of tables.
+
+``llm`` holds optional operators for training corpora. None of the layers imports it.
 """
