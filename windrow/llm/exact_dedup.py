@@ -33,53 +33,56 @@ def find_exact_duplicates(
     Texts are equal if their ``normalised_text`` is, so null and empty texts form one group. Of
     equal texts the smallest ``doc_id`` is kept. A null id ranks last, and a hash of the text
     decides between rows with one id. Repeats of a row count in ``group_size`` and share its
-    verdict. ``extras`` are expressions over ``docs`` to report; other columns are ignored.
+    verdict. Texts of any length are compared whole, and an empty table gives no rows. ``extras``
+    are expressions over ``docs`` to report; other columns are ignored.
     """
-    verdicts = _verdicts(docs, prefix_chars, extras or {})
-    reported = ["extras.*"] if extras else []
-    return verdicts.select("doc_id", "keep_id", "group_size", "kept", *reported)
+    settled, contested = _refine(docs, prefix_chars, extras or {})
+    alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1), "kept": F.lit(True)}
+    columns = ["doc_id", *alone, *(["extras.*"] if extras else [])]
+    return contested.select(*columns).union(settled.withColumns(alone).select(*columns))
 
 
 def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """The rows that ``find_exact_duplicates`` keeps, unchanged. A repeated row stays once."""
-    return survivors(docs, _verdicts(docs, prefix_chars, {}))
+    _, contested = _refine(docs, prefix_chars, {})
+    return survivors(docs, contested)
 
 
-def _verdicts(docs: DataFrame, prefix_chars: int, extras: Mapping[str, Column]) -> DataFrame:
+def _refine(
+    docs: DataFrame, prefix_chars: int, extras: Mapping[str, Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that length and prefix prove unique, and the verdicts on all others."""
     named = [value.alias(name) for name, value in extras.items()]
     reported = [F.struct(*named).alias("extras")] if named else []
-    keyed = docs.select("doc_id", "text", *row_key(), *reported)
 
-    def sketched(rows: DataFrame) -> DataFrame:
-        prefix = F.substring("text", 1, prefix_chars)
-        sketch = {"length": F.octet_length("text"), "prefix_hash": F.xxhash64(prefix)}
-        return rows.withColumn("text", normalised_text()).withColumns(sketch)
+    def sketched(rows: DataFrame, *more: Column) -> DataFrame:
+        texts = rows.select("doc_id", normalised_text().alias("text"), *reported, *more)
+        prefix_hash = F.xxhash64(F.substring("text", 1, prefix_chars))
+        return texts.withColumns({"length": F.octet_length("text"), "prefix_hash": prefix_hash})
 
-    sketches = checkpoint(sketched(keyed).drop("text"))
+    sketches = checkpoint(sketched(docs).drop("text"))
     same_length = look_up(sketches, _shared(sketches, ["length"]), ["length"], "left_semi")
     same_start = _shared(same_length, _SKETCH)
     marked = look_up(sketches, same_start, _SKETCH, "left")
 
-    reread = sketched(_possibly_among(keyed, marked.where("count > 1")))
+    reread = sketched(_possibly_among(docs, marked.where("count > 1")), *row_key())
     hashed = checkpoint(reread.withColumn("full_hash", F.unhex(F.sha2("text", 256))).drop("text"))
-    contested = elect(look_up(hashed, same_start, _SKETCH, "left_semi"), "full_hash")
-    alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1), "kept": F.lit(True)}
-    settled = marked.where(F.isnull("count")).drop("count").withColumns(alone)
-    return contested.drop("full_hash").unionByName(settled)
+    contested = look_up(hashed, same_start, _SKETCH, "left_semi")
+    return marked.where(F.isnull("count")), elect(contested, "full_hash")
 
 
 def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
     return checkpoint(rows.groupBy(*keys).count().where("count > 1"))
 
 
-def _possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows with a wanted ``id_key`` and some others, by a Bloom filter of bounded size.
+def _possibly_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows with a wanted ``doc_id`` and some others, by a Bloom filter of bounded size.
 
     A join to the ids themselves would shuffle the texts once the ids outgrow a broadcast. An
     overfull filter only lets more texts through to be hashed.
     """
-    word = F.pmod(F.xxhash64("id_key"), F.lit(_FILTER_WORDS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash(id_key, {seed}) & 63)" for seed in range(2)))
-    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
-    present = (word == F.col("word")) & (F.col("set_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), present, "left_semi")
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(doc_id, {seed}) & 63)" for seed in range(2)))
+    words = checkpoint(wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    present = (word == words["word"]) & (words["bits"].bitwiseAND(bits) == bits)
+    return docs.join(F.broadcast(words), present, "left_semi")

@@ -12,10 +12,8 @@ ROW_KEY = ["id_key", "text_key"]
 
 def row_key() -> list[Column]:
     """What tells rows apart and ranks them: the id, null last, then a hash of the text."""
-    return [
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LARGEST_ID)).alias("id_key"),
-        F.xxhash64("text").alias("text_key"),
-    ]
+    id_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LARGEST_ID))
+    return [id_key.alias("id_key"), F.xxhash64("text").alias("text_key")]
 
 
 def elect(members: DataFrame, group: str) -> DataFrame:
