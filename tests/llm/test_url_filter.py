@@ -78,8 +78,14 @@ def test_site_rules_come_first_and_odd_urls_are_judged(spark, rules):
     assert_other_columns_stay(judged, "host", "path", "rule", "verdict")
 
 
-def test_a_family_of_long_urls_does_not_explode(spark):
-    path = "/".join(a + b for a, b in combinations("abcdefghij", 2))
-    family = [(f"http://spam.test/{path}/{n}", True) for n in range(100)]
-    mined = mine_block_rules(frame(spark, family + labelled_urls(3, 200), EXAMPLES))
-    assert set(bag(judge_urls(frame(spark, family, EXAMPLES), mined), "verdict")) == {("block",)}
+def test_a_rule_is_found_exactly_within_a_family_of_long_urls(spark):
+    shared = "/".join(a + b for a, b in combinations("abcdefgh", 2))
+    examples = [
+        (f"{url.split('?')[0]}/{shared}" if number % 4 else url, blocked)
+        for number, (url, blocked) in enumerate(labelled_urls(3, 100))
+    ]
+    mined = mine_block_rules(frame(spark, examples, EXAMPLES)).collect()
+    assert {tuple(rule.tokens): rule.support for rule in mined} == {
+        ("host:pills",): sum("pills" in url for url, _ in examples),
+        ("host:win", "path:free"): sum("win.test/free" in url for url, _ in examples),
+    }

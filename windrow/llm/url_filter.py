@@ -1,7 +1,7 @@
 """Allowing and blocking URLs, by listed sites first and then by rules mined from labels.
 
-FP-growth finds the combinations of URL tokens that often come with the label "blocked". Those with
-enough support and confidence become rules, and URLs meet them through an inverted index.
+FP-growth finds the combinations of tokens that are frequent among the URLs labelled as blocked.
+Those with enough support and confidence become rules, and URLs meet them through an inverted index.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,8 @@ from windrow.sizing import look_up
 from windrow.storage import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
-_BLOCKED = "label:blocked"
+# FP-growth lists every subset of a frequent basket, so it is not given longer baskets than this.
+_LONGEST_GROWN = 12
 
 
 class SiteRule(NamedTuple):
@@ -39,49 +40,60 @@ def mine_block_rules(
     min_support: float = 0.002,
     min_count: int = 5,
     min_confidence: float = 0.8,
-    tokens_per_example: int = 12,
+    max_rule_tokens: int = 3,
 ) -> DataFrame:
     """Rules from rows of ``url`` and ``blocked``: ``tokens``, ``key``, ``support``, ``confidence``.
 
-    A rule's ``support`` is the number of blocked URLs with all its tokens. It is at least
-    ``min_count``, and at least the share ``min_support`` of all labelled URLs. A rule is pruned if
-    it also holds without one of its tokens. ``key`` is its rarest token.
+    A rule combines up to ``max_rule_tokens`` tokens, of which ``key`` is the rarest. Its
+    ``support``, the number of blocked URLs that have them all, is at least ``min_count`` and at
+    least the share ``min_support`` of all labelled URLs. A rule is pruned if it also holds without
+    one of its tokens.
 
-    A family of URLs that share n tokens has 2**n frequent combinations. So an example is described
-    by at most ``tokens_per_example`` frequent tokens, those most often blocked. A URL counts once
-    however often it is given, as blocked if any of its rows says so; rows with a null are ignored.
+    A URL counts once however often it is given, as blocked if any of its rows says so. Rows with a
+    null are ignored, and no rows give no rules.
     """
     urls = labelled.select("url", "blocked").dropna().groupBy("url")
-    examples = checkpoint(urls.agg(F.bool_or("blocked").alias("blocked")))
-    total = examples.count()
-    needed = max(min_count, min_support * total, 1)
+    distinct = urls.agg(F.bool_or("blocked").alias("blocked"))
+    examples = checkpoint(distinct.withColumn("own", url_tokens(F.col("url"))))
+    needed = max(min_count, min_support * examples.count(), 1)
 
-    postings = examples.withColumn("token", F.explode(url_tokens(F.col("url"))))
+    postings = examples.select("url", "blocked", F.explode("own").alias("token"))
     counts = [F.count("*").alias("urls"), F.count_if("blocked").alias("support")]
     frequent = checkpoint(postings.groupBy("token").agg(*counts).where(F.col("support") >= needed))
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("support") / F.col("urls"), "token")))
-    label = F.array_compact(F.array(F.when(F.col("blocked"), _BLOCKED)))
-    baskets = checkpoint(
-        look_up(postings, frequent, ["token"])
-        .groupBy("url", "blocked")
-        .agg(F.concat(F.slice(ranked["token"], 1, tokens_per_example), label).alias("items"))
-    )
-
-    # Half a basket less, so that rounding the share cannot lose a combination at the threshold.
-    model = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(baskets.count(), 1))).fit(baskets)
-    rules = _confident_rules(model.freqItemsets, needed, min_confidence)
-    return checkpoint(_keyed(_most_general(rules), frequent))
-
-
-def _confident_rules(itemsets: DataFrame, needed: float, min_confidence: float) -> DataFrame:
-    """Each combination is frequent both with and without the label; the ratio is its confidence."""
-    tokens = F.sort_array(F.array_remove("items", _BLOCKED)).alias("tokens")
-    support = F.max(F.when(F.array_contains("items", _BLOCKED), F.col("freq")))
-    rules = itemsets.groupBy(tokens).agg(
-        support.alias("support"), (support / F.max("freq")).alias("confidence")
-    )
+    per_url = look_up(postings.where("blocked"), frequent, ["token"], "left_semi").groupBy("url")
+    baskets = checkpoint(per_url.agg(F.sort_array(F.collect_list("token")).alias("items")))
+    candidates = _keyed(_combinations(baskets, needed, max_rule_tokens), frequent)
+
+    counted = _matches(examples, checkpoint(candidates)).groupBy("tokens", "key").agg(*counts)
+    rules = counted.withColumn("confidence", F.col("support") / F.col("urls")).drop("urls")
     strong = (F.col("support") >= needed) & (F.col("confidence") >= min_confidence)
-    return checkpoint(rules.where(strong & (F.size("tokens") > 0)))
+    return checkpoint(_most_general(checkpoint(rules.where(strong))))
+
+
+def _combinations(baskets: DataFrame, needed: float, max_size: int) -> DataFrame:
+    """All sorted sets of ``tokens`` that are in ``needed`` baskets, and perhaps some more.
+
+    Such a set has at least its overall share among the short baskets or among the long ones. The
+    short go to FP-growth, and of the long only the subsets up to ``max_size`` are listed.
+    """
+    short = F.size("items") <= _LONGEST_GROWN
+    total, long_total = baskets.agg(F.count("*"), F.count_if(~short)).first()
+    # Half a basket less, so that rounding the share cannot lose a set at the threshold.
+    share = min(1.0, (needed - 0.5) / max(total, 1))
+    grown = FPGrowth(minSupport=share).fit(baskets.where(short)).freqItemsets
+    found = grown.select(F.sort_array("items").alias("tokens")).where(F.size("tokens") <= max_size)
+
+    subsets = baskets.where(~short).groupBy("items").count()
+    subsets = subsets.withColumn("tokens", F.array().cast("array<string>"))
+    for _ in range(max_size if long_total else 0):
+        subsets = subsets.select("*", F.posexplode("items").alias("place", "item")).select(
+            F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
+            F.array_append("tokens", F.col("item")).alias("tokens"),
+            "count",
+        )
+        listed = subsets.groupBy("tokens").agg(F.sum("count").alias("count"))
+        found = found.union(listed.where(F.col("count") >= share * long_total).select("tokens"))
+    return found
 
 
 def _most_general(rules: DataFrame) -> DataFrame:
@@ -91,14 +103,18 @@ def _most_general(rules: DataFrame) -> DataFrame:
     return rules.join(redundant, "tokens", "left_anti")
 
 
-def _keyed(rules: DataFrame, frequent: DataFrame) -> DataFrame:
-    return (
-        rules.withColumn("token", F.explode("tokens"))
-        .join(frequent.select("token", "urls"), "token")
-        .groupBy(*rules.columns)
-        .agg(F.min(F.struct("urls", "token"))["token"].alias("key"))
-        .select("tokens", "key", "support", "confidence")
-    )
+def _keyed(combinations: DataFrame, frequent: DataFrame) -> DataFrame:
+    members = combinations.withColumn("token", F.explode("tokens")).join(frequent, "token")
+    return members.groupBy("tokens").agg(F.min(F.struct("urls", "token"))["token"].alias("key"))
+
+
+def _matches(urls: DataFrame, index: DataFrame) -> DataFrame:
+    """Each URL with each stored rule whose ``tokens`` are all among its ``own``.
+
+    The index lists a rule under its rarest token only, so a URL meets few rules that do not fit.
+    """
+    probes = urls.withColumn("key", F.explode("own"))
+    return look_up(probes, index, ["key"]).where(F.size(F.array_except("tokens", "own")) == 0)
 
 
 def judge_urls(
@@ -109,7 +125,8 @@ def judge_urls(
     The longest site rule that fits is named in ``rule`` and decides; of equal ones, the first.
     Otherwise a URL is blocked if it has all tokens of a mined rule, and else allowed. The most
     confident such rule is reported either way. A null or malformed URL has an empty host and path
-    and is allowed. Every row is judged on its own; columns named like the results are replaced.
+    and is allowed. Every row is judged on its own and whole, also a repeated or very long one, and
+    an empty table gives no rows. Columns named like the results are replaced.
     """
     rows = pages.select(F.struct("*").alias("row"), F.coalesce("url", F.lit("")).alias("url"))
     matched = look_up(rows, _best_mined_rules(rows.select("url"), mined_rules), ["url"], "left")
@@ -129,9 +146,7 @@ def judge_urls(
 
 
 def _best_mined_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The index lists a rule under its rarest token only, so a URL meets few that do not fit."""
-    probes = urls.withColumn("own", url_tokens(F.col("url"))).withColumn("key", F.explode("own"))
-    fitting = look_up(probes, rules, ["key"]).where(F.size(F.array_except("tokens", "own")) == 0)
+    fitting = _matches(urls.withColumn("own", url_tokens(F.col("url"))), rules)
     rule = F.struct("confidence", "support", F.array_join("tokens", " ").alias("mined_rule"))
     best = fitting.groupBy("url").agg(F.max(rule).alias("best"))
     return checkpoint(best.select("url", "best.mined_rule", "best.confidence"))
