@@ -83,7 +83,8 @@ def classify_quality(
 
     A document without a host has an empty one and gets the corpus's mean as its prior. Of several
     sites for one id the smallest counts, and of several labels the good one. A null text is judged
-    as empty, and each repeat of a row counts. Without any label, every score is 0.5.
+    as empty, a very long one whole, and each repeat of a row counts. Without any label every score
+    is 0.5, and an empty table gives no rows.
     """
 
     def featurize(texts: pa.Array) -> list[list[float]]:

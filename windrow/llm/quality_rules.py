@@ -109,7 +109,8 @@ def apply_rules(
     """Add ``rejected_by``, a rule that the document breaks, and ``kept``, true if there is none.
 
     A rule that gives null does not reject. Under the ``standard_rules``, a null or empty text has
-    too few words. Every row is judged on its own; columns named like the results are replaced.
+    too few words. Every row is judged on its own and whole, also a repeated or very long one, and
+    an empty table gives no rows. Columns named like the results are replaced.
     """
     estimates = estimate_rules(docs, standard_rules() if rules is None else rules, sample_size)
     cascade = first_broken([estimate.rule for estimate in estimates])

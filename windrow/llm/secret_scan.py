@@ -96,8 +96,9 @@ def find_secrets(docs: DataFrame, kinds: Sequence[SecretKind] = KINDS) -> DataFr
 
     Places count code points from 0, and ``end`` is exclusive. Secrets are ordered by start, then as
     in ``kinds``. Matches of one kind are leftmost and do not overlap, and a match that fails its
-    checks still uses up its text. A null or empty text has none, every row is scanned on its own,
-    and a column named ``secrets`` is replaced.
+    checks still uses up its text. A null or empty text has none. Every row is scanned on its own
+    and whole, also a repeated or very long one, and an empty table gives no rows. A column named
+    ``secrets`` is replaced.
     """
 
     def scan(texts: pa.Array) -> list[list[Secret]]:

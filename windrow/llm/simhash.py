@@ -46,7 +46,8 @@ def find_near_duplicates(
     the smallest ``doc_id`` that links lead to; that row is kept. Null, empty and wordless texts
     have the fingerprint 0, which is linked like any other. A null id ranks last, and a hash of the
     text decides between rows with one id. Repeats of a row count in ``group_size`` and share its
-    verdict. Other columns are ignored.
+    verdict. Texts of any length are used whole, an empty table gives no rows, and other columns are
+    ignored.
     """
     verdicts = _verdicts(docs, shingle_words, max_distance)
     component_id = F.col("keep_id").alias("component_id")

@@ -81,7 +81,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence: float =
 
     Each of those has a ``start`` and an exclusive ``end`` in code points, and its own ``score``. A
     null or empty text has no sentence and gets the score of the leak. Every row is scored on its
-    own, and columns with the names of the results are replaced.
+    own and whole, also a repeated or very long one, and an empty table gives no rows. Columns with
+    the names of the results are replaced.
     """
     judgement = _judgement(model, min_sentence)
     return docs.withColumns({name: judgement[name] for name in ("score", "sentences")})
