@@ -20,9 +20,9 @@ from tests.llm.support import (
     prose,
     unpacked,
 )
-from tests.support import frame, plan_of
+from tests.support import bag, frame, plan_of
 from windrow.llm import bpe
-from windrow.llm.bpe import Decoder, decode_documents, encode_documents
+from windrow.llm.bpe import Decoder, decode_documents, encode_and_decode, encode_documents
 from windrow.llm.chunks import ChunkMemo
 from windrow.llm.transducer import MergeTransducer
 from windrow.llm.utf8 import Utf8Stream
@@ -94,6 +94,10 @@ def test_odd_rows_survive_the_round_trip(spark, ranks_path, expected_ids):
         assert row.decoded == (row.text or "")
     assert_other_columns_stay(result, "token_ids", "decoded")
 
+    fused = encode_and_decode(odd_corpus(spark), ranks_path)
+    assert plan_of(fused).count("ArrowEvalPython") == plan_of(fused).count("apply(") == 1
+    assert bag(fused) == bag(result)
+
 
 def test_text_that_is_not_utf8_is_encoded_with_replacements(spark, ranks_path, expected_ids):
     docs = corpus(spark, [""]).withColumn("text", F.lit(b"a\xffb").cast("string"))

@@ -1,6 +1,6 @@
 """Byte-level BPE: encoding a corpus by a transducer, and decoding it as a stream."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.chunks import ChunkMemo
-from windrow.llm.texts import per_slice, whole_text
+from windrow.llm.texts import per_slice, resident, whole_text
 from windrow.llm.transducer import MergeTransducer
 from windrow.llm.utf8 import Utf8Stream
 from windrow.llm.vocabularies import TOKEN_ID, parse_ranks, read_tokenizer_file
@@ -27,7 +27,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
     own, whatever its other columns hold. A column named ``token_ids`` is replaced.
     """
     content = read_tokenizer_file(ranks_path)
-    encode = per_slice(lambda texts: _encoder(content, pattern)(texts), "binary")
+    encode = per_slice(lambda texts: resident(_encoder, content, pattern)(texts), "binary")
     # Otherwise the optimizer would encode again for every Python function that reads the ids.
     return docs.withColumn("token_ids", encode.asNondeterministic()(whole_text()))
 
@@ -39,13 +39,20 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     last whole id are ignored.
     """
     content = read_tokenizer_file(ranks_path)
+    decode = per_slice(lambda token_ids: _decoder(content).decode(token_ids), "string")
+    return encoded.withColumn("decoded", decode(F.coalesce("token_ids", F.lit(b""))))
 
-    def decode(values: pa.Array) -> list[str]:
-        decoder = _decoder(content)
-        return ["".join(decoder.stream(_blocks(value))) for value in values.to_pylist()]
 
-    token_ids = F.coalesce("token_ids", F.lit(b""))
-    return encoded.withColumn("decoded", per_slice(decode, "string")(token_ids))
+def encode_and_decode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, with one Python worker per task and not two."""
+    content, names = read_tokenizer_file(ranks_path), ["token_ids", "decoded"]
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        token_ids = resident(_encoder, content, pattern)(texts)
+        return pa.StructArray.from_arrays([token_ids, _decoder(content).decode(token_ids)], names)
+
+    both = per_slice(round_trip, "token_ids BINARY, decoded STRING")(whole_text())
+    return docs.withColumns({name: both[name] for name in names})
 
 
 class Decoder:
@@ -65,21 +72,27 @@ class Decoder:
             yield characters.feed(tokens.buffers()[2][: tokens.total_values_length].to_pybytes())
         yield characters.close()
 
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        """The text of each binary value, streamed in blocks of bounded size."""
+        texts = ["".join(self.stream(_blocks(value))) for value in token_ids.to_pylist()]
+        return pa.array(texts, pa.string())
+
 
 def _blocks(token_ids: bytes) -> Iterator[np.ndarray]:
     ids = np.frombuffer(token_ids, TOKEN_ID, len(token_ids) // TOKEN_ID.itemsize)
     return (ids[first : first + _IDS_PER_BLOCK] for first in range(0, len(ids), _IDS_PER_BLOCK))
 
 
-@lru_cache(maxsize=1)
-def _encoder(content: bytes, pattern: str):
+def _encoder(content: bytes, pattern: str) -> Callable[[pa.Array], pa.Array]:
     transducer, split = MergeTransducer(parse_ranks(content)), regex.compile(pattern).finditer
 
     def encode(texts: list[str]) -> list[bytes]:
         return [b"".join([transducer.encode(m[0].encode()) for m in split(text)]) for text in texts]
 
+    if pattern == SPLIT_PATTERN:
+        return ChunkMemo(encode)
     # Another pattern might match across the places where chunks are cut.
-    return ChunkMemo(encode) if pattern == SPLIT_PATTERN else lambda texts: encode(texts.tolist())
+    return lambda texts: pa.array(encode(texts.to_pylist()), pa.binary())
 
 
 @lru_cache(maxsize=1)

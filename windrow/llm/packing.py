@@ -12,7 +12,6 @@ the sources, and makes the result the same for every file layout and every retry
 import json
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
 from itertools import count, groupby
 from math import ceil
 from operator import attrgetter, itemgetter
@@ -26,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from windrow.llm.chunks import ChunkMemo
-from windrow.llm.texts import expose_library, slices, whole_text
+from windrow.llm.texts import expose_library, resident, slices, whole_text
 from windrow.llm.vocabularies import TOKEN_ID, read_tokenizer_file
 
 TIERS = (256, 512, 1024)
@@ -75,7 +74,7 @@ def pack_documents(
     expose_library(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _tokenized(batches, _encoder(definition), end_id)
+        documents = _tokenized(batches, resident(_encoder, definition), end_id)
         for shard, members in groupby(documents, itemgetter(0)):
             step_ids, sequence_ids = count(shard << 32), count(shard << 32)
             # Only a row that is repeated very often can make a shard take more than one pool.
@@ -142,7 +141,6 @@ def attention_cost(pieces: Iterable[Piece]) -> int:
     return sum(piece.length**2 for piece in pieces)
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: bytes) -> Callable[[pa.Array], pa.Array]:
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True

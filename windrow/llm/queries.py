@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.llm import toxicity
-from windrow.llm.bpe import decode_documents, encode_documents
+from windrow.llm.bpe import encode_and_decode
 from windrow.llm.exact_dedup import find_exact_duplicates, normalised_text
 from windrow.llm.examples import is_held_out
 from windrow.llm.packing import pack_documents
@@ -103,7 +103,7 @@ def word_piece_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and report the SHA-256 of its ids and of what came back."""
     docs, ranks = read_corpus_table(spark, sf_dir, "documents"), tokenizer_path(MULTILINGUAL_RANKS)
-    return decode_documents(encode_documents(docs, ranks), ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id",
         (F.octet_length("token_ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -43,6 +44,12 @@ def per_slice(function: Callable[[pa.Array], pa.Array | list], result_type: str)
     return F.arrow_udf(apply, result_type)
 
 
+@lru_cache(maxsize=1)
+def resident(build: Callable, *settings):
+    """What ``build`` makes of ``settings``. A worker keeps the last such object between tasks."""
+    return build(*settings)
+
+
 def expose_library(spark: SparkSession) -> None:
     """Let Python workers on this machine import the library, also if it is not installed.
 

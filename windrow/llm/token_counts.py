@@ -8,7 +8,6 @@ tokenization", 2021).
 
 from collections import deque
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from struct import Struct
 
 import numpy as np
@@ -17,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from windrow.llm.chunks import ChunkMemo
-from windrow.llm.texts import per_slice, whole_text
+from windrow.llm.texts import per_slice, resident, whole_text
 from windrow.llm.vocabularies import CONTINUATION
 
 # Unicode punctuation, and all ASCII characters that are visible but no letter or digit.
@@ -39,7 +38,7 @@ def count_tokens(docs: DataFrame, word_pieces: Iterable[str]) -> DataFrame:
     vocabulary = "\n".join(word_pieces)
 
     def count(texts: pa.Array) -> list[tuple]:
-        packed = _counter(vocabulary)(texts).tolist()
+        packed = resident(_counter, vocabulary)(texts).tolist()
         chunks = (np.frombuffer(counts, np.uint32) for counts in packed)
         return [tuple(counts.reshape(-1, len(_COUNTS)).sum(axis=0).tolist()) for counts in chunks]
 
@@ -97,7 +96,6 @@ class LongestMatchAutomaton:
         return pieces
 
 
-@lru_cache(maxsize=1)
 def _counter(vocabulary: str) -> ChunkMemo:
     automaton = LongestMatchAutomaton(vocabulary.split("\n"))
 
