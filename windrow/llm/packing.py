@@ -85,9 +85,12 @@ def pack_documents(
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    draw = F.xxhash64("doc_id", "text")
-    sharded = texts.withColumn("shard", F.pmod(draw, F.lit(ceil(size / shard_bytes))))
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "doc_id", "text")
+    shards = ceil(size / shard_bytes)
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")
+    # Shards go to tasks in turn. Hashing them would give some tasks several and others none.
+    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = texts.withColumn("shard", shard).repartitionById(tasks, F.col("shard"))
+    ordered = dealt.sortWithinPartitions("shard", "doc_id", "text")
     return ordered.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
