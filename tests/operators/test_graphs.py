@@ -5,9 +5,11 @@ from itertools import pairwise
 import pytest
 
 from tests import brute_force, samples
-from tests.support import bag, entries, frame
+from tests.support import bag, entries, executed_shuffles, frame
+from windrow import storage
 from windrow.operators.graphs import connected_components, follow_chains, rank_nodes
 from windrow.operators.words import adjacent_words
+from windrow.sizing import BROADCAST_LIMIT_SETTING
 
 EDGES = "src BIGINT, dst BIGINT"
 LINKS = "node BIGINT, parent BIGINT, wanted BOOLEAN, label BIGINT"
@@ -28,6 +30,24 @@ def test_components_of_a_long_path_a_star_and_random_edges(spark):
     assert groups == brute_force.components(nodes, edges)
 
 
+def test_the_edges_of_a_hub_are_spread_over_the_tasks(spark, set_conf, monkeypatch):
+    shuffles, write = [], storage.write_table
+
+    def measuring(rows, path):
+        stored = rows.checkpoint()
+        shuffles.extend(sizes for count, sizes in executed_shuffles(rows) if count >= 10_000)
+        return write(stored, path)
+
+    monkeypatch.setattr(storage, "write_table", measuring)
+    set_conf(BROADCAST_LIMIT_SETTING, "0")
+    set_conf("spark.sql.shuffle.partitions", "48")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.files.minPartitionNum", "48")
+    star = spark.range(1, 20_000).selectExpr("0L AS src", "id AS dst")
+    assert list(bag(connected_components(star), "component").values()) == [20_000]
+    assert shuffles and all(max(sizes) < 0.2 * sum(sizes) for sizes in shuffles)
+
+
 def walk(parents: dict[int, int | None], node: int) -> tuple[int | None, int | None]:
     seen = {node}
     while parents[node] in parents:

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, plan_of
-from windrow.sizing import BROADCAST_LIMIT_SETTING, look_up, spread
+from windrow.sizing import BROADCAST_LIMIT_SETTING, look_up, measure, spread
 
 
 @pytest.fixture
@@ -26,14 +26,27 @@ def test_salting_changes_no_result(spark, set_conf, half_hot, how):
     assert bag(look_up(half_hot, side, ["key"], how)) == bag(half_hot.join(side, "key", how))
 
 
-def test_a_hot_key_is_spread_over_the_tasks_without_adaptive_execution(spark, set_conf, half_hot):
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_hot_key_is_spread_over_the_tasks_without_adaptive_execution(
+    spark, set_conf, half_hot, hot_key
+):
     set_conf(BROADCAST_LIMIT_SETTING, "0")
     set_conf("spark.sql.adaptive.enabled", "false")
     set_conf("spark.sql.shuffle.partitions", "16")
-    joined = look_up(half_hot, spark.range(40_000).toDF("key"), ["key"])
+    rows = half_hot.replace({0: hot_key}, subset=["key"])
+    joined = look_up(rows, spark.range(40_000).toDF("key"), ["key"], "left")
     assert max(bag(joined, F.spark_partition_id()).values()) < 6_000
 
 
+def test_spans_hold_every_value_and_leave_out_the_widest_gaps(spark):
+    values = spark.range(-60, 60).select((F.col("id") ** 3).cast("long").alias("value"))
+    extent = measure(values, "value", grain=200)
+    assert len(extent.spans) == 16 and values.where(~extent.covers()).isEmpty()
+    assert extent.spans[0] == (-(60**3), -(60**3))
+    assert measure(values, "value").spans == [(-(60**3), 59**3)]
+    assert measure(values.limit(0), "value").spans == []
+
+
 def test_only_inputs_with_few_splits_are_spread(spark):
     assert "Exchange" in plan_of(spread(spark.range(100, numPartitions=1)))
     assert "Exchange" not in plan_of(spread(spark.range(100, numPartitions=50)))

@@ -1,7 +1,7 @@
 """Iterative graph algorithms as joins and aggregations. Edges have ``src`` and ``dst``.
 
 Iterations end in the cluster's shared folder, so plans stay short and a lost executor costs little.
-Their joins are between stored tables, where adaptive execution splits the rows of a hub.
+Joins in which a hub can hold many rows go through ``look_up``, which salts it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -36,14 +36,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             earliest = store(_earliest_neighbours(edges, seed=len(moves)))
             moves.append(store(_moves(earliest)))
             for _ in ("src", "dst"):
-                edges = edges.join(moves[-1], "src").select("dst", "to").toDF("src", "dst")
+                edges = look_up(edges, moves[-1], ["src"]).select("dst", "to").toDF("src", "dst")
             edges = store(edges.where("src != dst").distinct())
 
-        labels = edges.toDF("node", "component")
+        labels = moves.pop() if moves else edges
         for move in reversed(moves):
-            followed = move.join(labels.withColumnRenamed("node", "to"), "to", "left")
-            labels = followed.select("src", F.coalesce("component", "to")).toDF("node", "component")
-        return checkpoint(labels)
+            followed = look_up(move, labels.toDF("to", "component"), ["to"], "left")
+            labels = store(followed.select("src", F.coalesce("component", "to").alias("to")))
+        return checkpoint(labels.toDF("node", "component"))
 
 
 def _earliest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -60,7 +60,7 @@ def _earliest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _moves(earliest: DataFrame) -> DataFrame:
     """Each ``src`` goes ``to`` the earliest node around its ``via``, so a star merges at once."""
     targets = earliest.select("src", "earlier").toDF("via", "to")
-    return earliest.join(targets, "via").select("src", "to")
+    return look_up(earliest, targets, ["via"]).select("src", "to")
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -93,17 +93,14 @@ def _jump(chains: DataFrame) -> DataFrame:
     """Extend each open link by the link of its parent. A parent that does not exist ends it."""
     ahead = chains.select("node", F.struct("parent", "label", "hops", "ended"))
     broken = F.isnull("ahead")
-    return (
-        chains.where("NOT ended")
-        .join(ahead.toDF("parent", "ahead"), "parent", "left")
-        .select(
-            "node",
-            "wanted",
-            "ahead.parent",
-            F.when(broken, F.col("label")).otherwise(F.col("ahead.label")).alias("label"),
-            F.coalesce(F.col("hops") + F.col("ahead.hops") + 1, "hops").alias("hops"),
-            (broken | F.col("ahead.ended")).alias("ended"),
-        )
+    joined = look_up(chains.where("NOT ended"), ahead.toDF("parent", "ahead"), ["parent"], "left")
+    return joined.select(
+        "node",
+        "wanted",
+        "ahead.parent",
+        F.when(broken, F.col("label")).otherwise(F.col("ahead.label")).alias("label"),
+        F.coalesce(F.col("hops") + F.col("ahead.hops") + 1, "hops").alias("hops"),
+        (broken | F.col("ahead.ended")).alias("ended"),
     )
 
 
@@ -127,7 +124,7 @@ def reachable(nodes: DataFrame) -> DataFrame:
             )
             ahead = linked.select("node", "next").toDF("next", "after_next")
             # Nodes without a link stay out of the join, where they would all share one key.
-            jumped = needed.where(F.isnotnull("next")).join(ahead, "next", "left")
+            jumped = look_up(needed.where(F.isnotnull("next")), ahead, ["next"], "left")
             both = union_all(jumped, needed.where(F.isnull("next")), fill_missing=True)
             nodes = both.withColumn("next", F.col("after_next")).select(*nodes.columns)
         return checkpoint(union_all(*found, nodes.where("reached")).drop("node", "next", "reached"))

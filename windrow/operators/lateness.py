@@ -18,7 +18,7 @@ from windrow.functions.windows import Windows
 from windrow.operators.ordered import EARLIER, Max, Sum, running
 from windrow.operators.records import union_all
 from windrow.operators.windows import assign_windows
-from windrow.sizing import look_up, survey
+from windrow.sizing import look_up, measure
 from windrow.storage import checkpoint
 
 
@@ -122,11 +122,11 @@ def counts_in_time(
         *window, *keys, "arrival_id", "ts_ms", F.lit(1).alias("records")
     )
     closings = affected.select(*window, "closing_arrival_id")
-    surveyed = survey(closings, "window_start", windows.hop_ms)
+    extent = measure(closings, "window_start", windows.hop_ms)
     if open_counts is not None:
-        earlier = _as_earlier_events(open_counts.where(surveyed.covers()), counted.columns)
+        earlier = _as_earlier_events(open_counts.where(extent.covers()), counted.columns)
         counted = counted.unionByName(earlier)
-    return look_up(counted, closings, window, surveyed=surveyed).where(_in_time())
+    return look_up(counted, closings, window, extent=extent).where(_in_time())
 
 
 def changed_counts(

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from windrow.functions.times import floor_to
 from windrow.operators.records import keyed, union_all
+from windrow.sizing import look_up
+from windrow.storage import checkpoint
 
 # Later than any timestamp, in milliseconds.
 NEVER = 2**61
@@ -128,4 +130,5 @@ def with_precursors(targets: DataFrame, causes: DataFrame, span_ms: int) -> Data
         .where("asked AND precursors > 0")
         .select("msg_key", "ts_ms", "precursors", "last_precursor")
     )
-    return targets.join(answers, ["msg_key", "ts_ms"], "left").fillna(0, ["precursors"])
+    answered = look_up(targets, checkpoint(answers), ["msg_key", "ts_ms"], "left")
+    return answered.fillna(0, ["precursors"])

@@ -25,7 +25,7 @@ MAX_BLOCKS = 32_768
 SAMPLES_PER_BLOCK = 16
 _BLOCKS_PER_TASK = 8
 
-_SURVEY_BUCKETS = 4_096
+_SPAN_BUCKETS = 4_096
 _MAX_SPANS = 16
 
 
@@ -44,7 +44,7 @@ def is_small(stored: DataFrame) -> bool:
 
 
 @dataclass(frozen=True)
-class Survey:
+class Extent:
     """Whether some rows are ``small``, and a few ``spans`` that hold all values of one column."""
 
     small: bool
@@ -56,13 +56,13 @@ class Survey:
         return reduce(or_, (F.col(self.column).between(*span) for span in self.spans), F.lit(False))
 
 
-def survey(stored: DataFrame, column: str, grain: int | None = None) -> Survey:
+def measure(stored: DataFrame, column: str, grain: int | None = None) -> Extent:
     """Measure a table or checkpoint in one aggregation.
 
     With a ``grain``, the spans of an integer column leave out its widest gaps beyond that size. So
     one record that is a day late does not make a whole day look touched.
     """
-    bucket = [F.pmod(floor_div(F.col(column), grain), _SURVEY_BUCKETS)] if grain else []
+    bucket = [F.pmod(floor_div(F.col(column), grain), _SPAN_BUCKETS)] if grain else []
     measures = F.min(column).alias("low"), F.max(column).alias("high"), _size(stored).alias("size")
     buckets = stored.groupBy(*bucket).agg(*measures).collect()
     small = sum(row.size or 0 for row in buckets) <= _broadcast_limit(stored)
@@ -72,7 +72,7 @@ def survey(stored: DataFrame, column: str, grain: int | None = None) -> Survey:
     gaps = [(end, start) for end, start in zip(highs, lows[1:]) if start - end > grain]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_SPANS - 1])
     borders = [*lows[:1], *(border for gap in widest for border in gap), *highs[-1:]]
-    return Survey(small, column, list(zip(borders[::2], borders[1::2])))
+    return Extent(small, column, list(zip(borders[::2], borders[1::2])))
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
@@ -96,17 +96,17 @@ def look_up(
     stored: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    surveyed: Survey | None = None,
+    extent: Extent | None = None,
 ) -> DataFrame:
     """An inner, left or semi join of ``rows``, which may have hot keys, to a table or checkpoint.
 
     A small side is broadcast, so ``rows`` are not shuffled at all. Otherwise each hot key gets as
     many salts as it fills blocks, and its stored rows are repeated for each salt. Adaptive
     execution cannot be left to do this: it does not split joins next to an aggregation by the key.
-    A side that has been ``surveyed`` is not measured again.
+    A side whose ``extent`` is given is not measured again.
     """
     on = list(on)
-    if surveyed.small if surveyed else is_small(stored):
+    if extent.small if extent else is_small(stored):
         return rows.join(F.broadcast(stored), on, how)
 
     blocks = F.floor(F.count("*") / SAMPLES_PER_BLOCK).alias("salts")
@@ -117,7 +117,9 @@ def look_up(
         # A hot key fills two blocks or more, so there are fewer than MAX_BLOCKS of them.
         return side.join(F.broadcast(hot), on, "left").withColumn("salt", salt).drop("salts")
 
-    left = salted(rows, F.pmod(F.spark_partition_id(), salts))
+    # Rows with a null key match nothing, so they may take any salt.
+    task, matchable = F.spark_partition_id(), ~reduce(or_, map(F.isnull, on))
+    left = salted(rows, F.when(matchable, F.pmod(task, salts)).otherwise(task))
     right = salted(stored, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right.hint("merge"), [*on, "salt"], how).drop("salt")
 

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windrow.sizing import survey
+from windrow.sizing import measure
 from windrow.sources.batches import BATCH, BatchFolder
 from windrow.storage import checkpoint
 
@@ -78,11 +78,11 @@ class KeyedTable:
             return None
         on = list(on or self.keys)
         wanted = checkpoint(rows.select(*on).distinct())
-        surveyed = survey(wanted, on[0], self._time_grain if on[0] == self.keys[0] else None)
-        wanted = F.broadcast(wanted) if surveyed.small else wanted
+        extent = measure(wanted, on[0], self._time_grain if on[0] == self.keys[0] else None)
+        wanted = F.broadcast(wanted) if extent.small else wanted
 
         def narrow(stored: DataFrame) -> DataFrame:
-            return stored.where(surveyed.covers()).join(wanted, on, "left_semi")
+            return stored.where(extent.covers()).join(wanted, on, "left_semi")
 
         return self._resolve(parts, self._remember_deletes, narrow).drop(_DELETED)
 
@@ -182,13 +182,24 @@ class KeyedTable:
         with_deleted: bool,
         narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """The newest row per key. Only the changes to the oldest batch need ranking."""
+        """The newest row per key. An oldest batch that outweighs its changes is not ranked."""
+
+        def read(some: list[_Part]) -> DataFrame:
+            batches = [folder.read(batch_ids) for folder, batch_ids in some]
+            return narrow(reduce(lambda left, right: left.unionByName(right), batches))
+
+        def newest(versions: DataFrame) -> DataFrame:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
+            return versions.withColumn("age", age).where("age = 1").drop("age")
+
         (base, (oldest, *rest)), *later = parts
-        rows = narrow(base.read([oldest]))
-        changes = [folder.read(ids) for folder, ids in [(base, rest), *later] if ids]
-        if changes:
-            changed = narrow(reduce(lambda left, right: left.unionByName(right), changes))
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
-            newest = changed.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-            rows = rows.join(changed, self.keys, "left_anti").unionByName(newest.drop("age"))
+        changes = [(folder, batch_ids) for folder, batch_ids in [(base, rest), *later] if batch_ids]
+        if not changes:
+            rows = read(parts)
+        elif base.size([oldest]) < 2 * sum(folder.size(ids) for folder, ids in changes):
+            rows = newest(read(parts))
+        else:
+            changed = read(changes)
+            unchanged = read([(base, [oldest])]).join(changed, self.keys, "left_anti")
+            rows = newest(changed).unionByName(unchanged)
         return (rows if with_deleted else rows.where(~F.col(_DELETED))).drop(BATCH)
