@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.llm.texts import expose_library
+from windrow.llm.texts import prepare_workers
 from windrow.operators.graphs import connected_components
 from windrow.sizing import look_up
 from windrow.storage import checkpoint
@@ -77,7 +77,7 @@ def hamming_components(
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
-    expose_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     distinct = checkpoint(fingerprints.select("fingerprint").distinct())
     segments = segments or cheapest_segments(distinct.count(), max_distance)
 

@@ -12,7 +12,7 @@ the sources, and makes the result the same for every file layout and every retry
 import json
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import count, groupby
+from itertools import count, groupby, islice
 from math import ceil
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
@@ -25,11 +25,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from windrow.llm.chunks import ChunkMemo
-from windrow.llm.texts import expose_library, resident, slices, whole_text
+from windrow.llm.texts import prepare_workers, resident, slices, whole_text
 from windrow.llm.vocabularies import TOKEN_ID, read_tokenizer_file
 
 TIERS = (256, 512, 1024)
-_TEXTS_PER_CALL = 1_024
+_ROWS_AT_ONCE = 1_024
 _NUMBERS = "doc_id start length doc_tokens sequence_id offset context step_id".split()
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
 
@@ -71,7 +71,7 @@ def pack_documents(
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1]:
         raise ValueError("tiers must be positive and no larger than step_tokens")
     definition = read_tokenizer_file(tokenizer_path)
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = _tokenized(batches, resident(_encoder, definition), end_id)
@@ -81,7 +81,10 @@ def pack_documents(
             for pool in _pools(members, max_tokens=2 * shard_bytes):
                 lengths = [len(ids) for _, ids in pool]
                 steps = balance_steps(pack_tiers(lengths, tiers), step_tokens)
-                yield _piece_rows(pool, steps, step_ids, sequence_ids)
+                rows = _piece_rows(pool, steps, step_ids, sequence_ids)
+                while some := list(islice(rows, _ROWS_AT_ONCE)):
+                    yield pa.record_batch(list(map(list, zip(*some))), schema=_PIECES)
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
@@ -151,8 +154,8 @@ def _encoder(definition: bytes) -> Callable[[pa.Array], pa.Array]:
     tokenizer.no_padding()
 
     def encode(texts: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL]
+        for first in range(0, len(texts), _ROWS_AT_ONCE):
+            some = texts[first : first + _ROWS_AT_ONCE]
             for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield np.array(encoding.ids, TOKEN_ID).tobytes()
 
@@ -197,8 +200,7 @@ def _pools(documents: Iterable[tuple], max_tokens: int) -> Iterator[list[tuple]]
 
 def _piece_rows(
     pool: list[tuple], steps: Iterable[tuple], step_ids: Iterator[int], sequence_ids: Iterator[int]
-) -> pa.RecordBatch:
-    rows = []
+) -> Iterator[tuple]:
     for (tier, sequences), step_id in zip(steps, step_ids):
         for pieces, sequence_id in zip(sequences, sequence_ids):
             offset = 0
@@ -206,6 +208,5 @@ def _piece_rows(
                 doc_id, ids = pool[document]
                 place = (sequence_id, offset, tier, step_id)
                 tokens = ids[start : start + length].tobytes()
-                rows.append((doc_id, start, length, len(ids), *place, tokens))
+                yield doc_id, start, length, len(ids), *place, tokens
                 offset += length
-    return pa.record_batch(list(map(list, zip(*rows))), schema=_PIECES)

@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType
 # Space, tab, line feed, vertical tab, form feed and carriage return, for use in a character class.
 SPACES = r"\x20\x09-\x0D"
 SLICE_BYTES = 2 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -33,13 +34,14 @@ def slices(values: pa.Array) -> Iterator[slice]:
 
 def per_slice(function: Callable[[pa.Array], pa.Array | list], result_type: str):
     """A column function that maps slices of non-null strings or binaries on the executors."""
-    expose_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(batch):
                 yield pa.array(function(batch[part]), arrow_type)
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)
 
@@ -50,11 +52,14 @@ def resident(build: Callable, *settings):
     return build(*settings)
 
 
-def expose_library(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the library, also if it is not installed.
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep the batches that Python workers get small, unless the session has chosen their size.
 
+    Workers on this machine are also shown where the library is, in case it is not installed.
     Workers elsewhere get it from ``--py-files`` or from their own environment.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), root]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from windrow.llm import noisy_or
 from windrow.llm.examples import uniform_draw, with_label
-from windrow.llm.texts import expose_library, per_slice, slices, whole_text
+from windrow.llm.texts import per_slice, prepare_workers, slices, whole_text
 from windrow.storage import checkpoint
 
 THRESHOLD = 0.7
@@ -64,7 +64,7 @@ def train_toxicity(
     Null labels are ignored, and of conflicting ones the toxic wins. Without examples of both kinds
     the model has no cues and scores every text 0.
     """
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     examples = with_label(docs.select("doc_id", "text"), labels, "toxic", max_examples)
     examples = examples.withColumn("text", whole_text())
     significance = _select_cues(examples, max_cues)
