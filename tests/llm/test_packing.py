@@ -11,8 +11,8 @@ from tests.brute_force import grouped
 from tests.llm import brute_force
 from tests.llm.support import AWKWARD_TEXTS, DOCS, ODD_ROWS, corpus, odd_corpus, prose, unpacked
 from tests.support import bag, frame
-from windrow.llm import packing
 from windrow.llm.packing import Piece, attention_cost, balance_steps, pack_documents, pack_tiers
+from windrow.llm.tokenizing import text_encoder
 from windrow.llm.vocabularies import read_tokenizer_file, tokenizer_path
 
 TEXTS = [None, "", *(prose(seed, sentences=1 + seed**2 % 90) for seed in range(120))]
@@ -53,7 +53,7 @@ def test_a_step_holds_sequences_of_like_cost():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_tokenizing_each_whole_text(name):
     whole = Tokenizer.from_file(tokenizer_path(name))
-    encode = packing._encoder(read_tokenizer_file(tokenizer_path(name)))
+    encode = text_encoder(read_tokenizer_file(tokenizer_path(name)))
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(AWKWARD_TEXTS, min_size=1, max_size=5))

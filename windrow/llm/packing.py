@@ -9,7 +9,6 @@ Documents are dealt to shards by a hash, and each shard is packed on its own. Th
 the sources, and makes the result the same for every file layout and every retry of a task.
 """
 
-import json
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import count, groupby, islice
@@ -22,10 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from windrow.llm.chunks import ChunkMemo
 from windrow.llm.texts import prepare_workers, resident, slices, whole_text
+from windrow.llm.tokenizing import text_encoder
 from windrow.llm.vocabularies import TOKEN_ID, read_tokenizer_file
 
 TIERS = (256, 512, 1024)
@@ -74,7 +72,7 @@ def pack_documents(
     prepare_workers(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _tokenized(batches, resident(_encoder, definition), end_id)
+        documents = _tokenized(batches, resident(text_encoder, definition), end_id)
         for shard, members in groupby(documents, itemgetter(0)):
             step_ids, sequence_ids = count(shard << 32), count(shard << 32)
             # Only a row that is repeated very often can make a shard take more than one pool.
@@ -147,35 +145,6 @@ def attention_cost(pieces: Iterable[Piece]) -> int:
     return sum(piece.length**2 for piece in pieces)
 
 
-def _encoder(definition: bytes) -> Callable[[pa.Array], pa.Array]:
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(texts), _ROWS_AT_ONCE):
-            some = texts[first : first + _ROWS_AT_ONCE]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, TOKEN_ID).tobytes()
-
-    if _keeps_chunks_apart(json.loads(definition)):
-        return ChunkMemo(encode)
-    return lambda texts: pa.array(encode(texts.to_pylist()), pa.binary())
-
-
-def _keeps_chunks_apart(definition: dict) -> bool:
-    """Whether the tokenizer does nothing to a text but split it by the byte-level pattern."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and all(token["special"] for token in definition.get("added_tokens", []))
-    )
-
-
 def _tokenized(
     batches: Iterator[pa.RecordBatch], encode: Callable[[pa.Array], pa.Array], end_id: int
 ) -> Iterator[tuple[int, int | None, np.ndarray]]:
