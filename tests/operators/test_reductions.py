@@ -108,3 +108,16 @@ def test_a_fold_may_keep_text(spark):
 
     folded = fold_in_order(rows, ["key"], last_digits, F.lit(""), run_length=5)
     assert list(bag(folded, "state")) == [("891011",)]
+
+
+def test_a_rule_with_a_combine_is_folded_only_twice_also_when_it_resumes(spark):
+    def multiply(left, right):
+        return left * right % 1_000_003
+
+    rows = frame(spark, [("k", n, n) for n in range(1, 200)], VALUES)
+    earlier = frame(spark, [("k", 1, 7, 7)], "key STRING, folded BIGINT, state BIGINT, peak BIGINT")
+    rule, one = Mock(wraps=multiply), F.lit(1).cast("long")
+    folded = fold_in_order(rows, ["key"], rule, one, earlier, run_length=5, combine=multiply)
+    states = list(accumulate(range(1, 200), multiply, initial=7))
+    assert list(bag(folded)) == [("k", 200, states[-1], max(states))]
+    assert rule.call_count == 2

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from windrow.functions.times import floor_div
@@ -26,6 +26,7 @@ def fold_in_order(
     earlier: DataFrame | None = None,
     additive: bool = False,
     run_length: int = RUN_LENGTH,
+    combine: Rule | None = None,
 ) -> DataFrame:
     """Fold the column ``value`` per non-null key, replacing the state by ``rule(state, value)``.
 
@@ -37,14 +38,16 @@ def fold_in_order(
     a guessed state. A run whose guess differs from the state its predecessor ended in is folded
     again, until all agree, so the result is exact for any rule. Rules that forget old values, such
     as smoothing, agree after two passes. So do rules that only add to an integer state, if they
-    are declared ``additive``. Once guessing stops paying off, the remaining runs of each key are
-    folded one after another, so the work is linear for any rule.
+    are declared ``additive``, and rules with a ``combine`` that joins the states of two stretches,
+    each folded from ``initial``, into the state of both. Once guessing stops paying off, the
+    remaining runs of each key are folded one after another, so the work is linear for any rule.
     """
     run = [*keys, "run_no"]
     runs = _cut_into_runs(rows, keys, run_length).withColumn("entry", initial)
     if earlier is not None:
         resumed = earlier.select(*keys, F.struct("state").alias("resumed"))
-        entry = F.when(F.col("resumed").isNull(), initial).otherwise(F.col("resumed.state"))
+        resumes = F.col("resumed").isNotNull() & ((F.col("run_no") == 0) | F.lit(combine is None))
+        entry = F.when(resumes, F.col("resumed.state")).otherwise(initial)
         runs = runs.join(resumed, list(keys), "left").withColumn("entry", entry).drop("resumed")
         earlier = earlier.withColumn("run_no", F.lit(-1))
     runs = checkpoint(runs)
@@ -52,6 +55,10 @@ def fold_in_order(
 
     outcomes = _fold_runs(runs, run, rule)
     if not guessed.isEmpty():
+        if combine is not None:
+            entry = F.aggregate(F.collect_list("state").over(_runs_before(keys)), initial, combine)
+            later = guessed.join(outcomes.select(*run, entry.alias("entry")), run)
+            outcomes = _fold_runs(runs.where("run_no = 0").unionByName(later), run, rule)
         outcomes = _settle(outcomes, guessed, keys, rule, additive)
     return _totals(union_all(outcomes.drop("entry"), earlier), keys).drop("run_no")
 
@@ -86,11 +93,14 @@ def _fold_runs(runs: DataFrame, run: Sequence[str], rule: Rule) -> DataFrame:
     return runs.select(*run, "entry", F.size("values").alias("folded"), F.inline(F.array(outcome)))
 
 
+def _runs_before(keys: Sequence[str]) -> WindowSpec:
+    """A window that holds one row per run, not the values."""
+    return Window.partitionBy(*keys).orderBy("run_no").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _next_guess(keys: Sequence[str], additive: bool) -> Column:
     """The state that a run starts from, if the runs before it were folded from the right ones."""
-    # This window holds one row per run, not the values.
-    before = Window.partitionBy(*keys).orderBy("run_no").rowsBetween(Window.unboundedPreceding, -1)
-    entry, state = F.col("entry"), F.col("state")
+    before, entry, state = _runs_before(keys), F.col("entry"), F.col("state")
     if additive:
         return F.first(entry).over(before) + F.sum(state - entry).over(before)
     # Runs that changed nothing, such as those of one repeated value, are likely to pass any state

@@ -122,6 +122,7 @@ class Fold(StreamJob):
     rule: Rule = smooth
     initial: Column | None = None
     additive: bool = False
+    combine: Rule | None = None
     windows: Windows | None = None
 
     @cached_property
@@ -138,8 +139,8 @@ class Fold(StreamJob):
         initial = F.lit(0).cast("long") if self.initial is None else self.initial
         with cached(batch):
             earlier = self.states.matching(batch, batch_id)
-            keys = self.states.keys
-            states = fold_in_order(batch, keys, self.rule, initial, earlier, self.additive)
+            hints = {"additive": self.additive, "combine": self.combine}
+            states = fold_in_order(batch, self.states.keys, self.rule, initial, earlier, **hints)
             self.states.upsert(states, batch_id)
 
     def result(self):
