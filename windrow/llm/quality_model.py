@@ -97,7 +97,7 @@ def classify_quality(
     judged = described.select("doc_id", classifier.log_odds(F.col("features")).alias("log_odds"))
 
     site = F.min(F.struct("host", "path")).alias("site")
-    placed = look_up(judged, checkpoint(sites.groupBy("doc_id").agg(site)), ["doc_id"], "left")
+    placed = judged.join(sites.groupBy("doc_id").agg(site), "doc_id", "left")
     parts = [F.coalesce(F.col("site")[name], F.lit("")).alias(name) for name in ("host", "path")]
     text_score = _sigmoid(F.col("log_odds")).alias("text_score")
     stored = checkpoint(placed.select("doc_id", *parts, "log_odds", text_score))
