@@ -29,6 +29,23 @@ def test_a_late_record_joins_two_stored_sessions(spark, topic, locations):
     assert list(bag(job.result())) == [("host", at(0), at(600), 3)]
 
 
+def test_a_batch_reads_only_the_sessions_that_it_can_reach(spark, topic, locations, monkeypatch):
+    job, read = monitors.FatalSessions(spark, locations), []
+    rewrite = job.sessions.rewrite
+
+    def noting(old, new, version):
+        read.extend([] if old is None else bag(old, "last_ms"))
+        return rewrite(old, new, version)
+
+    monkeypatch.setattr(job.sessions, "rewrite", noting)
+    topic.add(fatals_at(0, 1_000, 2_000))
+    topic.add(fatals_at(2_300, first_id=3))
+    topic.add(arrivals((9_000, "host", None), first_id=4))
+    sessions = bag(job.run(topic.stream()).result(), "first_ms", "last_ms")
+    assert sorted(sessions) == [(at(0), at(0)), (at(1_000), at(1_000)), (at(2_000), at(2_300))]
+    assert read == [(at(2_000),)]
+
+
 def test_silences_do_not_depend_on_arrival_order(topic, locations):
     job = run_with_crash(monitors.SilentKeys, topic, locations, INTERLEAVED)
     now = max(record.ms for record in brute_force.keyed(LOGS))

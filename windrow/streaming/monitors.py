@@ -29,7 +29,8 @@ from windrow.streaming.job import StreamJob, cached
 class Sessions(StreamJob):
     """Groups each key's records into sessions that end after ``gap_ms`` without one.
 
-    Stored sessions are merged with each batch, so a late record can extend one or join two.
+    Stored sessions are merged with each batch, so a late record can extend one or join two. They
+    are stored by their end, so a batch skips those that ended too early for its times to reach.
     """
 
     name: str = "sessions"
@@ -37,19 +38,21 @@ class Sessions(StreamJob):
 
     @cached_property
     def sessions(self) -> KeyedTable:
-        return self.store("sessions", ["msg_key", "first_ms"])
+        return self.store("sessions", ["last_ms", "msg_key"])
 
     def transform(self, records):
         return keyed(records).select("msg_key", "arrival_id", record_ms())
 
     def process(self, batch, batch_id):
-        with cached(pane_spans(batch, self.gap_ms).drop("pane", "first_arrival_id")) as spans:
-            stored = self.sessions.matching(spans, batch_id, ["msg_key"])
-            merged = merge_spans(union_all(spans, stored), self.gap_ms)
-            self.sessions.rewrite(stored, merged, batch_id)
+        spans = checkpoint(pane_spans(batch, self.gap_ms).drop("pane", "first_arrival_id"))
+        stored = self.sessions.matching(spans, batch_id, ["msg_key"])
+        if stored is not None:
+            reach_ms = spans.agg(F.min("first_ms") - self.gap_ms).first()[0]
+            stored = stored.where(F.col("last_ms") >= reach_ms)
+        self.sessions.rewrite(stored, merge_spans(union_all(spans, stored), self.gap_ms), batch_id)
 
     def result(self):
-        return self.sessions.read()
+        return self.sessions.read().select("msg_key", "first_ms", "last_ms", "records")
 
 
 @dataclass
