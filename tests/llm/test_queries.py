@@ -88,6 +88,17 @@ def test_pages_follow_the_site_rules(spark, tables):
         assert row[1:5] == (*parts, verdict or ("block" if row.mined_rule else "allow"))
 
 
+def test_rules_from_spam_pages_block_unfetched_urls_and_spare_honest_sites(spark, folder_of):
+    # These sites are made up for the test.
+    sites = [(f"https://lucky.test/{n}", "<h1>Casino</h1>", "block") for n in range(10)]
+    sites += [(f"https://news.test/{n}", "<h1>Weather</h1>", "allow") for n in range(30)]
+    sites += [("https://news.test/99", "<h1>Casino closes</h1>", "allow")]
+    sites += [("https://m.lucky.test/new", None, "block")]
+    pages = [(n, url, html) for n, (url, html, _) in enumerate(sites)]
+    verdicts = bag(queries.url_verdicts(spark, folder_of(pages=pages)), "page_id", "verdict")
+    assert verdicts == Counter((n, verdict) for n, (*_, verdict) in enumerate(sites))
+
+
 def test_every_word_has_at_least_one_piece(spark, tables, texts):
     rows = queries.word_piece_counts(spark, tables).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)

@@ -11,6 +11,7 @@ from windrow.llm.bpe import encode_and_decode
 from windrow.llm.exact_dedup import find_exact_duplicates, normalised_text
 from windrow.llm.examples import is_held_out
 from windrow.llm.packing import pack_documents
+from windrow.llm.page_labels import label_by_content
 from windrow.llm.quality_model import classify_quality
 from windrow.llm.quality_rules import apply_rules, base_rules, standard_rules
 from windrow.llm.secret_scan import BASE_KINDS, find_secrets
@@ -82,15 +83,10 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block every page, by ``SITE_RULES`` and else by rules mined from the labels.
-
-    A page takes the labels that have its id, and is an example to block if toxic or of low quality.
-    """
-    pages = read_corpus_table(spark, sf_dir, "pages").select("page_id", "url")
-    labels = read_corpus_table(spark, sf_dir, "labels")
-    blocked = ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked")
-    examples = pages.join(labels, pages.page_id == labels.doc_id).select("url", blocked)
-    return judge_urls(pages, mine_block_rules(examples), SITE_RULES).drop("url")
+    """Allow or block every URL, by ``SITE_RULES`` and else by rules mined from the spam pages."""
+    pages = read_corpus_table(spark, sf_dir, "pages")
+    mined = mine_block_rules(label_by_content(pages))
+    return judge_urls(pages.select("page_id", "url"), mined, SITE_RULES).drop("url")
 
 
 def word_piece_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -52,8 +52,8 @@ def mine_block_rules(
     A URL counts once however often it is given, as blocked if any of its rows says so. Rows with a
     null are ignored, and no rows give no rules.
     """
-    urls = labelled.select("url", "blocked").dropna().groupBy("url")
-    distinct = urls.agg(F.bool_or("blocked").alias("blocked"))
+    # Dropping nulls first would put a second copy of a costly label's expression into the filter.
+    distinct = labelled.groupBy("url").agg(F.bool_or("blocked").alias("blocked")).dropna()
     examples = checkpoint(distinct.withColumn("own", url_tokens(F.col("url"))))
     needed = max(min_count, min_support * examples.count(), 1)
 
