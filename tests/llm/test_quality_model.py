@@ -2,13 +2,14 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.support import LABELS, ODD_ROWS, by_id, corpus, odd_corpus, prose
+from tests.llm.support import DOCS, LABELS, ODD_ROWS, by_id, odd_corpus, prose
 from tests.support import bag, frame
 from windrow.llm.quality_model import classify_quality, with_site_posteriors
 from windrow.sizing import BROADCAST_LIMIT_SETTING
 
-SITES = "doc_id BIGINT, host STRING, path STRING"
+CRAWLED = f"{DOCS}, url STRING"
 SCORED = "host STRING, path STRING, text_score DOUBLE"
 
 
@@ -24,10 +25,11 @@ def posteriors(spark, rows) -> dict:
 
 def test_held_out_junk_is_told_from_prose(spark):
     good = [n % 4 != 0 for n in range(300)]
-    docs = corpus(spark, [prose(n) if is_good else junk(n) for n, is_good in enumerate(good)])
+    texts = [prose(n) if is_good else junk(n) for n, is_good in enumerate(good)]
+    urls = [f"https://host{n % 7}.test/" if n < 250 else None for n in range(300)]
+    docs = frame(spark, list(zip(range(300), texts, urls)), CRAWLED)
     labels = frame(spark, [(n, int(good[n]), None) for n in range(200)], LABELS)
-    sites = frame(spark, [(n, f"host {n % 7}", "") for n in range(250)], SITES)
-    assert by_id(classify_quality(docs, labels, sites, max_examples=150), "kept") == good
+    assert by_id(classify_quality(docs, labels, max_examples=150), "kept") == good
 
 
 def test_a_doubtful_text_follows_its_site_and_a_clear_one_does_not(spark):
@@ -36,11 +38,10 @@ def test_a_doubtful_text_follows_its_site_and_a_clear_one_does_not(spark):
     rows += [(junk(n), f"bad {n % 4}", 0) for n in range(100)]
     rows += [(doubtful, f"{kind} {n % 4}", n % 2) for kind in ("good", "bad") for n in range(40)]
     rows += [(doubtful, "good 0", None), (doubtful, "bad 0", None), (junk(1), "good 0", None)]
-    result = classify_quality(
-        corpus(spark, [text for text, _, _ in rows]),
-        frame(spark, [(n, label, None) for n, (_, _, label) in enumerate(rows)], LABELS),
-        frame(spark, [(n, host, "") for n, (_, host, _) in enumerate(rows)], SITES),
-    )
+    docs = [(n, text, f"https://{host}/page/{n}") for n, (text, host, _) in enumerate(rows)]
+    labels = [(n, label, None) for n, (_, _, label) in enumerate(rows)]
+    result = classify_quality(frame(spark, docs, CRAWLED), frame(spark, labels, LABELS))
+    assert bag(result, "host", "path") == Counter((host, "page") for _, host, _ in rows)
     assert by_id(result, "kept")[-3:] == [True, False, False]
 
 
@@ -68,13 +69,14 @@ def test_sites_that_differ_only_by_chance_are_pooled(spark):
 
 def test_every_odd_row_gets_a_score(spark):
     labels = frame(spark, [(5, 1, 0), (5, 0, 0), (1, 0, 0), (None, 1, 0), (4, None, 0)], LABELS)
-    sites = frame(spark, [(5, "b", None), (5, "a", "x"), (None, "c", "x"), (4, None, None)], SITES)
-    rows = classify_quality(odd_corpus(spark), labels, sites).collect()
+    host = F.when(F.col("doc_id") == 5, "a")
+    rows = classify_quality(odd_corpus(spark), labels, host, path=F.lit(None)).collect()
     expected = Counter((doc_id, "a" if doc_id == 5 else "") for doc_id, _ in ODD_ROWS)
     assert Counter((row.doc_id, row.host) for row in rows) == expected
     assert all(0 <= row.score <= 1 and row.kept == (row.score >= 0.5) for row in rows)
 
 
 def test_without_labels_every_score_is_one_half(spark):
-    result = classify_quality(odd_corpus(spark), frame(spark, [], LABELS), frame(spark, [], SITES))
+    labels = frame(spark, [], LABELS)
+    result = classify_quality(odd_corpus(spark), labels, F.col("host"), F.col("path"))
     assert bag(result, "score", "kept") == {(0.5, True): len(ODD_ROWS)}

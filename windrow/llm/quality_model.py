@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from windrow.llm.examples import with_label
 from windrow.llm.texts import per_slice, whole_text
+from windrow.llm.urls import url_host, url_section
 from windrow.sizing import look_up
 from windrow.storage import checkpoint
 
@@ -70,11 +71,15 @@ class Classifier:
 def classify_quality(
     docs: DataFrame,
     labels: DataFrame,
-    sites: DataFrame,
+    host: Column | None = None,
+    path: Column | None = None,
     threshold: float = 0.5,
     max_examples: int = 50_000,
 ) -> DataFrame:
-    """Judge every row of ``docs``, given ``quality`` labels and a ``host`` and ``path`` per id.
+    """Judge every row of ``docs``, given ``labels`` with the ``quality`` of some ``doc_id``.
+
+    ``host`` and ``path`` are expressions over ``docs``; by default, the host and the first folder
+    of the column ``url``.
 
     Returns ``doc_id``, ``host``, ``path``, the classifier's ``text_score``, the ``host_quality``
     and ``path_quality`` that the other documents imply, the combined ``score``, and ``kept`` if
@@ -82,26 +87,26 @@ def classify_quality(
     ``max_examples`` labelled documents, drawn by a hash; the statistics of sites use all documents.
 
     A document without a host has an empty one and gets the corpus's mean as its prior. Of several
-    sites for one id the smallest counts, and of several labels the good one. A null text is judged
-    as empty, a very long one whole, and each repeat of a row counts. Without any label every score
-    is 0.5, and an empty table gives no rows.
+    labels for one id the good one counts. A null text is judged as empty, a very long one whole,
+    and each repeat of a row counts. Without any label every score is 0.5, and an empty table gives
+    no rows.
     """
 
     def featurize(texts: pa.Array) -> list[list[float]]:
         return list(map(text_features, texts.to_pylist()))
 
+    site = [
+        F.coalesce(url_host(F.col("url")) if host is None else host, F.lit("")).alias("host"),
+        F.coalesce(url_section(F.col("url")) if path is None else path, F.lit("")).alias("path"),
+    ]
     features = per_slice(featurize, "ARRAY<DOUBLE>")(whole_text().cast("binary"))
-    described = checkpoint(docs.select("doc_id", features.alias("features")))
-    examples = with_label(described, labels, "quality", max_examples)
+    described = checkpoint(docs.select("doc_id", *site, features.alias("features")))
+    examples = with_label(described.select("doc_id", "features"), labels, "quality", max_examples)
     classifier = fit_classifier(examples, max_examples)
-    judged = described.select("doc_id", classifier.log_odds(F.col("features")).alias("log_odds"))
-
-    site = F.min(F.struct("host", "path")).alias("site")
-    placed = judged.join(sites.groupBy("doc_id").agg(site), "doc_id", "left")
-    parts = [F.coalesce(F.col("site")[name], F.lit("")).alias(name) for name in ("host", "path")]
-    text_score = _sigmoid(F.col("log_odds")).alias("text_score")
-    stored = checkpoint(placed.select("doc_id", *parts, "log_odds", text_score))
-    scored = with_site_posteriors(stored)
+
+    log_odds = classifier.log_odds(F.col("features"))
+    judged = described.withColumns({"log_odds": log_odds, "text_score": _sigmoid(log_odds)})
+    scored = with_site_posteriors(judged.drop("features"))
 
     evidence = F.col("log_odds") - log(classifier.prior / (1 - classifier.prior))
     score = _sigmoid(evidence + _logit(F.col("path_quality")))

@@ -21,7 +21,6 @@ from windrow.llm.text_measures import base_measures
 from windrow.llm.texts import whole_text
 from windrow.llm.token_counts import count_tokens
 from windrow.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls, mine_block_rules
-from windrow.llm.urls import url_host, url_section
 from windrow.llm.vocabularies import TOKEN_ID, read_word_pieces, tokenizer_path
 
 # Files in the folder that TOKENIZER_DIR names.
@@ -126,18 +125,10 @@ def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality, given its text and its site. Held-out labels are not learned.
 
-    Its site is the host and first folder of the page with its id. For a document without a page,
-    its source and language stand for those.
+    The documents have no URL, so a source stands for a host and its languages for the paths.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    pages = read_corpus_table(spark, sf_dir, "pages")
-    host, section = url_host(F.col("url")), url_section(F.col("url"))
-    sites = docs.join(pages, docs.doc_id == pages.page_id, "left").select(
-        "doc_id",
-        F.when(host != "", host).otherwise(F.col("source")).alias("host"),
-        F.when(host != "", section).otherwise(F.col("lang")).alias("path"),
-    )
-    scored = classify_quality(docs, training_labels(spark, sf_dir), sites)
+    docs, labels = read_corpus_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir)
+    scored = classify_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
     return scored.withColumn("held_out", is_held_out())
 
 
