@@ -84,7 +84,9 @@ ISSUED_KINDS = (
     SecretKind(
         "pem",
         ("-----BEGIN ",),
-        r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----[A-Za-z0-9+/=\s]+-----END \1-----",
+        # Beside base 64, the body may have header lines, and line breaks escaped as in JSON.
+        r"-----BEGIN ([A-Z ]*PRIVATE KEY(?: BLOCK)?)-----"
+        r"(?:[A-Za-z0-9+/=\s\\:,.()]++|-(?!-))++-----END \1-----",
     ),
 )
 
