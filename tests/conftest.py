@@ -20,10 +20,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests use an unusual one.
             "spark.sql.session.timeZone": "Pacific/Chatham",
-            # On tiny inputs most time goes into compiling, so compile quickly and only once.
-            "spark.driver.defaultJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
+            # On tiny inputs much time goes into compiling, so streams share their generated code.
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.sql.ui.explainMode": "simple",
