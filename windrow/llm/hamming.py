@@ -91,7 +91,10 @@ def hamming_components(
     links = checkpoint(tiles.mapInArrow(verify, _LINKS))
     # Contracting as many links as a task holds saves passes of the distributed search.
     dealt = links.repartition(max(1, ceil(links.count() / _LINKS_PER_TASK)))
-    return connected_components(dealt.mapInArrow(contract, _LINKS)).toDF("fingerprint", "component")
+    # Which links remain depends on the order of rows. If they went straight into a shuffle, a retry
+    # could mix parts of two choices and lose a connection.
+    contracted = checkpoint(dealt.mapInArrow(contract, _LINKS))
+    return connected_components(contracted).toDF("fingerprint", "component")
 
 
 def _tiles(
