@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.brute_force import grouped
@@ -92,6 +93,12 @@ def test_the_result_does_not_depend_on_partitions_or_batches(spark, tokenizer, s
     assert bag(pack_documents(dealt, tokenizer, shard_bytes=50_000)) == expected
 
 
+def test_a_larger_corpus_gets_more_tasks_and_not_larger_ones(spark, tokenizer):
+    pieces = pack_documents(corpus(spark, ["a b c"] * 1_000), tokenizer, [8], shard_bytes=100)
+    dealt = bag(pieces, F.spark_partition_id(), F.shiftright("sequence_id", 32))
+    assert Counter(task for task, _ in dealt) == dict.fromkeys(range(4), 15)
+
+
 def test_odd_rows_are_packed_whole(spark, tokenizer):
     expected, packed = Counter(), Counter()
     for (doc_id, _), ids in zip(ODD_ROWS, brute_force.packed_ids([text for _, text in ODD_ROWS])):

@@ -27,6 +27,7 @@ from windrow.llm.tokenizing import text_encoder
 from windrow.llm.vocabularies import TOKEN_ID, read_tokenizer_file
 
 TIERS = (256, 512, 1024)
+_MAX_SHARDS_PER_TASK = 16
 _ROWS_AT_ONCE = 1_024
 _NUMBERS = "doc_id start length doc_tokens sequence_id offset context step_id".split()
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
@@ -88,8 +89,9 @@ def pack_documents(
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     shards = ceil(size / shard_bytes)
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")
+    usual_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(shards, usual_tasks), ceil(shards / _MAX_SHARDS_PER_TASK))
     # Shards go to tasks in turn. Hashing them would give some tasks several and others none.
-    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = texts.withColumn("shard", shard).repartitionById(tasks, F.col("shard"))
     ordered = dealt.sortWithinPartitions("shard", "doc_id", "text")
     return ordered.mapInArrow(pack, from_arrow_schema(_PIECES))
