@@ -18,7 +18,13 @@ from tests.llm.support import (
 )
 from tests.support import bag, frame
 from windrow.llm import noisy_or
-from windrow.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
+from windrow.llm.toxicity import (
+    THRESHOLD,
+    ToxicityModel,
+    drop_toxic,
+    score_toxicity,
+    train_toxicity,
+)
 
 INSULTS = ["grumblix", "Zwoddle", "quaxfüp"]
 
@@ -60,6 +66,13 @@ def test_an_unseen_form_of_an_insult_is_recognised(spark, model):
     assert drop_toxic(corpus(spark, [insulting(1, "grumblixes")]), model).isEmpty()
 
 
+def test_a_cue_counts_once_for_each_different_word_of_a_sentence(spark):
+    texts = ["Zwoddle.", "Zwoddle, zwoddle.", "zwod" * 200_000, "Zwoddle, zwodder."]
+    scored = score_toxicity(corpus(spark, texts), ToxicityModel({"zwod": 1.5}, leak=0.0))
+    expected = [noisy_or.probability(noisy_or.hazard(1.5 * words)) for words in (1, 1, 1, 2)]
+    assert by_id(scored, "score") == pytest.approx(expected)
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     scored, kept = score_toxicity(odd_corpus(spark), model), drop_toxic(odd_corpus(spark), model)
     assert all(0 <= row.score < 0.1 and row.sentences == [] for row in scored.collect())

@@ -2,12 +2,14 @@
 
 A document is toxic if any of its sentences is, so the scores of its sentences are combined by
 noisy-or. A sentence is scored by its cues: whole words, and runs of a few letters that carry over
-to other forms of a word. Nothing but the text enters a score, and length alone never raises one.
+to other forms of a word. A cue counts once for each different word of the sentence that has it.
+Nothing but the text enters a score, and length alone never raises one.
 """
 
 import re
 import sys
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from windrow.llm import noisy_or
 from windrow.llm.examples import uniform_draw, with_label
-from windrow.llm.texts import per_slice, prepare_workers, slices, whole_text
+from windrow.llm.texts import per_slice, prepare_workers, resident, slices, whole_text
 from windrow.storage import checkpoint
 
 THRESHOLD = 0.7
@@ -31,7 +33,7 @@ _GRAM_LENGTHS = (4, 6)
 _MIN_LIFT = 8
 _MIN_SIGNIFICANCE = 8.0
 # Divided by a cue's significance, this is the ridge penalty on its weight.
-_PENALTY = 10.0
+_PENALTY = 20.0
 
 _SENTENCE_END = re.compile(r"[.!?\n。！？](?:(?<=[.!?])\s+|(?<![.!?])\s*)")
 _JUDGEMENT = "score DOUBLE, sentences ARRAY<STRUCT<start: BIGINT, end: BIGINT, score: DOUBLE>>"
@@ -52,7 +54,7 @@ def train_toxicity(
     max_examples: int = 1_000_000,
     max_cues: int = 50_000,
     sample_size: int = 1_000_000,
-    toxic_weight: float = 3,
+    toxic_weight: float = 5,
 ) -> ToxicityModel:
     """Learn from the documents that have a ``toxic`` value under their ``doc_id`` in ``labels``.
 
@@ -107,22 +109,26 @@ def _fold(text: str) -> str:
 
 class _CueFinder:
     def __init__(self, cues: Sequence[str]):
-        self._count = len(cues)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, cue in enumerate(cues):
             self._automaton.add_word(cue, number)
         self._automaton.make_automaton()
 
     def find(self, text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
-        """The borders of the sentences, and the distinct pairs of a sentence and a cue in it."""
-        hits = list(self._automaton.iter(_fold(f" {text} "))) if self._count else []
+        """The borders of the sentences, and a sentence and a cue per distinct word with the cue."""
+        folded = _fold(f" {text} ")
+        hits = list(self._automaton.iter(folded)) if len(self._automaton) else []
         if not hits:
             return [], np.empty(0, np.int64), np.empty(0, np.int64)
-        lasts, cues = np.array(hits).T
         starts = [0, *(match.end() for match in _SENTENCE_END.finditer(text))]
-        # The character before a cue's last is always in the word; the padding adds one more.
-        sentences = np.searchsorted(starts, lasts - 2, side="right") - 1
-        return [*starts, len(text)], *divmod(np.unique(sentences * self._count + cues), self._count)
+        found, word_end = set(), 0
+        for last, cue in hits:
+            if last > word_end:
+                word_start, word_end = folded.rindex(" ", 0, last), folded.index(" ", last)
+                # With the padding, the space before a word lies where the word does in the text.
+                word, sentence = folded[word_start:word_end], bisect_right(starts, word_start) - 1
+            found.add((sentence, cue, word))
+        return [*starts, len(text)], *np.array(sorted(hit[:2] for hit in found)).T
 
 
 def _judgement(model: ToxicityModel, min_sentence: float) -> Column:
@@ -138,7 +144,7 @@ def _judgement(model: ToxicityModel, min_sentence: float) -> Column:
         return noisy_or.probability(model.leak + hazards.sum()), offending
 
     def judge_all(texts: pa.Array) -> list[tuple]:
-        finder = _CueFinder(list(model.weights))
+        finder = resident(_CueFinder, tuple(model.weights))
         return [judge(finder, text) for text in texts.to_pylist()]
 
     return per_slice(judge_all, _JUDGEMENT)(whole_text())
@@ -190,7 +196,7 @@ def _select_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
 
 def _sample_bags(examples: DataFrame, cues: list[str], sample_size: int) -> noisy_or.Bags:
     def find(texts: pa.Array) -> list[tuple]:
-        finder = _CueFinder(cues)
+        finder = resident(_CueFinder, tuple(cues))
         return [finder.find(text)[1:] for text in texts.to_pylist()]
 
     found = per_slice(find, "sentences ARRAY<BIGINT>, cues ARRAY<BIGINT>")("text").alias("found")
