@@ -12,7 +12,14 @@ from tests.brute_force import grouped
 from tests.llm import brute_force
 from tests.llm.support import AWKWARD_TEXTS, DOCS, ODD_ROWS, corpus, odd_corpus, prose, unpacked
 from tests.support import bag, frame
-from windrow.llm.packing import Piece, attention_cost, balance_steps, pack_documents, pack_tiers
+from windrow.llm.packing import (
+    Piece,
+    attention_cost,
+    balance_steps,
+    pack_documents,
+    pack_tiers,
+    training_sequences,
+)
 from windrow.llm.tokenizing import text_encoder
 from windrow.llm.vocabularies import read_tokenizer_file, tokenizer_path
 
@@ -108,6 +115,20 @@ def test_odd_rows_are_packed_whole(spark, tokenizer):
     assert packed == expected
 
 
+def test_training_sequences_are_the_pieces_in_order_and_padded(spark, tokenizer):
+    pieces = sorted(pack_documents(odd_corpus(spark), tokenizer).collect(), key=lambda p: p.offset)
+    expected = grouped(pieces, lambda piece: (piece.sequence_id, piece.context, piece.step_id))
+    rows = training_sequences(odd_corpus(spark), tokenizer).collect()
+    assert sorted(row[:3] for row in rows) == sorted(expected)
+    assert sum(sum(row.lengths) < row.context for row in rows) == 1
+    for row in rows:
+        own = expected[row[:3]]
+        ids = unpacked(b"".join(piece.token_ids for piece in own))
+        assert unpacked(row.token_ids) == ids + [0] * (row.context - len(ids))
+        assert list(zip(row.doc_ids, row.lengths)) == [(p.doc_id, p.length) for p in own]
+    assert training_sequences(corpus(spark, []), tokenizer).collect() == []
+
+
 def test_an_often_repeated_row_is_packed_in_several_pools_without_a_clash(spark, tokenizer):
     docs = frame(spark, [(1, "a b c")] * 600, DOCS)
     places = bag(pack_documents(docs, tokenizer, [8], shard_bytes=100), "sequence_id", "offset")

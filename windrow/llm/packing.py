@@ -11,7 +11,7 @@ the sources, and makes the result the same for every file layout and every retry
 
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import count, groupby, islice
+from itertools import chain, count, groupby, islice
 from math import ceil
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
@@ -27,10 +27,19 @@ from windrow.llm.tokenizing import text_encoder
 from windrow.llm.vocabularies import TOKEN_ID, read_tokenizer_file
 
 TIERS = (256, 512, 1024)
+STEP_TOKENS = 8_192
+SHARD_BYTES = 8 * 2**20
 _MAX_SHARDS_PER_TASK = 16
 _ROWS_AT_ONCE = 1_024
 _NUMBERS = "doc_id start length doc_tokens sequence_id offset context step_id".split()
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
+_SEQUENCES = pa.schema(
+    {
+        **dict.fromkeys(["sequence_id", "context", "step_id"], pa.int64()),
+        **dict.fromkeys(["doc_ids", "lengths"], pa.list_(pa.int64())),
+        "token_ids": pa.binary(),
+    }
+)
 
 
 class Piece(NamedTuple):
@@ -45,6 +54,16 @@ class Piece(NamedTuple):
         return Piece(self.document, self.start, length), rest
 
 
+class _Packed(NamedTuple):
+    """One sequence, with the pool of ``doc_id`` and token ids that its pieces are cut from."""
+
+    sequence_id: int
+    context: int
+    step_id: int
+    pieces: list[Piece]
+    pool: list[tuple]
+
+
 _length = attrgetter("length")
 
 
@@ -53,8 +72,8 @@ def pack_documents(
     tokenizer_path: str,
     tiers: Sequence[int] = TIERS,
     end_id: int = 0,
-    step_tokens: int = 8_192,
-    shard_bytes: int = 8 * 2**20,
+    step_tokens: int = STEP_TOKENS,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Tokenize ``docs``, end each with ``end_id``, and return one row per packed piece.
 
@@ -63,16 +82,49 @@ def pack_documents(
     ``step_id``. A step has ``step_tokens`` tokens, all in sequences of one size. A shard has about
     ``shard_bytes`` of text; only its last sequence, and its last step of each size, may be short.
 
-    A null or empty text is packed as its ``end_id``. The strings of special tokens are ordinary
-    text. Repeated rows and rows without an id are packed like any other; other columns are ignored.
+    A null or empty text is packed as its ``end_id``, and a very long one whole. The strings of
+    special tokens are ordinary text. Repeated rows and rows without an id are packed like any
+    other, other columns are ignored, and an empty table gives no rows.
+    """
+    settings = tokenizer_path, tiers, end_id, step_tokens, shard_bytes
+    return _pack(docs, _piece_rows, _PIECES, *settings)
+
+
+def training_sequences(
+    docs: DataFrame,
+    tokenizer_path: str,
+    tiers: Sequence[int] = TIERS,
+    end_id: int = 0,
+    step_tokens: int = STEP_TOKENS,
+    shard_bytes: int = SHARD_BYTES,
+) -> DataFrame:
+    """Pack as ``pack_documents`` does, odd rows included, but return one row per sequence.
+
+    A row has ``sequence_id``, ``step_id`` and exactly ``context`` ``token_ids``. ``doc_ids`` and
+    ``lengths`` list its pieces in order, which is what a trainer needs to keep attention inside
+    each. What follows the pieces is padding, with id 0. The ids are never shuffled.
     """
+    settings = tokenizer_path, tiers, end_id, step_tokens, shard_bytes
+    return _pack(docs, _sequence_rows, _SEQUENCES, *settings)
+
+
+def _pack(
+    docs: DataFrame,
+    rows_of: Callable[[_Packed], Iterator[tuple]],
+    schema: pa.Schema,
+    tokenizer_path: str,
+    tiers: Sequence[int],
+    end_id: int,
+    step_tokens: int,
+    shard_bytes: int,
+) -> DataFrame:
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1]:
         raise ValueError("tiers must be positive and no larger than step_tokens")
     definition = read_tokenizer_file(tokenizer_path)
     prepare_workers(docs.sparkSession)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[_Packed]:
         documents = _tokenized(batches, resident(text_encoder, definition), end_id)
         for shard, members in groupby(documents, itemgetter(0)):
             step_ids, sequence_ids = count(shard << 32), count(shard << 32)
@@ -80,9 +132,14 @@ def pack_documents(
             for pool in _pools(members, max_tokens=2 * shard_bytes):
                 lengths = [len(ids) for _, ids in pool]
                 steps = balance_steps(pack_tiers(lengths, tiers), step_tokens)
-                rows = _piece_rows(pool, steps, step_ids, sequence_ids)
-                while some := list(islice(rows, _ROWS_AT_ONCE)):
-                    yield pa.record_batch(list(map(list, zip(*some))), schema=_PIECES)
+                for (tier, step), step_id in zip(steps, step_ids):
+                    for pieces, sequence_id in zip(step, sequence_ids):
+                        yield _Packed(sequence_id, tier, step_id, pieces, pool)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(map(rows_of, sequences(batches)))
+        while some := list(islice(rows, _ROWS_AT_ONCE)):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
         pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -94,7 +151,7 @@ def pack_documents(
     # Shards go to tasks in turn. Hashing them would give some tasks several and others none.
     dealt = texts.withColumn("shard", shard).repartitionById(tasks, F.col("shard"))
     ordered = dealt.sortWithinPartitions("shard", "doc_id", "text")
-    return ordered.mapInArrow(pack, from_arrow_schema(_PIECES))
+    return ordered.mapInArrow(pack, from_arrow_schema(schema))
 
 
 def pack_tiers(lengths: Sequence[int], tiers: Sequence[int]) -> dict[int, list[list[Piece]]]:
@@ -169,15 +226,16 @@ def _pools(documents: Iterable[tuple], max_tokens: int) -> Iterator[list[tuple]]
     yield pool
 
 
-def _piece_rows(
-    pool: list[tuple], steps: Iterable[tuple], step_ids: Iterator[int], sequence_ids: Iterator[int]
-) -> Iterator[tuple]:
-    for (tier, sequences), step_id in zip(steps, step_ids):
-        for pieces, sequence_id in zip(sequences, sequence_ids):
-            offset = 0
-            for document, start, length in pieces:
-                doc_id, ids = pool[document]
-                place = (sequence_id, offset, tier, step_id)
-                tokens = ids[start : start + length].tobytes()
-                yield doc_id, start, length, len(ids), *place, tokens
-                offset += length
+def _piece_rows(packed: _Packed) -> Iterator[tuple]:
+    offset = 0
+    for document, start, length in packed.pieces:
+        doc_id, ids = packed.pool[document]
+        place = packed.sequence_id, offset, packed.context, packed.step_id
+        yield doc_id, start, length, len(ids), *place, ids[start : start + length].tobytes()
+        offset += length
+
+
+def _sequence_rows(packed: _Packed) -> Iterator[tuple]:
+    doc_ids, _, lengths, *_, tokens = zip(*_piece_rows(packed))
+    padded = b"".join(tokens).ljust(packed.context * TOKEN_ID.itemsize, b"\0")
+    yield packed.sequence_id, packed.context, packed.step_id, doc_ids, lengths, padded
