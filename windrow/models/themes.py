@@ -1,13 +1,12 @@
 """Learning the themes of a text topic by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.text import words
 from windrow.functions.times import DAY_MS, floor_div, floor_to, record_ms
+from windrow.models.lda import ThemeModel, fit_themes
 from windrow.operators.ordered import Sum, running
 from windrow.operators.records import without_nulls
 from windrow.sizing import spread
@@ -65,28 +64,30 @@ def theme_mixes(
     weights = IDF(inputCol="counts").fit(counted).idf + _LEAST_WEIGHT
     weighting = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
     weighted = weighting.transform(counted)
-    learner = LDA(k=themes, maxIter=iterations, seed=0, learningOffset=1.0, subsamplingRate=1.0)
-    model = learner.fit(weighted)
+    model = fit_themes(weighted, themes, iterations)
 
-    mixed = model.transform(weighted).withColumn("mix", vector_to_array("topicDistribution"))
-    label = F.get(F.lit(_labels(mixed, model, buckets)), "theme_no").alias("theme_words")
+    keyed = weighted.where("has_key").withColumn("words", F.size("words"))
+    label = F.get(F.lit(_labels(weighted, model, buckets)), "theme_no").alias("theme_words")
     each_theme = F.posexplode("mix").alias("theme_no", "share")
     return (
-        mixed.where("has_key")
-        .select("msg_key", "period_start", F.size("words").alias("words"), each_theme)
+        model.with_mixes(keyed.select("msg_key", "period_start", "words", "features"))
+        .select("msg_key", "period_start", "words", each_theme)
         .groupBy("msg_key", "period_start", "theme_no", label)
         .agg((F.sum(F.col("share") * F.col("words")) / F.sum("words")).alias("share"))
     )
 
 
-def _labels(mixed: DataFrame, model: LDAModel, buckets: int) -> list[str]:
+def _labels(weighted: DataFrame, model: ThemeModel, buckets: int) -> list[str]:
     """Per theme and leading bucket, the bucket's word that is most used under that theme."""
-    ranks = F.posexplode("termIndices").alias("rank", "bucket")
-    leading = model.describeTopics(_WORDS_PER_LABEL).select("topic", ranks)
+    terms = model.leading_terms(_WORDS_PER_LABEL)
+    topics = F.posexplode(F.lit(terms)).alias("topic", "terms")
+    ranks = F.posexplode("terms").alias("rank", "bucket")
+    leading = weighted.sparkSession.range(1).select(topics).select("topic", ranks)
     # HashingTF and ``hash`` agree on integers, though not on strings.
     bucket = F.pmod(F.hash(F.xxhash64("word")), F.lit(buckets))
     named = (
-        mixed.select("mix", F.explode("words").alias("word"))
+        model.with_mixes(weighted.select("words", "features"))
+        .select("mix", F.explode("words").alias("word"))
         .join(F.broadcast(leading), bucket == F.col("bucket"))
         .groupBy("topic", "rank", "word")
         .agg(F.sum(F.get("mix", "topic")).alias("use"))
@@ -94,4 +95,4 @@ def _labels(mixed: DataFrame, model: LDAModel, buckets: int) -> list[str]:
         .agg(F.max(F.struct("use", "word"))["word"])
     )
     rows = sorted(named.collect())
-    return [" ".join(word for topic, _, word in rows if topic == n) for n in range(model.getK())]
+    return [" ".join(word for topic, _, word in rows if topic == n) for n in range(len(terms))]
